@@ -19,6 +19,7 @@ UNKNOWN_PREFIX = "DESCONHECIDO_"
 WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace())
 _WHITE_SPACE_CLASS = r"[\s\x1c-\x1f\x85\p{Z}]"
 
+_LONGEST_TOKEN = max(map(len, NULL_TOKENS + UPPER_NULL_TOKENS))
 _ANY_CASE_TOKENS = f"(?i:{'|'.join(UPPER_NULL_TOKENS)})"
 _ACCENTED, _UNACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN"
 
@@ -28,9 +29,29 @@ def whole_field(pattern: str) -> str:
     return literal(rf"^{_WHITE_SPACE_CLASS}*+(?:{pattern}){_WHITE_SPACE_CLASS}*+\z")
 
 
+def _has_plain_ends(text: str) -> str:
+    """True if the first and last characters are visible ASCII. Nearly all fields pass, and then skip trimming."""
+    last_byte = f"substr(binary({text}), -1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+
+
+def _is_tidy(text: str) -> str:
+    """A quick test for text that :func:`single_line` would leave as it is."""
+    breaks = rf"contains({text}, '  ') OR contains({text}, '\n') OR contains({text}, '\r')"
+    return f"{_has_plain_ends(text)} AND NOT ({breaks})"
+
+
+def _trim(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def _join_lines(text: str) -> str:
+    return _trim(rf"replace(replace(replace({text}, '\n', ' '), '\r', ' '), '  ', ' ')")
+
+
 def trimmed(text: str) -> str:
     """Without Unicode white space at both ends; Spark's own ``trim`` removes plain spaces only."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"if({_has_plain_ends(text)}, {text}, {_trim(text)})"
 
 
 def is_filled(text: str) -> str:
@@ -45,7 +66,7 @@ def without_markers(text: str) -> str:
 
 def single_line(text: str) -> str:
     """Line breaks become spaces, one pass halves runs of spaces, and the result is trimmed."""
-    return trimmed(rf"replace(replace(replace({text}, '\n', ' '), '\r', ' '), '  ', ' ')")
+    return f"if({_is_tidy(text)}, {text}, {_join_lines(text)})"
 
 
 def cleaned(text: str) -> str:
@@ -61,13 +82,16 @@ def is_null_token(text: str) -> str:
 def normalised(text: str) -> str:
     """The gold layer's rule: null for null tokens, otherwise trimmed and in upper case."""
     missing = f"{is_null_token(text)} OR {text} RLIKE {whole_field(_ANY_CASE_TOKENS)}"
-    return f"if({missing}, NULL, upper({trimmed(text)}))"
+    plain = f"octet_length({text}) > {_LONGEST_TOKEN} AND {_has_plain_ends(text)}"
+    return f"upper(CASE WHEN {plain} THEN {text} WHEN NOT ({missing}) THEN {_trim(text)} END)"
 
 
 def standardised(text: str) -> str:
     """A raw field as the gold layer compares it: ``normalised(cleaned(text))``, cleaning only once."""
     tokens = whole_field("|".join([*NULL_TOKENS, _ANY_CASE_TOKENS]))
-    return f"if({is_filled(text)} AND {text} NOT RLIKE {tokens}, upper({single_line(text)}), NULL)"
+    plain = f"octet_length({text}) > {_LONGEST_TOKEN} AND {_is_tidy(text)}"
+    kept = f"CASE WHEN {plain} THEN {text} WHEN {text} NOT RLIKE {tokens} THEN {_join_lines(text)} END"
+    return f"if({is_filled(text)}, upper({kept}), NULL)"
 
 
 def non_empty(text: str) -> str:

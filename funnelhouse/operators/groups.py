@@ -83,6 +83,7 @@ class SplitGroups:
     filtered, de-duplicated or aggregated form of it. Without keys the whole table is one group.
     """
 
+    fitted_on: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cuts: str
@@ -99,7 +100,7 @@ class SplitGroups:
         positions = rows.selectExpr(f"{_position(keys, order)} AS position")
         cuts_type = f"array<{positions.schema[0].dataType.simpleString()}>"
         if n_rows <= 2 * slice_rows:
-            return cls(keys, order, f"CAST(array() AS {cuts_type})")
+            return cls(rows, keys, order, f"CAST(array() AS {cuts_type})")
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         found = (
@@ -110,17 +111,19 @@ class SplitGroups:
             .selectExpr("to_json(cuts) AS cuts", "cuts._group AS groups")
             .first()
         )
-        return cls(keys, order, f"from_json({literal(found.cuts)}, {literal(cuts_type)})", Counter(found.groups))
+        cuts = f"from_json({literal(found.cuts)}, {literal(cuts_type)})"
+        return cls(rows, keys, order, cuts, Counter(found.groups))
 
     def window(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed over each row's group in order."""
         columns = [identifier(column) for column in rows.columns]
+        if self.cuts_per_group and rows is not self.fitted_on:
+            # The rows are read twice, for the slices' summaries and for the window itself.
+            rows = materialize(rows)
         partition = list(self.keys)
         if self.cuts_per_group or not self.keys:
             rows = rows.selectExpr("*", f"{self._slice()} AS _slice")
             partition.append("_slice")
-        if self.cuts_per_group:
-            rows = materialize(rows)
 
         frame = _frames(partition, self.order)
         near = {f"_near_{name}": measure.over.format(value=measure.value, **frame) for name, measure in measures.items()}

@@ -34,6 +34,8 @@ ORIGIN = "Forms"
 CAPTURE_DATE = "2024-01-27"
 
 IS_CARD = f"length(text) >= {CARD_MIN_LENGTH}"
+# A number with dots between its thousands, as in "1.204 leads".
+_GROUPED_NUMBER = literal(r"[0-9]++(?:\.[0-9]{3})*+")
 
 
 def _contains_any(text: str, words: tuple[str, ...]) -> str:
@@ -83,22 +85,26 @@ def chosen_blocks(blocks: DataFrame, captures: DataFrame | None = None, keywords
 def read_cards(chosen: DataFrame) -> DataFrame:
     """Replace the ``text`` of chosen blocks by the lead it describes. Blocks too short for a card are dropped."""
     cases = " ".join(f"WHEN {_contains_any('_line', words)} THEN '{kind}'" for kind, words in LINE_KINDS.items())
-    last_status = "try_element_at(filter(kinds, _kind -> _kind != 'value'), -1)"
-    last_value = "try_element_at(filter(lines, (_line, _no) -> kinds[_no] = 'value'), -1)"
-    name = f"left(lines[0], {NAME_LENGTH})"
+    kinds = rf"transform(split(lower(text), '\n'), _line -> CASE {cases} END)"
+    kept = [column for column in chosen.columns if column != "text"]
     return (
         chosen.where(IS_CARD)
+        .select(*kept, *named(lines=r"split(text, '\n')", kinds=kinds))
         .select(
-            "*",
-            *named(lines=r"split(text, '\n')", kinds=rf"transform(split(lower(text), '\n'), _line -> CASE {cases} END)"),
+            *kept,
+            *named(
+                nome=f"left(lines[0], {NAME_LENGTH})",
+                last_status="try_element_at(filter(kinds, _kind -> _kind != 'value'), -1)",
+                last_value="try_element_at(filter(lines, (_line, _no) -> kinds[_no] = 'value'), -1)",
+            ),
         )
         .select(
-            *(column for column in chosen.columns if column != "text"),
+            *kept,
+            "nome",
             *named(
-                nome=name,
-                email=f"concat(replace(lower({name}), ' ', ''), {literal(EMAIL_DOMAIN)})",
-                status=f"coalesce({last_status}, {literal(DEFAULT_STATUS)})",
-                valor=f"coalesce({trimmed(last_value)}, {literal(DEFAULT_VALUE)})",
+                email=f"concat(replace(lower(nome), ' ', ''), {literal(EMAIL_DOMAIN)})",
+                status=f"coalesce(last_status, {literal(DEFAULT_STATUS)})",
+                valor=f"coalesce({trimmed('last_value')}, {literal(DEFAULT_VALUE)})",
                 origem=literal(ORIGIN),
                 data_captura=literal(CAPTURE_DATE),
             ),
@@ -155,17 +161,17 @@ def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("capture_id")
         .agg(*named(n_cards=f"count_if({IS_CARD})"))
     )
-    first_number = rf"regexp_extract(total_text, {literal(r'[0-9]++(?:\.[0-9]{3})*+')}, 0)"
     return (
         SplitGroups.fit(captures, ["source_id"], ["capture_id"])
         .join(captures, boards)
         .join(cards, "capture_id", "left")
+        .selectExpr("*", f"replace(regexp_extract(total_text, {_GROUPED_NUMBER}, 0), '.', '') AS first_number")
         .select(
             "capture_id",
             "source_id",
             *named(
                 url_ok="contains(current_url, url) IS TRUE",
-                stated_total=integer(f"replace({first_number}, '.', '')"),
+                stated_total=integer("first_number"),
                 n_cards="coalesce(n_cards, 0)",
             ),
         )

@@ -3,18 +3,23 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import named
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.picking import latest
 from funnelhouse.plans.bronze.cards import CARD_COLUMNS, IS_CARD, chosen_blocks, read_cards
-from funnelhouse.sources.downloads import IS_READABLE, current_file_ids, with_header, with_record_counts
 from funnelhouse.sources.csv_files import write_csv
+from funnelhouse.sources.downloads import IS_READABLE, current_file_ids, with_header, with_record_counts
 from funnelhouse.sources.storage import materialize, materialize_counted, observed, output_folder, write_parquet
 from funnelhouse.sources.tables import read_table, spread
+from funnelhouse.sources.whole_files import write_whole_files
 
 log = logging.getLogger(__name__)
 
+IS_STORED = "outcome = 'stored'"
+_CARDS_PER_RUN = 50_000
+
 
 def check_downloads(sources: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each source its newest CSV file, the ``outcome`` of reading it, and the size of what was read.
@@ -37,27 +42,22 @@ def check_downloads(sources: DataFrame, files: DataFrame) -> DataFrame:
 
 def report_downloads(checked: DataFrame, path: str) -> DataFrame:
     """Store the outcome per source, and warn if any failed."""
-    checked, counts = observed(checked, n_sources="count(*)", n_failed="count_if(outcome != 'stored')")
+    checked, counts = observed(checked, n_sources="count(*)", n_failed=f"count_if(NOT {IS_STORED})")
     report = write_parquet(checked, path)
-    if counts.get["n_failed"]:
-        log.warning("%(n_failed)d of %(n_sources)d sources have no readable export; see %(path)s", counts.get | {"path": path})
+    if n_failed := counts.get["n_failed"]:
+        log.warning("%d of %d sources have no readable export; see %s", n_failed, counts.get["n_sources"], path)
     return report
 
 
 def store_extracts(report: DataFrame, files: DataFrame, path: str) -> None:
-    """Put each source's export, as downloaded, into ``<path>/source_id=<n>/``.
+    """Put each source's export, exactly as downloaded, at ``<path>/source_id=<n>/export.csv``.
 
-    A failed source is left with an empty extract rather than a stale one, and sources outside the report are not
-    touched. The text writer ends every file with a line feed, so a file that lacks a last one gains it.
+    A failed source is left with an empty extract rather than a stale one. Sources outside the report are not touched.
     """
-    exports = (
-        spread(files, "file_id")
-        .join(report.where("outcome = 'stored'"), "file_id", "left_semi")
-        .selectExpr("source_id", r"if(endswith(content, '\n'), left(content, length(content) - 1), content) AS content")
-    )
-    cleared = report.where("outcome != 'stored'").selectExpr("source_id", "'' AS content")
-    writer = exports.unionByName(cleared).write.partitionBy("source_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+    name = "concat('source_id=', source_id, '/export.csv') AS name"
+    exports = files.join(report.where(IS_STORED), "file_id", "left_semi").selectExpr(name, "content")
+    cleared = report.where(f"NOT {IS_STORED}").selectExpr(name, "'' AS content")
+    write_whole_files(exports.unionByName(cleared), path)
 
 
 def bronze_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,18 +80,20 @@ def bronze_collect_with_fallback(spark: SparkSession, data_dir: str, out_dir: st
     captures = read_table(spark, data_dir, "page_captures").drop("total_text")
     fallbacks = materialize(
         latest(captures, ["source_id"], ["captured_at", "capture_id"])
-        .join(refreshed.where("outcome != 'stored'"), "source_id", "left_semi")
+        .join(refreshed.where(f"NOT {IS_STORED}"), "source_id", "left_semi")
         .selectExpr("capture_id", "source_id", "current_url AS url_origem")
     )
     chosen, n_chosen = materialize_counted(chosen_blocks(read_table(spark, data_dir, "page_blocks"), fallbacks))
     chosen = SplitGroups.fit(chosen, ["capture_id"], ["block_no"], n_chosen).join(chosen, fallbacks, "inner")
-    write_csv(read_cards(chosen).select("source_id", *CARD_COLUMNS), f"{folder}/cards", partition_by=["source_id"])
+    # One task per source would stall on a huge page, so a source's cards are dealt out in runs.
+    runs = chosen.repartition(spark.sparkContext.defaultParallelism, "source_id", F.expr(f"id DIV {_CARDS_PER_RUN}"))
+    write_csv(read_cards(runs).select("source_id", *CARD_COLUMNS), f"{folder}/cards", partition_by=["source_id"])
 
     by_cards = chosen.groupBy("source_id", "capture_id").agg(*named(n_cards=f"count_if({IS_CARD})"))
     return refreshed.join(by_cards, "source_id", "left").selectExpr(
         "source_id",
-        "CASE WHEN outcome = 'stored' THEN 'export' WHEN n_cards IS NOT NULL THEN 'cards' ELSE 'failed' END AS method",
-        "if(outcome = 'stored', file_id, NULL) AS file_id",
+        f"CASE WHEN {IS_STORED} THEN 'export' WHEN n_cards IS NOT NULL THEN 'cards' ELSE 'failed' END AS method",
+        f"if({IS_STORED}, file_id, NULL) AS file_id",
         "capture_id",
         "coalesce(n_records, n_cards) AS n_rows",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.expressions import literal
 from funnelhouse.layouts import CLOSER, LEADS, Layout
 from funnelhouse.operators.columns import union_all
-from funnelhouse.plans.bronze.collection import check_downloads, report_downloads
+from funnelhouse.plans.bronze.collection import IS_STORED, check_downloads, report_downloads
 from funnelhouse.plans.gold.dimensions import DIMENSIONS
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS
 from funnelhouse.plans.gold.star import FACT_TABLE, publish_conformed_star, publish_star
@@ -23,7 +23,7 @@ from funnelhouse.plans.silver.exports import leads_to_silver, to_silver
 from funnelhouse.session import concurrently
 from funnelhouse.sources.csv_files import read_csv, write_csv
 from funnelhouse.sources.downloads import read_good_records, with_header
-from funnelhouse.sources.storage import is_complete, materialize, output_folder, write_parquet
+from funnelhouse.sources.storage import is_complete, output_folder, write_parquet
 from funnelhouse.sources.tables import read_export, read_table, spread
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 BRONZE_TABLE = "lead_export"
 SILVER_TABLE = "silver_leads"
 RECORD_ORDER = ("source_id", "record_no")
+# Up to this many sources get a silver folder each. More share files, each source in one run of rows, so that the
+# table doesn't dissolve into tiny files.
+MAX_SOURCE_FOLDERS = 256
 
 _AUDIT_SCHEMA = pa.schema(
     {"layer": pa.string(), "output_name": pa.string(), "present": pa.bool_(), "n_rows": pa.int64(), "n_null_keys": pa.int64()}
@@ -121,25 +124,27 @@ def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def run_all_sources(sources: DataFrame, files: DataFrame, layers: Layers) -> DataFrame:
     """Build silver for every source from its newest download, then one conformed star over all; returns its fact.
 
-    Silver is ``<layout>/source_id=<n>/``. Sources without a readable download are skipped and listed in
-    ``source_report`` of the bronze folder.
+    Silver is one table per layout, in which ``source_id`` selects a source. Sources without a readable download are
+    skipped and listed in ``source_report`` of the bronze folder.
     """
-    spark = files.sparkSession
     with _building("bronze"):
         checked = check_downloads(sources, files).select("source_id", "layout", "outcome", "file_id")
         report = report_downloads(checked, f"{layers.bronze}/source_report")
 
-    def build_silver(layout: Layout) -> DataFrame:
-        in_layout = f"(layout = {literal(CLOSER.name)}) = {layout is CLOSER}"
-        chosen = spread(files, "file_id").join(report.where(f"outcome = 'stored' AND {in_layout}"), "file_id", "left_semi")
-        records = read_good_records(with_header(chosen), layout.table_columns, keep=["source_id"])
-        return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", partition_by=["source_id"])
-
     with _building("silver"):
-        silver = union_all(concurrently(spark, build_silver, [LEADS, CLOSER]))
+        folders = ["source_id"] if sources.count() <= MAX_SOURCE_FOLDERS else None
+        contents = spread(files, "file_id")
+
+        def build_silver(layout: Layout) -> DataFrame:
+            in_layout = report.where(f"{IS_STORED} AND (layout = {literal(CLOSER.name)}) = {layout is CLOSER}")
+            current = with_header(contents.join(in_layout, "file_id", "left_semi"))
+            records = read_good_records(current, layout.table_columns, keep=["source_id"])
+            return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", partition_by=folders)
+
+        silver = union_all(concurrently(files.sparkSession, build_silver, [LEADS, CLOSER]))
+
     with _building("gold"):
-        # Gold reads its input five times, which is cheaper from a few large files than from one per source.
-        shared = materialize(silver.select(*RECORD_ORDER, "id", "dt_criacao", "status_atual", "valor", *DIMENSION_COLUMNS))
+        shared = silver.select(*RECORD_ORDER, "id", "dt_criacao", "status_atual", "valor", *DIMENSION_COLUMNS)
         return publish_conformed_star(shared, layers.gold, RECORD_ORDER).fact
 
 

@@ -182,7 +182,5 @@ def gold_star_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def gold_star_conformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed star and return its fact: one row per exported row, no null key, real nulls."""
-    folder = output_folder(spark, out_dir)
     silver = to_silver(spread(read_export(spark, data_dir, "lead_export"), "row_no"), LEADS)
-    require_columns(silver, DIMENSION_COLUMNS, "The lead export, under its silver names,")
-    return publish_conformed_star(write_parquet(silver, f"{folder}/silver/conformed_leads"), f"{folder}/gold").fact
+    return publish_conformed_star(silver, f"{output_folder(spark, out_dir)}/gold").fact

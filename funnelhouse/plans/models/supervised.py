@@ -54,7 +54,7 @@ def lead_win_score(
     examples, can_train = _examples(deals, "won", test_from)
     chance = F.lit(0.5)
     if can_train:
-        classifier = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+        classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=15)
         model = fit_and_store([_one_hot(), classifier], examples.where(_TRAIN).selectExpr("tokens", "double(won) AS label"), folder)
         examples, chance = model.transform(examples), vector_to_array("probability")[1]
     scores = write_parquet(examples.select("id", "split", "won", chance.alias("win_probability")), f"{folder}/scores")

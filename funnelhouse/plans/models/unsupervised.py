@@ -68,7 +68,7 @@ def note_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=20_000).fit(deals)
     vectors = materialize(vectorizer.transform(deals).select("id", "features"))
     # Online learning takes a share of the deals per step; with few deals it takes all, so no step is empty.
-    share = 1.0 if n_deals < 1_000 else 0.1
+    share = 1.0 if n_deals < 1_000 else 0.05
     model = LDA(k=n_topics, maxIter=20, subsamplingRate=share, learningOffset=1.0, seed=0).fit(vectors)
 
     vocabulary = vectorizer.vocabulary

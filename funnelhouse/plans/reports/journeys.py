@@ -16,14 +16,14 @@ from funnelhouse.sources.storage import materialize, materialize_counted
 from funnelhouse.sources.tables import read_table
 
 
-def _journeys(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, SplitGroups]:
+def _journeys(deals: DataFrame, **expressions: str) -> tuple[DataFrame, SplitGroups]:
     """The deals that have an address and a time, and the grouping for windows along each address."""
-    deals, n_deals = materialize_counted(
-        lead_deals(spark, data_dir, "address", "created_at", "origin", "status", *names)
-        .where("address IS NOT NULL AND created_at IS NOT NULL")
-        .drop("row_no")
+    usable, n_deals = materialize_counted(
+        deals.where("address IS NOT NULL AND created_at IS NOT NULL").select(
+            "address", "created_at", "id", "origin", *named(**expressions)
+        )
     )
-    return deals, SplitGroups.fit(deals, ["address"], ["created_at", "id"], n_deals)
+    return usable, SplitGroups.fit(usable, ["address"], ["created_at", "id"], n_deals)
 
 
 def closer_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,9 @@ def origin_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     The sale at position *k* owes each of its touches a *k*-th of its amount, so a deal's share is the sum of those
     fractions from its own position on.
     """
-    deals, by_address = _journeys(spark, data_dir, "value")
-    placed = by_address.window(deals.selectExpr("*", f"if({WON}, value, NULL) AS sale"), place=row_number())
+    deals = lead_deals(spark, data_dir, "address", "created_at", "origin", "status", "value")
+    touches, by_address = _journeys(deals, sale=f"if({WON}, value, NULL)")
+    placed = by_address.window(touches, place=row_number())
     return (
         by_address.window(placed, later_sales=remaining_sum("sale"), shares=remaining_sum("sale / place"))
         .groupBy("origin")
@@ -59,14 +60,10 @@ def origin_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A path runs from ``start`` through the origins of a contact's deals to ``win`` at the first won one, or ``end``.
     """
-    deals, by_address = _journeys(spark, data_dir)
+    deals = lead_deals(spark, data_dir, "address", "created_at", "origin", "status")
+    touches, by_address = _journeys(deals, won=f"if({WON}, 1, 0)")
     steps = (
-        by_address.window(
-            deals.selectExpr("*", f"if({WON}, 1, 0) AS won"),
-            place=row_number(),
-            wins_so_far=running_sum("won"),
-            next_origin=following("origin"),
-        )
+        by_address.window(touches, place=row_number(), wins_so_far=running_sum("won"), next_origin=following("origin"))
         .where("wins_so_far = won")
         .selectExpr(
             "address",

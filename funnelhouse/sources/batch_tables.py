@@ -8,6 +8,7 @@ folder with the same rows. A table has one writer at a time.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.operators.picking import latest
@@ -32,11 +33,25 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of one batch, and return the stored rows."""
         typed = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema))
-        return write_parquet(typed, self._folder(batch_id), reader=self.spark)
+        return write_parquet(typed, self._folder(batch_id))
 
-    def extend(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch, and return the table up to it with ``is_new`` marking the batch's own rows."""
-        arrived = self.append(rows, batch_id).selectExpr("*", "true AS is_new")
+    def unseen(
+        self, rows: DataFrame, batch_id: int, key: Sequence[str], bounded_by: DataFrame | None = None
+    ) -> DataFrame:
+        """One of the rows for each ``key`` (never null) that no batch before ``batch_id`` holds.
+
+        Put a column that grows with time first in the key: the scan then skips, by their Parquet statistics, all
+        stored rows that are older than the oldest of ``rows``, or of the cheaper ``bounded_by`` they derive from.
+        """
+        distinct, earlier = rows.dropDuplicates(list(key)), self.batch_ids(batch_id)
+        if not earlier:
+            return distinct
+        oldest = (rows if bounded_by is None else bounded_by).selectExpr(f"min({key[0]})").scalar()
+        return distinct.join(self.read_batches(earlier).where(F.col(key[0]) >= oldest), list(key), "left_anti")
+
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The table up to and including a batch, with ``is_new`` marking that batch's rows."""
+        arrived = self.read_batches([batch_id]).selectExpr("*", "true AS is_new")
         return arrived.unionByName(self.read(before=batch_id).selectExpr("*", "false AS is_new"))
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -31,16 +31,10 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/funnelhouse/run-{uuid.uuid4().hex}"
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: list[str] | None = None, reader: SparkSession | None = None
-) -> DataFrame:
-    """Replace the table at ``path`` and return its stored rows.
-
-    They are read in the session ``reader`` if one is given: a micro-batch comes in the stream's private session,
-    which plans without adaptive execution.
-    """
+def write_parquet(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` and return its stored rows."""
     rows.write.options(**REPLACE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
@@ -49,7 +43,7 @@ def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *named(**measures)), observation
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, to read them several times or to cut a long lineage.
 
     Unlike a cache, the table outlives executors and gives the planner its true size. Its folder is new, and is
@@ -57,7 +51,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/funnelhouse/scratch-{uuid.uuid4().hex}"
-    stored = write_parquet(rows, folder, reader=reader)
+    stored = write_parquet(rows, folder)
     file_system, path = _hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return stored
@@ -87,6 +81,12 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full URI, with scheme, that Spark takes a path to mean."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

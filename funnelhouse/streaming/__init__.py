@@ -4,5 +4,6 @@ Each job comes as two functions. ``start_*`` takes any streaming DataFrame, a fo
 running query; ``read_*`` returns what it has stored so far. ``stream_*`` replays a stored table through both.
 
 Snapshots arrive up to a month late and none may be lost, so there are no watermarks: a late row corrects what was
-stored. Started again on the same folder, a job resumes without losing or doubling rows.
+stored. Without a watermark nothing could ever leave a state store, so what a job must remember is kept in Parquet
+tables instead. Started again on the same folder, a job resumes without losing or doubling rows.
 """

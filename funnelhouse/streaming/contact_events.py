@@ -10,9 +10,12 @@ from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.merging import having_keys
 from funnelhouse.plans.deals import select_terms
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
-from funnelhouse.sources.storage import materialize, output_folder
+from funnelhouse.sources.storage import output_folder
+from funnelhouse.sources.tables import EXPORT_TABLES
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
+# The export columns that these jobs need.
+CONTACT_COLUMNS = ("row_no", "id", "email", "created_at")
 SESSION_GAP_SECONDS = 30 * 60
 HANDOFF_DEADLINE_SECONDS = 7 * 24 * 60 * 60
 
@@ -39,17 +42,19 @@ def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UN
     """
     spark = leads.sparkSession
     sessions = _sessions(spark, folder)
+    submissions = AppendTable(spark, f"{folder}/submissions", "created_at TIMESTAMP_NTZ, address STRING, id BIGINT")
     in_order = "PARTITION BY address ORDER BY first_at"
     reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
-            batch.groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
+        unseen = submissions.unseen(_timed_contacts(batch), batch_id, submissions.schema.names)
+        submitted = submissions.append(unseen, batch_id)
+        arrived = (
+            submitted.groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
             .agg(*named(first_at="min(created_at)", last_at="max(created_at)", n_submissions="count(*)", min_id="min(id)"))
-            .selectExpr(*sessions.columns, "true AS is_new"),
-            reader=spark,
+            .selectExpr(*sessions.columns, "true AS is_new")
         )
-        stored = sessions.read(before=batch_id, narrow=having_keys(arrived, ["address"]))
+        stored = sessions.read(before=batch_id, narrow=having_keys(submitted, ["address"]))
         pieces = (
             arrived.unionByName(stored.selectExpr("*", "false AS is_new"))
             .selectExpr("*", f"first_at <= {reach} + INTERVAL {SESSION_GAP_SECONDS} SECONDS AS continues")
@@ -63,7 +68,7 @@ def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UN
         absorbed = pieces.where("NOT is_new AND first_at != session_start").select(*sessions.key)
         sessions.upsert(union_all([grown, absorbed]), batch_id, delete_where="n_submissions IS NULL")
 
-    return start_batches(_timed_contacts(leads).dropDuplicates(), load, folder, trigger)
+    return start_batches(leads, load, folder, trigger)
 
 
 def read_submission_bursts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,8 @@ def read_submission_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_submission_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the lead stream for contacts who submit the form several times in a row and so duplicate their deal."""
     folder = f"{output_folder(spark, out_dir)}/submission_bursts"
-    start_submission_bursts(replay_table(spark, data_dir, "lead_export", folder), folder).awaitTermination()
+    leads = replay_table(spark, data_dir, "lead_export", folder, CONTACT_COLUMNS)
+    start_submission_bursts(leads, folder).awaitTermination()
     return read_submission_bursts(spark, folder)
 
 
@@ -99,7 +105,8 @@ def start_handoff_deadline(
     in_time = f"match.created_at <= created_at + INTERVAL {HANDOFF_DEADLINE_SECONDS} SECONDS"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        history = seen.extend(batch, batch_id)
+        seen.append(batch, batch_id)
+        history = seen.read_through(batch_id)
         weeks = history.where("is_new").selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week").distinct()
         nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks, "left_semi")
         matched = asof_join(
@@ -134,6 +141,6 @@ def read_handoff_deadline(spark: SparkSession, folder: str) -> DataFrame:
 def stream_handoff_deadline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the lead stream with the closer stream, and return which leads were handed over within seven days."""
     folder = f"{output_folder(spark, out_dir)}/handoff_deadline"
-    leads, closers = (replay_table(spark, data_dir, table, folder) for table in ("lead_export", "closer_export"))
+    leads, closers = (replay_table(spark, data_dir, table, folder, CONTACT_COLUMNS) for table in EXPORT_TABLES.values())
     start_handoff_deadline(leads, closers, folder).awaitTermination()
     return read_handoff_deadline(spark, folder)

@@ -14,7 +14,9 @@ from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
 from funnelhouse.sources.storage import output_folder
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
-STALLED_AFTER = "INTERVAL 336 HOURS"
+STALLED_AFTER = f"INTERVAL {14 * 24} HOURS"
+
+_SNAPSHOT_COLUMNS = "snapshot_id BIGINT, id BIGINT, exported_at TIMESTAMP_NTZ, status STRING, seller_email STRING"
 
 
 def _revisit(history: DataFrame, deals: DataFrame, n_rows: int | None = None, **measures: Measure) -> DataFrame:
@@ -32,11 +34,13 @@ def _status_feed(spark: SparkSession, folder: str) -> UpsertTable:
 def start_status_changes(snapshots: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep a feed of ``won``, ``lost`` and ``reopened`` events. A deal counts as open before its first snapshot."""
     spark = snapshots.sparkSession
-    statuses = select_terms(snapshots, "id", *SNAPSHOT_ORDER, "status", "seller_email", "value").where(OPEN_OR_CLOSED)
-    seen, feed = AppendTable(spark, f"{folder}/history", statuses.schema), _status_feed(spark, folder)
+    schema = f"{_SNAPSHOT_COLUMNS}, value DOUBLE"
+    seen, feed = AppendTable(spark, f"{folder}/history", schema), _status_feed(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        history = seen.extend(batch, batch_id)
+        statuses = select_terms(batch, *seen.schema.names).where(OPEN_OR_CLOSED)
+        seen.append(seen.unseen(statuses, batch_id, ["snapshot_id"], bounded_by=batch), batch_id)
+        history = seen.read_through(batch_id)
         events = (
             _revisit(history, history.where("is_new"), before=previous("struct(status, is_new)"))
             .select(
@@ -50,7 +54,7 @@ def start_status_changes(snapshots: DataFrame, folder: str, trigger: Trigger = U
         )
         feed.upsert(events, batch_id, delete_where="status = previous_status")
 
-    return start_batches(statuses.dropDuplicates(["snapshot_id"]), load, folder, trigger)
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +82,13 @@ def start_stalled_deals(snapshots: DataFrame, folder: str, trigger: Trigger = UN
     fourteenth day it moves the clock past.
     """
     spark = snapshots.sparkSession
-    sightings = select_terms(
-        snapshots, "id", *SNAPSHOT_ORDER, "status", "stage", "seller_email", alert_at=f"exported_at + {STALLED_AFTER}"
-    )
-    seen, alerts = AppendTable(spark, f"{folder}/history", sightings.schema), _alerts(spark, folder)
+    schema = f"{_SNAPSHOT_COLUMNS}, stage STRING, alert_at TIMESTAMP_NTZ"
+    seen, alerts = AppendTable(spark, f"{folder}/history", schema), _alerts(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        history = seen.extend(batch, batch_id)
+        sightings = select_terms(batch, *seen.schema.names, alert_at=f"exported_at + {STALLED_AFTER}")
+        seen.append(seen.unseen(sightings, batch_id, ["snapshot_id"]), batch_id)
+        history = seen.read_through(batch_id)
         n_rows, now, before = history.selectExpr(
             "count(*)", "max(exported_at)", "max(exported_at) FILTER (WHERE NOT is_new)"
         ).first()
@@ -100,7 +104,7 @@ def start_stalled_deals(snapshots: DataFrame, folder: str, trigger: Trigger = UN
         )
         alerts.upsert(silences, batch_id, delete_where="NOT stalled")
 
-    return start_batches(sightings.dropDuplicates(["snapshot_id"]), load, folder, trigger)
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_stalled_deals(spark: SparkSession, folder: str) -> DataFrame:

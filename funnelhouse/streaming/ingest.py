@@ -5,20 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.functions.parsing import amount, integer, iso_date
+from funnelhouse.functions.parsing import amount, integer
 from funnelhouse.functions.text import cleaned
 from funnelhouse.layouts import LEADS
 from funnelhouse.operators.columns import map_columns
 from funnelhouse.operators.merging import newer_rows
 from funnelhouse.operators.picking import latest
 from funnelhouse.plans.gold.dimensions import EXPORT_ORDER, Dimension, conformed_dimension
-from funnelhouse.plans.gold.facts import JOIN_COLUMNS, UNMATCHED_COUNTS, build_fact
+from funnelhouse.plans.gold.facts import UNMATCHED_COUNTS, build_fact
 from funnelhouse.plans.gold.star import conformed_silver, publish_dimensions, warn_of_unmatched
 from funnelhouse.plans.silver.exports import to_silver
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
 from funnelhouse.sources.downloads import FILE_ORDER, read_good_records, readable_files, with_header
 from funnelhouse.sources.storage import materialize, observed, output_folder
-from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start, start_batches
+from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
 
 def _current_files(spark: SparkSession, folder: str) -> UpsertTable:
@@ -67,23 +67,26 @@ def stream_bronze_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_bronze_files(spark, folder)
 
 
-def _silver_snapshots(snapshots: DataFrame) -> DataFrame:
-    return to_silver(snapshots.drop("received_at"), LEADS)
+def _silver_table(spark: SparkSession, folder: str) -> AppendTable:
+    schema = """snapshot_id BIGINT, id BIGINT, exported_at TIMESTAMP_NTZ, dt_criacao DATE, nome STRING, email STRING,
+        fone_completo BIGINT, status_atual STRING, estagio STRING, valor DOUBLE, usuario_email STRING,
+        usuario_nome STRING, de_origem STRING"""
+    return AppendTable(spark, f"{folder}/silver_snapshots", schema)
 
 
 def start_silver_ingest(snapshots: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each snapshot, cleaned and typed, to a silver table exactly once, however late its copies come."""
-    silver = map_columns(_silver_snapshots(snapshots), {"dt_criacao": iso_date}).dropDuplicates(["snapshot_id"])
-    writer = silver.writeStream.format("parquet").option("path", f"{folder}/silver_snapshots")
-    return start(snapshots.sparkSession, writer, folder, trigger)
+    silver = _silver_table(snapshots.sparkSession, folder)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        silver.append(to_silver(silver.unseen(batch, batch_id, ["snapshot_id"]), LEADS), batch_id)
+
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The silver snapshots."""
-    schema = """snapshot_id BIGINT, id BIGINT, exported_at TIMESTAMP_NTZ, dt_criacao DATE, nome STRING, email STRING,
-        fone_completo BIGINT, status_atual STRING, estagio STRING, valor DOUBLE, usuario_email STRING,
-        usuario_nome STRING, de_origem STRING"""
-    return spark.read.schema(schema).parquet(f"{folder}/silver_snapshots")
+    return _silver_table(spark, folder).read()
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,18 +106,15 @@ def start_fact_load(
     snapshots: DataFrame, dimensions: Mapping[Dimension, DataFrame], folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each snapshot once to a fact table with the keys of conformed dimensions, null where there is none."""
-    spark = snapshots.sparkSession
-    fact = _snapshot_fact(spark, folder)
+    fact = _snapshot_fact(snapshots.sparkSession, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch, size = observed(batch, n_rows="count(*)")
-        arrived = materialize(batch, reader=spark)
-        keyed, counts = observed(build_fact(arrived, dimensions, ["snapshot_id"], size.get["n_rows"]), **UNMATCHED_COUNTS)
-        fact.append(keyed, batch_id)
+        keyed = build_fact(to_silver(batch, LEADS), dimensions, ["snapshot_id"]).select(*fact.schema.names)
+        unseen, counts = observed(fact.unseen(keyed, batch_id, ["snapshot_id"], bounded_by=batch), **UNMATCHED_COUNTS)
+        fact.append(unseen, batch_id)
         warn_of_unmatched(counts.get)
 
-    silver = _silver_snapshots(snapshots).select("snapshot_id", "id", "exported_at", "status_atual", "valor", *JOIN_COLUMNS)
-    return start_batches(silver.dropDuplicates(["snapshot_id"]), load, folder, trigger)
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_fact_load(spark: SparkSession, folder: str) -> DataFrame:

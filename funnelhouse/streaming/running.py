@@ -1,59 +1,46 @@
 """Feeding stored tables to the streaming jobs, and starting them."""
 
 import math
-import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.sources.storage import REPLACE_OPTIONS, is_complete
-from funnelhouse.sources.tables import SCHEMAS, read_table, table_path
+from funnelhouse.sources.tables import read_table, table_path
 
 # Keyword arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} for a job that keeps running.
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# The ids seen so far outgrow executor heaps, so state goes to RocksDB unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
 
-
-def replay_table(spark: SparkSession, data_dir: str, table: str, folder: str, n_batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, folder: str, columns: Sequence[str] = ("*",), n_batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, for a backfill.
 
     A table of enough files is streamed where it lies, and files added later are picked up on the next start. A
     single file is first cut into pieces below ``folder``, once.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, path = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
     if len(rows.inputFiles()) < n_batches:
         path = f"{folder}/landing/{table}"
         if not is_complete(spark, path):
             piece = max(1, math.ceil(rows.count() / n_batches))
             rows.write.options(**REPLACE_OPTIONS, maxRecordsPerFile=piece).parquet(path, mode="overwrite")
-        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / n_batches))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query whose offsets and state live in ``<folder>/checkpoint``. The session's settings are kept."""
-    with _starting:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
-            return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    # By default the file source ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def start_batches(
     stream: DataFrame, load: Callable[[DataFrame, int], None], folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a query that hands each batch to ``load``, which must do the same when given the same batch again."""
-    return start(stream.sparkSession, stream.writeStream.foreachBatch(load), folder, trigger)
+    """Start a query that hands each batch to ``load`` and keeps its progress in ``<folder>/checkpoint``.
+
+    After a stop the unfinished batch comes again under the same id, and ``load`` must then store the same rows.
+    """
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger).start()

@@ -1,7 +1,6 @@
 """Live totals. Each batch works out by how much they change and rewrites only the groups it touches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.functions.expressions import named
@@ -9,7 +8,7 @@ from funnelhouse.functions.measures import total
 from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.merging import having_keys, newer_rows
 from funnelhouse.operators.picking import latest
-from funnelhouse.plans.deals import OPEN, SNAPSHOT_ORDER, WON, select_terms
+from funnelhouse.plans.deals import OPEN, SNAPSHOT_ORDER, TERMS, WON, select_terms
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
 from funnelhouse.sources.storage import materialize, output_folder
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
@@ -45,8 +44,9 @@ def start_open_funnel(snapshots: DataFrame, folder: str, trigger: Trigger = UNTI
     deals, funnel = UpsertTable(spark, f"{folder}/deals", schema, key=["id"]), _funnel(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        incoming = latest(select_terms(batch, *deals.columns), ["id"], SNAPSHOT_ORDER)
         stored = deals.read(before=batch_id, narrow=having_keys(batch, ["id"]))
-        moved = materialize(newer_rows(latest(batch, ["id"], SNAPSHOT_ORDER), stored, ["id"], SNAPSHOT_ORDER), spark)
+        moved = materialize(newer_rows(incoming, stored, ["id"], SNAPSHOT_ORDER))
         deals.upsert(moved, batch_id)
         changes = (
             union_all([moved.selectExpr("*", "1L AS sign"), moved.selectExpr("replaced.*", "-1L AS sign")])
@@ -58,7 +58,7 @@ def start_open_funnel(snapshots: DataFrame, folder: str, trigger: Trigger = UNTI
         )
         add_to_totals(funnel, changes, batch_id, delete_where="open_deals = 0")
 
-    return start_batches(select_terms(snapshots, *deals.columns), load, folder, trigger)
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_open_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,30 +89,24 @@ def start_daily_activity(snapshots: DataFrame, folder: str, trigger: Trigger = U
     spark = snapshots.sparkSession
     activity = _activity(spark, folder)
     late = AppendTable(spark, f"{folder}/late_snapshots", snapshots.schema)
-    counted = AppendTable(spark, f"{folder}/counted_deals", "export_date DATE, origin STRING, id BIGINT")
+    schema = "snapshot_id BIGINT, export_date DATE, origin STRING, id BIGINT, status STRING, value DOUBLE"
+    on_time = AppendTable(spark, f"{folder}/on_time_snapshots", schema)
     is_late = f"received_at > exported_at + {LATE_AFTER}"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch, reader=spark)
-        late.append(arrived.where(is_late), batch_id)
-        rows = select_terms(arrived, "id", "origin", "status", "value", export_date="date(exported_at)", is_late=is_late)
-        on_time = rows.where("NOT is_late")
-        # On-time snapshots are recent, so the scan skips all but the last days of the deals counted before.
-        recent = counted.read(before=batch_id).where(F.col("export_date") >= on_time.selectExpr("min(export_date)").scalar())
-        deal_days = on_time.select(*counted.schema.names).distinct()
-        first_seen = counted.append(deal_days.join(recent, counted.schema.names, "left_anti"), batch_id)
-        snapshot_counts = rows.select(
-            *activity.key,
-            *named(
-                n_snapshots="bigint(NOT is_late)",
-                n_won=f"bigint(NOT is_late AND {WON})",
-                won_value=f"if(NOT is_late AND {WON}, value, 0)",
-                n_late="bigint(is_late)",
-            ),
-        )
-        add_to_totals(activity, union_all([snapshot_counts, first_seen.selectExpr(*activity.key, "1L AS n_deals")]), batch_id)
-
-    return start_batches(snapshots.dropDuplicates(["snapshot_id"]), load, folder, trigger)
+        set_aside = late.append(late.unseen(batch.where(is_late), batch_id, ["snapshot_id"]), batch_id)
+        unseen = on_time.unseen(batch.where(f"NOT {is_late}"), batch_id, ["snapshot_id"])
+        terms = select_terms(unseen, "snapshot_id", "origin", "id", "status", "value", export_date="date(exported_at)")
+        counted = on_time.append(terms, batch_id)
+        changes = [
+            set_aside.select(*named(export_date="date(exported_at)", origin=TERMS["origin"], n_late="1L")),
+            counted.selectExpr(*activity.key, "1L AS n_snapshots"),
+            counted.where(WON).selectExpr(*activity.key, "1L AS n_won", "value AS won_value"),
+            on_time.unseen(counted, batch_id, [*activity.key, "id"]).selectExpr(*activity.key, "1L AS n_deals"),
+        ]
+        add_to_totals(activity, union_all(changes), batch_id)
+
+    return start_batches(snapshots, load, folder, trigger)
 
 
 def read_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
