@@ -1,6 +1,6 @@
 """Building blocks for writing Spark SQL expression text safely."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ def identifiers(names: Iterable[str]) -> str:
     return ", ".join(map(identifier, names))
 
 
+def bind(value: str, rule: Callable[[str], str]) -> str:
+    """``rule(value)`` through a lambda, so that ``value`` is evaluated once however often the rule mentions it.
+
+    It also keeps wide projections fast. Spark fuses one without lambdas into a single method, which beyond a few
+    cleaned columns is too long for the JVM to compile; one with a lambda gets a short method per column.
+    """
+    return f"transform(array({value}), _bound -> {rule('_bound')})[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` and ``agg``, each named by its keyword."""
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]

@@ -1,6 +1,6 @@
 """What counts as missing in an export, and how text is cleaned and turned into join keys."""
 
-from funnelhouse.functions.expressions import literal, literals
+from funnelhouse.functions.expressions import bind, literal, literals
 
 # Whole fields that spreadsheets and CSV tools write for a missing value. Matched exactly and untrimmed.
 NULL_MARKERS = (
@@ -19,8 +19,8 @@ UNKNOWN_PREFIX = "DESCONHECIDO_"
 WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace())
 _WHITE_SPACE_CLASS = r"[\s\x1c-\x1f\x85\p{Z}]"
 
+_LONGEST_MARKER = max(map(len, NULL_MARKERS))
 _LONGEST_TOKEN = max(map(len, NULL_TOKENS + UPPER_NULL_TOKENS))
-_ANY_CASE_TOKENS = f"(?i:{'|'.join(UPPER_NULL_TOKENS)})"
 _ACCENTED, _UNACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN"
 
 
@@ -46,17 +46,21 @@ def _trim(text: str) -> str:
 
 
 def _join_lines(text: str) -> str:
-    return _trim(rf"replace(replace(replace({text}, '\n', ' '), '\r', ' '), '  ', ' ')")
+    return rf"replace(replace(replace({text}, '\n', ' '), '\r', ' '), '  ', ' ')"
+
+
+def _upper_unless_token(text: str) -> str:
+    return f"if(upper({text}) IN ({literals(UPPER_NULL_TOKENS)}), NULL, upper({text}))"
 
 
 def trimmed(text: str) -> str:
     """Without Unicode white space at both ends; Spark's own ``trim`` removes plain spaces only."""
-    return f"if({_has_plain_ends(text)}, {text}, {_trim(text)})"
+    return f"if({_has_plain_ends(text)} OR {text} IS NULL, {text}, {bind(text, _trim)})"
 
 
 def is_filled(text: str) -> str:
     """True for a field that is neither null nor a null marker."""
-    return f"({text} NOT IN ({literals(NULL_MARKERS)}))"
+    return f"(octet_length({text}) > {_LONGEST_MARKER} OR {text} NOT IN ({literals(NULL_MARKERS)}))"
 
 
 def without_markers(text: str) -> str:
@@ -66,7 +70,7 @@ def without_markers(text: str) -> str:
 
 def single_line(text: str) -> str:
     """Line breaks become spaces, one pass halves runs of spaces, and the result is trimmed."""
-    return f"if({_is_tidy(text)}, {text}, {_join_lines(text)})"
+    return f"if({_is_tidy(text)}, {text}, {bind(_join_lines(text), _trim)})"
 
 
 def cleaned(text: str) -> str:
@@ -81,17 +85,16 @@ def is_null_token(text: str) -> str:
 
 def normalised(text: str) -> str:
     """The gold layer's rule: null for null tokens, otherwise trimmed and in upper case."""
-    missing = f"{is_null_token(text)} OR {text} RLIKE {whole_field(_ANY_CASE_TOKENS)}"
     plain = f"octet_length({text}) > {_LONGEST_TOKEN} AND {_has_plain_ends(text)}"
-    return f"upper(CASE WHEN {plain} THEN {text} WHEN NOT ({missing}) THEN {_trim(text)} END)"
+    general = bind(_trim(text), _upper_unless_token)
+    return f"CASE WHEN {plain} THEN upper({text}) WHEN NOT {is_null_token(text)} THEN {general} END"
 
 
 def standardised(text: str) -> str:
     """A raw field as the gold layer compares it: ``normalised(cleaned(text))``, cleaning only once."""
-    tokens = whole_field("|".join([*NULL_TOKENS, _ANY_CASE_TOKENS]))
     plain = f"octet_length({text}) > {_LONGEST_TOKEN} AND {_is_tidy(text)}"
-    kept = f"CASE WHEN {plain} THEN {text} WHEN {text} NOT RLIKE {tokens} THEN {_join_lines(text)} END"
-    return f"if({is_filled(text)}, upper({kept}), NULL)"
+    general = bind(_trim(_join_lines(text)), lambda line: f"if({is_null_token(line)}, NULL, {_upper_unless_token(line)})")
+    return f"if({is_filled(text)}, if({plain}, upper({text}), {general}), NULL)"
 
 
 def non_empty(text: str) -> str:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from funnelhouse.functions.expressions import identifier, identifiers, literal
+from funnelhouse.functions.expressions import identifier, literal
 
 
 class MissingColumnsError(ValueError):
@@ -39,17 +39,22 @@ def map_text_columns(rows: DataFrame, rule: Callable[[str], str]) -> DataFrame:
     return map_columns(rows, dict.fromkeys(text_columns(rows), rule))
 
 
-def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def rename_columns(rows: DataFrame, names: Mapping[str, str], before_merge: Callable[[str], str] = str) -> DataFrame:
     """Rename the columns that are present and keep the rest.
 
-    Columns whose new names collide, case aside, are merged: the leftmost non-null value wins.
+    Columns whose new names collide, case aside, are merged: the leftmost value that is not null after the rule
+    ``before_merge`` wins.
     """
-    merged: dict[str, list[str]] = {}
+    groups: dict[str, list[str]] = {}
     for column in rows.columns:
-        merged.setdefault(names.get(column, column).lower(), []).append(column)
-    return rows.selectExpr(
-        *(f"coalesce({identifiers(group)}) AS {identifier(names.get(group[0], group[0]))}" for group in merged.values())
-    )
+        groups.setdefault(names.get(column, column).lower(), []).append(column)
+
+    def renamed(group: list[str]) -> str:
+        sources = [identifier(column) for column in group]
+        value = sources[0] if len(sources) == 1 else f"coalesce({', '.join(map(before_merge, sources))})"
+        return f"{value} AS {identifier(names.get(group[0], group[0]))}"
+
+    return rows.selectExpr(*map(renamed, groups.values()))
 
 
 def add_missing_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:

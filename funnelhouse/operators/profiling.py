@@ -21,8 +21,9 @@ def count_per_text_column(rows: DataFrame, **conditions: str) -> DataFrame:
     columns = text_columns(rows)
     counts = (
         rows.selectExpr(f"posexplode(array({identifiers(columns)})) AS (place, value)")
+        .select("place", *named(**conditions))
         .groupBy("place")
-        .agg(*named(**{name: f"count_if({condition})" for name, condition in conditions.items()}))
+        .agg(*named(**{name: f"count_if({name})" for name in conditions}))
     )
     names = rows.sparkSession.sql(f"SELECT posexplode(array({literals(columns)})) AS (place, column_name)")
     return names.join(counts, "place", "left").selectExpr(
@@ -32,7 +33,9 @@ def count_per_text_column(rows: DataFrame, **conditions: str) -> DataFrame:
 
 def infer_types(rows: DataFrame) -> DataFrame:
     """Per string column, the narrowest type that all its filled fields can take, and the counts that show it."""
-    readable = {count: f"{reader('value')} IS NOT NULL" for count, reader in _PROMOTIONS.values()}
+    # Most fields start with a letter that no number or boolean starts with, which spares them the patterns.
+    wordy = "value >= 'A' AND value < '{' AND ascii(value) NOT IN (ascii('t'), ascii('T'), ascii('f'), ascii('F'))"
+    readable = {count: f"NOT ({wordy}) AND {reader('value')} IS NOT NULL" for count, reader in _PROMOTIONS.values()}
     choices = " ".join(f"WHEN {count} THEN '{data_type}'" for data_type, (count, _) in _PROMOTIONS.items())
     return count_per_text_column(rows, n_values=is_filled("value"), **readable).selectExpr(
         "*", f"CASE n_values WHEN 0 THEN 'string' {choices} ELSE 'string' END AS inferred_type"

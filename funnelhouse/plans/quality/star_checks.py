@@ -32,7 +32,10 @@ def with_match_counts(silver: DataFrame) -> DataFrame:
 
     def members_per_key(dimension: Dimension) -> DataFrame:
         members = classic_rows(silver, dimension).distinct().selectExpr(*classic_values(dimension))
-        return members.groupBy(*dimension.join_columns.values()).agg(*named(**{f"n_{dimension.name}": "count(*)"}))
+        # No label is in lower case, so these keys match nothing either, and the join needs no null filter, which
+        # Spark would push down to clean every row a second time.
+        keys = named(**{name: f"coalesce({name}, 'missing')" for name in dimension.join_columns.values()})
+        return members.groupBy(*keys).agg(*named(**{f"n_{dimension.name}": "count(*)"}))
 
     counts = {dimension: members_per_key(dimension) for dimension in DIMENSIONS}
     return join_dimensions(with_labels(silver), counts, EXPORT_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.expressions import literal
 from funnelhouse.functions.parsing import amount, day_first_date, integer
-from funnelhouse.functions.text import MISSING_TEXT, single_line, without_markers
+from funnelhouse.functions.text import MISSING_TEXT, cleaned, without_markers
 from funnelhouse.layouts import AMOUNT_COLUMNS, CLOSER, DATE_COLUMNS, INTEGER_COLUMNS, LEADS, Layout
 from funnelhouse.operators.columns import (
     add_missing_columns,
@@ -26,12 +26,12 @@ _TYPED_COLUMNS = {
 }
 
 
-def to_silver(export: DataFrame, layout: Layout, text_rule: Callable[[str], str] = single_line) -> DataFrame:
-    """Null markers become null, columns take their silver names, and numbers and dates (yyyy-MM-dd) are read.
+def to_silver(export: DataFrame, layout: Layout, text_rule: Callable[[str], str] = cleaned) -> DataFrame:
+    """Give columns their silver names, and read the numbers and the dates, which are written yyyy-MM-dd.
 
     All other text goes through ``text_rule``. Mapped columns may be absent, and unmapped ones pass through.
     """
-    renamed = rename_columns(map_text_columns(export, without_markers), layout.silver_names)
+    renamed = rename_columns(export, layout.silver_names, before_merge=without_markers)
     rules = {column: _TYPED_COLUMNS.get(column, text_rule) for column in text_columns(renamed)}
     return add_missing_columns(map_columns(renamed, rules), layout.added)
 
@@ -43,7 +43,7 @@ def leads_to_silver(export: DataFrame) -> DataFrame:
 
 def closer_to_silver(export: DataFrame) -> DataFrame:
     """The closing team's silver table: text exactly as written, and nulls stay null."""
-    return to_silver(export, CLOSER, text_rule=lambda text: text)
+    return to_silver(export, CLOSER, text_rule=without_markers)
 
 
 def silver_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
