@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from funnelhouse.jobs import JOBS, JOBS_BY_AREA, stores_tables
 from funnelhouse.session import build_session
-from funnelhouse.sources.storage import write_parquet
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -17,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the raw tables")
     run.add_argument("--out", help="folder for the tables that the job stores; required for jobs that store any")
-    run.add_argument("--result", help="also write the job's whole result there as Parquet, replacing the last")
+    run.add_argument("--result", help="also write the job's whole result there as Parquet; it must not exist yet")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
@@ -40,7 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("funnelhouse").setLevel(logging.INFO)
     folders = [options.data, options.out] if options.out else [options.data]
     result = job(build_session(options.master), *folders)
-    (write_parquet(result, options.result) if options.result else result).show()
+    if options.result:
+        result.write.parquet(options.result)
+        result = result.sparkSession.read.parquet(options.result)
+    result.show()
 
 
 if __name__ == "__main__":

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 def literal(text: str) -> str:
     """A string constant, with invisible characters escaped so that query plans stay readable."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would fill in ${name} from its settings and the environment.
+    escaped = escaped.replace("${", "$\\u007B")
     return "'" + "".join(c if c.isprintable() or ord(c) > 0xFFFF else f"\\u{ord(c):04X}" for c in escaped) + "'"
 
 

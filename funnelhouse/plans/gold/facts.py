@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.expressions import identifier
 from funnelhouse.functions.parsing import iso_date
-from funnelhouse.layouts import DATE_COLUMNS
+from funnelhouse.layouts import DATE_COLUMNS, LEADS
 from funnelhouse.operators.columns import map_columns
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.plans.gold.dimensions import DIMENSIONS, EXPORT_ORDER, Dimension, silver_label
 
 JOIN_COLUMNS = tuple(column for dimension in DIMENSIONS for column in dimension.join_columns)
 DIMENSION_COLUMNS = tuple(column for dimension in DIMENSIONS for column in dimension.columns)
+# The export columns behind them, with their silver names.
+DIMENSION_SOURCES = {column: name for column, name in LEADS.columns.items() if name in DIMENSION_COLUMNS}
 # Aggregates that count the fact rows without a member, per dimension.
 UNMATCHED_COUNTS = {f"unmatched_{dimension.name}": f"count_if({dimension.key} IS NULL)" for dimension in DIMENSIONS}
 

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from funnelhouse.layouts import CLOSER, LEADS, Layout
 from funnelhouse.operators.columns import union_all
 from funnelhouse.plans.bronze.collection import IS_STORED, check_downloads, report_downloads
 from funnelhouse.plans.gold.dimensions import DIMENSIONS
-from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS
+from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES
 from funnelhouse.plans.gold.star import FACT_TABLE, publish_conformed_star, publish_star
 from funnelhouse.plans.silver.exports import leads_to_silver, to_silver
 from funnelhouse.session import concurrently
@@ -138,6 +138,8 @@ def run_all_sources(sources: DataFrame, files: DataFrame, layers: Layers) -> Dat
         def build_silver(layout: Layout) -> DataFrame:
             in_layout = report.where(f"{IS_STORED} AND (layout = {literal(CLOSER.name)}) = {layout is CLOSER}")
             current = with_header(contents.join(in_layout, "file_id", "left_semi"))
+            # A column that the star needs is taken from any file that has it, even if its layout doesn't.
+            layout = replace(layout, columns=layout.columns | DIMENSION_SOURCES)
             records = read_good_records(current, layout.table_columns, keep=["source_id"])
             return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", partition_by=folders)
 

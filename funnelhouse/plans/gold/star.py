@@ -20,7 +20,7 @@ from funnelhouse.plans.gold.dimensions import (
     classic_dimension,
     conformed_dimension,
 )
-from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, UNMATCHED_COUNTS, build_fact
+from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES, UNMATCHED_COUNTS, build_fact
 from funnelhouse.plans.silver.exports import leads_to_silver, silver_leads, to_silver
 from funnelhouse.session import concurrently
 from funnelhouse.sources.storage import observed, output_folder, write_parquet
@@ -105,8 +105,7 @@ def conformed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimension_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = [column for column, name in LEADS.silver_names.items() if name in DIMENSION_COLUMNS]
-    return read_table(spark, data_dir, "lead_export").selectExpr("row_no", "id", "value", *columns)
+    return read_table(spark, data_dir, "lead_export").selectExpr("row_no", "id", "value", *DIMENSION_SOURCES)
 
 
 def _publish_classic(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension) -> DataFrame:

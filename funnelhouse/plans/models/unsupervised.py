@@ -16,8 +16,8 @@ FREE_TEXT_COLUMNS = ("deal_notes", "o_que_voce_espera_co", "principais_desafios"
 _WORDS_PER_THEME = 8
 
 
-def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_starts: int = 3) -> DataFrame:
-    """Group leads with similar form answers by k-means, keeping the best of a few random starts.
+def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_starts: int = 2) -> DataFrame:
+    """Group leads with similar form answers by k-means, keeping the best of ``n_starts`` random starts.
 
     ``distance`` is the squared distance from a deal's one-hot answers to the mean of its segment.
     """

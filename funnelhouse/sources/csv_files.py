@@ -28,6 +28,14 @@ def write_csv(rows: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder made by :func:`write_csv`. A header or record that doesn't fit the schema is an error."""
-    # With a null value that no field holds, only a truly empty field is null and "" stays the empty text.
-    options = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**_DIALECT, **options).csv(path, schema)
+    reader = spark.read.options(
+        **_DIALECT,
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        # Left at its default, this would swallow NUL characters in quoted fields.
+        charToEscapeQuoteEscaping='"',
+        # With a null value that no field holds, only a truly empty field is null and "" stays the empty text.
+        nullValue=uuid.uuid4().hex,
+    )
+    return reader.csv(path, schema)
