@@ -93,7 +93,8 @@ def normalised(text: str) -> str:
 def standardised(text: str) -> str:
     """A raw field as the gold layer compares it: ``normalised(cleaned(text))``, cleaning only once."""
     plain = f"octet_length({text}) > {_LONGEST_TOKEN} AND {_is_tidy(text)}"
-    general = bind(_trim(_join_lines(text)), lambda line: f"if({is_null_token(line)}, NULL, {_upper_unless_token(line)})")
+    line = _trim(_join_lines(text))
+    general = bind(line, lambda bound: f"if({is_null_token(bound)}, NULL, {_upper_unless_token(bound)})")
     return f"if({is_filled(text)}, if({plain}, upper({text}), {general}), NULL)"
 
 

@@ -39,6 +39,14 @@ class Measure(NamedTuple):
     result: str
     """Combines what ``over`` found in the row's own slice (``near``) and in the other slices (``far``)."""
 
+    def look(self, partition: Sequence[str], order: Sequence[str]) -> str:
+        """``over`` for a given window."""
+        start = f"PARTITION BY {identifiers(partition)} ORDER BY" if partition else "ORDER BY"
+        reverse = ", ".join(f"{identifier(column)} DESC" for column in order)
+        return self.over.format(
+            value=self.value, ascending=f"{start} {identifiers(order)}", descending=f"{start} {reverse}"
+        )
+
 
 _ADD = "coalesce({far}, 0) + coalesce({near}, 0) + coalesce({value}, 0)"
 
@@ -125,8 +133,7 @@ class SplitGroups:
             rows = rows.selectExpr("*", f"{self._slice()} AS _slice")
             partition.append("_slice")
 
-        frame = _frames(partition, self.order)
-        near = {f"_near_{name}": measure.over.format(value=measure.value, **frame) for name, measure in measures.items()}
+        near = {f"_near_{name}": measure.look(partition, self.order) for name, measure in measures.items()}
         windowed = rows.select("*", *named(**near))
         if self.cuts_per_group:
             same_slice = " AND ".join(f"{identifier(key)} <=> {identifier('_of_' + key)}" for key in partition)
@@ -172,9 +179,11 @@ class SplitGroups:
             f"_summary_{name}": measure.summary.format(value=measure.value, position=position)
             for name, measure in measures.items()
         }
-        frame = _frames(self.keys, ["_slice"])
+        far = {
+            f"_far_{name}": measure._replace(value=f"_summary_{name}").look(self.keys, ["_slice"])
+            for name, measure in measures.items()
+        }
         partition = [*self.keys, "_slice"]
-        far = {f"_far_{name}": measure.over.format(value=f"_summary_{name}", **frame) for name, measure in measures.items()}
         return (
             sliced.where(f"_slice != {_UNSPLIT}")
             .groupBy(*partition)
@@ -189,11 +198,3 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"struct({_group_hash(keys)} AS _group, {identifiers(order)})"
-
-
-def _frames(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
-    start = f"PARTITION BY {identifiers(partition)} " if partition else ""
-    return {
-        "ascending": f"{start}ORDER BY {identifiers(order)}",
-        "descending": f"{start}ORDER BY {', '.join(f'{identifier(column)} DESC' for column in order)}",
-    }

@@ -34,7 +34,9 @@ def goal_chances(moves: DataFrame, goal: str, max_dense_states: int = MAX_DENSE_
     )
 
 
-def goal_chances_without(moves: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def goal_chances_without(
+    moves: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """``chain``, ``state`` and the ``chance`` that a walk from ``start`` gets to the goal without entering it.
 
     No move may lead to ``start``, so its own row holds the unrestricted chance. Every walk must be able to end.
@@ -106,7 +108,8 @@ def _flow(seeds: DataFrame, steps: DataFrame) -> DataFrame:
             flow.where("moving > 0")
             .join(steps, ["chain", "state"])
             .where("NOT next_state <=> blocked")
-            .selectExpr("chain", "blocked", "next_state AS state", "moving * share AS arrived", "moving * share AS moving")
+            .selectExpr("chain", "blocked", "next_state AS state", "moving * share AS moving")
+            .selectExpr("*", "moving AS arrived")
         )
         flow, progress = observed(
             moved.unionByName(flow.selectExpr("chain", "blocked", "state", "arrived", "0D AS moving"))

@@ -25,7 +25,12 @@ def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, buck
     with more than ``bucket_size`` texts is banded again, and at the last width compared tile by tile across tasks.
     """
     trigrams = "transform(regexp_extract_all(text, '(?s)(?=(...)).', 1), _trigram -> xxhash64(_trigram))"
-    sets = materialize(texts.where("length(text) >= 3").selectExpr("id", f"array_distinct({trigrams}) AS tokens"))
+    parity = "aggregate(tokens, 0L, (_bits, _token) -> _bits ^ shiftleft(1L, int(_token & 63)))"
+    sets = materialize(
+        texts.where("length(text) >= 3")
+        .selectExpr("id", f"array_distinct({trigrams}) AS tokens")
+        .selectExpr("*", "size(tokens) AS n_tokens", f"{parity} AS parity")
+    )
 
     unsettled, candidates = sets, []
     for width in _BAND_WIDTHS:
@@ -51,7 +56,7 @@ def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, buck
 def _shared_buckets(sets: DataFrame, width: int, n_bands: int) -> tuple[DataFrame, int]:
     """The members of all buckets that hold several texts, and the size of the largest bucket."""
     banded, n_rows = materialize_counted(
-        sets.select("id", F.size("tokens").alias("n_tokens"), F.explode(_band_keys(width, n_bands)).alias("bucket"))
+        sets.select("id", "n_tokens", "parity", F.explode(_band_keys(width, n_bands)).alias("bucket"))
     )
     sizes, sizing = observed(
         banded.groupBy("bucket").agg(*named(n_members="count(*)")).where("n_members > 1"),
@@ -80,17 +85,19 @@ def _band_keys(width: int, n_bands: int) -> Column:
 
 
 def _bucket_mates(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Pairs in one bucket whose set sizes allow the threshold. One join key covers two tiles of a bucket."""
+    """The pairs in one bucket that may reach the threshold. One join key covers two tiles of a bucket.
+
+    Each token flips one of the 64 ``parity`` bits, so two sets differ in at least as many tokens as their parities
+    do in bits (Sandes, Teodoro and Melo, 2017). That rules out nearly all false pairs before any is shuffled.
+    """
     n_tiles = f"ceil(n_members / {tile_size})"
-    tiled = members.selectExpr("*", f"pmod(xxhash64(id), {n_tiles}) AS tile")
-    left = tiled.selectExpr(
-        "bucket", "tile AS tile_a", f"explode(sequence(tile, {n_tiles} - 1)) AS tile_b", "id AS a", "n_tokens AS n_a"
-    )
-    right = tiled.selectExpr(
-        "bucket", "explode(sequence(0L, tile)) AS tile_a", "tile AS tile_b", "id AS b", "n_tokens AS n_b"
-    )
+    tiled = members.selectExpr("*", f"pmod(xxhash64(id), {n_tiles}) AS tile", "struct(id, n_tokens, parity) AS text")
+    left = tiled.selectExpr("bucket", "tile AS first", f"explode(sequence(tile, {n_tiles} - 1)) AS second", "text AS a")
+    right = tiled.selectExpr("bucket", "explode(sequence(0L, tile)) AS first", "tile AS second", "text AS b")
+    both, differing = "a.n_tokens + b.n_tokens", "bit_count(a.parity ^ b.parity)"
     return (
-        left.join(right, ["bucket", "tile_a", "tile_b"])
-        .where(f"(tile_a < tile_b OR a < b) AND least(n_a, n_b) / greatest(n_a, n_b) >= {threshold}D")
-        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")
+        left.join(right, ["bucket", "first", "second"])
+        .where("first < second OR a.id < b.id")
+        .where(f"({both} - {differing}) / ({both} + {differing}) >= {threshold}D")
+        .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
     )

@@ -34,7 +34,8 @@ records AS (
 
 _REFRESHED = f"""{FILES}, refreshed AS (
     SELECT s.source_id, s.source_name,
-        CASE WHEN c.file_id IS NULL THEN 'no_file' WHEN r.file_id IS NULL THEN 'unreadable' ELSE 'stored' END AS outcome,
+        CASE WHEN c.file_id IS NULL THEN 'no_file' WHEN r.file_id IS NULL THEN 'unreadable'
+            ELSE 'stored' END AS outcome,
         c.file_id, len(r.header) AS n_columns,
         CASE WHEN r.file_id IS NOT NULL THEN coalesce(n.good, 0) END AS n_records,
         CASE WHEN r.file_id IS NOT NULL THEN coalesce(n.bad, 0) END AS n_bad,
@@ -69,7 +70,8 @@ chosen AS (
     FROM paged WHERE matches[pattern_no]),
 card_lines AS (
     SELECT capture_id, id, left(split_part(body, chr(10), 1), 50) AS nome,
-        list_filter(string_split(body, chr(10)), lambda l: regexp_matches(lower(l), 'ganho|won|perdido|lost'))[-1] AS said,
+        list_filter(string_split(body, chr(10)),
+            lambda l: regexp_matches(lower(l), 'ganho|won|perdido|lost'))[-1] AS said,
         list_filter(string_split(body, chr(10)),
             lambda l: contains(lower(l), 'r$') AND NOT regexp_matches(lower(l), 'ganho|won|perdido|lost'))[-1] AS price
     FROM chosen WHERE length(body) > 5),
@@ -85,7 +87,8 @@ BRONZE_REFRESH = f"WITH {_REFRESHED} FROM refreshed"
 
 BRONZE_COLLECT_WITH_FALLBACK = f"""WITH {_REFRESHED}, {_CARDS},
 last_captures AS (
-    FROM page_captures QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY captured_at DESC, capture_id DESC) = 1),
+    FROM page_captures
+    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY captured_at DESC, capture_id DESC) = 1),
 fallbacks AS (
     SELECT source_id, capture_id, (SELECT count(*) FROM cards WHERE cards.capture_id = l.capture_id) AS n_cards
     FROM last_captures l WHERE capture_id IN (SELECT capture_id FROM chosen))
@@ -170,7 +173,7 @@ _TOKEN_DIGITS = r"array_to_string(regexp_extract_all(token, '\p{Nd}'), '')"
 _USABLE = f"coalesce(length({_TOKEN_DIGITS}) >= 6, false)"
 _CODE = f"CASE WHEN {_USABLE} THEN left({_TOKEN_DIGITS}, 6) END"
 
-LATEST_TOKEN_ROWS = "SELECT token, data_token, account_id FROM access_tokens QUALIFY data_token = max(data_token) OVER ()"
+LATEST_TOKEN_ROWS = "FROM access_tokens QUALIFY data_token = max(data_token) OVER ()"
 
 LATEST_ACCESS_CODE = f"""
 SELECT token, data_token, count(*) OVER () AS n_tied, left(token, 10) AS preview, {_USABLE} AS is_valid, {_CODE} AS code
@@ -185,8 +188,8 @@ QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY data_token DESC, tok
 
 INBOX_ACCESS_CODE = rf"""
 SELECT account_id, message_id, received_at,
-    nullif(CASE WHEN bold_text IS NULL THEN regexp_extract(body, '\b\d\d\d-\d\d\d\b') ELSE {trimmed("bold_text")} END, '')
-        AS code,
+    nullif(CASE WHEN bold_text IS NULL THEN regexp_extract(body, '\b\d\d\d-\d\d\d\b')
+        ELSE {trimmed("bold_text")} END, '') AS code,
     CASE WHEN code IS NULL THEN NULL WHEN bold_text IS NULL THEN 'body' ELSE 'bold' END AS found_in
 FROM inbox_messages
 WHERE sender_title LIKE '%acesso@crm.example%' OR sender_text LIKE '%acesso@crm.example%'

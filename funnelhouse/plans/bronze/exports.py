@@ -35,7 +35,8 @@ def export_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataF
 def status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open, won and lost rows of both exports, with the status spelled one way."""
     return (
-        both_exports(spark, data_dir, lambda rows: rows.select("row_no", "id", *named(status=TERMS["status"]), "stage", "value"))
+        both_exports(spark, data_dir, lambda rows: rows.select(*_OVERVIEW_COLUMNS))
+        .select("source", "row_no", "id", *named(status=TERMS["status"]), "stage", "value")
         .where(OPEN_OR_CLOSED)
         .selectExpr("source", "row_no", "id", "left(status, 1) || lower(substr(status, 2)) AS status", "stage", "value")
     )
@@ -64,7 +65,7 @@ def multi_source_union(
 def csv_export_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the lead export as CSV for the bronze store, and return each row's record with its size."""
     path = f"{output_folder(spark, out_dir)}/lead_export"
-    export = map_text_columns(spread(read_table(spark, data_dir, "lead_export"), "row_no"), without_markers)
+    export = map_text_columns(spread(read_table(spark, data_dir, "lead_export")), without_markers)
     payload, counts = observed(export.drop("row_no"), n_rows="count(*)")
     write_csv(payload, path)
     log.info("Wrote %d rows, %d bytes, to %s", counts.get["n_rows"], stored_bytes(spark, path), path)

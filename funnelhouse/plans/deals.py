@@ -8,7 +8,7 @@ from funnelhouse.functions.text import address, digits, label, standardised
 from funnelhouse.layouts import LEADS
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.picking import latest
-from funnelhouse.sources.tables import read_table
+from funnelhouse.sources.tables import read_table, spread
 
 # Conditions on the standardised status.
 OPEN = "status = 'ABERTO'"
@@ -58,9 +58,14 @@ def deals_of(export: DataFrame, *names: str, **expressions: str) -> DataFrame:
     return latest(select_terms(export, "id", "row_no", *names, **expressions), ["id"], ["row_no"])
 
 
+def lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead export, ready for a few of its columns to be cleaned."""
+    return spread(read_table(spark, data_dir, "lead_export"), light_work=True)
+
+
 def lead_deals(spark: SparkSession, data_dir: str, *names: str, **expressions: str) -> DataFrame:
     """The deals of the lead export."""
-    return deals_of(read_table(spark, data_dir, "lead_export"), *names, **expressions)
+    return deals_of(lead_rows(spark, data_dir), *names, **expressions)
 
 
 def deal_timelines(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, SplitGroups]:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.expressions import named
 from funnelhouse.operators.groups import SplitGroups, row_number
 from funnelhouse.operators.profiling import frequent_values
-from funnelhouse.plans.deals import OPEN_OR_CLOSED, label_of, lead_deals, select_terms
+from funnelhouse.plans.deals import OPEN_OR_CLOSED, label_of, lead_deals, lead_rows, select_terms
 from funnelhouse.sources.storage import materialize_counted, output_folder, write_parquet
-from funnelhouse.sources.tables import read_table
 
 # Standard errors of 0.8% for HyperLogLog and 0.2% for theta sketches; quantiles are off by 0.01% in rank at most.
 HLL_PRECISION = 14
@@ -38,7 +37,7 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a customer sketch per origin and month, and estimate distinct customers and their totals from those."""
-    sketches = customer_sketches(read_table(spark, data_dir, "lead_export"))
+    sketches = customer_sketches(lead_rows(spark, data_dir))
     return distinct_customers(write_parquet(sketches, f"{output_folder(spark, out_dir)}/customer_sketches"))
 
 
@@ -64,14 +63,14 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The contacts, phones and sellers on a large share of all rows, such as placeholders and shared queues."""
-    labels = select_terms(read_table(spark, data_dir, "lead_export"), **{name: label_of(name) for name in HOT_KEY_COLUMNS})
+    labels = select_terms(lead_rows(spark, data_dir), **{name: label_of(name) for name in HOT_KEY_COLUMNS})
     return frequent_values(labels, HOT_KEY_COLUMNS, min_share)
 
 
 def approx_origin_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two origins, how many addresses came through either and through both, from one theta sketch each."""
     audiences, n_origins = materialize_counted(
-        select_terms(read_table(spark, data_dir, "lead_export").where("contains(email, '@')"), "origin", "address")
+        select_terms(lead_rows(spark, data_dir).where("contains(email, '@')"), "origin", "address")
         .groupBy("origin")
         .agg(*named(sketch=f"theta_sketch_agg(address, {THETA_PRECISION})"))
     )

@@ -181,5 +181,5 @@ def gold_star_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def gold_star_conformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed star and return its fact: one row per exported row, no null key, real nulls."""
-    silver = to_silver(spread(read_export(spark, data_dir, "lead_export"), "row_no"), LEADS)
+    silver = to_silver(spread(read_export(spark, data_dir, "lead_export")), LEADS)
     return publish_conformed_star(silver, f"{output_folder(spark, out_dir)}/gold").fact

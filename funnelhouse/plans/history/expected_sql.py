@@ -61,7 +61,8 @@ SELECT origin_label AS origin, here AS from_state, there AS to_state, count(*) A
 FROM steps WHERE here != there GROUP BY origin_label, here, there"""
 
 MONTH_END_FUNNEL = f"""WITH {SNAPSHOTS}, months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(exported_at)), max(exported_at), INTERVAL 1 MONTH)) AS first_day
+    SELECT unnest(generate_series(date_trunc('month', min(exported_at)), max(exported_at), INTERVAL 1 MONTH))
+        AS first_day
     FROM snapshots),
 states AS (
     SELECT first_day, state, stage_label, amount, exported_at

@@ -42,7 +42,8 @@ def merge_snapshots(table: UpsertTable, snapshots: DataFrame) -> None:
         de_origem=TERMS["origin"],
     )
     stored = table.read(narrow=having_keys(snapshots, ["id"]), columns=["id", *SNAPSHOT_ORDER])
-    table.upsert(newer_rows(latest(rows, ["id"], SNAPSHOT_ORDER), stored, ["id"], SNAPSHOT_ORDER), table.next_batch_id())
+    newer = newer_rows(latest(rows, ["id"], SNAPSHOT_ORDER), stored, ["id"], SNAPSHOT_ORDER)
+    table.upsert(newer, table.next_batch_id())
 
 
 def arrival_batches(snapshots: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -75,7 +76,8 @@ def merge_full_export(table: UpsertTable, export: DataFrame, batch_id: int, repo
     values = f"struct({', '.join(TRACKED_VALUES)})"
     stored = table.read(before=batch_id).where("NOT is_deleted").selectExpr("id", f"{values} AS old")
     incoming = deals_of(export, *TRACKED_VALUES).selectExpr("id", f"{values} AS new")
-    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' WHEN old = new THEN 'keep' ELSE 'update' END"
+    action = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
+        WHEN old = new THEN 'keep' ELSE 'update' END"""
     report = write_parquet(
         stored.join(incoming, "id", "full").selectExpr(
             "id",

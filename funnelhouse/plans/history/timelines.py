@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.expressions import named
 from funnelhouse.functions.measures import month_of, seconds_between, total
-from funnelhouse.operators.groups import SplitGroups, following, previous, remaining_sum, row_number
+from funnelhouse.operators.groups import Measure, SplitGroups, following, previous, remaining_sum, row_number
 from funnelhouse.operators.markov import goal_chances
 from funnelhouse.operators.picking import latest
 from funnelhouse.operators.ranking import summarise_exactly
@@ -14,7 +14,7 @@ from funnelhouse.sources.storage import materialize, output_folder, write_parque
 from funnelhouse.sources.tables import read_table
 
 
-def changes_of(snapshots: DataFrame, by_deal: SplitGroups, state: str, **measures) -> DataFrame:
+def changes_of(snapshots: DataFrame, by_deal: SplitGroups, state: str, **measures: Measure) -> DataFrame:
     """The snapshots at which the struct ``state`` takes a new value, a deal's first one included.
 
     Any further ``measures`` are taken over all snapshots, before the unchanged ones are dropped.
@@ -27,7 +27,8 @@ def deal_history_versions(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store each deal's versions with their validity periods; one starts whenever a tracked value changes."""
     snapshots, by_deal = deal_timelines(spark, data_dir, *TRACKED_VALUES)
     starts = changes_of(snapshots, by_deal, f"struct({', '.join(TRACKED_VALUES)})", n_left=remaining_sum("1L"))
-    versions = by_deal.window(starts, version_no=row_number(), next=following("struct(exported_at, n_left)")).selectExpr(
+    numbered = by_deal.window(starts, version_no=row_number(), next=following("struct(exported_at, n_left)"))
+    versions = numbered.selectExpr(
         "id",
         "version_no",
         *TRACKED_VALUES,

@@ -52,8 +52,9 @@ def golden_customer(spark: SparkSession, data_dir: str, out_dir: str | None = No
     It has the name that most of the contact's deals carry, and the most recently exported address and phone.
     """
     folder = output_folder(spark, out_dir)
+    terms = ("address", "phone", "email", "status", "value")
     deals, n_deals = materialize_counted(
-        lead_deals(spark, data_dir, "address", "phone", "email", "status", "value", doc=digits("doc"), name=standardised("name"))
+        lead_deals(spark, data_dir, *terms, doc=digits("doc"), name=standardised("name"))
     )
     clusters = write_parquet(cluster_deals(deals, n_deals).drop("cluster_size"), f"{folder}/deal_clusters")
     by_name = (

@@ -6,14 +6,13 @@ from funnelhouse.functions.expressions import named
 from funnelhouse.functions.text import standardised
 from funnelhouse.operators.edit_distance import near_spellings
 from funnelhouse.operators.similarity import similar_pairs
-from funnelhouse.plans.deals import lead_deals, select_terms
-from funnelhouse.sources.tables import read_table
+from funnelhouse.plans.deals import lead_deals, lead_rows, select_terms
 
 
 def _named_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a standardised ``name`` and an ``address``, with its ``n_rows`` and ``first_row``."""
     return (
-        select_terms(read_table(spark, data_dir, "lead_export"), "row_no", "address", name=standardised("name"))
+        select_terms(lead_rows(spark, data_dir), "row_no", "address", name=standardised("name"))
         .groupBy("address", "name")
         .agg(*named(n_rows="count(*)", first_row="min(row_no)"))
         .where("address IS NOT NULL AND name IS NOT NULL")

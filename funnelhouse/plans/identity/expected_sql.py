@@ -18,7 +18,8 @@ together AS MATERIALIZED (
 reach(item, other) AS (
     FROM together UNION SELECT r.item, t.other FROM reach r JOIN together t ON t.item = r.other),
 smallest AS (SELECT r.item, min(h.id) AS first_id FROM reach r JOIN holds h ON h.item = r.other GROUP BY ALL),
-clusters AS (SELECT id, coalesce(min(first_id), id) AS cluster_id FROM holds LEFT JOIN smallest USING (item) GROUP BY id)"""
+clusters AS (
+    SELECT id, coalesce(min(first_id), id) AS cluster_id FROM holds LEFT JOIN smallest USING (item) GROUP BY id)"""
 
 CUSTOMER_IDENTITY_CLUSTERS = f"""WITH {_CLUSTERS}
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clusters"""

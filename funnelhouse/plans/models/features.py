@@ -3,14 +3,13 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from funnelhouse.functions.expressions import identifiers, literals
 from funnelhouse.functions.text import standardised
 from funnelhouse.layouts import CHOICE_QUESTIONS
-from funnelhouse.plans.deals import TERMS, deals_of
+from funnelhouse.plans.deals import TERMS
 from funnelhouse.sources.storage import observed, write_parquet
-from funnelhouse.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +25,6 @@ ANSWERS = f"""array_compact(zip_with(
 ANSWERS_AND_ORIGIN = f"array_append({ANSWERS}, concat('origin=', {TERMS['origin']}))"
 
 
-def model_deals(spark: SparkSession, data_dir: str, *names: str, **expressions: str) -> DataFrame:
-    """The deals of the lead export, with their costly features computed on all cores."""
-    return deals_of(spread(read_table(spark, data_dir, "lead_export"), "id"), *names, **expressions)
-
-
 def split_by_time(target: str, test_from: str) -> str:
     """``train`` or ``test`` by ``created_on`` for deals with a target and a date, ``score`` for all others."""
     known = f"{target} IS NOT NULL AND created_on IS NOT NULL"

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.expressions import named
 from funnelhouse.functions.measures import ratio
 from funnelhouse.functions.text import non_empty, standardised, words
-from funnelhouse.plans.deals import LOST, WON
+from funnelhouse.plans.deals import LOST, WON, lead_deals
 from funnelhouse.plans.models.features import (
     ANSWERS_AND_ORIGIN,
     TEST_FROM,
     fit_and_store,
-    model_deals,
     report_quality,
     split_by_time,
 )
@@ -48,14 +47,15 @@ def lead_win_score(
 ) -> DataFrame:
     """Score every lead's chance of being won from its origin and form answers, by logistic regression."""
     folder = f"{output_folder(spark, out_dir)}/lead_win_score"
-    deals = model_deals(spark, data_dir, "status", "created_on", tokens=ANSWERS_AND_ORIGIN).selectExpr(
+    deals = lead_deals(spark, data_dir, "status", "created_on", tokens=ANSWERS_AND_ORIGIN).selectExpr(
         "*", f"CASE WHEN {WON} THEN true WHEN {LOST} THEN false END AS won"
     )
     examples, can_train = _examples(deals, "won", test_from)
     chance = F.lit(0.5)
     if can_train:
         classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=15)
-        model = fit_and_store([_one_hot(), classifier], examples.where(_TRAIN).selectExpr("tokens", "double(won) AS label"), folder)
+        train = examples.where(_TRAIN).selectExpr("tokens", "double(won) AS label")
+        model = fit_and_store([_one_hot(), classifier], train, folder)
         examples, chance = model.transform(examples), vector_to_array("probability")[1]
     scores = write_parquet(examples.select("id", "split", "won", chance.alias("win_probability")), f"{folder}/scores")
     report_quality(_ranking_quality(scores.where(_TEST)), folder)
@@ -84,7 +84,7 @@ def deal_value_estimate(
 ) -> DataFrame:
     """Estimate every deal's value from its origin and form answers, by ridge regression on its logarithm."""
     folder = f"{output_folder(spark, out_dir)}/deal_value_estimate"
-    deals = model_deals(spark, data_dir, "value", "created_on", tokens=ANSWERS_AND_ORIGIN).withColumn(
+    deals = lead_deals(spark, data_dir, "value", "created_on", tokens=ANSWERS_AND_ORIGIN).withColumn(
         "value", F.expr("if(value > 0, value, NULL)")
     )
     examples, can_train = _examples(deals, "value", test_from)
@@ -106,10 +106,9 @@ def loss_reason_from_notes(
 ) -> DataFrame:
     """Suggest a loss reason for every lost deal that has notes, by naive Bayes on the words of the whole note."""
     folder = f"{output_folder(spark, out_dir)}/loss_reason_from_notes"
+    reason = non_empty(standardised("lost_status"))
     deals = (
-        model_deals(
-            spark, data_dir, "status", "created_on", notes=standardised("deal_notes"), reason=non_empty(standardised("lost_status"))
-        )
+        lead_deals(spark, data_dir, "status", "created_on", notes=standardised("deal_notes"), reason=reason)
         .where(f"{LOST} AND notes != ''")
         .select("*", *named(tokens=f"array_distinct({words('notes')})"))
     )

@@ -6,8 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.expressions import literals, named
+from funnelhouse.functions.measures import total
 from funnelhouse.functions.text import standardised, words
-from funnelhouse.plans.models.features import ANSWERS, model_deals
+from funnelhouse.plans.deals import lead_deals
+from funnelhouse.plans.models.features import ANSWERS
 from funnelhouse.session import concurrently
 from funnelhouse.sources.storage import materialize, materialize_counted, output_folder, write_parquet
 
@@ -22,14 +24,15 @@ def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_sta
     ``distance`` is the squared distance from a deal's one-hot answers to the mean of its segment.
     """
     deals, n_deals = materialize_counted(
-        model_deals(spark, data_dir, answers=ANSWERS).where("size(answers) > 0").drop("row_no")
+        lead_deals(spark, data_dir, answers=ANSWERS).where("size(answers) > 0").drop("row_no")
     )
     if n_deals == 0:
         return _with_distances(deals.selectExpr("*", "1L AS segment"))
     vectors = CountVectorizer(inputCol="answers", outputCol="features").fit(deals).transform(deals)
     models = concurrently(spark, lambda seed: KMeans(k=n_segments, seed=seed, tol=0.02).fit(vectors), range(n_starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return _with_distances(materialize(best.transform(vectors).selectExpr("id", "answers", "prediction + 1L AS segment")))
+    segmented = best.transform(vectors).selectExpr("id", "answers", "prediction + 1L AS segment")
+    return _with_distances(materialize(segmented))
 
 
 def _with_distances(deals: DataFrame) -> DataFrame:
@@ -37,9 +40,10 @@ def _with_distances(deals: DataFrame) -> DataFrame:
     # The null answer, which every deal gives, counts a segment's deals and carries its |m|^2.
     given = deals.selectExpr("id", "segment", "explode(array_append(answers, NULL)) AS answer")
     counts = materialize(given.groupBy("segment", "answer").agg(*named(n="double(count(*))")))
-    segments = counts.groupBy("segment").agg(*named(size="max(n)", squares="sum(n * n) FILTER (WHERE answer IS NOT NULL)"))
-    terms = counts.join(segments, "segment").selectExpr(
-        "segment", "coalesce(answer, '') AS answer", "if(answer IS NULL, squares / size / size, 1 - 2 * n / size) AS term"
+    segments = counts.groupBy("segment").agg(*named(size="max(n)", squares=total("n * n", "answer IS NOT NULL")))
+    terms = counts.join(segments, "segment").select(
+        "segment",
+        *named(answer="coalesce(answer, '')", term="if(answer IS NULL, squares / size / size, 1 - 2 * n / size)"),
     )
     return (
         given.fillna({"answer": ""})
@@ -60,7 +64,7 @@ def note_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("portuguese"))
     tokens = f"filter({words('text')}, _word -> length(_word) > 2 AND _word NOT IN ({stop_words}))"
     deals, n_deals = materialize_counted(
-        model_deals(spark, data_dir, text=text).select("id", *named(tokens=tokens)).where("size(tokens) > 0")
+        lead_deals(spark, data_dir, text=text).select("id", *named(tokens=tokens)).where("size(tokens) > 0")
     )
     if n_deals == 0:
         return deals.selectExpr("id", "1L AS topic", "1D AS weight", "'' AS theme")

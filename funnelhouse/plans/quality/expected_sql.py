@@ -73,7 +73,8 @@ SNAPSHOT_ARRIVAL_DELAY = f"""WITH seen AS (
     SELECT snapshot_id, id, exported_at, received_at, count(*) AS copies FROM deal_snapshots GROUP BY ALL),
 timed AS (
     SELECT *, (epoch_us(received_at) - epoch_us(exported_at)) / 1e6 AS delay,
-        EXISTS (FROM seen o WHERE o.id = s.id AND o.exported_at > s.exported_at AND o.received_at < s.received_at) AS passed
+        EXISTS (FROM seen o WHERE o.id = s.id AND o.exported_at > s.exported_at AND o.received_at < s.received_at)
+            AS passed
     FROM seen s)
 SELECT exported_at::DATE AS export_date, sum(copies)::BIGINT AS n_rows, count(*) AS n_snapshots,
     avg(delay) AS mean_delay, max(delay) AS max_delay, {count_where("delay > 3600")} AS n_late,

@@ -26,7 +26,7 @@ _READ_CHECKS = {
 
 
 def _per_export(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    exports = {table: spread(read_table(spark, data_dir, table), "row_no") for table in EXPORT_TABLES.values()}
+    exports = {table: spread(read_table(spark, data_dir, table)) for table in EXPORT_TABLES.values()}
     return union_tagged({table: profile(rows) for table, rows in exports.items()}, "table_name")
 
 
@@ -79,7 +79,7 @@ def lead_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     One write sorts every row into ``verdict=passed`` or, with its problems, ``verdict=quarantined``.
     """
-    judged = with_problems(spread(read_table(spark, data_dir, "lead_export"), "row_no")).selectExpr(
+    judged = with_problems(spread(read_table(spark, data_dir, "lead_export"))).selectExpr(
         "*", "if(size(problems) = 0, 'passed', 'quarantined') AS verdict"
     )
     stored = write_parquet(judged, f"{output_folder(spark, out_dir)}/validated_leads", partition_by=["verdict"])

@@ -89,7 +89,8 @@ def dim_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     members, leads = {}, {}
     for dimension in DIMENSIONS:
         numbered = classic_dimension(silver, dimension, n_rows=n_rows)
-        members[dimension.name] = numbered.selectExpr(*_as_key_pair(dimension.join_columns.values()), f"{dimension.key} AS pk")
+        member_key = _as_key_pair(dimension.join_columns.values())
+        members[dimension.name] = numbered.selectExpr(*member_key, f"{dimension.key} AS pk")
         leads[dimension.name] = labelled.selectExpr(*_as_key_pair(dimension.join_columns), "NULL AS pk")
     return (
         union_tagged(members, "dimension")

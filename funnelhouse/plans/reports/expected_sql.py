@@ -28,7 +28,8 @@ LOSS_REASONS = f"""WITH {DEALS}, counted AS (
     SELECT origin_label, stage_label, {label("lost_status")} AS reason, count(*) AS n_lost,
         {sum_where("amount")} AS lost_value
     FROM deals WHERE {_LOST} GROUP BY ALL)
-SELECT origin_label AS origin, stage_label AS stage, row_number() OVER (place ORDER BY n_lost DESC, reason) AS reason_rank,
+SELECT origin_label AS origin, stage_label AS stage,
+    row_number() OVER (place ORDER BY n_lost DESC, reason) AS reason_rank,
     reason, n_lost, lost_value, n_lost / sum(n_lost) OVER place AS share
 FROM counted WINDOW place AS (PARTITION BY origin_label, stage_label) QUALIFY reason_rank <= 3"""
 
@@ -57,7 +58,8 @@ SELECT date_trunc('month', created_on)::DATE AS cohort_month, origin_label AS or
 FROM deals WHERE created_on IS NOT NULL GROUP BY cohort_month, origin_label"""
 
 SALES_CYCLE = f"""WITH {DEALS}
-SELECT seller_email, seller_name, state AS status, count(taken) AS n_deals, {count_where("taken IS NULL")} AS n_unusable,
+SELECT seller_email, seller_name, state AS status, count(taken) AS n_deals,
+    {count_where("taken IS NULL")} AS n_unusable,
     avg(taken) AS mean_days, quantile_cont(taken, 0.5) AS median_days, quantile_cont(taken, 0.9) AS p90_days
 FROM (SELECT *, CASE WHEN closed_on >= created_on THEN (closed_on - created_on)::DOUBLE END AS taken FROM deals)
 WHERE {_CLOSED} GROUP BY seller_email, seller_name, state"""
@@ -111,7 +113,7 @@ FROM closer_deals c LEFT JOIN deals l ON l.address = c.address AND l.created <=
 QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY l.created DESC, l.id DESC) = 1"""
 
 ORIGIN_ATTRIBUTION = f"""WITH {DEALS},
-used AS (SELECT id, address, created, origin_label, state, amount FROM deals WHERE address IS NOT NULL AND created IS NOT NULL),
+used AS (FROM deals WHERE address IS NOT NULL AND created IS NOT NULL),
 touches AS (
     SELECT t.origin_label, s.amount, t.id = s.id AS is_last, count(*) OVER (PARTITION BY s.id) AS n_touches,
         row_number() OVER (PARTITION BY s.id ORDER BY t.created, t.id) = 1 AS is_first

@@ -44,9 +44,8 @@ def loss_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
         reasons.selectExpr("*", "row_number() OVER (PARTITION BY origin, stage ORDER BY n_lost DESC, reason) AS place")
         .where(f"place <= {top}")
         .join(reasons.groupBy("origin", "stage").agg(*named(all_lost="sum(n_lost)")), ["origin", "stage"])
-        .selectExpr(
-            "origin", "stage", "bigint(place) AS reason_rank", "reason", "n_lost", "lost_value", "n_lost / all_lost AS share"
-        )
+        .selectExpr("*", "bigint(place) AS reason_rank", "n_lost / all_lost AS share")
+        .select("origin", "stage", "reason_rank", "reason", "n_lost", "lost_value", "share")
     )
 
 
@@ -73,10 +72,10 @@ def form_answer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Answers are counted as written and only the distinct spellings are standardised.
     """
-    cells = ", ".join(CHOICE_QUESTIONS)
+    cells = f"posexplode(array({', '.join(CHOICE_QUESTIONS)})) AS (place, spelling)"
     answers = materialize(
         lead_deals(spark, data_dir, "status", "value", *CHOICE_QUESTIONS)
-        .selectExpr("status", f"if({WON}, value, NULL) AS won_value", f"posexplode(array({cells})) AS (place, spelling)")
+        .selectExpr("status", f"if({WON}, value, NULL) AS won_value", cells)
         .groupBy("place", "spelling")
         .agg(*named(**_OUTCOME_COUNTS, won_value="sum(won_value)", n_valued="count(won_value)"))
         .groupBy("place", *named(answer=f"coalesce({non_empty(standardised('spelling'))}, 'unanswered')"))
@@ -87,6 +86,8 @@ def form_answer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         "answer",
         *_OUTCOME_COUNTS,
         *named(
-            share="n_deals / all_deals", win_rate=ratio("n_won", "n_closed"), mean_won_value=ratio("won_value", "n_valued")
+            share="n_deals / all_deals",
+            win_rate=ratio("n_won", "n_closed"),
+            mean_won_value=ratio("won_value", "n_valued"),
         ),
     )

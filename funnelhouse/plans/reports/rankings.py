@@ -8,7 +8,7 @@ from funnelhouse.layouts import CLOSER, LEADS
 from funnelhouse.operators.columns import union_tagged
 from funnelhouse.operators.ranking import rank_descending
 from funnelhouse.plans.deals import WON, deals_of, lead_deals
-from funnelhouse.sources.tables import EXPORT_TABLES, read_table
+from funnelhouse.sources.tables import read_table
 
 # Sums of doubles differ in their last bits with the order of adding, so ranks compare them in cents.
 _IN_CENTS = "round(won_value, 2)"
@@ -39,9 +39,10 @@ def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer over both exports: deals, wins, won value, first and last contact, and rank by value."""
+    terms = ("nome", "email", "status", "value", "created_on")
     deals = {
-        source: deals_of(read_table(spark, data_dir, table), "nome", "email", "status", "value", "created_on")
-        for source, table in EXPORT_TABLES.items()
+        LEADS.name: lead_deals(spark, data_dir, *terms),
+        CLOSER.name: deals_of(read_table(spark, data_dir, "closer_export"), *terms),
     }
     customers = (
         union_tagged(deals, "source")

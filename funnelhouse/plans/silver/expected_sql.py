@@ -22,10 +22,12 @@ def _column(source: str, text: Callable[[str], str], missing: str) -> str:
 
 _LEAD_COLUMNS = [f'{_column(source, cleaned, repr("nan"))} AS "{name}"' for source, name in LEADS.silver_names.items()]
 SILVER_LEADS = f"""
-SELECT row_no, {", ".join(_LEAD_COLUMNS)}, coalesce({cleaned("utm_campaign")}, 'nan') AS utm_campaign FROM lead_export"""
+SELECT row_no, {", ".join(_LEAD_COLUMNS)}, coalesce({cleaned("utm_campaign")}, 'nan') AS utm_campaign
+FROM lead_export"""
 
 _CLOSER_COLUMNS = [
-    *(f"{_column(source, filled, 'NULL')} AS {name}" for source, name in CLOSER.silver_names.items() if source != "userid_alt"),
-    *(f"NULL::VARCHAR AS {name}" for name in CLOSER.added),
-]
+    f"{_column(source, filled, 'NULL')} AS {name}"
+    for source, name in CLOSER.silver_names.items()
+    if source != "userid_alt"
+] + [f"NULL::VARCHAR AS {name}" for name in CLOSER.added]
 SILVER_CLOSER = f"SELECT row_no, {', '.join(_CLOSER_COLUMNS)} FROM closer_export"

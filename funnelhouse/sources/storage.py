@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -10,6 +13,8 @@ from funnelhouse.functions.expressions import named
 # Whatever the cluster's defaults: replace a table as a whole, and mark it once it is complete.
 REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -47,13 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, to read them several times or to cut a long lineage.
 
     Unlike a cache, the table outlives executors and gives the planner its true size. Its folder is new, and is
-    removed when the application ends.
+    removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/funnelhouse/scratch-{uuid.uuid4().hex}"
     stored = write_parquet(rows, folder)
     file_system, path = _hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if (scope := _scoped_scratch.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.append((file_system, path))
     return stored
 
 
@@ -63,6 +71,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows), observation.get["n_rows"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that an endless job doesn't pile them up."""
+    made = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     file_system, marker = _hadoop_path(spark, f"{folder}/_SUCCESS")

@@ -9,6 +9,7 @@ from funnelhouse.layouts import CLOSER, LEADS
 
 _NUMBERS = ("row_no", "id", "snapshot_id", "source_id", "file_id", "capture_id", "block_no", "account_id", "message_id")
 _TIMES = ("exported_at", "received_at", "modified_at", "captured_at", "data_token")
+_FEW_ROW_GROUPS = 3
 
 
 def _declared_type(column: str) -> DataType:
@@ -70,14 +71,18 @@ def query_tables(spark: SparkSession, data_dir: str, sql: str, tables: Iterable[
     return spark.sql(sql)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of very few row groups out to all cores, ahead of heavy work on each row.
+def spread(scan: DataFrame, key: str = "_metadata.row_index", light_work: bool = False) -> DataFrame:
+    """Deal a table of very few Parquet row groups out to all cores by a unique key, ahead of work on each row.
 
-    A table large enough to keep the cluster busy is returned as it is, without a shuffle.
+    A row group is read by one task, so such a table would be cleaned on one core. Any larger table is returned as it
+    is, without a shuffle. So is one of a few megabytes if only ``light_work`` on a handful of columns follows.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.select(key).rdd.getNumPartitions()
-    if 2 * busy > cores and 2 * len(scan.inputFiles()) <= cores:
-        # Splits of a large file are empty unless a row group starts in them.
-        busy = scan.selectExpr("spark_partition_id()").distinct().count()
-    return scan if 2 * busy > cores else scan.repartition(cores, key)
+    if len(scan.inputFiles()) > _FEW_ROW_GROUPS:
+        return scan
+    tasks = scan.selectExpr("spark_partition_id()")
+    if tasks.rdd.getNumPartitions() <= _FEW_ROW_GROUPS:
+        worthwhile = not light_work
+    else:
+        # A large file has many splits, but those that hold no row group are empty.
+        worthwhile = tasks.distinct().count() <= _FEW_ROW_GROUPS
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) if worthwhile else scan

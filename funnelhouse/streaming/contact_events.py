@@ -21,7 +21,8 @@ HANDOFF_DEADLINE_SECONDS = 7 * 24 * 60 * 60
 
 
 def _timed_contacts(export: DataFrame, *names: str) -> DataFrame:
-    return select_terms(export, *names, "id", "address", "created_at").where("address IS NOT NULL AND created_at IS NOT NULL")
+    contacts = select_terms(export, *names, "id", "address", "created_at")
+    return contacts.where("address IS NOT NULL AND created_at IS NOT NULL")
 
 
 def _period(seconds: int) -> str:
@@ -43,6 +44,7 @@ def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UN
     spark = leads.sparkSession
     sessions = _sessions(spark, folder)
     submissions = AppendTable(spark, f"{folder}/submissions", "created_at TIMESTAMP_NTZ, address STRING, id BIGINT")
+    fused = {"last_at": "max(last_at)", "n_submissions": "sum(n_submissions)", "min_id": "min(min_id)"}
     in_order = "PARTITION BY address ORDER BY first_at"
     reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -50,8 +52,9 @@ def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UN
         unseen = submissions.unseen(_timed_contacts(batch), batch_id, submissions.schema.names)
         submitted = submissions.append(unseen, batch_id)
         arrived = (
-            submitted.groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
-            .agg(*named(first_at="min(created_at)", last_at="max(created_at)", n_submissions="count(*)", min_id="min(id)"))
+            submitted.selectExpr("*", "created_at AS last_at", "1L AS n_submissions", "id AS min_id")
+            .groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
+            .agg(*named(first_at="min(created_at)", **fused))
             .selectExpr(*sessions.columns, "true AS is_new")
         )
         stored = sessions.read(before=batch_id, narrow=having_keys(submitted, ["address"]))
@@ -62,7 +65,7 @@ def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UN
         )
         grown = (
             pieces.groupBy("address", *named(first_at="session_start"))
-            .agg(*named(last_at="max(last_at)", n_submissions="sum(n_submissions)", min_id="min(min_id)", is_new="any(is_new)"))
+            .agg(*named(**fused, is_new="any(is_new)"))
             .where("is_new")
         )
         absorbed = pieces.where("NOT is_new AND first_at != session_start").select(*sessions.key)
@@ -107,8 +110,8 @@ def start_handoff_deadline(
     def load(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
         history = seen.read_through(batch_id)
-        weeks = history.where("is_new").selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week").distinct()
-        nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks, "left_semi")
+        weeks = history.where("is_new").selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week")
+        nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks.distinct(), "left_semi")
         matched = asof_join(
             nearby.where("side = 'lead'").select("row_no", "id", "address", "created_at", "is_new"),
             nearby.where("side = 'closer'").groupBy("id", "address", "created_at").agg(*named(is_new="any(is_new)")),

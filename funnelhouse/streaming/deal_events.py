@@ -99,7 +99,8 @@ def start_stalled_deals(snapshots: DataFrame, folder: str, trigger: Trigger = UN
         silences = (
             _revisit(history, touched, n_rows, next=following("struct(exported_at, is_new)"))
             .where(OPEN)
-            .select("*", *named(resumed_at="next.exported_at", stalled=f"coalesce(next.exported_at, {clock}) > alert_at"))
+            .selectExpr("*", "next.exported_at AS resumed_at")
+            .selectExpr("*", f"coalesce(resumed_at, {clock}) > alert_at AS stalled")
             .where(f"stalled OR (NOT is_new AND next.is_new AND alert_at < {last_clock})")
         )
         alerts.upsert(silences, batch_id, delete_where="NOT stalled")

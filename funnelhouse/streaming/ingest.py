@@ -11,13 +11,13 @@ from funnelhouse.layouts import LEADS
 from funnelhouse.operators.columns import map_columns
 from funnelhouse.operators.merging import newer_rows
 from funnelhouse.operators.picking import latest
-from funnelhouse.plans.gold.dimensions import EXPORT_ORDER, Dimension, conformed_dimension
+from funnelhouse.plans.gold.dimensions import DIMENSIONS, EXPORT_ORDER, Dimension, conformed_dimension
 from funnelhouse.plans.gold.facts import UNMATCHED_COUNTS, build_fact
 from funnelhouse.plans.gold.star import conformed_silver, publish_dimensions, warn_of_unmatched
 from funnelhouse.plans.silver.exports import to_silver
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
 from funnelhouse.sources.downloads import FILE_ORDER, read_good_records, readable_files, with_header
-from funnelhouse.sources.storage import materialize, observed, output_folder
+from funnelhouse.sources.storage import is_complete, materialize, observed, output_folder
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
 
@@ -39,16 +39,14 @@ def start_bronze_files(downloads: DataFrame, folder: str, trigger: Trigger = UNT
     """
     spark = downloads.sparkSession
     current, records = _current_files(spark, folder), _file_records(spark, folder)
+    readers = {"id": integer, "status": cleaned, "stage": cleaned, "value": amount}
 
     def load(files: DataFrame, batch_id: int) -> None:
         newest = latest(readable_files(files).select("source_id", *FILE_ORDER), ["source_id"], FILE_ORDER)
         winners = materialize(newer_rows(newest, current.read(before=batch_id), ["source_id"], FILE_ORDER))
-        fields = read_good_records(
-            with_header(files.join(winners, "file_id", "left_semi")),
-            ["id", "status", "stage", "value"],
-            keep=["source_id", "file_id"],
-        )
-        records.append(map_columns(fields, {"id": integer, "status": cleaned, "stage": cleaned, "value": amount}), batch_id)
+        replacements = with_header(files.join(winners, "file_id", "left_semi"))
+        fields = read_good_records(replacements, list(readers), keep=["source_id", "file_id"])
+        records.append(map_columns(fields, readers), batch_id)
         current.upsert(winners, batch_id)
 
     return start_batches(downloads, load, folder, trigger)
@@ -122,10 +120,18 @@ def read_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return _snapshot_fact(spark, folder).read()
 
 
+def _fixed_dimensions(spark: SparkSession, data_dir: str, folder: str) -> dict[Dimension, DataFrame]:
+    """The dimensions as first published to the folder. A resumed load must not see its keys change."""
+    paths = {dimension: f"{folder}/{dimension.table}" for dimension in DIMENSIONS}
+    if all(is_complete(spark, path) for path in paths.values()):
+        return {dimension: spark.read.parquet(path) for dimension, path in paths.items()}
+    leads = conformed_silver(spark, data_dir)
+    return publish_dimensions(leads, folder, conformed_dimension, EXPORT_ORDER, leads.count())
+
+
 def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed dimensions of the lead export, key the snapshot stream by them, and return the fact."""
     folder = f"{output_folder(spark, out_dir)}/fact_load"
-    leads = conformed_silver(spark, data_dir)
-    dimensions = publish_dimensions(leads, folder, conformed_dimension, EXPORT_ORDER, leads.count())
+    dimensions = _fixed_dimensions(spark, data_dir, folder)
     start_fact_load(replay_table(spark, data_dir, "deal_snapshots", folder), dimensions, folder).awaitTermination()
     return read_fact_load(spark, folder)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.sources.storage import REPLACE_OPTIONS, is_complete
+from funnelhouse.sources.storage import REPLACE_OPTIONS, is_complete, scratch_scope
 from funnelhouse.sources.tables import read_table, table_path
 
 # Keyword arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} for a job that keeps running.
@@ -29,7 +29,7 @@ def replay_table(
             piece = max(1, math.ceil(rows.count() / n_batches))
             rows.write.options(**REPLACE_OPTIONS, maxRecordsPerFile=piece).parquet(path, mode="overwrite")
         rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / n_batches))
+    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
     # By default the file source ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(path)
@@ -42,5 +42,10 @@ def start_batches(
 
     After a stop the unfinished batch comes again under the same id, and ``load`` must then store the same rows.
     """
-    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{folder}/checkpoint")
+
+    def load_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            load(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(load_and_tidy_up).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(**trigger).start()

@@ -16,6 +16,7 @@ from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 # Taking a double out of a sum doesn't undo adding it, so the funnel's running value is kept as a decimal.
+# Amounts too large for one are summed apart, as ``outsize_value``.
 _EXACT = "DECIMAL(38, 9)"
 
 
@@ -52,9 +53,7 @@ def start_open_funnel(snapshots: DataFrame, folder: str, trigger: Trigger = UNTI
             union_all([moved.selectExpr("*", "1L AS sign"), moved.selectExpr("replaced.*", "-1L AS sign")])
             .where(OPEN)
             .selectExpr("*", "try_cast(sign * value AS DECIMAL(28, 9)) AS exact_value")
-            .selectExpr(
-                "origin", "stage", "sign AS open_deals", "exact_value", "if(exact_value IS NULL, sign * value, 0) AS outsize_value"
-            )
+            .selectExpr("*", "if(exact_value IS NULL, sign * value, 0) AS outsize_value", "sign AS open_deals")
         )
         add_to_totals(funnel, changes, batch_id, delete_where="open_deals = 0")
 

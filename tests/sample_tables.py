@@ -46,6 +46,7 @@ _TIMES = [
     for clock in ("", " 2:30", " 02:00:00", " 3:00", " 03:30:01")
 ] + ["31/02/2024", "2024-03-10", "03/25/2024", "10/03/24", "10/03/2024 24:00", "1/1/1899", "\t10/03/2024\xa0"]
 _PHONES = ["+55 11 9999", "55119999", "055119999", "+55119999", "-0", "9" * 19, *map(str, range(7000, 7150))]
+_POOR_DOWNLOADS = [None, "", "\n", "<html>entrar</html>", "ID,name\n1,x", "id", '\ufeff\r\n"id"\r\n\r\n""\n']
 _VALUES = {
     "name": ["Ana", "ana ", "ANA", "Anna", "Ána", "A\u0301na", "Rui  Sá", "Rui   Sá", "Rui\nSá", "DESCONHECIDO_NOME"],
     "email": ["sem.email@formulario.example"] * 20 + ["sem arroba", " A@x\n", *(f"{n}@x.example" for n in range(30))],
@@ -79,7 +80,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return 0 if rng.random() < 1 / 3 else rng.randrange(-3, n_keys)
 
     def moment() -> datetime:
-        return datetime(2024, 3, 10, 2, 30) + timedelta(days=rng.choice([-70, -14, 0, 0, 14, 22, 29, 100]), microseconds=rng.choice([0, 0, 1]))
+        days = rng.choice([-70, -14, 0, 0, 14, 22, 29, 100])
+        return datetime(2024, 3, 10, 2, 30) + timedelta(days=days, microseconds=rng.choice([0, 0, 1]))
 
     def unique_numbers(count: int) -> list[int]:
         return rng.sample([-(2**62), 2**62, *range(-5, 2 * count)], 2 * count)[:count]
@@ -90,11 +92,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def download() -> str | None:
         if rng.random() < 0.2:
-            return rng.choice([None, "", "\n", "<html>entrar</html>", "ID,name\n1,x", "id", '\ufeff\r\n"id"\r\n\r\n""\n'])
+            return rng.choice(_POOR_DOWNLOADS)
         header = [name for name in rng.choice([LEADS, CLOSER]).columns if name == "id" or rng.random() < 0.9]
         header = rng.sample(header, len(header)) + rng.choice([[], [], ["name"], ["Status", ""], ['ex"tra,']])
         output = io.StringIO()
-        writer = csv.writer(output, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(output, lineterminator=rng.choice(["\n", "\r\n"]), quoting=quoting)
         writer.writerow(header)
         for _ in range(rng.randrange(8)):
             record = [rng.choice(["1", "+1", " 2", "3", "4", "x"]) if name == "id" else value(name) for name in header]
@@ -103,14 +106,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return rng.choice(["", "\ufeff"]) + output.getvalue() + ending
 
     def block(capture_id: int, block_no: int) -> dict:
-        lines = ["Ana, \"a\" Cliente " + "x" * 50, "NEGÓCIO ganho", "lost, WON", "Perdido R$ 5", " r$ 10\xa0", "", "ab\r"]
+        lines = ['Ana, "a" Cliente ' + "x" * 50, "NEGÓCIO ganho", "lost, WON", "Perdido R$ 5", " r$ 10\xa0", "", "ab\r"]
+        card = "\n".join(rng.choices(lines, k=3))
         marked = capture_id % 3 != 0
         return {
             "capture_id": capture_id,
             "block_no": block_no,
             "data_cy": rng.choice([None] * 20 + ["Deal", *(["ideal", "lead-deal", "lead"] if marked else [])]),
             "css_class": rng.choice([None, "card-header", "menu-item", *(["a\tcard item", "item"] if marked else [])]),
-            "text": rng.choice([None, " \n", "abcde", "abcdef", "menu principal"] + ["\n".join(rng.choices(lines, k=3))] * 2),
+            "text": rng.choice([None, " \n", "abcde", "abcdef", "menu principal", card, card]),
         }
 
     def snapshot(snapshot_id: int) -> dict:
@@ -123,12 +127,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     senders = [None, "acesso@crm.example", "Equipe <acesso@crm.example>", "ACESSO@CRM.EXAMPLE"]
     return {
         "lead_export": [
-            {"row_no": n, "id": key(400) if rng.random() < 0.5 else n} | texts("lead_export") for n in unique_numbers(300)
+            {"row_no": n, "id": key(400) if rng.random() < 0.5 else n} | texts("lead_export")
+            for n in unique_numbers(300)
         ],
         "closer_export": [{"row_no": n, "id": key(200)} | texts("closer_export") for n in unique_numbers(90)],
         "deal_snapshots": with_copies([snapshot(n) for n in unique_numbers(300)]),
         "export_sources": [
-            {"source_id": n, "source_name": "../mesmo", "layout": rng.choice(["leads", "closer", "Closer"]), "url": f"q/{n}"}
+            {"source_id": n, "source_name": "..", "layout": rng.choice(["leads", "closer", "Closer"]), "url": f"q/{n}"}
             for n in range(-3, 20)
         ],
         "export_files": [
@@ -153,7 +158,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "page_blocks": with_copies([block(key(45), n) for n in unique_numbers(900)]),
         "access_tokens": with_copies(
-            [{"token": rng.choice(codes), "data_token": rng.choice([None, moment()]), "account_id": key(9)} for _ in range(90)]
+            [
+                {"token": rng.choice(codes), "data_token": rng.choice([None, moment()]), "account_id": key(9)}
+                for _ in range(90)
+            ]
         ),
         "inbox_messages": with_copies(
             [

@@ -34,7 +34,8 @@ def test_a_refresh_stores_files_unchanged_and_clears_only_listed_sources(spark,
         assert extracts(out_dir) == {f"source_id={n}": content for n, content in first.items()}
 
     second = downloads({1: "id\n9", 2: "<html>"})
-    bronze_refresh(spark, write_tables(tmp_path / "second", export_sources=sources(1, 2), export_files=second), str(out_dir))
+    data_dir = write_tables(tmp_path / "second", export_sources=sources(1, 2), export_files=second)
+    bronze_refresh(spark, data_dir, str(out_dir))
     assert extracts(out_dir) == {"source_id=1": "id\n9", "source_id=2": "", "source_id=3": first[3]}
 
 
@@ -43,7 +44,7 @@ def test_a_source_without_an_export_is_collected_from_its_cards(spark, tmp_path)
         tmp_path / "raw",
         export_sources=sources(1, 2, 3, 4),
         export_files=downloads({1: "id\n1\n"}),
-        page_captures=[{"capture_id": n, "source_id": n, "captured_at": NOON, "current_url": "u"} for n in (1, 2, 3, 4)],
+        page_captures=[{"capture_id": n, "source_id": n, "captured_at": NOON, "current_url": "u"} for n in range(1, 5)],
         page_blocks=[
             {"capture_id": n, "block_no": 5, "css_class": "card", "text": text}
             for n, text in {1: "Ana Lima", 2: 'Sá, "Rui"\nganho\nR$ 9,50 ', 3: "curto"}.items()

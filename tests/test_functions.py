@@ -62,7 +62,11 @@ def test_labels_are_never_null(spark):
             {"+55": 55, " 007\xa0": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1},
             ["9223372036854775808", "5.0", "5 5", "５５", "+", ""],
         ),
-        (parsing.amount, {"+90.50": 90.5, "-3\n": -3.0}, ["R$ 90,50", "90,50", "1e3", ".5", "5.", "NaN", "Infinity", "1d"]),
+        (
+            parsing.amount,
+            {"+90.50": 90.5, "-3\n": -3.0},
+            ["R$ 90,50", "90,50", "1e3", ".5", "5.", "NaN", "Infinity", "1d"],
+        ),
         (parsing.boolean, {" TRUE": True, "False": False}, ["yes", "1", "t"]),
         (
             parsing.day_first_time,
@@ -72,9 +76,13 @@ def test_labels_are_never_null(spark):
                 " 10/03/2024 2:05:07\n": datetime(2024, 3, 10, 2, 5, 7),
                 "31/12/2099 23:59:59": datetime(2099, 12, 31, 23, 59, 59),
             },
-            ["02/13/2024", "2024-01-05", "29/02/2023", "1/2/24", "1/2/2100", "1/2/2024 24:00", "1/2/2024  1:00", "0/1/2024"],
+            ["02/13/2024", "2024-01-05", "29/02/2023", "1/2/24", "1/2/2100", "1/2/2024 24:00", "1/2/2024  1:00"],
+        ),
+        (
+            parsing.day_first_date,
+            {"01/01/1900 23:59": date(1900, 1, 1)},
+            ["1/2/2024 1:00:60", "1/2/2024 1:5", "0/1/2024", "nan"],
         ),
-        (parsing.day_first_date, {"01/01/1900 23:59": date(1900, 1, 1)}, ["1/2/2024 1:00:60", "1/2/2024 1:5", "nan"]),
         (parsing.iso_date, {"2024-02-13": date(2024, 2, 13)}, ["nan", "lixo", "2024-13-01"]),
         (text.digits, {"+55 (11) 0-9": "551109"}, ["sem", "１２"]),
         (text.unaccented, {"JOÃO CONCEIÇÃO": "JOAO CONCEICAO", "JOA\u0303O": "JOAO"}, []),

@@ -74,7 +74,8 @@ def test_a_group_with_a_third_of_all_rows_is_spread_over_tasks(spark):
         session.conf.set(name, value)
     rows = session.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     groups = SplitGroups.fit(rows, ["key"], ["id"])
-    for result in (groups.window(rows, n=row_number()), groups.join(rows, rows.groupBy("key").count().toDF("key", "n"))):
+    sizes = rows.groupBy("key").count().toDF("key", "n")
+    for result in (groups.window(rows, n=row_number()), groups.join(rows, sizes)):
         tasks = result.selectExpr("spark_partition_id() AS task", "n").where("n > 0").groupBy("task").count()
         assert max(row["count"] for row in tasks.collect()) < 60_000 / 12
 

@@ -66,7 +66,8 @@ def test_components_of_chains_stars_and_noise(request, session, chunk_edges):
     found = {}
     for node, root in connected_components(frame(request.getfixturevalue(session), a=a, b=b), chunk_edges).collect():
         found.setdefault(root, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(sorted(nodes) for nodes in set(component.values()) if len(nodes) > 1)
+    expected = [nodes for nodes in set(component.values()) if len(nodes) > 1]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def test_signatures_lose_no_near_spelling(strained_spark):
@@ -82,7 +83,8 @@ def test_signatures_lose_no_near_spelling(strained_spark):
             names.add("".join(name))
     found = near_spellings(frame(strained_spark, owner=["x"] * len(names), name=list(names)), "owner", "name")
     distances = [(a, b, edit_distance(a, b)) for a, b in itertools.combinations(sorted(names), 2)]
-    assert_same_rows(found.select("a.name", "b.name", "distance").collect(), [pair for pair in distances if pair[2] <= 2])
+    near = [pair for pair in distances if pair[2] <= 2]
+    assert_same_rows(found.select("a.name", "b.name", "distance").collect(), near)
 
 
 def test_name_variants_equal_a_comparison_of_all_names(spark, data_dir):
@@ -102,7 +104,8 @@ def test_similar_customers_are_true_pairs_and_nearly_all_of_them(spark, data_dir
 
 def test_crowded_buckets_lose_no_more_pairs_than_others(strained_spark):
     rng = random.Random(4)
-    texts = {n: "".join(rng.choices("AB🙂", k=rng.randrange(3, 9))) + " SEM.EMAIL@FORMULARIO.EXAMPLE" for n in range(150)}
+    names = ["".join(rng.choices("AB🙂", k=rng.randrange(3, 9))) for _ in range(150)]
+    texts = {n: f"{name} SEM.EMAIL@FORMULARIO.EXAMPLE" for n, name in enumerate(names)}
     texts |= {-1: "AB", -2: "AB", -3: "ABAB", -4: "BABA"}
     found = similar_pairs(frame(strained_spark, id=list(texts), text=list(texts.values())), 0.8, bucket_size=6)
     assert_nearly_all_found(found.collect(), true_pairs(texts))
@@ -118,10 +121,12 @@ def test_match_odds_are_recovered_from_a_known_mixture():
 
 def test_records_are_linked_to_their_own_damaged_copies(strained_spark):
     rng = random.Random(5)
-    people = {field: [rng.randrange(size) for _ in range(600)] for field, size in dict(a=50, b=400, c=10**6, d=10**6).items()}
-    copies = {field: [value if rng.random() < 0.85 else None for value in values[300:]] for field, values in people.items()}
+    n_values = {"a": 50, "b": 400, "c": 10**6, "d": 10**6}
+    people = {field: [rng.randrange(size) for _ in range(600)] for field, size in n_values.items()}
+    copies = {field: [value if rng.random() < 0.85 else None for value in people[field][300:]] for field in people}
+    records = frame(strained_spark, id=range(300, 600), **copies)
     partners = frame(strained_spark, id=range(600), **people).where("id < 500")
-    links = link_records(frame(strained_spark, id=range(300, 600), **copies), partners, {f: [f] for f in people}).collect()
+    links = link_records(records, partners, {field: [field] for field in people}).collect()
     assert len(links) == 300
     assert sum(link.match_probability > 0.5 and link.partner_id == link.id for link in links) >= 190
     assert sum(link.match_probability > 0.5 and link.partner_id != link.id for link in links) <= 3

@@ -19,8 +19,8 @@ from tests.sample_tables import export_rows, write_tables
 
 def assert_split_by_time(scores, data_dir, target, expression, where="true"):
     sql = f"""WITH {DEALS}
-        SELECT id, CASE WHEN target IS NULL OR created_on IS NULL THEN 'score' WHEN created_on < '2024-07-01' THEN 'train'
-            ELSE 'test' END AS split, target AS {target}
+        SELECT id, CASE WHEN target IS NULL OR created_on IS NULL THEN 'score'
+            WHEN created_on < '2024-07-01' THEN 'train' ELSE 'test' END AS split, target AS {target}
         FROM (SELECT *, {expression} AS target FROM deals) WHERE {where}"""
     assert_same_table(scores.select("id", "split", target).toArrow(), run_sql(data_dir, sql))
 
@@ -70,7 +70,8 @@ def test_segments_are_tight_and_distances_exact(spark, sample_dir):
 
 def test_topics_separate_two_vocabularies(spark, tmp_path):
     notes = ["preço desconto parcela caro " * 3, "reunião agenda horário remarcada " * 3]
-    data_dir = write_tables(tmp_path, lead_export=export_rows(*({"deal_notes": notes[n % 2]} for n in range(1, 41)), {}))
+    deals = export_rows(*({"deal_notes": notes[n % 2]} for n in range(1, 41)), {})
+    data_dir = write_tables(tmp_path, lead_export=deals)
     mixes = note_topics(spark, data_dir, n_topics=2).toPandas()
     assert mixes.groupby("id").weight.sum().to_numpy() == pytest.approx([1] * 40)
     leading = mixes[mixes.weight > 0.8]

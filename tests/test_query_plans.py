@@ -34,4 +34,4 @@ def test_a_report_reads_only_its_columns(spark, sample_dir, plan_of):
 def test_silver_of_a_table_with_enough_files_needs_no_shuffle(spark, sample_dir, tmp_path, plan_of):
     n_files = 2 * spark.sparkContext.defaultParallelism
     read_table(spark, sample_dir, "lead_export").repartition(n_files).write.parquet(f"{tmp_path}/lead_export.parquet")
-    assert "Exchange" not in plan_of(leads_to_silver(spread(read_table(spark, str(tmp_path), "lead_export"), "row_no")))
+    assert "Exchange" not in plan_of(leads_to_silver(spread(read_table(spark, str(tmp_path), "lead_export"))))

@@ -45,7 +45,9 @@ def test_the_classic_star_repeats_and_orphans_leads(silver, tmp_path, caplog):
         (4, "CAIO", "CAIO@X", "DESCONHECIDO_DDI"),
         (5, None, None, "DESCONHECIDO_DDI"),
     ]
-    assert members(star, SELLER, 2) == [(1, "V1@X"), (2, None), (3, "V1@X"), (4, "V2@X"), (5, "DESCONHECIDO_USUARIO_EMAIL")]
+    assert members(star, SELLER, 2) == [
+        (1, "V1@X"), (2, None), (3, "V1@X"), (4, "V2@X"), (5, "DESCONHECIDO_USUARIO_EMAIL"),
+    ]
     assert members(star, ORIGIN, 2) == [(1, "FORMS"), (2, None), (3, "INSTA")]
     assert members(star, STAGE, 2) == [(1, "NOVO"), (2, "NOVO"), (3, None), (4, "GANHO")]
     assert dict(star.fact.groupBy("row_no").count().collect()) == {1: 8, 2: 8, 3: 4, 4: 1, 5: 2, 6: 1}

@@ -1,12 +1,14 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from funnelhouse.plans.history import merges
 from funnelhouse.plans.history.expected_sql import DEAL_UPSERT
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
-from funnelhouse.sources.storage import materialize, shared_folder
+from funnelhouse.sources.storage import materialize, scratch_scope, shared_folder
 from funnelhouse.sources.tables import read_table
 from tests.comparing import assert_same_table, run_sql
 from tests.sample_tables import export_rows, frame, write_tables
@@ -17,6 +19,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    kept = scratch_file()
+    with scratch_scope():
+        scoped = scratch_file()
+        assert scoped.exists()
+    assert kept.exists() and not scoped.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -75,8 +88,8 @@ def test_vanished_deals_stay_marked_until_they_return(spark, tmp_path):
 def test_later_merges_keep_keys_and_ignore_older_phones(spark, tmp_path):
     def merge(*sightings):
         rows = [
-            {"snapshot_id": day, "id": 1, "exported_at": datetime(2024, 1, day), "name": name, "complete_phone": str(day)}
-            for name, day in sightings
+            {"snapshot_id": n, "id": 1, "exported_at": datetime(2024, 1, n), "name": name, "complete_phone": str(n)}
+            for name, n in sightings
         ]
         data_dir = write_tables(tmp_path / f"raw{table.next_batch_id()}", deal_snapshots=rows)
         merges.merge_customers(table, read_table(spark, data_dir, "deal_snapshots"))
