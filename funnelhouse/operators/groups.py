@@ -97,7 +97,7 @@ class SplitGroups:
     cuts: str
     """SQL constant: the sorted positions at which a new slice starts."""
     cuts_per_group: Mapping[int, int] = field(default_factory=dict)
-    """For the hash of each large group, how often it is cut."""
+    """For the hash of each large group, largest first, how often it is cut."""
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Self:
@@ -120,7 +120,7 @@ class SplitGroups:
             .first()
         )
         cuts = f"from_json({literal(found.cuts)}, {literal(cuts_type)})"
-        return cls(rows, keys, order, cuts, Counter(found.groups))
+        return cls(rows, keys, order, cuts, dict(Counter(found.groups).most_common()))
 
     def window(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed over each row's group in order."""
@@ -156,6 +156,8 @@ class SplitGroups:
         salts_by_group = ", ".join(f"{group}L, {n_cuts + 1}" for group, n_cuts in self.cuts_per_group.items())
         salts = f"if({self._is_large()}, map({salts_by_group})[{_group_hash(self.keys)}], 1)"
         salted = rows.selectExpr("*", f"int(pmod(xxhash64({identifiers(self.order)}), {salts})) AS _salt")
+        # Equal keys hash alike only if they have the same type.
+        table = table.withColumns({key: F.col(key).cast(self.fitted_on.schema[key].dataType) for key in self.keys})
         repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 

@@ -27,7 +27,7 @@ def check_downloads(sources: DataFrame, files: DataFrame) -> DataFrame:
     The outcome is ``no_file``, ``unreadable`` or ``stored``. Older files are not tried: they would pass off stale
     deals as current.
     """
-    current = spread(files, "file_id").join(current_file_ids(files), "file_id", "left_semi")
+    current = spread(files, "file_id").join(materialize(current_file_ids(files)), "file_id", "left_semi")
     checked = with_record_counts(with_header(current)).select(
         "source_id",
         *named(outcome=f"if({IS_READABLE}, 'stored', 'unreadable')"),

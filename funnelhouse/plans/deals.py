@@ -60,7 +60,7 @@ def deals_of(export: DataFrame, *names: str, **expressions: str) -> DataFrame:
 
 def lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead export, ready for a few of its columns to be cleaned."""
-    return spread(read_table(spark, data_dir, "lead_export"), light_work=True)
+    return spread(read_table(spark, data_dir, "lead_export"), "row_no", light_work=True)
 
 
 def lead_deals(spark: SparkSession, data_dir: str, *names: str, **expressions: str) -> DataFrame:

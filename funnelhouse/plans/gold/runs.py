@@ -123,7 +123,7 @@ def audit_outputs(spark: SparkSession, layers: Layers) -> DataFrame:
 
 def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run bronze, silver and gold on the lead export, and return the audit of the seven outputs."""
-    export = spread(read_export(spark, data_dir, "lead_export"))
+    export = read_export(spark, data_dir, "lead_export")
     return run_layers(export, Layers.under(output_folder(spark, out_dir)))
 
 

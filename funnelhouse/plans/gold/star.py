@@ -24,7 +24,7 @@ from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES, U
 from funnelhouse.plans.silver.exports import leads_to_silver, silver_leads, to_silver
 from funnelhouse.session import concurrently
 from funnelhouse.sources.storage import observed, output_folder, write_parquet
-from funnelhouse.sources.tables import read_export, read_table, spread
+from funnelhouse.sources.tables import read_export, read_table
 
 log = logging.getLogger(__name__)
 
@@ -181,5 +181,5 @@ def gold_star_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def gold_star_conformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed star and return its fact: one row per exported row, no null key, real nulls."""
-    silver = to_silver(spread(read_export(spark, data_dir, "lead_export")), LEADS)
+    silver = to_silver(read_export(spark, data_dir, "lead_export"), LEADS)
     return publish_conformed_star(silver, f"{output_folder(spark, out_dir)}/gold").fact

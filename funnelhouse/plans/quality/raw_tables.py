@@ -12,7 +12,7 @@ from funnelhouse.operators.columns import map_text_columns, union_tagged
 from funnelhouse.operators.groups import SplitGroups, later_min
 from funnelhouse.operators.profiling import count_per_text_column, infer_types
 from funnelhouse.plans.deals import KNOWN_STATUSES, TERMS
-from funnelhouse.sources.storage import output_folder, write_parquet
+from funnelhouse.sources.storage import materialize, output_folder, write_parquet
 from funnelhouse.sources.tables import EXPORT_TABLES, read_table, spread
 
 LATE_AFTER_SECONDS = 3_600
@@ -26,7 +26,7 @@ _READ_CHECKS = {
 
 
 def _per_export(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    exports = {table: spread(read_table(spark, data_dir, table)) for table in EXPORT_TABLES.values()}
+    exports = {table: spread(read_table(spark, data_dir, table), "row_no") for table in EXPORT_TABLES.values()}
     return union_tagged({table: profile(rows) for table, rows in exports.items()}, "table_name")
 
 
@@ -49,7 +49,8 @@ def normalize_text_columns(spark: SparkSession, data_dir: str, table: str = "clo
 
 def with_problems(export: DataFrame) -> DataFrame:
     """Add ``problems``: a list of ``column_name``, ``problem`` and ``raw_value``, empty for a sound row."""
-    repeated = (
+    # Stored first, so that Spark knows how few they are before it would shuffle the whole export to meet them.
+    repeated = materialize(
         export.groupBy("id")
         .agg(*named(_last_row="max(row_no)", _n_rows="count(*)"))
         .where("_n_rows > 1")
@@ -79,7 +80,7 @@ def lead_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     One write sorts every row into ``verdict=passed`` or, with its problems, ``verdict=quarantined``.
     """
-    judged = with_problems(spread(read_table(spark, data_dir, "lead_export"))).selectExpr(
+    judged = with_problems(spread(read_table(spark, data_dir, "lead_export"), "row_no")).selectExpr(
         "*", "if(size(problems) = 0, 'passed', 'quarantined') AS verdict"
     )
     stored = write_parquet(judged, f"{output_folder(spark, out_dir)}/validated_leads", partition_by=["verdict"])

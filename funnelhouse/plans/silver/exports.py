@@ -17,7 +17,7 @@ from funnelhouse.operators.columns import (
 )
 from funnelhouse.operators.profiling import promote_types
 from funnelhouse.sources.storage import output_folder, write_parquet
-from funnelhouse.sources.tables import read_export, spread
+from funnelhouse.sources.tables import read_export
 
 _TYPED_COLUMNS = {
     **dict.fromkeys(INTEGER_COLUMNS, integer),
@@ -48,16 +48,16 @@ def closer_to_silver(export: DataFrame) -> DataFrame:
 
 def silver_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the silver table of the lead export."""
-    export = spread(read_export(spark, data_dir, "lead_export"))
+    export = read_export(spark, data_dir, "lead_export")
     return write_parquet(leads_to_silver(export), f"{output_folder(spark, out_dir)}/silver_leads")
 
 
 def silver_closer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the silver table of the closing team's export."""
-    export = spread(read_export(spark, data_dir, "closer_export"))
+    export = read_export(spark, data_dir, "closer_export")
     return write_parquet(closer_to_silver(export), f"{output_folder(spark, out_dir)}/silver_closer")
 
 
 def typed_export(spark: SparkSession, data_dir: str, table: str = "closer_export") -> DataFrame:
     """An export with each column in the narrowest type that loses no value, for boards that have no layout yet."""
-    return promote_types(spread(read_export(spark, data_dir, table)))
+    return promote_types(read_export(spark, data_dir, table))

@@ -1,10 +1,14 @@
 """CSV folders with one header, written and read so that every value survives the trip."""
 
 import uuid
+from collections.abc import Mapping
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelhouse.functions.expressions import identifier
 from funnelhouse.sources.storage import REPLACE_OPTIONS
 
 # RFC 4180 quoting with LF line ends. Spark's defaults would escape with backslashes and trim values.
@@ -39,3 +43,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         nullValue=uuid.uuid4().hex,
     )
     return reader.csv(path, schema)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
+    """Read someone else's CSV file, or a folder of parts with one header, as text with a leading ``row_no``.
+
+    ``row_no`` counts from 1 and rises, with gaps between parts, in order of file name and then of record. ``names``
+    renames header fields, which Spark would otherwise number if they differ only in case.
+    """
+    # Told of CRLF line ends, Spark would also rewrite those inside quotes, so their CR is removed afterwards.
+    options = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+    header = [(name or "").strip('\ufeff"\r') for name in spark.read.csv(path, **options).first()]
+    schema = StructType([StructField(names.get(name, name), StringType()) for name in header])
+    records = spark.read.csv(path, schema, header=True, **options)
+    columns = [*map(identifier, records.columns), "NULL"]
+    values = [
+        rf"if(endswith({field}, '\r') AND {after} IS NULL, left({field}, length({field}) - 1), {field}) AS {field}"
+        for field, after in pairwise(columns)
+    ]
+
+    files = sorted(uri.rpartition("/")[2] for uri in records.inputFiles())
+    parts = spark.createDataFrame(pa.table({"_file": files, "_part": range(len(files))}))
+    # The low 33 bits of the id count a task's rows, and a task reads each of its files whole and in order.
+    return (
+        records.where(rf"NOT ({columns[0]} <=> '\r' AND {columns[1]} IS NULL)")
+        .selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id")
+        .join(parts, "_file", "left")
+        .selectExpr(f"_part * {2**33} + _id % {2**33} + 1 AS row_no", *values)
+    )

@@ -84,15 +84,20 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, marker = _hadoop_path(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below a folder."""
-    file_system, path = _hadoop_path(spark, folder)
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _hadoop_path(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 

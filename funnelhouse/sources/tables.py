@@ -1,15 +1,21 @@
 """The raw tables around the CRM. Each is a Parquet file or folder ``<data_dir>/<table>.parquet``."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from funnelhouse.functions.parsing import integer
 from funnelhouse.layouts import CLOSER, LEADS
+from funnelhouse.operators.columns import map_columns
+from funnelhouse.sources.csv_files import read_numbered_csv
+from funnelhouse.sources.storage import exists, stored_bytes
 
 _NUMBERS = ("row_no", "id", "snapshot_id", "source_id", "file_id", "capture_id", "block_no", "account_id", "message_id")
 _TIMES = ("exported_at", "received_at", "modified_at", "captured_at", "data_token")
 _FEW_ROW_GROUPS = 3
+_TINY_BYTES = 12 * 2**20
 
 
 def _declared_type(column: str) -> DataType:
@@ -56,12 +62,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An export with the columns it really has, since boards gain and lose custom fields over time.
 
-    Declared columns are read with their declared types, others as they are stored.
+    Declared columns are read with their declared types, others as they are stored. Where there is no Parquet table,
+    the export is taken straight from the CRM's ``<table>.csv``.
     """
-    path = table_path(data_dir, table)
-    declared = {column.name: column for column in SCHEMAS[table]}
-    schema = StructType([declared.get(column.name, column) for column in spark.read.parquet(path).schema])
-    return spark.read.schema(schema).parquet(path)
+    path, download = table_path(data_dir, table), f"{data_dir}/{table}.csv"
+    if not exists(spark, path) and exists(spark, download):
+        export = map_columns(read_numbered_csv(spark, download, CLOSER.stored_as), {"id": integer})
+    else:
+        declared = {column.name: column for column in SCHEMAS[table]}
+        schema = StructType([declared.get(column.name, column) for column in spark.read.parquet(path).schema])
+        export = spark.read.schema(schema).parquet(path)
+    return spread(export, "row_no")
 
 
 def query_tables(spark: SparkSession, data_dir: str, sql: str, tables: Iterable[str]) -> DataFrame:
@@ -71,18 +82,18 @@ def query_tables(spark: SparkSession, data_dir: str, sql: str, tables: Iterable[
     return spark.sql(sql)
 
 
-def spread(scan: DataFrame, key: str = "_metadata.row_index", light_work: bool = False) -> DataFrame:
-    """Deal a table of very few Parquet row groups out to all cores by a unique key, ahead of work on each row.
+def spread(scan: DataFrame, key: str, light_work: bool = False) -> DataFrame:
+    """Deal a table of very few row groups out to all cores by a unique key, ahead of work on each row.
 
     A row group is read by one task, so such a table would be cleaned on one core. Any larger table is returned as it
-    is, without a shuffle. So is one of a few megabytes if only ``light_work`` on a handful of columns follows.
+    is, without a shuffle. So is a tiny one if only ``light_work`` on a handful of columns follows.
     """
-    if len(scan.inputFiles()) > _FEW_ROW_GROUPS:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    if len(files) > _FEW_ROW_GROUPS:
         return scan
-    tasks = scan.selectExpr("spark_partition_id()")
-    if tasks.rdd.getNumPartitions() <= _FEW_ROW_GROUPS:
+    if sum(stored_bytes(spark, unquote(uri)) for uri in files) <= _TINY_BYTES:
         worthwhile = not light_work
     else:
         # A large file has many splits, but those that hold no row group are empty.
-        worthwhile = tasks.distinct().count() <= _FEW_ROW_GROUPS
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) if worthwhile else scan
+        worthwhile = scan.selectExpr("spark_partition_id()").distinct().count() <= _FEW_ROW_GROUPS
+    return scan.repartition(spark.sparkContext.defaultParallelism, key) if worthwhile else scan

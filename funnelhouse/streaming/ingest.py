@@ -22,7 +22,7 @@ from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table
 
 
 def _current_files(spark: SparkSession, folder: str) -> UpsertTable:
-    schema = "source_id BIGINT, modified_at TIMESTAMP_NTZ, file_id BIGINT"
+    schema = "source_id BIGINT, modified_at TIMESTAMP_NTZ, file_id BIGINT, stored_in BIGINT"
     return UpsertTable(spark, f"{folder}/current_files", schema, key=["source_id"])
 
 
@@ -47,15 +47,16 @@ def start_bronze_files(downloads: DataFrame, folder: str, trigger: Trigger = UNT
         replacements = with_header(files.join(winners, "file_id", "left_semi"))
         fields = read_good_records(replacements, list(readers), keep=["source_id", "file_id"])
         records.append(map_columns(fields, readers), batch_id)
-        current.upsert(winners, batch_id)
+        current.upsert(winners.selectExpr("*", f"{batch_id} AS stored_in"), batch_id)
 
     return start_batches(downloads, load, folder, trigger)
 
 
 def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every source's current file."""
-    records = _file_records(spark, folder).read()
-    return records.join(_current_files(spark, folder).read(), "file_id", "left_semi").select(*records.columns)
+    """The records of every source's current file. Batches whose files have all been replaced are not read."""
+    current = _current_files(spark, folder).read()
+    records = _file_records(spark, folder).read_batches(current.selectExpr("collect_set(stored_in)").first()[0])
+    return records.join(current, "file_id", "left_semi").select(*records.columns)
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from funnelhouse.plans.gold.dimensions import CUSTOMER, ORIGIN, SELLER, STAGE
 from funnelhouse.plans.gold.runs import LayerFailedError, Layers, audit_outputs, etl_all_sources_run, run_layers
 from funnelhouse.plans.gold.star import publish_conformed_star, publish_star
 from funnelhouse.plans.quality.raw_tables import lead_validation
-from funnelhouse.plans.silver.exports import closer_to_silver, silver_leads, typed_export
+from funnelhouse.plans.silver.exports import closer_to_silver, silver_closer, silver_leads, typed_export
 from funnelhouse.sources.tables import read_table
 from tests.sample_tables import export_rows, frame, write_tables
 
@@ -108,6 +108,18 @@ def test_silver_tolerates_absent_columns_and_keeps_unmapped_ones(spark, tmp_path
     assert row.asDict() == {"row_no": 1, "id": 7, "ddi": 55, "novo.campo": "a b", "estagio": "nan"}
 
 
+def test_the_crms_own_csv_serves_as_the_export(spark, tmp_path):
+    content = '\ufeff"id",userId,userid\r\n7,,"a\r\n""b"""\r\n\r\n8,c\r\n'
+    (tmp_path / "closer_export.csv").write_bytes(content.encode())
+    silver = silver_closer(spark, str(tmp_path)).select("row_no", "id", "userid")
+    assert sorted(silver.collect()) == [(1, 7, 'a\r\n"b"'), (2, 8, "c")]
+
+    (tmp_path / "lead_export.csv").mkdir()
+    for part, ids in {"b (1).csv": [3, 4, 5], "a.csv": [1, 2], "c.csv": [6]}.items():
+        (tmp_path / "lead_export.csv" / part).write_text("id,name\n" + "".join(f"{n},x\n" for n in ids))
+    assert [row.id for row in silver_leads(spark, str(tmp_path)).orderBy("row_no").collect()] == [1, 2, 3, 4, 5, 6]
+
+
 def test_closer_silver_merges_ids_and_adds_only_absent_columns(spark):
     silver = closer_to_silver(frame(spark, userid_alt=["a", "NULL"], userid=["b", " c"], documento=["1", ""]))
     assert silver.columns.count("documento") == 1
