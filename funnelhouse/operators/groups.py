@@ -18,7 +18,9 @@ from funnelhouse.functions.expressions import identifier, identifiers, literal,
 from funnelhouse.sources.storage import materialize
 
 SLICE_ROWS_SETTING = "spark.funnelhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 10_000
+# A table of no more than this many slices fits a task whatever its groups, and is not even sampled.
+_SMALL_TABLE_SLICES = 10
 # Slices grow with the table so that there are about this many at most. That bounds the sample, the list of cuts
 # and the table of slice totals that is broadcast.
 MAX_SLICES = 16_384
@@ -107,7 +109,7 @@ class SplitGroups:
         slice_rows = max(setting, n_rows // MAX_SLICES)
         positions = rows.selectExpr(f"{_position(keys, order)} AS position")
         cuts_type = f"array<{positions.schema[0].dataType.simpleString()}>"
-        if n_rows <= 2 * slice_rows:
+        if n_rows <= _SMALL_TABLE_SLICES * slice_rows:
             return cls(rows, keys, order, f"CAST(array() AS {cuts_type})")
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)

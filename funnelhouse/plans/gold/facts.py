@@ -54,10 +54,19 @@ def build_fact(
     dimensions: Mapping[Dimension, DataFrame],
     order: Sequence[str] = EXPORT_ORDER,
     n_rows: int | None = None,
+    keys_first: bool = False,
 ) -> DataFrame:
-    """One row per silver row and combination of matching members, with real dates; a key without a match is null."""
-    dated = map_columns(with_labels(silver), dict.fromkeys(DATE_COLUMNS, iso_date))
-    return join_dimensions(dated, dimensions, order, n_rows).selectExpr(
+    """One row per silver row and combination of matching members, with real dates; a key without a match is null.
+
+    Each dimension that is too large to broadcast shuffles the wide rows once. With ``keys_first`` only the labels
+    make those trips, and the wide rows meet their keys in a single join on ``order``, which must then be unique.
+    """
+    rows, remaining = map_columns(with_labels(silver), dict.fromkeys(DATE_COLUMNS, iso_date)), dict(dimensions)
+    if keys_first:
+        large = {dimension: remaining.pop(dimension) for dimension in dimensions if dimension.grows_with_leads}
+        keys = join_dimensions(rows, large, order, n_rows).select(*order, *(dimension.key for dimension in large))
+        rows = rows.join(keys, list(order), "left")
+    return join_dimensions(rows, remaining, order, n_rows).selectExpr(
         *(identifier(column) for column in silver.columns if column not in DIMENSION_COLUMNS),
         *(dimension.key for dimension in dimensions),
     )

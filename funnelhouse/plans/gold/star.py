@@ -29,6 +29,8 @@ from funnelhouse.sources.tables import read_export, read_table
 log = logging.getLogger(__name__)
 
 FACT_TABLE = "fact_leads"
+# About where the seller dimension, like the customer dimension before it, outgrows a broadcast.
+MANY_SELLERS = 200_000
 
 DimensionBuilder = Callable[[DataFrame, Dimension, Sequence[str], int | None], DataFrame]
 
@@ -78,7 +80,9 @@ def publish_star(
     require_columns(silver, [*order, *DIMENSION_COLUMNS], "The silver table")
     silver_rows = silver.count()
     dimensions = publish_dimensions(silver, gold_dir, build, order, silver_rows)
-    fact, counts = observed(build_fact(silver, dimensions, order, silver_rows), n_rows="count(*)", **UNMATCHED_COUNTS)
+    many_sellers = silver_rows > MANY_SELLERS and dimensions[SELLER].count() > MANY_SELLERS
+    fact = build_fact(silver, dimensions, order, silver_rows, keys_first=many_sellers)
+    fact, counts = observed(fact, n_rows="count(*)", **UNMATCHED_COUNTS)
     stored = write_parquet(fact, f"{gold_dir}/{FACT_TABLE}")
     log.info("Published %d fact rows from %d silver rows to %s", counts.get["n_rows"], silver_rows, gold_dir)
     return Star(dimensions, stored, silver_rows, counts.get["n_rows"], warn_of_unmatched(counts.get))

@@ -13,24 +13,28 @@ from funnelhouse.sources.storage import materialize, materialize_counted, output
 IDENTIFIERS = ("address", "phone", "doc")
 
 
-def cluster_deals(deals: DataFrame, n_deals: int) -> DataFrame:
-    """``id``, ``cluster_id`` (the cluster's smallest id) and ``cluster_size`` of deals with :data:`IDENTIFIERS`.
-
-    A deal is linked only to the first holder of each of its identifiers, so even the placeholder address adds just
-    one link per deal. Most deals have a single such holder and never enter the graph that is searched.
-    """
+def _first_holders(deals: DataFrame, n_deals: int) -> DataFrame:
+    """Per ``id``, the array ``holders``: for each kind of identifier, the smallest id that shares it, or null."""
     links = deals.selectExpr("id", f"posexplode(array({', '.join(IDENTIFIERS)})) AS (kind, identifier)")
-    first_holders = links.where("identifier IS NOT NULL").groupBy("kind", "identifier").agg(*named(holder="min(id)"))
+    firsts = links.where("identifier IS NOT NULL").groupBy("kind", "identifier").agg(*named(holder="min(id)"))
     # One link per deal is kept even if null, so that a deal without any identifier stays a cluster of its own.
     links = links.where("identifier IS NOT NULL OR kind = 0")
-    anchored = materialize(
+    by_kind = ", ".join(f"min(if(kind = {kind}, holder, NULL))" for kind in range(len(IDENTIFIERS)))
+    return (
         SplitGroups.fit(links, ["kind", "identifier"], ["id"], n_deals)
-        .join(links, first_holders)
+        .join(links, firsts)
         .groupBy("id")
-        .agg(*named(**{f"holder_{kind}": f"min(if(kind = {kind}, holder, NULL))" for kind in range(len(IDENTIFIERS))}))
-        .selectExpr("id", f"array({', '.join(f'holder_{kind}' for kind in range(len(IDENTIFIERS)))}) AS holders")
-        .selectExpr("*", "coalesce(array_min(holders), id) AS node")
+        .agg(*named(holders=f"array({by_kind})"))
     )
+
+
+def cluster_deals(deals: DataFrame, n_deals: int) -> DataFrame:
+    """``id``, ``cluster_id`` (the cluster's smallest id) and ``cluster_size`` of deals with :data:`IDENTIFIERS`.
+
+    A deal is linked only to the first holder of each of its identifiers, so even the placeholder address adds just
+    one link per deal. Most deals have a single such holder and never enter the graph that is searched.
+    """
+    anchored = materialize(_first_holders(deals, n_deals).selectExpr("*", "coalesce(array_min(holders), id) AS node"))
     roots = connected_components(anchored.selectExpr("node AS a", "explode(holders) AS b"))
     members = materialize(
         SplitGroups.fit(anchored, ["node"], ["id"], n_deals)

@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 def strained_spark(spark):
     """A session that treats a few rows as too many for one task, never broadcasts, and keeps daylight saving time."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "7")
+    session.conf.set(SLICE_ROWS_SETTING, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

@@ -36,7 +36,9 @@ def members(star, dimension, n_columns):
     return [tuple(row[:n_columns]) for row in sorted(star.dimensions[dimension].collect())]
 
 
-def test_the_classic_star_repeats_and_orphans_leads(silver, tmp_path, caplog):
+@pytest.mark.parametrize("many_sellers", [1_000, 0], ids=["joined in turn", "keys first"])
+def test_the_classic_star_repeats_and_orphans_leads(silver, tmp_path, caplog, monkeypatch, many_sellers):
+    monkeypatch.setattr("funnelhouse.plans.gold.star.MANY_SELLERS", many_sellers)
     star = publish_star(silver, str(tmp_path))
     assert members(star, CUSTOMER, 4) == [
         (1, "ANA", "ANA@X", "55"),
