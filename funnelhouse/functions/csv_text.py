@@ -10,9 +10,10 @@ from collections.abc import Iterable
 from funnelhouse.functions.expressions import literal
 
 _OPEN_QUOTES = '"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_PART = f'(?:{_OPEN_QUOTES}"?+)?+'
+_FIELD = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = literal(rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)")
-_FIELD_AFTER_COMMA = literal(f",({_FIELD})")
+_FIELD_AFTER_COMMA = literal(f",({_QUOTED_PART}[^,]*+)")
 _UNCLOSED_FIELD = literal(rf"^{_OPEN_QUOTES}\z")
 _NEEDS_QUOTES = literal('[,"\r\n]')
 

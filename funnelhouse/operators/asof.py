@@ -16,7 +16,7 @@ def asof_join(
     candidates: DataFrame,
     keys: Sequence[str],
     time: str,
-    tie_break: str,
+    tie_break: Sequence[str],
     direction: Literal["backward", "forward"],
 ) -> DataFrame:
     """Add to each row ``match``, the nearest candidate with its keys as a struct, and ``n_candidates``.
@@ -35,14 +35,14 @@ def asof_join(
             [
                 rows.selectExpr("*", "0 AS _side"),
                 candidates.where(usable).selectExpr(
-                    *keys, time, tie_break, f"{-1 if backward else 1} AS _side", f"struct({payload}) AS _candidate"
+                    *keys, time, *tie_break, f"{-1 if backward else 1} AS _side", f"struct({payload}) AS _candidate"
                 ),
             ]
         )
     )
     nearest, count = (previous, running_sum) if backward else (following, remaining_sum)
     return (
-        SplitGroups.fit(timeline, keys, [time, "_side", tie_break], n_rows)
+        SplitGroups.fit(timeline, keys, [time, "_side", *tie_break], n_rows)
         .window(timeline, _match=nearest("_candidate"), _n_candidates=count("abs(_side)"))
         .where("_side = 0")
         .selectExpr(

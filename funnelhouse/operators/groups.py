@@ -103,7 +103,7 @@ class SplitGroups:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Self:
-        """Choose the cuts. Pass ``n_rows``, or an upper bound of it, to save the count."""
+        """Choose the cuts. Pass ``n_rows``, even roughly, to save the count."""
         n_rows = rows.count() if n_rows is None else n_rows
         setting = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(setting, n_rows // MAX_SLICES)

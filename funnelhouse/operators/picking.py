@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from funnelhouse.functions.expressions import identifier, identifiers, named
 
@@ -21,8 +22,8 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: s
     values = [column for column in rows.columns if column not in keys]
     ranking = [column for column in order if column not in keys]
     groups = rows.groupBy(*map(identifier, keys))
-    if len(ranking) == 1:
-        # Column by column, unused columns are pruned and numeric ones stay in a hash aggregate.
+    if len(ranking) == 1 and all(isinstance(rows.schema[value].dataType, NumericType) for value in values):
+        # Picked one by one, numbers stay in a hash aggregate; a struct needs a sort.
         rank = identifier(ranking[0])
         return groups.agg(*named(**{value: f"{extreme}_by({identifier(value)}, {rank})" for value in values}))
     picked = f"{extreme}_by(struct({identifiers(values)}), struct({identifiers(ranking)}))"

@@ -95,8 +95,9 @@ def _bucket_mates(members: DataFrame, threshold: float, tile_size: int) -> DataF
     left = tiled.selectExpr("bucket", "tile AS first", f"explode(sequence(tile, {n_tiles} - 1)) AS second", "text AS a")
     right = tiled.selectExpr("bucket", "explode(sequence(0L, tile)) AS first", "tile AS second", "text AS b")
     both, differing = "a.n_tokens + b.n_tokens", "bit_count(a.parity ^ b.parity)"
+    # Spark's size estimate ignores the explode, so without the hint it might broadcast the repeated tiles.
     return (
-        left.join(right, ["bucket", "first", "second"])
+        left.join(right.hint("merge"), ["bucket", "first", "second"])
         .where("first < second OR a.id < b.id")
         .where(f"({both} - {differing}) / ({both} + {differing}) >= {threshold}D")
         .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")

@@ -77,8 +77,9 @@ def approx_origin_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = SplitGroups.fit(audiences, [], ["origin"], n_origins).window(audiences, place=row_number())
     return (
         placed.where("place > 1")
+        .repartition(spark.sparkContext.defaultParallelism, "place")
         .selectExpr("origin AS origin_b", "sketch AS sketch_b", "explode(sequence(1L, place - 1)) AS place")
-        .join(placed, "place")
+        .join(placed, "place", "left")
         .select(
             *named(
                 origin_a="origin",

@@ -30,7 +30,8 @@ def closer_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each deal of the closing team to its contact's most recent earlier lead: its origin, and the wait."""
     closers = deals_of(read_table(spark, data_dir, "closer_export"), "address", "created_at").drop("row_no")
     leads = lead_deals(spark, data_dir, "address", "created_at", "origin").drop("row_no")
-    return asof_join(closers, leads, ["address"], time="created_at", tie_break="id", direction="backward").selectExpr(
+    matched = asof_join(closers, leads, ["address"], time="created_at", tie_break=["id"], direction="backward")
+    return matched.selectExpr(
         "id AS closer_id",
         "match.id AS lead_id",
         "match.origin AS origin",

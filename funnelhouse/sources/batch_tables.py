@@ -103,9 +103,10 @@ class UpsertTable:
         """The current rows, or the rows as they were before a batch.
 
         ``narrow`` selects the keys of interest before their versions are merged, so that only those are shuffled.
+        ``columns`` must include the key.
         """
         batch_ids = self._live_batches(before)
-        changes = self._changes.read_batches(batch_ids)
+        changes = self._changes.read_batches(batch_ids).selectExpr(*(columns or self.columns), "_batch", "_deleted")
         if narrow and batch_ids:
             changes = narrow(changes)
         if len(batch_ids) > 1:

@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.functions.expressions import named
 from funnelhouse.operators.asof import asof_join
-from funnelhouse.operators.columns import union_all, union_tagged
+from funnelhouse.operators.columns import union_tagged
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.merging import having_keys
 from funnelhouse.plans.deals import select_terms
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
-from funnelhouse.sources.storage import output_folder
+from funnelhouse.sources.storage import observed, output_folder
 from funnelhouse.sources.tables import EXPORT_TABLES
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
@@ -19,6 +19,8 @@ CONTACT_COLUMNS = ("row_no", "id", "email", "created_at")
 SESSION_GAP_SECONDS = 30 * 60
 HANDOFF_DEADLINE_SECONDS = 7 * 24 * 60 * 60
 
+_SESSION_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+
 
 def _timed_contacts(export: DataFrame, *names: str) -> DataFrame:
     contacts = select_terms(export, *names, "id", "address", "created_at")
@@ -35,41 +37,57 @@ def _sessions(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/sessions", schema, key=["address", "first_at"])
 
 
-def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep each address's sessions of submissions at most 30 minutes apart. A late row may fuse two sessions.
+def _changed_sessions(stored: DataFrame, submitted: DataFrame) -> DataFrame:
+    """The sessions that new submissions start or extend, and with no submissions those absorbed by an earlier one.
 
     Submissions in the same half hour always share a session and are combined first, so even the placeholder address
-    brings no more rows to its task than the calendar has half hours.
+    brings no more rows to its window than the calendar has half hours.
     """
+    fused = {"last_at": "max(last_at)", "n_submissions": "sum(n_submissions)", "min_id": "min(min_id)"}
+    arrived = (
+        submitted.selectExpr("*", "created_at AS last_at", "1L AS n_submissions", "id AS min_id")
+        .groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
+        .agg(*named(first_at="min(created_at)", **fused))
+        .selectExpr(*stored.columns, "true AS is_new")
+    )
+    in_order = "PARTITION BY address ORDER BY first_at"
+    reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {_SESSION_GAP}"
+    # Each piece gives its submissions to its session's start, and leaves none at its own.
+    moves = """stack(
+        2,
+        session_start, n_submissions, is_new,
+        first_at, 0L, NOT is_new AND first_at != session_start
+    ) AS (first_at, n_submissions, changed)"""
+    return (
+        arrived.unionByName(stored.selectExpr("*", "false AS is_new"))
+        .selectExpr("*", f"first_at <= {reach} AS continues")
+        .selectExpr("*", f"max(if(continues, NULL, first_at)) OVER ({in_order}) AS session_start")
+        .selectExpr("address", "last_at", "min_id", moves)
+        .groupBy("address", "first_at")
+        .agg(*named(**fused, changed="any(changed)"))
+        .where("changed")
+    )
+
+
+def start_submission_bursts(leads: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Keep each address's sessions of submissions at most 30 minutes apart. A late row may fuse two sessions."""
     spark = leads.sparkSession
     sessions = _sessions(spark, folder)
     submissions = AppendTable(spark, f"{folder}/submissions", "created_at TIMESTAMP_NTZ, address STRING, id BIGINT")
-    fused = {"last_at": "max(last_at)", "n_submissions": "sum(n_submissions)", "min_id": "min(min_id)"}
-    in_order = "PARTITION BY address ORDER BY first_at"
-    reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        unseen = submissions.unseen(_timed_contacts(batch), batch_id, submissions.schema.names)
-        submitted = submissions.append(unseen, batch_id)
-        arrived = (
-            submitted.selectExpr("*", "created_at AS last_at", "1L AS n_submissions", "id AS min_id")
-            .groupBy("address", *named(period=_period(SESSION_GAP_SECONDS)))
-            .agg(*named(first_at="min(created_at)", **fused))
-            .selectExpr(*sessions.columns, "true AS is_new")
+        unseen, span = observed(
+            submissions.unseen(_timed_contacts(batch), batch_id, submissions.schema.names),
+            oldest="string(min(created_at))",
         )
-        stored = sessions.read(before=batch_id, narrow=having_keys(submitted, ["address"]))
-        pieces = (
-            arrived.unionByName(stored.selectExpr("*", "false AS is_new"))
-            .selectExpr("*", f"first_at <= {reach} + INTERVAL {SESSION_GAP_SECONDS} SECONDS AS continues")
-            .selectExpr("*", f"max(if(continues, NULL, first_at)) OVER ({in_order}) AS session_start")
-        )
-        grown = (
-            pieces.groupBy("address", *named(first_at="session_start"))
-            .agg(*named(**fused, is_new="any(is_new)"))
-            .where("is_new")
-        )
-        absorbed = pieces.where("NOT is_new AND first_at != session_start").select(*sessions.key)
-        sessions.upsert(union_all([grown, absorbed]), batch_id, delete_where="n_submissions IS NULL")
+        submitted = submissions.append(unseen, batch_id)
+        if span.get["oldest"] is None:
+            return
+        # A session's last_at only grows, so this keeps the current version of every session that it keeps at all.
+        within_reach = f"last_at >= TIMESTAMP_NTZ '{span.get['oldest']}' - {_SESSION_GAP}"
+        same_address = having_keys(submitted, ["address"])
+        stored = sessions.read(before=batch_id, narrow=lambda rows: same_address(rows.where(within_reach)))
+        sessions.upsert(_changed_sessions(stored, submitted), batch_id, delete_where="n_submissions = 0")
 
     return start_batches(leads, load, folder, trigger)
 
@@ -108,16 +126,20 @@ def start_handoff_deadline(
     in_time = f"match.created_at <= created_at + INTERVAL {HANDOFF_DEADLINE_SECONDS} SECONDS"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        history = seen.read_through(batch_id)
-        weeks = history.where("is_new").selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week")
-        nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks.distinct(), "left_semi")
+        batch, span = observed(batch, first_week="min(week)", last_week="max(week)")
+        arrived = seen.append(batch, batch_id)
+        if span.get["first_week"] is None:
+            return
+        in_span = "week >= {first_week} - 1 AND week <= {last_week} + 1".format(**span.get)
+        history = seen.read_through(batch_id).where(in_span)
+        weeks = arrived.selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week").distinct()
+        nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks, "left_semi")
         matched = asof_join(
-            nearby.where("side = 'lead'").select("row_no", "id", "address", "created_at", "is_new"),
-            nearby.where("side = 'closer'").groupBy("id", "address", "created_at").agg(*named(is_new="any(is_new)")),
+            nearby.where("side = 'lead'").drop("side", "week"),
+            nearby.where("side = 'closer'").drop("side", "week"),
             ["address"],
             time="created_at",
-            tie_break="id",
+            tie_break=["id", "row_no"],
             direction="forward",
         )
         changed = matched.selectExpr("*", f"if({in_time}, match, NULL) AS closer").where("is_new OR closer.is_new")

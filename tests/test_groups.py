@@ -106,5 +106,5 @@ def test_asof_join_equals_a_search_of_all_candidates(rows, direction):
         found = [c for c in candidates if row.key and c.key == row.key and sign * c.time <= sign * row.time]
         nearest = max(found, key=lambda c: (sign * c.time, sign * c.id), default=None)
         expected.append((row.id, nearest and nearest.id, len(found)))
-    joined = asof_join(left, right, ["key"], "time", "id", direction)
+    joined = asof_join(left, right, ["key"], "time", ["id"], direction)
     assert_same_rows(joined.select("id", "match.id", "n_candidates").collect(), expected)
