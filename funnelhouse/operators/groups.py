@@ -25,7 +25,6 @@ _SMALL_TABLE_SLICES = 10
 # and the table of slice totals that is broadcast.
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
-_UNSPLIT = -1
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -96,8 +95,8 @@ class SplitGroups:
     fitted_on: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: str
-    """SQL constant: the sorted positions at which a new slice starts."""
+    cuts: Sequence[str] = ()
+    """The positions at which a new slice starts, in order, each as JSON."""
     cuts_per_group: Mapping[int, int] = field(default_factory=dict)
     """For the hash of each large group, largest first, how often it is cut."""
 
@@ -107,42 +106,42 @@ class SplitGroups:
         n_rows = rows.count() if n_rows is None else n_rows
         setting = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(setting, n_rows // MAX_SLICES)
-        positions = rows.selectExpr(f"{_position(keys, order)} AS position")
-        cuts_type = f"array<{positions.schema[0].dataType.simpleString()}>"
         if n_rows <= _SMALL_TABLE_SLICES * slice_rows:
-            return cls(rows, keys, order, f"CAST(array() AS {cuts_type})")
+            return cls(rows, keys, order)
 
+        # Every step-th sampled row of a group is a cut, so a group smaller than a slice gets none.
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        found = (
-            positions.sample(step / slice_rows, seed=0)
+        cuts, groups = (
+            rows.sample(step / slice_rows, seed=0)
+            .selectExpr(f"{_position(keys, order)} AS position")
             .selectExpr("position", "row_number() OVER (PARTITION BY position._group ORDER BY position) AS place")
             .where(f"place % {step} = 0")
             .selectExpr("sort_array(collect_set(position)) AS cuts")
-            .selectExpr("to_json(cuts) AS cuts", "cuts._group AS groups")
+            .selectExpr("transform(cuts, _cut -> to_json(_cut))", "cuts._group")
             .first()
         )
-        cuts = f"from_json({literal(found.cuts)}, {literal(cuts_type)})"
-        return cls(rows, keys, order, cuts, dict(Counter(found.groups).most_common()))
+        return cls(rows, keys, order, cuts, dict(Counter(groups).most_common()))
 
     def window(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed over each row's group in order."""
         columns = [identifier(column) for column in rows.columns]
-        if self.cuts_per_group and rows is not self.fitted_on:
-            # The rows are read twice, for the slices' summaries and for the window itself.
-            rows = materialize(rows)
+        read_twice = self.cuts and rows is not self.fitted_on
         partition = list(self.keys)
-        if self.cuts_per_group or not self.keys:
-            rows = rows.selectExpr("*", f"{self._slice()} AS _slice")
+        if self.cuts or not self.keys:
+            rows = self._with_slice(rows)
             partition.append("_slice")
+        if read_twice:
+            # Once for the slices' summaries and once for the window; only the fitted table is known to be cheap.
+            rows = materialize(rows)
 
         near = {f"_near_{name}": measure.look(partition, self.order) for name, measure in measures.items()}
         windowed = rows.select("*", *named(**near))
-        if self.cuts_per_group:
+        if self.cuts:
             same_slice = " AND ".join(f"{identifier(key)} <=> {identifier('_of_' + key)}" for key in partition)
             windowed = windowed.join(F.broadcast(self._other_slices(rows, measures)), F.expr(same_slice), "left")
 
         def result(name: str, measure: Measure) -> str:
-            far = f"_far_{name}" if self.cuts_per_group else "NULL"
+            far = f"_far_{name}" if self.cuts else "NULL"
             return f"{measure.result.format(value=measure.value, near=f'_near_{name}', far=far)} AS {name}"
 
         return windowed.selectExpr(*columns, *(result(name, measure) for name, measure in measures.items()))
@@ -153,7 +152,7 @@ class SplitGroups:
         The rows of a large group are salted by their order columns, and only that group's table rows are repeated
         for each salt. No side is forced into a broadcast: Spark decides that by their size.
         """
-        if not self.cuts_per_group:
+        if not self.cuts:
             return rows.join(table, list(self.keys), how)
         salts_by_group = ", ".join(f"{group}L, {n_cuts + 1}" for group, n_cuts in self.cuts_per_group.items())
         salts = f"if({self._is_large()}, map({salts_by_group})[{_group_hash(self.keys)}], 1)"
@@ -168,13 +167,15 @@ class SplitGroups:
             return "true"
         return f"{_group_hash(self.keys)} IN ({', '.join(f'{group}L' for group in self.cuts_per_group)})"
 
-    def _slice(self) -> str:
-        """The number of cuts at or before a row of a large group, by binary search."""
-        n_steps = max(1, sum(self.cuts_per_group.values()).bit_length())
-        steps = ", ".join(str(2**power) for power in reversed(range(n_steps)))
-        reached = f"get({self.cuts}, _passed + _step - 1) <= {_position(self.keys, self.order)}"
-        search = f"aggregate(array({steps}), 0, (_passed, _step) -> if({reached}, _passed + _step, _passed))"
-        return f"if({self._is_large()}, {search}, {_UNSPLIT})"
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before a row, by a binary search with one projection per step."""
+        rows = rows.selectExpr("*", f"{_position(self.keys, self.order)} AS _position", "0 AS _slice")
+        cuts_type = literal(f"array<{rows.schema['_position'].dataType.simpleString()}>")
+        for level in reversed(range(max(1, len(self.cuts).bit_length()))):
+            midpoints = literal(f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]")
+            passed = f"get(from_json({midpoints}, {cuts_type}), _slice) <= _position"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({passed}, 1, 0)"))
+        return rows.drop("_position")
 
     def _other_slices(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per slice of a large group, with what each measure finds in the group's other slices."""
@@ -189,7 +190,7 @@ class SplitGroups:
         }
         partition = [*self.keys, "_slice"]
         return (
-            sliced.where(f"_slice != {_UNSPLIT}")
+            sliced.where(self._is_large())
             .groupBy(*partition)
             .agg(*named(**summaries))
             .select(*named(**{f"_of_{key}": identifier(key) for key in partition}, **far))

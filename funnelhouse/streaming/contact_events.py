@@ -116,8 +116,8 @@ def start_handoff_deadline(
 ) -> StreamingQuery:
     """Keep, for every lead row, the first closer row of its address in the seven days after it, if there is one.
 
-    Either side may come first. A lead's match lies in its own week or the next, so a batch looks only at the weeks
-    on both sides of its rows.
+    Either side may come first. A lead's match lies in its own week or the next, so a batch reads only the weeks
+    around its rows, and revisits only the leads that one of its closer rows could serve.
     """
     spark = leads.sparkSession
     sides = {"lead": _timed_contacts(leads, "row_no"), "closer": _timed_contacts(closers, "row_no")}
@@ -132,11 +132,15 @@ def start_handoff_deadline(
             return
         in_span = "week >= {first_week} - 1 AND week <= {last_week} + 1".format(**span.get)
         history = seen.read_through(batch_id).where(in_span)
-        weeks = arrived.selectExpr("address", "explode(sequence(week - 1, week + 1)) AS week").distinct()
-        nearby = SplitGroups.fit(history, ["address", "week"], ["row_no"]).join(history, weeks, "left_semi")
+        new_closers = arrived.where("side = 'closer'").selectExpr("address", "explode(array(week - 1, week)) AS week")
+        waiting = history.where("side = 'lead' AND NOT is_new")
+        by_week = SplitGroups.fit(waiting, ["address", "week"], ["row_no"])
+        affected = history.where("side = 'lead' AND is_new").unionByName(
+            by_week.join(waiting, new_closers.distinct(), "left_semi")
+        )
         matched = asof_join(
-            nearby.where("side = 'lead'").drop("side", "week"),
-            nearby.where("side = 'closer'").drop("side", "week"),
+            affected.drop("side", "week"),
+            history.where("side = 'closer'").drop("side", "week"),
             ["address"],
             time="created_at",
             tie_break=["id", "row_no"],
