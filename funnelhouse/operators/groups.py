@@ -125,14 +125,16 @@ class SplitGroups:
     def window(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed over each row's group in order."""
         columns = [identifier(column) for column in rows.columns]
-        read_twice = self.cuts and rows is not self.fitted_on
-        partition = list(self.keys)
-        if self.cuts or not self.keys:
-            rows = self._with_slice(rows)
-            partition.append("_slice")
-        if read_twice:
-            # Once for the slices' summaries and once for the window; only the fitted table is known to be cheap.
-            rows = materialize(rows)
+        partition = [*self.keys, "_slice"]
+        if self.cuts:
+            # Read once for the slices' summaries and once for the window; only the fitted table is known to be cheap.
+            rows = self._with_slice(rows) if rows is self.fitted_on else materialize(self._with_slice(rows))
+        elif self.keys:
+            partition = list(self.keys)
+        else:
+            # The table was counted and fits one slice, in one task. Were that slice a constant, Spark would fill the
+            # log with warnings about a window of unknown size.
+            rows = rows.selectExpr("*", f"xxhash64({identifiers(self.order)}) % 1 AS _slice")
 
         near = {f"_near_{name}": measure.look(partition, self.order) for name, measure in measures.items()}
         windowed = rows.select("*", *named(**near))
@@ -171,7 +173,7 @@ class SplitGroups:
         """Add ``_slice``, the number of cuts at or before a row, by a binary search with one projection per step."""
         rows = rows.selectExpr("*", f"{_position(self.keys, self.order)} AS _position", "0 AS _slice")
         cuts_type = literal(f"array<{rows.schema['_position'].dataType.simpleString()}>")
-        for level in reversed(range(max(1, len(self.cuts).bit_length()))):
+        for level in reversed(range(len(self.cuts).bit_length())):
             midpoints = literal(f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]")
             passed = f"get(from_json({midpoints}, {cuts_type}), _slice) <= _position"
             rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({passed}, 1, 0)"))
