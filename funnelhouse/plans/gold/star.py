@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from funnelhouse.plans.gold.dimensions import (
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES, UNMATCHED_COUNTS, build_fact
 from funnelhouse.plans.silver.exports import leads_to_silver, silver_leads, to_silver
 from funnelhouse.session import concurrently
-from funnelhouse.sources.storage import observed, output_folder, write_parquet
+from funnelhouse.sources.storage import observed, output_folder, scratch_scope, write_parquet
 from funnelhouse.sources.tables import read_export, read_table
 
 log = logging.getLogger(__name__)
@@ -50,14 +51,24 @@ class Star:
     unmatched: Mapping[str, int]
 
 
+def publish_dimension(
+    silver: DataFrame,
+    gold_dir: str,
+    build: DimensionBuilder,
+    dimension: Dimension,
+    order: Sequence[str] = EXPORT_ORDER,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Replace one dimension and return its stored rows. It reads only its own columns of silver."""
+    with scratch_scope():
+        return write_parquet(build(silver, dimension, order, n_rows), f"{gold_dir}/{dimension.table}")
+
+
 def publish_dimensions(
     silver: DataFrame, gold_dir: str, build: DimensionBuilder, order: Sequence[str], n_rows: int
 ) -> dict[Dimension, DataFrame]:
-    """Write the four dimensions side by side; each reads only its own columns of silver."""
-
-    def publish(dimension: Dimension) -> DataFrame:
-        return write_parquet(build(silver, dimension, order, n_rows), f"{gold_dir}/{dimension.table}")
-
+    """Replace the four dimensions side by side."""
+    publish = partial(publish_dimension, silver, gold_dir, build, order=order, n_rows=n_rows)
     return dict(zip(DIMENSIONS, concurrently(silver.sparkSession, publish, DIMENSIONS), strict=True))
 
 
@@ -113,13 +124,13 @@ def _dimension_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_classic(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension) -> DataFrame:
-    members = classic_dimension(classic_silver(spark, data_dir), dimension)
-    return write_parquet(members, f"{output_folder(spark, out_dir)}/{dimension.table}")
+    silver = classic_silver(spark, data_dir)
+    return publish_dimension(silver, output_folder(spark, out_dir), classic_dimension, dimension)
 
 
 def _publish_conformed(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension) -> DataFrame:
-    members = conformed_dimension(conformed_silver(spark, data_dir), dimension)
-    return write_parquet(members, f"{output_folder(spark, out_dir)}/{dimension.table}")
+    silver = conformed_silver(spark, data_dir)
+    return publish_dimension(silver, output_folder(spark, out_dir), conformed_dimension, dimension)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

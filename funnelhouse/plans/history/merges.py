@@ -12,7 +12,7 @@ from funnelhouse.plans.deals import SNAPSHOT_ORDER, TERMS, deals_of, select_term
 from funnelhouse.plans.gold.dimensions import CUSTOMER, conformed_dimension
 from funnelhouse.plans.gold.star import conformed_silver
 from funnelhouse.sources.batch_tables import UpsertTable
-from funnelhouse.sources.storage import materialize_counted, output_folder, write_parquet
+from funnelhouse.sources.storage import materialize_counted, output_folder, scratch_scope, write_parquet
 from funnelhouse.sources.tables import read_table
 
 # The values of a deal whose changes matter.
@@ -110,6 +110,7 @@ def customer_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/{CUSTOMER.table}", schema, key=[CUSTOMER.key])
 
 
+@scratch_scope()
 def merge_customers(table: UpsertTable, snapshots: DataFrame) -> None:
     """Give the snapshots' unknown customers the next keys of :func:`customer_table`, and all their latest phone."""
     position = "struct(exported_at, snapshot_id)"
