@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from funnelhouse.jobs import JOBS, JOBS_BY_AREA, stores_tables
+from funnelhouse.jobs import JOBS, JOBS_BY_AREA, parse_options, stores_tables
 from funnelhouse.session import build_session
 
 
@@ -17,6 +17,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the raw tables")
     run.add_argument("--out", help="folder for the tables that the job stores; required for jobs that store any")
     run.add_argument("--result", help="also write the job's whole result there as Parquet; it must not exist yet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of the job's options")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
@@ -35,10 +36,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     if stores_tables(job) != bool(options.out):
         parser.error(f"{options.job} {'needs' if stores_tables(job) else 'stores no tables and takes no'} --out")
+    try:
+        job_options = parse_options(job, options.set)
+    except ValueError as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("funnelhouse").setLevel(logging.INFO)
     folders = [options.data, options.out] if options.out else [options.data]
-    result = job(build_session(options.master), *folders)
+    result = job(build_session(options.master), *folders, **job_options)
     if options.result:
         result.write.parquet(options.result)
         result = result.sparkSession.read.parquet(options.result)

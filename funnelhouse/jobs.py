@@ -1,7 +1,8 @@
 """Every job by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -131,3 +132,16 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for
 def stores_tables(job: Job) -> bool:
     """Whether a job takes an ``out_dir``."""
     return "out_dir" in inspect.signature(job).parameters
+
+
+def parse_options(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into a job's keyword arguments, each of the type of its default."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    types = {parameter.name: type(parameter.default) for parameter in parameters if parameter.name != "out_dir"}
+    options = {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        if name not in types:
+            raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(types) or 'none'}")
+        options[name] = date.fromisoformat(value) if types[name] is date else types[name](value)
+    return options

@@ -16,7 +16,8 @@ from funnelhouse.functions.expressions import literal, named
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.sources.storage import materialize, materialize_counted, observed
 
-MAX_DENSE_STATES = 2_000
+# A matrix of this order takes 128 MB.
+MAX_DENSE_STATES = 4_000
 _TOLERANCE = 1e-13
 
 

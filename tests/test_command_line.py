@@ -1,7 +1,9 @@
+from datetime import date
+
 import pytest
 
 from funnelhouse.__main__ import main
-from funnelhouse.jobs import JOBS
+from funnelhouse.jobs import JOBS, parse_options
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -16,6 +18,16 @@ def test_a_job_stores_its_tables_and_result(spark, awkward_dir, tmp_path, capsys
     assert spark.read.parquet(f"{tmp_path}/gold/dim_stage").count() == spark.read.parquet(f"{tmp_path}/result").count()
 
 
+def test_options_take_the_types_of_their_defaults(spark, awkward_dir, tmp_path):
+    forecast_options = parse_options(JOBS["lead_volume_forecast"], ["first_day=2025-03-01", "n_days=7"])
+    assert forecast_options == {"first_day": date(2025, 3, 1), "n_days": 7}
+    with pytest.raises(ValueError, match="it has: top"):
+        parse_options(JOBS["loss_reasons"], ["limit=1"])
+
+    main(["run", "export_preview", "--data", awkward_dir, "--set", "n_rows=1", "--result", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 2
+
+
 def test_a_job_that_stores_tables_needs_a_folder(capsys):
     with pytest.raises(SystemExit):
         main(["run", "dim_stage", "--data", "raw"])
