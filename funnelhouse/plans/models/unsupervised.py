@@ -29,7 +29,9 @@ def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_sta
     if n_deals == 0:
         return _with_distances(deals.selectExpr("*", "1L AS segment"))
     vectors = CountVectorizer(inputCol="answers", outputCol="features").fit(deals).transform(deals)
-    models = concurrently(spark, lambda seed: KMeans(k=n_segments, seed=seed, tol=0.02).fit(vectors), range(n_starts))
+    # The block solver, which Spark picks for dense vectors, fails when there are fewer distinct ones than segments.
+    starts = [KMeans(k=n_segments, seed=seed, tol=0.02, solver="row") for seed in range(n_starts)]
+    models = concurrently(spark, lambda k_means: k_means.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     segmented = best.transform(vectors).selectExpr("id", "answers", "prediction + 1L AS segment")
     return _with_distances(materialize(segmented))

@@ -68,6 +68,14 @@ def test_segments_are_tight_and_distances_exact(spark, sample_dir):
     assert segments.distance.sum() <= 0.78 * ((vectors - vectors.mean()) ** 2).sum().sum()
 
 
+@pytest.mark.parametrize("n_kinds", [1, 3])
+def test_fewer_kinds_of_leads_than_segments_get_one_segment_each(spark, tmp_path, n_kinds):
+    leads = [dict.fromkeys(CHOICE_QUESTIONS, "sim") | {CHOICE_QUESTIONS[0]: str(n % n_kinds)} for n in range(9)]
+    segments = lead_segments(spark, write_tables(tmp_path, lead_export=export_rows(*leads))).toPandas()
+    assert segments.segment.nunique() == n_kinds
+    assert segments.distance.to_list() == [0] * 9
+
+
 def test_topics_separate_two_vocabularies(spark, tmp_path):
     notes = ["preço desconto parcela caro " * 3, "reunião agenda horário remarcada " * 3]
     deals = export_rows(*({"deal_notes": notes[n % 2]} for n in range(1, 41)), {})
