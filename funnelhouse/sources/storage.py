@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -13,6 +14,8 @@ from funnelhouse.functions.expressions import named
 # Whatever the cluster's defaults: replace a table as a whole, and mark it once it is complete.
 REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -72,18 +75,36 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, so that an endless job doesn't pile them up."""
-    made = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends, so that a long job doesn't pile them up.
+
+    The block is given a form of :func:`materialize` for results that are to outlast it.
+    """
+    made, outside = [], copy_context()
     token = _scoped_scratch.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scoped_scratch.reset(token)
         for file_system, path in made:
             file_system.delete(path, True)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not whenever garbage is next collected.
+
+    This suits jobs whose steps each write a table: they then need the disk of their largest step, not of all steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _hadoop_path(spark, location)
