@@ -5,6 +5,7 @@ the survivors. A constant share of the nodes goes each time, so even a long chai
 passes, each on a smaller graph than the last.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -27,8 +28,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     for seed in count():
         if n_edges == 0:
             break
-        parents, n_nodes = materialize_counted(_choose_parents(edges, seed, chunk_edges))
+        full_chunks = edges.coalesce(math.ceil(n_edges / chunk_edges))
+        parents, n_nodes = materialize_counted(_choose_parents(full_chunks, seed, chunk_edges))
         merges.append((parents, n_nodes))
+        if n_edges <= chunk_edges:
+            # A chunk is contracted completely, so no edge is left.
+            break
         by_a = SplitGroups.fit(edges, ["a"], ["b"], n_edges)
         by_b = SplitGroups.fit(edges, ["b"], ["a"], n_edges)
         moved = by_a.join(edges, parents.selectExpr("node AS a", "root AS root_a"))
