@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,12 +130,9 @@ class SplitGroups:
         if self.cuts:
             # Read once for the slices' summaries and once for the window; only the fitted table is known to be cheap.
             rows = self._with_slice(rows) if rows is self.fitted_on else materialize(self._with_slice(rows))
-        elif self.keys:
-            partition = list(self.keys)
         else:
-            # The table was counted and fits one slice, in one task. Were that slice a constant, Spark would fill the
-            # log with warnings about a window of unknown size.
-            rows = rows.selectExpr("*", f"xxhash64({identifiers(self.order)}) % 1 AS _slice")
+            # No group is large. Without keys that means the whole table was counted and fits one task.
+            partition = list(self.keys)
 
         near = {f"_near_{name}": measure.look(partition, self.order) for name, measure in measures.items()}
         windowed = rows.select("*", *named(**near))
@@ -156,12 +154,18 @@ class SplitGroups:
         """
         if not self.cuts:
             return rows.join(table, list(self.keys), how)
-        salts_by_group = ", ".join(f"{group}L, {n_cuts + 1}" for group, n_cuts in self.cuts_per_group.items())
-        salts = f"if({self._is_large()}, map({salts_by_group})[{_group_hash(self.keys)}], 1)"
-        salted = rows.selectExpr("*", f"int(pmod(xxhash64({identifiers(self.order)}), {salts})) AS _salt")
+        # At most one row per slice, so the broadcast is bounded by MAX_SLICES.
+        large_groups = pa.table({"_large": list(self.cuts_per_group), "_cuts": list(self.cuts_per_group.values())})
+        large_groups = F.broadcast(rows.sparkSession.createDataFrame(large_groups))
+
+        def with_salt(side: DataFrame, salt: str) -> DataFrame:
+            looked_up = side.join(large_groups, F.expr(f"{_group_hash(self.keys)} = _large"), "left")
+            return looked_up.selectExpr("*", f"{salt} AS _salt").drop("_large", "_cuts")
+
+        salted = with_salt(rows, f"pmod(xxhash64({identifiers(self.order)}), coalesce(_cuts, 0) + 1)")
         # Equal keys hash alike only if they have the same type.
         table = table.withColumns({key: F.col(key).cast(self.fitted_on.schema[key].dataType) for key in self.keys})
-        repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        repeated = with_salt(table, "explode(sequence(0L, coalesce(_cuts, 0)))")
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def _is_large(self) -> str:
