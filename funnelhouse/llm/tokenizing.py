@@ -78,6 +78,8 @@ class CachingTokenizer:
         """Cut non-null texts at places that no token can span."""
         data, bounds = as_bytes(texts)
         is_cut = _byte_level_cuts(data, self._begins_word) if self._may_cut else np.zeros(len(data) + 1, bool)
+        # A cut before a text's last byte may have been judged by the next text's first.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return PreTokens(*factorize(from_bytes(data, cuts)), np.searchsorted(cuts, bounds))
