@@ -5,7 +5,7 @@ Spark counts the pieces by length. That histogram, of at most ``capacity`` rows,
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import identifier, named
 from funnelhouse.llm.draws import slice_counts, with_draws, with_ranks
-from funnelhouse.llm.packing_plan import Run, plan_sequences
+from funnelhouse.llm.packing_plan import Grouping, Run, plan_sequences
 from funnelhouse.llm.shipping import ship
 from funnelhouse.llm.tables import texts_of
 from funnelhouse.llm.tokenizing import ID_TYPE, CachingTokenizer
@@ -22,6 +22,8 @@ from funnelhouse.llm.words import from_bytes, offsets_of, owners_of, places_in,
 from funnelhouse.sources.storage import materialize
 
 CAPACITY = 2048
+# The first rounds finely and pairs long pieces; the second also finds triples, which best fit tends to miss.
+GROUPINGS = (Grouping(n_groups=512, small_share=1 / 3), Grouping(n_groups=160, small_share=1 / 4))
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "n_slots", "repeats", "first_sequence", "first_offset")
 
@@ -64,21 +66,23 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 320, small_share: float = 1 / 4, seed: int = 0
+    pieces: DataFrame, capacity: int = CAPACITY, groupings: Sequence[Grouping] = GROUPINGS, seed: int = 0
 ) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to rows with a ``length`` from 1 to ``capacity``.
 
-    Pieces longer than ``small_share`` of the capacity are rounded up within ``n_groups`` groups and packed optimally;
-    the others fill the gaps by best fit. Which of the pieces of one length gets which slot follows from ``seed`` and
-    the rows' values. Repeated rows get a slot each, columns named like the two results are replaced, and any other
-    length, or a null one, raises a ``ValueError``.
+    Large pieces are rounded up within groups and packed optimally, and small ones fill the gaps by best fit. A plan is
+    made for each of ``groupings``, and that with the fewest sequences is used. Which of the pieces of one length gets
+    which slot follows from ``seed`` and the rows' values. Repeated rows get a slot each, columns named like the two
+    results are replaced, and any other length, or a null one, raises a ``ValueError``.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     valid_length = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity, n_groups, small_share)))
+    plans = (plan_sequences(histogram, capacity, grouping) for grouping in groupings)
+    best_plan = min(plans, key=lambda runs: sum(run.n_sequences for run in runs))
+    slots = pieces.sparkSession.createDataFrame(_slots(best_plan))
 
     drawn = with_draws(pieces.selectExpr("struct(*) AS row", "length"), ["row"], seed)
     ranked = with_ranks(drawn, slice_counts(drawn, ["length"]), ["length"])

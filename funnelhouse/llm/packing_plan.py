@@ -21,6 +21,13 @@ Stock = deque[tuple[int, int]]
 """Pieces still to be placed: a length and how many have it, longest first."""
 
 
+class Grouping(NamedTuple):
+    """Pieces longer than ``small_share`` of the capacity are large, and are rounded within ``n_groups`` groups."""
+
+    n_groups: int
+    small_share: float
+
+
 class Run(NamedTuple):
     """``n_sequences`` sequences that each have ``free`` tokens left after the same lengths."""
 
@@ -34,8 +41,9 @@ class Run(NamedTuple):
         return Run(self.free - length * repeats, n_sequences, (*self.content, (length, repeats)))
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int, n_groups: int, small_share: float) -> list[Run]:
+def plan_sequences(histogram: Mapping[int, int], capacity: int, grouping: Grouping) -> list[Run]:
     """Sequences that hold exactly the pieces of ``histogram``, a count for each length from 1 to ``capacity``."""
+    n_groups, small_share = grouping
     descending = sorted(histogram.items(), reverse=True)
     full = [(length, n) for length, n in descending if length == capacity]
     small = [(length, n) for length, n in descending if length <= small_share * capacity and length < capacity]
