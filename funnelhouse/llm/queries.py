@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.llm.chat import as_reply_chains, format_reply_trees
+from funnelhouse.llm.chat_template import masked_text, parsed_turns
 from funnelhouse.llm.exact_dedup import exact_duplicates
+from funnelhouse.llm.jaccard_join import similar_components
 from funnelhouse.llm.mixing import cyclic_weights, mix_sources, with_word_counts
 from funnelhouse.llm.packing import cut_pieces, pack_pieces
+from funnelhouse.llm.substring_dedup import remove_repeated_passages
 from funnelhouse.llm.tables import read_documents
 from funnelhouse.llm.token_counts import count_tokens
 from funnelhouse.sources.storage import materialize
@@ -16,6 +20,25 @@ MIX_SHARE = 1.5
 MIX_MAX_PASSES = 2
 
 
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format transcripts, and digest their turns and their loss text as read back from the formatted output."""
+    read_back = format_reply_trees(as_reply_chains(turns)).selectExpr(
+        "conv_id",
+        f"{parsed_turns('formatted')} AS turns",
+        f"{masked_text('formatted', 'loss_spans')} AS learnt",
+        "formatted",
+    )
+    listing = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({listing}, 256) AS turns_sha256",
+        "bigint(length(learnt)) AS loss_chars",
+        "sha2(learnt, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_path)
@@ -27,6 +50,17 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if they share 80% of their five-word shingles."""
+    return similar_components(read_documents(spark, data_dir))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages of 35 words, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` tokens."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_path)
