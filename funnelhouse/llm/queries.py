@@ -9,15 +9,21 @@ from funnelhouse.llm.exact_dedup import exact_duplicates
 from funnelhouse.llm.jaccard_join import similar_components
 from funnelhouse.llm.mixing import cyclic_weights, mix_sources, with_word_counts
 from funnelhouse.llm.packing import cut_pieces, pack_pieces
+from funnelhouse.llm.quality import score_quality, train_quality
 from funnelhouse.llm.substring_dedup import remove_repeated_passages
-from funnelhouse.llm.tables import read_documents
+from funnelhouse.llm.tables import read_documents, read_labels
 from funnelhouse.llm.token_counts import count_tokens
+from funnelhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from funnelhouse.llm.training import HELD_OUT
 from funnelhouse.sources.storage import materialize
 
 TOKEN_LIMIT = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_MAX_PASSES = 2
+# The two marks of a labelled document as one rating: 0 is junk, 1 is sound but toxic, 2 is sound and clean.
+GRADE = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN 2 - toxic END"
+N_GRADES = 3
 
 
 def formatted_chat_digests(turns: DataFrame) -> DataFrame:
@@ -72,3 +78,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(with_word_counts(read_documents(spark, data_dir)).select("doc_id", "source", "size"))
     mix = mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MIX_MAX_PASSES)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being better than junk, and whether that is likelier than not."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    ratings = read_labels(spark, data_dir).where(f"NOT {HELD_OUT}").selectExpr("doc_id", f"{GRADE} AS grade")
+    scored = score_quality(docs, train_quality(docs, ratings, N_GRADES))
+    return scored.selectExpr("doc_id", "expected_grade", "tail_probability", "keep", f"{HELD_OUT} AS held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model fitted on the corpus's labelled documents outside the held-out fold."""
+    return train_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir).where(f"NOT {HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label, if any, was held out from training."""
+    scored = score_toxicity(read_documents(spark, data_dir).select("doc_id", "text"), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
