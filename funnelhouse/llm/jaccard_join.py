@@ -66,7 +66,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     with prompt_shuffle_cleanup(docs.sparkSession), scratch_scope() as keep:
         nodes, components = _link(docs, similarity)
         members = nodes.join(components, "node", "left").selectExpr("*", "explode(sequence(1L, n_rows))")
-        return keep(members.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"))
+        return keep(members.select("doc_id", *named(n_shingles="size", component_id="coalesce(component_id, doc_id)")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,12 +101,14 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """All nodes, and for those with a link their ``component_id`` and the ``first_node``, which carries that id."""
     texts = docs.selectExpr(f"{_NODE} AS node", "bigint(doc_id) AS doc_id", _TEXT)
-    nodes = materialize(_screen(texts, similarity))
+    with scratch_scope() as keep:
+        nodes = keep(_screen(texts, similarity))
     suspects = nodes.where(f"size > 0 AND n_lone <= {similarity.spare('size')}").select("node")
     if suspects.count() <= _MAX_BROADCAST_NODES:
         suspects = F.broadcast(suspects)
-    sets, copies = _distinct_sets(texts.join(suspects, "node", "left_semi"), similarity)
-    profiles = materialize(_profiles(sets, similarity))
+    with scratch_scope() as keep:
+        sets, copies = _distinct_sets(texts.join(suspects, "node", "left_semi"), similarity)
+        profiles, copies = keep(_profiles(sets, similarity)), keep(copies)
 
     postings = profiles.selectExpr("node", "size", "n_lone", *_PARITY, "posexplode(prefix) AS (place, token)")
     by_token = SplitGroups.fit(postings, ["token"], ["node"])
@@ -152,7 +154,7 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """One ``node`` with its ``tokens`` for each distinct set, and an edge to it from every node with that set."""
+    """One ``node`` with its ``tokens`` for each distinct set, and an edge to it from every other node with that set."""
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -161,12 +163,13 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
             yield pa.record_batch({"node": block["node"], "digest": digests, "tokens": _lists(sets)})
 
     schema = "node BIGINT, digest BINARY, tokens ARRAY<BIGINT>"
-    sets, n_sets = materialize_counted(texts.select("node", "text").mapInArrow(with_sets, schema))
-    distinct = materialize(sets.groupBy("digest").agg(*named(node="min(node)", tokens="first(tokens)")))
-    copies = SplitGroups.fit(sets, ["digest"], ["node"], n_sets).join(
-        sets.select("digest", "node"), distinct.selectExpr("digest", "node AS b")
-    )
-    return distinct.drop("digest"), copies.selectExpr("node AS a", "b")
+    with scratch_scope() as keep:
+        sets, n_sets = materialize_counted(texts.select("node", "text").mapInArrow(with_sets, schema))
+        distinct = keep(sets.groupBy("digest").agg(*named(node="min(node)", tokens="first(tokens)")))
+        copies = SplitGroups.fit(sets, ["digest"], ["node"], n_sets).join(
+            sets.select("digest", "node"), distinct.selectExpr("digest", "node AS b")
+        )
+        return distinct.drop("digest"), keep(copies.selectExpr("node AS a", "b").where("a != b"))
 
 
 def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
