@@ -3,35 +3,82 @@
 Each batch is one folder, ``<path>/batch=<n>``, and counts only once its write has finished. A job that derives
 batch *n* from the table as it was ``before=n`` can therefore be stopped anywhere and run again: it replaces its own
 folder with the same rows. A table has one writer at a time.
+
+Both kinds of table compact themselves, and a batch finds its folders by their numbers instead of listing them. So
+the work of a batch doesn't grow with the number of batches before it.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from funnelhouse.operators.picking import latest
-from funnelhouse.sources.storage import complete_subfolders, write_parquet
+from funnelhouse.sources.storage import complete_subfolders, is_complete, read_note, write_note, write_parquet
 
 _PREFIX = "batch="
+# Written last into a merged folder: the greatest value of each of its id and time columns.
+_MAXIMA = "_maxima.json"
+
+
+class Since(NamedTuple):
+    """A lower bound on an id or time column. Times are ISO text, and None lets no row pass."""
+
+    column: str
+    value: int | str | None
+
+    @classmethod
+    def least_of(cls, rows: DataFrame, column: str) -> Self:
+        """The tightest bound that all of ``rows`` meet."""
+        return cls(column, rows.selectExpr(_comparable(rows, "min", column)).first()[0])
+
+
+def _comparable(rows: DataFrame, extreme: str, column: str) -> str:
+    is_number = rows.schema[column].dataType == LongType()
+    return f"CAST({extreme}({column}) AS {'BIGINT' if is_number else 'STRING'}) AS {column}"
 
 
 class AppendTable:
-    """A table to which batches only add rows."""
+    """A table to which batches, numbered from 0, only add rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    Every ``fan_in`` batches are merged into one folder below ``_merged``, every ``fan_in`` of those again, and so on.
+    Merged rows are sorted by ``cluster_by``, by default the first column. Folders that have been merged are read only
+    by :meth:`read_batches`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, cluster_by: str | None = None, fan_in: int = 16
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._cluster_by = cluster_by or self.schema.names[0]
+        self._fan_in = fan_in
+
+    def next_batch_id(self) -> int:
+        """The id after that of the last finished batch. This lists the table's folders."""
+        names = complete_subfolders(self.spark, self.path)
+        return max((int(name.removeprefix(_PREFIX)) for name in names), default=-1) + 1
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The finished batches, in order."""
-        ids = sorted(int(name.removeprefix(_PREFIX)) for name in complete_subfolders(self.spark, self.path))
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch was written to its end."""
+        return is_complete(self.spark, self._folder(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of one batch, and return the stored rows."""
+        stored = self.write_batch(rows, batch_id)
+        # Only earlier batches are merged, since this one may yet be replayed.
+        size = self._fan_in
+        while batch_id > 0 and batch_id % size == 0:
+            self._merge(batch_id - size, batch_id)
+            size *= self._fan_in
+        return stored
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """:meth:`append` without merging, for a table that is only ever read by :meth:`read_batches`."""
         typed = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema))
         return write_parquet(typed, self._folder(batch_id))
 
@@ -40,34 +87,82 @@ class AppendTable:
     ) -> DataFrame:
         """One of the rows for each ``key`` (never null) that no batch before ``batch_id`` holds.
 
-        Put a column that grows with time first in the key: the scan then skips, by their Parquet statistics, all
-        stored rows that are older than the oldest of ``rows``, or of the cheaper ``bounded_by`` they derive from.
+        Put a column that grows with time first in the key: all stored rows are then skipped that are older than the
+        oldest of ``rows``, or of the cheaper ``bounded_by`` they derive from.
         """
-        distinct, earlier = rows.dropDuplicates(list(key)), self.batch_ids(batch_id)
-        if not earlier:
+        distinct = rows.dropDuplicates(list(key))
+        if batch_id == 0:
             return distinct
-        oldest = (rows if bounded_by is None else bounded_by).selectExpr(f"min({key[0]})").scalar()
-        return distinct.join(self.read_batches(earlier).where(F.col(key[0]) >= oldest), list(key), "left_anti")
+        recent = self.read(batch_id, Since.least_of(rows if bounded_by is None else bounded_by, key[0]))
+        return distinct.join(recent, list(key), "left_anti")
 
-    def read_through(self, batch_id: int) -> DataFrame:
-        """The table up to and including a batch, with ``is_new`` marking that batch's rows."""
+    def read_through(self, batch_id: int, since: Since | None = None) -> DataFrame:
+        """A batch's rows, marked ``is_new``, and the earlier rows from ``since`` on."""
         arrived = self.read_batches([batch_id]).selectExpr("*", "true AS is_new")
-        return arrived.unionByName(self.read(before=batch_id).selectExpr("*", "false AS is_new"))
+        return arrived.unionByName(self.read(batch_id, since).selectExpr("*", "false AS is_new"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches below ``before``."""
-        return self.read_batches(self.batch_ids(before))
+    def read(self, before: int | None = None, since: Since | None = None) -> DataFrame:
+        """All rows, or those of the batches below ``before``.
+
+        ``since`` skips whole merged folders by their stored maxima, and within the others by Parquet's statistics.
+        """
+        folders = dict(self._covering(0, self.next_batch_id() if before is None else before))
+        if since is None:
+            return self._scan(list(folders))
+        column, least = since
+        if least is None:
+            return self._scan([])
+        reaching = [folder for folder, maxima in folders.items() if maxima.get(column, least) >= least]
+        return self._scan(reaching).where(F.col(column) >= F.lit(least).cast(self.schema[column].dataType))
+
+    def greatest(self, column: str, before: int) -> int | str | None:
+        """The greatest id or time in the batches below ``before``. Merged folders need not be read for it."""
+        folders = dict(self._covering(0, before))
+        recent = self._scan([folder for folder, maxima in folders.items() if column not in maxima])
+        found = [recent.selectExpr(_comparable(recent, "max", column)).first()[0]]
+        found += [maxima.get(column) for maxima in folders.values()]
+        return max((value for value in found if value is not None), default=None)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        if not batch_ids:
+        return self._scan([self._folder(batch_id) for batch_id in batch_ids])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _covering(self, start: int, stop: int) -> Iterator[tuple[str, dict]]:
+        """The fewest finished folders that hold the batches from ``start`` up to ``stop``, with their maxima."""
+        while start < stop:
+            size = 1
+            while start % (size * self._fan_in) == 0 and start + size * self._fan_in <= stop:
+                size *= self._fan_in
+            while size > 1 and not (note := read_note(self.spark, f"{self._merged(start, start + size)}/{_MAXIMA}")):
+                size //= self._fan_in
+            if size > 1:
+                yield self._merged(start, start + size), json.loads(note)
+            elif self.has_batch(start):
+                yield self._folder(start), {}
+            start += size
+
+    def _merge(self, start: int, stop: int) -> None:
+        folder, parts = self._merged(start, stop), list(dict(self._covering(start, stop)))
+        if parts == [folder]:
+            return
+        clustered = self._scan(parts).repartitionByRange(self._cluster_by).sortWithinPartitions(self._cluster_by)
+        stored = write_parquet(clustered, folder)
+        ordered = [c.name for c in self.schema if isinstance(c.dataType, LongType | DateType | TimestampNTZType)]
+        maxima = ", ".join(_comparable(stored, "max", column) for column in ordered)
+        write_note(self.spark, f"{folder}/{_MAXIMA}", stored.selectExpr(f"to_json(struct({maxima}))").first()[0])
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id}"
 
+    def _merged(self, start: int, stop: int) -> str:
+        return f"{self.path}/_merged/{start}-{stop - 1}"
+
 
 class UpsertTable:
     """A table with one row per key. A batch writes only the rows it changes, and the last write of a key wins.
@@ -84,7 +179,7 @@ class UpsertTable:
 
     def next_batch_id(self) -> int:
         """The id after that of the last finished batch."""
-        return max(self._changes.batch_ids(), default=-1) + 1
+        return self._changes.next_batch_id()
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: str = "false") -> None:
         """Insert or replace rows, at most one per key. Those that meet ``delete_where`` remove their key instead."""
@@ -92,7 +187,7 @@ class UpsertTable:
         if batch_id > 0 and batch_id % self._compact_every == 0:
             earlier = self._changes.read_batches(self._live_batches(batch_id))
             changes = latest(earlier.unionByName(changes), self.key, ["_batch"]).where("NOT _deleted")
-        self._changes.append(changes, batch_id)
+        self._changes.write_batch(changes, batch_id)
 
     def read(
         self,
@@ -114,6 +209,11 @@ class UpsertTable:
         return changes.where("NOT _deleted").selectExpr(*(columns or self.columns))
 
     def _live_batches(self, before: int | None) -> list[int]:
-        batch_ids = self._changes.batch_ids(before)
-        start = max((batch_id for batch_id in batch_ids if batch_id % self._compact_every == 0), default=0)
-        return [batch_id for batch_id in batch_ids if batch_id >= start]
+        """The finished batches back to the last one that holds the whole table."""
+        live = []
+        for batch_id in reversed(range(self.next_batch_id() if before is None else before)):
+            if self._changes.has_batch(batch_id):
+                live.append(batch_id)
+                if batch_id % self._compact_every == 0:
+                    break
+        return live

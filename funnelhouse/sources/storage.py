@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 
@@ -13,6 +13,8 @@ from funnelhouse.functions.expressions import named
 
 # Whatever the cluster's defaults: replace a table as a whole, and mark it once it is complete.
 REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Replace only the partitions that the written rows fall into.
+REPLACE_PARTITIONS_OPTIONS = REPLACE_OPTIONS | {"partitionOverwriteMode": "dynamic"}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -122,6 +124,35 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def file_version(spark: SparkSession, location: str) -> str | None:
+    """A name that changes whenever the file is replaced; None for a folder."""
+    file_system, path = _hadoop_path(spark, location)
+    status = file_system.getFileStatus(path)
+    return None if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text as a file of its own."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as output:
+        output.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of :func:`write_note`, if there is such a file."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as content:
+        return content.readAllBytes().decode()
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which the table in ``folder`` has a partition folder."""
+    file_system, folders = _hadoop_path(spark, f"{folder}/{column}=*")
+    return [status.getPath().getName().partition("=")[2] for status in file_system.globStatus(folders) or []]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly below ``folder`` whose write ran to its end."""
     file_system, markers = _hadoop_path(spark, f"{folder}/*/_SUCCESS")

@@ -9,7 +9,7 @@ from funnelhouse.operators.columns import union_tagged
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.merging import having_keys
 from funnelhouse.plans.deals import select_terms
-from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
+from funnelhouse.sources.batch_tables import AppendTable, Since, UpsertTable
 from funnelhouse.sources.storage import observed, output_folder
 from funnelhouse.sources.tables import EXPORT_TABLES
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
@@ -122,7 +122,7 @@ def start_handoff_deadline(
     spark = leads.sparkSession
     sides = {"lead": _timed_contacts(leads, "row_no"), "closer": _timed_contacts(closers, "row_no")}
     arrivals = union_tagged(sides, "side").selectExpr("*", f"{_period(HANDOFF_DEADLINE_SECONDS)} AS week")
-    seen, handoffs = AppendTable(spark, f"{folder}/history", arrivals.schema), _handoffs(spark, folder)
+    seen, handoffs = AppendTable(spark, f"{folder}/history", arrivals.schema, "week"), _handoffs(spark, folder)
     in_time = f"match.created_at <= created_at + INTERVAL {HANDOFF_DEADLINE_SECONDS} SECONDS"
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -130,8 +130,8 @@ def start_handoff_deadline(
         arrived = seen.append(batch, batch_id)
         if span.get["first_week"] is None:
             return
-        in_span = "week >= {first_week} - 1 AND week <= {last_week} + 1".format(**span.get)
-        history = seen.read_through(batch_id).where(in_span)
+        first_week, last_week = span.get["first_week"], span.get["last_week"]
+        history = seen.read_through(batch_id, Since("week", first_week - 1)).where(f"week <= {last_week + 1}")
         new_closers = arrived.where("side = 'closer'").selectExpr("address", "explode(array(week - 1, week)) AS week")
         waiting = history.where("side = 'lead' AND NOT is_new")
         by_week = SplitGroups.fit(waiting, ["address", "week"], ["row_no"])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelhouse.functions.expressions import named
 from funnelhouse.operators.groups import Measure, SplitGroups, following, previous
 from funnelhouse.plans.deals import LOST, OPEN, OPEN_OR_CLOSED, SNAPSHOT_ORDER, WON, select_terms
-from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
+from funnelhouse.sources.batch_tables import AppendTable, Since, UpsertTable
 from funnelhouse.sources.storage import output_folder
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
@@ -19,9 +19,10 @@ STALLED_AFTER = f"INTERVAL {14 * 24} HOURS"
 _SNAPSHOT_COLUMNS = "snapshot_id BIGINT, id BIGINT, exported_at TIMESTAMP_NTZ, status STRING, seller_email STRING"
 
 
-def _revisit(history: DataFrame, deals: DataFrame, n_rows: int | None = None, **measures: Measure) -> DataFrame:
-    """The whole history of the given deals, with measures taken along each."""
-    by_deal = SplitGroups.fit(history, ["id"], SNAPSHOT_ORDER, n_rows)
+def _revisit(seen: AppendTable, batch_id: int, deals: DataFrame, **measures: Measure) -> DataFrame:
+    """The whole history of the given deals, with measures taken along each. That of older deals is not read."""
+    history = seen.read_through(batch_id, Since.least_of(deals, "id"))
+    by_deal = SplitGroups.fit(history, ["id"], SNAPSHOT_ORDER)
     return by_deal.window(by_deal.join(history, deals.select("id").distinct(), "left_semi"), **measures)
 
 
@@ -35,14 +36,13 @@ def start_status_changes(snapshots: DataFrame, folder: str, trigger: Trigger = U
     """Keep a feed of ``won``, ``lost`` and ``reopened`` events. A deal counts as open before its first snapshot."""
     spark = snapshots.sparkSession
     schema = f"{_SNAPSHOT_COLUMNS}, value DOUBLE"
-    seen, feed = AppendTable(spark, f"{folder}/history", schema), _status_feed(spark, folder)
+    seen, feed = AppendTable(spark, f"{folder}/history", schema, cluster_by="id"), _status_feed(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         statuses = select_terms(batch, *seen.schema.names).where(OPEN_OR_CLOSED)
-        seen.append(seen.unseen(statuses, batch_id, ["snapshot_id"], bounded_by=batch), batch_id)
-        history = seen.read_through(batch_id)
+        arrived = seen.append(seen.unseen(statuses, batch_id, ["snapshot_id"], bounded_by=batch), batch_id)
         events = (
-            _revisit(history, history.where("is_new"), before=previous("struct(status, is_new)"))
+            _revisit(seen, batch_id, arrived, before=previous("struct(status, is_new)"))
             .select(
                 "*",
                 *named(
@@ -83,21 +83,18 @@ def start_stalled_deals(snapshots: DataFrame, folder: str, trigger: Trigger = UN
     """
     spark = snapshots.sparkSession
     schema = f"{_SNAPSHOT_COLUMNS}, stage STRING, alert_at TIMESTAMP_NTZ"
-    seen, alerts = AppendTable(spark, f"{folder}/history", schema), _alerts(spark, folder)
+    seen, alerts = AppendTable(spark, f"{folder}/history", schema, cluster_by="id"), _alerts(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         sightings = select_terms(batch, *seen.schema.names, alert_at=f"exported_at + {STALLED_AFTER}")
-        seen.append(seen.unseen(sightings, batch_id, ["snapshot_id"]), batch_id)
-        history = seen.read_through(batch_id)
-        n_rows, now, before = history.selectExpr(
-            "count(*)", "max(exported_at)", "max(exported_at) FILTER (WHERE NOT is_new)"
-        ).first()
-        if n_rows == 0:
+        arrived = seen.append(seen.unseen(sightings, batch_id, ["snapshot_id"]), batch_id)
+        before, now = seen.greatest("exported_at", batch_id), seen.greatest("exported_at", batch_id + 1)
+        if now is None:
             return
         clock, last_clock = f"TIMESTAMP_NTZ '{now}'", f"TIMESTAMP_NTZ '{before or now}'"
-        touched = history.where(f"is_new OR ({OPEN} AND alert_at >= {last_clock} AND alert_at < {clock})")
+        due = seen.read(batch_id, Since("alert_at", before)).where(f"{OPEN} AND alert_at < {clock}")
         silences = (
-            _revisit(history, touched, n_rows, next=following("struct(exported_at, is_new)"))
+            _revisit(seen, batch_id, arrived.unionByName(due), next=following("struct(exported_at, is_new)"))
             .where(OPEN)
             .selectExpr("*", "next.exported_at AS resumed_at")
             .selectExpr("*", f"coalesce(resumed_at, {clock}) > alert_at AS stalled")

@@ -46,7 +46,7 @@ def start_bronze_files(downloads: DataFrame, folder: str, trigger: Trigger = UNT
         winners = materialize(newer_rows(newest, current.read(before=batch_id), ["source_id"], FILE_ORDER))
         replacements = with_header(files.join(winners, "file_id", "left_semi"))
         fields = read_good_records(replacements, list(readers), keep=["source_id", "file_id"])
-        records.append(map_columns(fields, readers), batch_id)
+        records.write_batch(map_columns(fields, readers), batch_id)
         current.upsert(winners.selectExpr("*", f"{batch_id} AS stored_in"), batch_id)
 
     return start_batches(downloads, load, folder, trigger)

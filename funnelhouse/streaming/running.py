@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.sources.storage import REPLACE_OPTIONS, is_complete, scratch_scope
+from funnelhouse.sources.storage import REPLACE_OPTIONS, exists, file_version, is_complete, scratch_scope
 from funnelhouse.sources.tables import read_table, table_path
 
 # Keyword arguments of DataStreamWriter.trigger. Pass {"processingTime": "1 minute"} for a job that keeps running.
@@ -19,16 +19,19 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, for a backfill.
 
-    A table of enough files is streamed where it lies, and files added later are picked up on the next start. A
-    single file is first cut into pieces below ``folder``, once.
+    A folder is streamed where it lies, and files added later are picked up on the next start. A table that is a lone
+    file is cut into pieces below ``folder``, once for each version of that file.
     """
     rows, path = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
-    if len(rows.inputFiles()) < n_batches:
-        path = f"{folder}/landing/{table}"
-        if not is_complete(spark, path):
-            piece = max(1, math.ceil(rows.count() / n_batches))
-            rows.write.options(**REPLACE_OPTIONS, maxRecordsPerFile=piece).parquet(path, mode="overwrite")
-        rows = spark.read.schema(rows.schema).parquet(path)
+    landing = f"{folder}/landing/{table}"
+    if version := file_version(spark, path):
+        if not is_complete(spark, f"{landing}/{version}"):
+            writer = rows.write.options(**REPLACE_OPTIONS, maxRecordsPerFile=math.ceil(rows.count() / n_batches))
+            writer.parquet(f"{landing}/{version}", mode="overwrite")
+        rows, path = spark.read.schema(rows.schema).parquet(f"{landing}/{version}"), f"{landing}/*"
+    elif exists(spark, landing):
+        # The file has become a folder. A pattern, unlike a folder, lets the stream finish a batch of landed pieces.
+        path = f"{path}/*"
     files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
     # By default the file source ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

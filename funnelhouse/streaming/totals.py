@@ -1,6 +1,9 @@
 """Live totals. Each batch works out by how much they change and rewrites only the groups it touches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelhouse.functions.expressions import named
@@ -10,26 +13,27 @@ from funnelhouse.operators.merging import having_keys, newer_rows
 from funnelhouse.operators.picking import latest
 from funnelhouse.plans.deals import OPEN, SNAPSHOT_ORDER, TERMS, WON, select_terms
 from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
-from funnelhouse.sources.storage import materialize, output_folder
+from funnelhouse.sources.storage import materialize, observed, output_folder
 from funnelhouse.streaming.running import UNTIL_CAUGHT_UP, Trigger, replay_table, start_batches
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 # Taking a double out of a sum doesn't undo adding it, so the funnel's running value is kept as a decimal.
-# Amounts too large for one are summed apart, as ``outsize_value``.
+# Amounts too large for one are summed apart, as ``outsize_value``, and anew whenever one of them changes.
 _EXACT = "DECIMAL(38, 9)"
+_AS_EXACT = "try_cast({} AS DECIMAL(28, 9))"
+_IS_OUTSIZE = "({0} IS NOT NULL AND try_cast({0} AS DECIMAL(28, 9)) IS NULL)"
 
 
-def add_to_totals(totals: UpsertTable, changes: DataFrame, batch_id: int, delete_where: str = "false") -> None:
-    """Add rows of changes to the stored sums of their keys."""
-    sums = {column: total(column) for column in totals.columns if column not in totals.key}
-    updated = (
-        union_all([totals.read(before=batch_id), changes.selectExpr("*", "true AS touched")])
-        .groupBy(*totals.key)
+def changed_totals(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored sums plus rows of changes, for the keys that have any."""
+    sums = {column: total(column) for column in stored.columns if column not in key}
+    return (
+        union_all([stored, changes.selectExpr("*", "true AS touched")])
+        .groupBy(*key)
         .agg(*named(**sums, touched="any(touched)"))
         .where("touched")
     )
-    totals.upsert(updated, batch_id, delete_where)
 
 
 def _funnel(spark: SparkSession, folder: str) -> UpsertTable:
@@ -47,15 +51,24 @@ def start_open_funnel(snapshots: DataFrame, folder: str, trigger: Trigger = UNTI
     def load(batch: DataFrame, batch_id: int) -> None:
         incoming = latest(select_terms(batch, *deals.columns), ["id"], SNAPSHOT_ORDER)
         stored = deals.read(before=batch_id, narrow=having_keys(batch, ["id"]))
-        moved = materialize(newer_rows(incoming, stored, ["id"], SNAPSHOT_ORDER))
+        moved, outsize = observed(
+            newer_rows(incoming, stored, ["id"], SNAPSHOT_ORDER),
+            n_deals=f"count_if({_IS_OUTSIZE.format('value')} OR {_IS_OUTSIZE.format('replaced.value')})",
+        )
+        moved = materialize(moved)
         deals.upsert(moved, batch_id)
+        totals = funnel.read(before=batch_id)
         changes = (
             union_all([moved.selectExpr("*", "1L AS sign"), moved.selectExpr("replaced.*", "-1L AS sign")])
             .where(OPEN)
-            .selectExpr("*", "try_cast(sign * value AS DECIMAL(28, 9)) AS exact_value")
-            .selectExpr("*", "if(exact_value IS NULL, sign * value, 0) AS outsize_value", "sign AS open_deals")
+            .selectExpr(*funnel.key, "sign AS open_deals", f"{_AS_EXACT.format('sign * value')} AS exact_value")
         )
-        add_to_totals(funnel, changes, batch_id, delete_where="open_deals = 0")
+        if outsize.get["n_deals"]:
+            current = deals.read(before=batch_id + 1).where(f"{OPEN} AND {_IS_OUTSIZE.format('value')}")
+            recounted = current.selectExpr(*funnel.key, "value AS outsize_value")
+            changes = union_all([changes, recounted, totals.where("outsize_value != 0").select(*funnel.key)])
+            totals = totals.withColumn("outsize_value", F.lit(0.0))
+        funnel.upsert(changed_totals(totals, changes, funnel.key), batch_id, delete_where="open_deals = 0")
 
     return start_batches(snapshots, load, folder, trigger)
 
@@ -103,7 +116,7 @@ def start_daily_activity(snapshots: DataFrame, folder: str, trigger: Trigger = U
             counted.where(WON).selectExpr(*activity.key, "1L AS n_won", "value AS won_value"),
             on_time.unseen(counted, batch_id, [*activity.key, "id"]).selectExpr(*activity.key, "1L AS n_deals"),
         ]
-        add_to_totals(activity, union_all(changes), batch_id)
+        activity.upsert(changed_totals(activity.read(before=batch_id), union_all(changes), activity.key), batch_id)
 
     return start_batches(snapshots, load, folder, trigger)
 

@@ -3,11 +3,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from funnelhouse.plans.history import merges
 from funnelhouse.plans.history.expected_sql import DEAL_UPSERT
-from funnelhouse.sources.batch_tables import AppendTable, UpsertTable
+from funnelhouse.sources.batch_tables import AppendTable, Since, UpsertTable
 from funnelhouse.sources.storage import materialize, scratch_scope, shared_folder
 from funnelhouse.sources.tables import read_table
 from tests.comparing import assert_same_table, run_sql
@@ -30,6 +32,12 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert kept.exists() and not scoped.exists()
 
 
+def test_a_kept_result_outlasts_its_scope(spark):
+    with scratch_scope() as keep:
+        result = keep(materialize(spark.range(3)))
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -58,6 +66,26 @@ def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     assert table.read().collect() == [(0,)]
 
 
+def test_a_batch_reads_few_folders_after_hundreds_of_batches(spark, tmp_path):
+    def folders(rows):
+        return {Path(file).parent.name for file in rows.inputFiles()}
+
+    table = AppendTable(spark, str(tmp_path), "key BIGINT")
+    for batch_id in range(275):
+        if batch_id % 16:
+            # Only every sixteenth batch merges, so the others are stored without Spark, which is quicker.
+            (tmp_path / f"batch={batch_id}").mkdir()
+            pq.write_table(pa.table({"key": [batch_id]}), tmp_path / f"batch={batch_id}" / "rows.parquet")
+            (tmp_path / f"batch={batch_id}" / "_SUCCESS").touch()
+        else:
+            table.append(frame(spark, key=[batch_id]), batch_id)
+    assert sorted(table.read().collect()) == [(key,) for key in range(275)]
+    assert folders(table.read(before=275)) == {"0-255", "256-271", "batch=272", "batch=273", "batch=274"}
+    assert folders(table.read(273, Since("key", 271))) == {"256-271", "batch=272"}
+    assert table.unseen(frame(spark, key=[255, 274, 275]), 275, ["key"]).collect() == [(275,)]
+    assert (table.read(before=250).count(), table.greatest("key", before=272)) == (250, 271)
+
+
 def test_current_deals_do_not_depend_on_how_batches_are_cut_or_repeated(spark, awkward_dir, tmp_path):
     table = merges.current_deals_table(spark, str(tmp_path))
     first, second = merges.arrival_batches(read_table(spark, awkward_dir, "deal_snapshots"), 2)

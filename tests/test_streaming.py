@@ -2,12 +2,15 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partialmethod
 
 import pytest
 
 from funnelhouse.jobs import JOBS, JOBS_BY_AREA
+from funnelhouse.sources.batch_tables import AppendTable
 from funnelhouse.streaming.contact_events import stream_submission_bursts
 from funnelhouse.streaming.deal_events import stream_stalled_deals, stream_status_changes
+from funnelhouse.streaming.ingest import stream_silver_ingest
 from funnelhouse.streaming.totals import stream_daily_activity, stream_open_funnel
 from tests.comparing import assert_same_table, expected_sql, run_sql
 from tests.sample_tables import awkward_tables, write_rows
@@ -15,28 +18,32 @@ from tests.sample_tables import awkward_tables, write_rows
 
 @pytest.fixture(scope="module")
 def resumed(request, spark, tmp_path_factory):
-    """Each selected job, run on part of the rows, stopped before its last commit, and resumed on the rest."""
+    """Each selected job, run on one file, then on two and stopped before its last commit, and resumed on four."""
     tables = awkward_tables(seed=1)
 
     def run(job, folder):
         def deliver(*pieces):
             for table, rows in tables.items():
-                for piece in range(5) if (job, table) == ("stream_fact_load", "lead_export") else pieces:
-                    write_rows(folder / f"{table}.parquet" / f"{piece}.parquet", table, rows[piece::5])
+                for piece in range(4) if (job, table) == ("stream_fact_load", "lead_export") else pieces:
+                    write_rows(folder / f"{table}.parquet" / f"{piece}.parquet", table, rows[piece::4])
 
-        deliver(0, 1, 2)
-        JOBS[job](spark, str(folder), str(folder / "out"))
-        commits = list(folder.glob("out/*/checkpoint/commits/*2*"))
+        for piece in (0, 1):
+            deliver(piece)
+            JOBS[job](spark, str(folder), str(folder / "out"))
+        commits = list(folder.glob("out/*/checkpoint/commits/*1*"))
         assert commits
         for commit in commits:
             commit.unlink()
-        deliver(3, 4)
+        deliver(2, 3)
         return JOBS[job](spark, str(folder), str(folder / "out")).toArrow(), run_sql(str(folder), expected_sql(job))
 
     jobs = [item.callspec.params["job"] for item in request.session.items if "resumed" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job)) for job in jobs}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        # Merge so often that every job resumes across a merge.
+        patch.setattr(AppendTable, "__init__", partialmethod(AppendTable.__init__, fan_in=2))
+        pool = ThreadPoolExecutor(5)
+        yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job)) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", [job.__name__ for job in JOBS_BY_AREA["streaming"]])
@@ -94,6 +101,25 @@ def test_a_corrected_huge_value_leaves_no_trace_in_the_funnel(feed):
     assert (group.open_deals, group.open_value) == (2, 1.25)
 
 
+def test_two_corrected_huge_values_leave_no_trace_either(feed):
+    values = ["5", "1" + "0" * 40, "1" + "0" * 20]
+    feed(stream_open_funnel, "deal_snapshots", *(snapshot(n, deal=n, value=value) for n, value in enumerate(values, 1)))
+    corrections = [snapshot(4, deal=2, value="1"), snapshot(5, deal=3, value="1")]
+    assert [group.open_value for group in feed(stream_open_funnel, "deal_snapshots", *corrections)] == [7]
+
+
+def test_a_lone_file_comes_in_several_batches_and_may_be_replaced_or_become_a_folder(spark, tmp_path):
+    def ingest(data_dir, file, days):
+        write_rows(tmp_path / data_dir / file, "deal_snapshots", [snapshot(day) for day in days])
+        silver = stream_silver_ingest(spark, str(tmp_path / data_dir), str(tmp_path / "out"))
+        return sorted(row.snapshot_id for row in silver.collect())
+
+    assert ingest("raw", "deal_snapshots.parquet", [1, 2, 3]) == [1, 2, 3]
+    assert len(list(tmp_path.glob("out/*/silver_snapshots/batch=*"))) == 3
+    assert ingest("raw", "deal_snapshots.parquet", [3, 4]) == [1, 2, 3, 4]
+    assert ingest("grown", "deal_snapshots.parquet/a.parquet", [4, 5]) == [1, 2, 3, 4, 5]
+
+
 def test_late_snapshots_are_set_aside_whole_and_once(spark, feed, tmp_path):
     late = snapshot(1, name="Ana", received_at=datetime(2024, 1, 2, 0, 0, 1))
     feed(stream_daily_activity, "deal_snapshots", late, snapshot(2, received_at=datetime(2024, 1, 3)), late)
