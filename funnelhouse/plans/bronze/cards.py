@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.expressions import literal, named
 from funnelhouse.functions.parsing import integer
 from funnelhouse.functions.text import trimmed
-from funnelhouse.operators.groups import SplitGroups, row_number
+from funnelhouse.operators.groups import SplitGroups, row_number, running_sum
 from funnelhouse.sources.csv_files import read_csv, write_csv
 from funnelhouse.sources.storage import output_folder
 from funnelhouse.sources.tables import read_table
@@ -52,14 +52,18 @@ def with_pattern(blocks: DataFrame) -> DataFrame:
     )
 
 
-def chosen_blocks(blocks: DataFrame, captures: DataFrame | None = None, keywords_only: bool = False) -> DataFrame:
+def blocks_by_page(spark: SparkSession, data_dir: str) -> SplitGroups:
+    """The blocks of all captures, grouped by page."""
+    return SplitGroups.fit(read_table(spark, data_dir, "page_blocks"), ["capture_id"], ["block_no"])
+
+
+def chosen_blocks(by_page: SplitGroups, captures: DataFrame | None = None, keywords_only: bool = False) -> DataFrame:
     """The blocks taken for cards: ``capture_id``, ``block_no``, trimmed ``text``, and ``id`` counting from 1.
 
     A page gives all blocks of its first pattern that matches any. Without one it gives its first keyword hits.
     ``captures`` restricts the pages, and ``keywords_only`` leaves out those with a pattern.
     """
-    by_page = SplitGroups.fit(blocks, ["capture_id"], ["block_no"])
-    blocks = with_pattern(blocks)
+    blocks = with_pattern(by_page.fitted_on)
     pages = blocks.groupBy("capture_id").agg(*named(page_pattern="min(pattern_no)"))
     if captures is not None:
         pages = pages.join(captures, "capture_id", "left_semi")
@@ -72,12 +76,11 @@ def chosen_blocks(blocks: DataFrame, captures: DataFrame | None = None, keywords
         .distinct()
     )
     is_hit = f"length(text) >= {KEYWORD_MIN_LENGTH} AND {_contains_any('lower(text)', KEYWORDS)}"
-    found = by_page.window(candidates, place=row_number()).where(
-        f"by_pattern OR (place <= {KEYWORD_BLOCKS_SEARCHED} AND {is_hit})"
-    )
+    candidates = candidates.selectExpr("*", f"by_pattern OR ({is_hit}) AS is_taken")
+    within_search = f"place <= {KEYWORD_BLOCKS_SEARCHED} AND id <= {KEYWORD_HITS_KEPT}"
     return (
-        by_page.window(found, id=row_number())
-        .where(f"by_pattern OR id <= {KEYWORD_HITS_KEPT}")
+        by_page.window(candidates, place=row_number(), id=running_sum("bigint(is_taken)"))
+        .where(f"is_taken AND (by_pattern OR ({within_search}))")
         .select("capture_id", "block_no", "id", "text")
     )
 
@@ -114,13 +117,9 @@ def read_cards(chosen: DataFrame) -> DataFrame:
 
 def bronze_lead_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the cards of every captured page into lead records and store them as bronze CSV."""
-    blocks = read_table(spark, data_dir, "page_blocks")
+    by_page = blocks_by_page(spark, data_dir)
     urls = read_table(spark, data_dir, "page_captures").selectExpr("capture_id", "current_url AS url_origem")
-    cards = (
-        SplitGroups.fit(blocks, ["capture_id"], ["block_no"])
-        .join(read_cards(chosen_blocks(blocks)), urls)
-        .select("capture_id", *CARD_COLUMNS)
-    )
+    cards = by_page.join(read_cards(chosen_blocks(by_page)), urls).select("capture_id", *CARD_COLUMNS)
     path = f"{output_folder(spark, out_dir)}/lead_cards"
     write_csv(cards, path)
     return read_csv(spark, path, cards.schema)
@@ -128,8 +127,7 @@ def bronze_lead_cards(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def keyword_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """On pages where no card pattern matches, the first 20 likely lead blocks among the first 200."""
-    blocks = read_table(spark, data_dir, "page_blocks")
-    return chosen_blocks(blocks, keywords_only=True).withColumnRenamed("id", "hit_no")
+    return chosen_blocks(blocks_by_page(spark, data_dir), keywords_only=True).withColumnRenamed("id", "hit_no")
 
 
 def page_pattern_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +155,7 @@ def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = read_table(spark, data_dir, "page_captures")
     boards = read_table(spark, data_dir, "export_sources").select("source_id", "url")
     cards = (
-        chosen_blocks(read_table(spark, data_dir, "page_blocks"))
+        chosen_blocks(blocks_by_page(spark, data_dir))
         .groupBy("capture_id")
         .agg(*named(n_cards=f"count_if({IS_CARD})"))
     )

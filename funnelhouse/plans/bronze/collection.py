@@ -2,23 +2,22 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import named
-from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.operators.picking import latest
-from funnelhouse.plans.bronze.cards import CARD_COLUMNS, IS_CARD, chosen_blocks, read_cards
-from funnelhouse.sources.csv_files import write_csv
+from funnelhouse.plans.bronze.cards import CARD_COLUMNS, IS_CARD, blocks_by_page, chosen_blocks, read_cards
+from funnelhouse.sources.csv_files import replace_csv_partitions
 from funnelhouse.sources.downloads import IS_READABLE, current_file_ids, with_header, with_record_counts
-from funnelhouse.sources.storage import materialize, materialize_counted, observed, output_folder, write_parquet
+from funnelhouse.sources.storage import materialize, observed, output_folder, partition_values, write_parquet
 from funnelhouse.sources.tables import read_table, spread
 from funnelhouse.sources.whole_files import write_whole_files
 
 log = logging.getLogger(__name__)
 
 IS_STORED = "outcome = 'stored'"
-_CARDS_PER_RUN = 50_000
+EXPORTS_FOLDER = "exports"
 
 
 def check_downloads(sources: DataFrame, files: DataFrame) -> DataFrame:
@@ -52,28 +51,35 @@ def report_downloads(checked: DataFrame, path: str) -> DataFrame:
 def store_extracts(report: DataFrame, files: DataFrame, path: str) -> None:
     """Put each source's export, exactly as downloaded, at ``<path>/source_id=<n>/export.csv``.
 
-    A failed source is left with an empty extract rather than a stale one. Sources outside the report are not touched.
+    A failed source gets no file, and one from an earlier run is emptied. Sources outside the report are not touched.
     """
     name = "concat('source_id=', source_id, '/export.csv') AS name"
     exports = files.join(report.where(IS_STORED), "file_id", "left_semi").selectExpr(name, "content")
-    cleared = report.where(f"NOT {IS_STORED}").selectExpr(name, "'' AS content")
+    cleared = report.where(f"NOT {IS_STORED}").selectExpr(name, "NULL AS content")
     write_whole_files(exports.unionByName(cleared), path)
 
 
+def stored_sources(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source_id`` of each source that has a folder below ``path``."""
+    ids = [int(value) for value in partition_values(spark, path, "source_id")]
+    return spark.createDataFrame(pa.table({"source_id": pa.array(ids, pa.int64())}))
+
+
 def bronze_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each listed source's bronze extract by its newest download, and report how each one fared."""
     folder = output_folder(spark, out_dir)
     sources = read_table(spark, data_dir, "export_sources").select("source_id", "source_name")
     files = read_table(spark, data_dir, "export_files")
     report = report_downloads(check_downloads(sources, files), f"{folder}/refresh_report")
-    store_extracts(report, files, f"{folder}/exports")
+    store_extracts(report, files, f"{folder}/{EXPORTS_FOLDER}")
     return report
 
 
 def bronze_collect_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect each source by its export, else by the cards of its latest page capture, and report the method.
 
-    Card extracts have other columns than exports, so they go to a folder of their own that silver never reads.
+    Card extracts have other columns than exports, so they go to a folder of their own that silver never reads. Those
+    of listed sources that were not collected by cards this time keep just their header; unlisted ones are not touched.
     """
     folder = output_folder(spark, out_dir)
     refreshed = bronze_refresh(spark, data_dir, folder)
@@ -83,13 +89,13 @@ def bronze_collect_with_fallback(spark: SparkSession, data_dir: str, out_dir: st
         .join(refreshed.where(f"NOT {IS_STORED}"), "source_id", "left_semi")
         .selectExpr("capture_id", "source_id", "current_url AS url_origem")
     )
-    chosen, n_chosen = materialize_counted(chosen_blocks(read_table(spark, data_dir, "page_blocks"), fallbacks))
-    chosen = SplitGroups.fit(chosen, ["capture_id"], ["block_no"], n_chosen).join(chosen, fallbacks, "inner")
-    # One task per source would stall on a huge page, so a source's cards are dealt out in runs.
-    runs = chosen.repartition(spark.sparkContext.defaultParallelism, "source_id", F.expr(f"id DIV {_CARDS_PER_RUN}"))
-    write_csv(read_cards(runs).select("source_id", *CARD_COLUMNS), f"{folder}/cards", partition_by=["source_id"])
-
+    by_page = blocks_by_page(spark, data_dir)
+    chosen = materialize(by_page.join(chosen_blocks(by_page, fallbacks), fallbacks, "inner"))
     by_cards = chosen.groupBy("source_id", "capture_id").agg(*named(n_cards=f"count_if({IS_CARD})"))
+    outdated = stored_sources(spark, f"{folder}/cards").join(refreshed, "source_id", "left_semi")
+    cards = read_cards(chosen).select("source_id", *CARD_COLUMNS)
+    replace_csv_partitions(cards, by_cards.select("source_id").union(outdated), "id", f"{folder}/cards")
+
     return refreshed.join(by_cards, "source_id", "left").selectExpr(
         "source_id",
         f"CASE WHEN {IS_STORED} THEN 'export' WHEN n_cards IS NOT NULL THEN 'cards' ELSE 'failed' END AS method",

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from funnelhouse.functions.expressions import identifier
-from funnelhouse.sources.storage import REPLACE_OPTIONS
+from funnelhouse.functions.expressions import identifier, literal
+from funnelhouse.sources.storage import REPLACE_OPTIONS, REPLACE_PARTITIONS_OPTIONS
 
 # RFC 4180 quoting with LF line ends. Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -24,10 +24,30 @@ _DIALECT = {
 _RECORDS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Null is an empty field, and the empty text is ``""``."""
     writer = rows.write.options(**_DIALECT, **REPLACE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.save(path, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer.save(path, format="csv", mode="overwrite")
+
+
+def replace_csv_partitions(rows: DataFrame, partitions: DataFrame, order: str, path: str) -> None:
+    """Replace the folders ``<path>/<column>=<value>`` for the values in the one column of ``partitions``, only.
+
+    A folder without rows gets a file with just the header. ``order`` numbers each folder's rows; a large folder is
+    written by several tasks.
+    """
+    (key,) = partitions.columns
+    fields = [column for column in rows.columns if column != key]
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    task = f"int(pmod(hash({key}) + _order DIV {_RECORDS_PER_FILE}, {n_tasks})) AS _task"
+    texts = (f"string({identifier(field)}) AS {identifier(field)}" for field in fields)
+    records = rows.selectExpr(key, f"{order} AS _order", task, *texts)
+    files = records.select(key, "_task").union(partitions.selectExpr(key, "0 AS _order", task).drop("_order"))
+    # Spark writes no file without rows, so each file's header is a row, which sorts first.
+    headers = files.distinct().selectExpr(key, "NULL", "_task", *map(literal, fields))
+    lines = records.union(headers).repartitionById(n_tasks, "_task").sortWithinPartitions(key, "_order")
+    writer = lines.drop("_order", "_task").write.options(**_DIALECT | {"header": "false"}, **REPLACE_PARTITIONS_OPTIONS)
+    writer.save(path, format="csv", mode="overwrite", partitionBy=key)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

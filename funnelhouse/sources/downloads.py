@@ -61,21 +61,27 @@ def with_record_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, columns: Mapping[str, str] | Sequence[str], keep: Sequence[str]) -> DataFrame:
+def read_records(
+    files: DataFrame, columns: Mapping[str, str] | Sequence[str], keep: Sequence[str], with_unmapped: bool = False
+) -> DataFrame:
     """One row per record of readable files, without a shuffle.
 
     ``columns`` are the header names to extract, or a mapping from output name to header name. A null marker, a
     column that the file lacks and a missing last field all give null; of a repeated name the first counts.
     Besides them and the file columns in ``keep``, a row has ``record_no`` (from 1), ``is_bad`` and, for malformed
-    records, ``bad_record`` with the text as written. Malformed records have no values.
+    records, ``bad_record`` with the text as written. Malformed records have no values. ``with_unmapped`` adds the
+    file's other columns as the map ``unmapped``.
     """
     columns = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    positions = f"transform(array({literals(columns.values())}), _name -> int(array_position(header, _name)) - 1)"
+    wanted = f"array({literals(columns.values())})"
+    others = f"array_except(header, {wanted})" if with_unmapped else "CAST(array() AS ARRAY<STRING>)"
+    unmapped = f"map_from_arrays(_others, slice(_values, {len(columns) + 1}, size(_others))) AS unmapped"
+    positions = f"transform(concat({wanted}, {others}), _name -> int(array_position(header, _name)) - 1)"
     picked = "transform(_positions, _position -> get(_fields, _position))"
     texts = f"transform({picked}, _field -> {csv_text.unquoted('_field')})"
     return (
-        files.select(*keep, "content", *named(_positions=positions, _width="size(header)"))
-        .selectExpr(*keep, "_positions", "_width", f"posexplode({_split('content')}) AS (record_no, _fields)")
+        files.select(*keep, "content", *named(_positions=positions, _width="size(header)", _others=others))
+        .selectExpr("* EXCEPT (content)", f"posexplode({_split('content')}) AS (record_no, _fields)")
         .where("record_no > 0")
         .select("*", *named(is_bad=csv_text.is_malformed("_fields", "_width")))
         .select("*", *named(_values=f"if(is_bad, NULL, transform({texts}, _text -> {without_markers('_text')}))"))
@@ -84,14 +90,17 @@ def read_records(files: DataFrame, columns: Mapping[str, str] | Sequence[str], k
             "CAST(record_no AS BIGINT) AS record_no",
             "is_bad",
             *(f"_values[{index}] AS {identifier(name)}" for index, name in enumerate(columns)),
+            *([unmapped] if with_unmapped else []),
             "if(is_bad, array_join(_fields, ','), NULL) AS bad_record",
         )
     )
 
 
-def read_good_records(files: DataFrame, columns: Mapping[str, str] | Sequence[str], keep: Sequence[str]) -> DataFrame:
+def read_good_records(
+    files: DataFrame, columns: Mapping[str, str] | Sequence[str], keep: Sequence[str], with_unmapped: bool = False
+) -> DataFrame:
     """The well-formed records of :func:`read_records`."""
-    return read_records(files, columns, keep).where("NOT is_bad").drop("is_bad", "bad_record")
+    return read_records(files, columns, keep, with_unmapped).where("NOT is_bad").drop("is_bad", "bad_record")
 
 
 def _split(content: str) -> str:

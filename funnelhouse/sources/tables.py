@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, data_dir: str, table: str, light_work: bool = False) -> DataFrame:
     """An export with the columns it really has, since boards gain and lose custom fields over time.
 
     Declared columns are read with their declared types, others as they are stored. Where there is no Parquet table,
@@ -72,14 +72,15 @@ def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         declared = {column.name: column for column in SCHEMAS[table]}
         schema = StructType([declared.get(column.name, column) for column in spark.read.parquet(path).schema])
         export = spark.read.schema(schema).parquet(path)
-    return spread(export, "row_no")
+    return spread(export, "row_no", light_work)
 
 
 def query_tables(spark: SparkSession, data_dir: str, sql: str, tables: Iterable[str]) -> DataFrame:
-    """Run SQL text over raw tables, each visible as a temporary view under its own name."""
-    for table in tables:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return spark.sql(sql)
+    """Run a query in which the raw tables go by their own names. The session's views are left as they are."""
+    frames = {table: read_table(spark, data_dir, table) for table in tables}
+    definitions = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in frames)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} ({query}\n)", **frames)
 
 
 def spread(scan: DataFrame, key: str, light_work: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 
 from funnelhouse.sources.storage import qualified_uri
@@ -14,6 +14,8 @@ from funnelhouse.sources.storage import qualified_uri
 def write_whole_files(files: DataFrame, folder: str) -> None:
     """Store each row's ``content``, byte for byte in UTF-8, as the file ``<folder>/<name>``, replacing the last.
 
+    A null content empties the file if there is one, and otherwise makes none. Nothing is ever deleted.
+
     The tasks write, through PyArrow's file systems. Each file is moved into place once it is whole, so readers
     never see half of one and a retried task does no harm.
     """
@@ -24,10 +26,12 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 path = posixpath.join(root, name)
+                if not content.is_valid and store.get_file_info(path).type == FileType.NotFound:
+                    continue
                 unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
                 store.create_dir(posixpath.dirname(path))
                 with store.open_output_stream(unfinished) as output:
-                    output.write(content.as_buffer())
+                    output.write(content.as_buffer() if content.is_valid else b"")
                 store.move(unfinished, path)
             yield batch.select(["name"])
 

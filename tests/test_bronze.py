@@ -25,6 +25,10 @@ def extracts(out_dir):
     return {path.parent.name: path.read_bytes().decode() for path in out_dir.glob("exports/*/*")}
 
 
+def card_extracts(out_dir):
+    return sorted((path.parent.name, path.read_text().splitlines()) for path in out_dir.glob("cards/*/*.csv"))
+
+
 def test_a_refresh_stores_files_unchanged_and_clears_only_listed_sources(spark, tmp_path):
     out_dir = tmp_path / "saída bronze"
     first = {1: '\ufeffid,a\r\n1,"é\n"', 2: "id\n2\n", 3: "id\n3\n\n"}
@@ -34,7 +38,7 @@ def test_a_refresh_stores_files_unchanged_and_clears_only_listed_sources(spark,
         assert extracts(out_dir) == {f"source_id={n}": content for n, content in first.items()}
 
     second = downloads({1: "id\n9", 2: "<html>"})
-    data_dir = write_tables(tmp_path / "second", export_sources=sources(1, 2), export_files=second)
+    data_dir = write_tables(tmp_path / "second", export_sources=sources(1, 2, 4), export_files=second)
     bronze_refresh(spark, data_dir, str(out_dir))
     assert extracts(out_dir) == {"source_id=1": "id\n9", "source_id=2": "", "source_id=3": first[3]}
 
@@ -54,12 +58,28 @@ def test_a_source_without_an_export_is_collected_from_its_cards(spark, tmp_path)
     assert sorted(report.select("source_id", "method", "n_rows").collect()) == [
         (1, "export", 1), (2, "cards", 1), (3, "cards", 0), (4, "failed", None),
     ]
-    (extract,) = tmp_path.glob("cards/*/*.csv")
-    assert extract.parent.name == "source_id=2"
-    assert extract.read_text().splitlines() == [
-        ",".join(CARD_COLUMNS),
-        '1,"Sá, ""Rui""","sá,""rui""@email.com",Ganho,"R$ 9,50",Forms,2024-01-27,u',
-    ]
+    header, card = ",".join(CARD_COLUMNS), '1,"Sá, ""Rui""","sá,""rui""@email.com",Ganho,"R$ 9,50",Forms,2024-01-27,u'
+    assert card_extracts(tmp_path) == [("source_id=2", [header, card]), ("source_id=3", [header])]
+    assert list(extracts(tmp_path)) == ["source_id=1"]
+
+    bronze_collect_with_fallback(spark, write_tables(tmp_path / "other", export_sources=sources(4)), str(tmp_path))
+    assert card_extracts(tmp_path) == [("source_id=2", [header, card]), ("source_id=3", [header])]
+    bronze_collect_with_fallback(spark, write_tables(tmp_path / "failing", export_sources=sources(2)), str(tmp_path))
+    assert card_extracts(tmp_path) == [("source_id=2", [header]), ("source_id=3", [header])]
+
+
+def test_each_file_of_a_large_card_extract_has_one_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("funnelhouse.sources.csv_files._RECORDS_PER_FILE", 3)
+    data_dir = write_tables(
+        tmp_path / "raw",
+        export_sources=sources(1),
+        page_captures=[{"capture_id": 1, "source_id": 1, "captured_at": NOON}],
+        page_blocks=[{"capture_id": 1, "block_no": n, "css_class": "card", "text": "Ana Lima"} for n in range(200)],
+    )
+    bronze_collect_with_fallback(spark, data_dir, str(tmp_path))
+    parts = [lines for _, lines in card_extracts(tmp_path)]
+    assert {lines[0] for lines in parts} == {",".join(CARD_COLUMNS)}
+    assert sorted(int(line.split(",")[0]) for lines in parts for line in lines[1:]) == list(range(1, 201))
 
 
 def test_the_keyword_search_ends_after_200_blocks(spark, tmp_path):
@@ -83,6 +103,11 @@ def test_reloading_a_source_leaves_the_others_alone(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/all_exports").groupBy("source").count().collect() == [("leads", 2)]
 
 
-def test_the_token_log_answers_other_sql(spark, tmp_path):
+def test_the_token_log_answers_other_sql_and_leaves_views_alone(spark, tmp_path):
+    spark = spark.newSession()
+    spark.range(5).createTempView("access_tokens")
     data_dir = write_tables(tmp_path, access_tokens=[{"account_id": 1}, {"account_id": 2}])
     assert latest_token_rows(spark, data_dir, "SELECT 1 FROM access_tokens LIMIT 1").collect() == [(1,)]
+    counted = "WITH logged AS (SELECT * FROM access_tokens) SELECT '{n}', count(*) FROM logged;"
+    assert latest_token_rows(spark, data_dir, counted).collect() == [("{n}", 2)]
+    assert spark.table("access_tokens").count() == 5
