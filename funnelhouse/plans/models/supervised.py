@@ -4,7 +4,7 @@ Each job stores ``model`` (an MLlib ``PipelineModel``), ``scores`` and ``quality
 """
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ from funnelhouse.sources.storage import materialize, observed, output_folder, wr
 
 _TRAIN = "split = 'train'"
 _TEST = "split = 'test'"
-# The form has about a hundred answers; a model ignores stray ones beyond the most common this many.
-_MAX_ANSWERS = 1_024
+# Answers and origins are hashed, so each one counts, however many there are.
+_FEATURE_BUCKETS = 2**17
 
 
 def _examples(deals: DataFrame, target: str, test_from: str) -> tuple[DataFrame, bool]:
@@ -38,8 +38,8 @@ def _examples(deals: DataFrame, target: str, test_from: str) -> tuple[DataFrame,
     return materialize(examples), counts.get["n_train"] > 0
 
 
-def _one_hot() -> CountVectorizer:
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_ANSWERS)
+def _one_hot() -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURE_BUCKETS)
 
 
 def lead_win_score(
@@ -92,7 +92,8 @@ def deal_value_estimate(
     if can_train:
         # Bounded so that neither an absurd amount nor its estimate leaves the range of a double.
         train = examples.where(_TRAIN).selectExpr("tokens", "least(ln(value), 700) AS label")
-        model = fit_and_store([_one_hot(), LinearRegression(solver="normal", regParam=0.001)], train, folder)
+        regression = LinearRegression(solver="l-bfgs", regParam=0.001, maxIter=15)
+        model = fit_and_store([_one_hot(), regression], train, folder)
         examples, estimate = model.transform(examples), "exp(least(greatest(prediction, -700), 700))"
     scores = write_parquet(examples.select("id", "split", "value", *named(estimate=estimate)), f"{folder}/scores")
     report_quality(

@@ -1,7 +1,9 @@
 """Structure in what leads answer and sellers write."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,10 @@ from funnelhouse.sources.storage import materialize, materialize_counted, output
 # The fields that sellers and leads fill in their own words.
 FREE_TEXT_COLUMNS = ("deal_notes", "o_que_voce_espera_co", "principais_desafios")
 _WORDS_PER_THEME = 8
+# Answers and words are hashed, so each one counts, however many there are.
+_BUCKETS = 2**15
+# The default prior on words, summed over all buckets, would outweigh the notes and let the topics fall together.
+_TOPIC_PRIORS = {"topicConcentration": 0.01, "docConcentration": [0.6], "optimizeDocConcentration": False}
 
 
 def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_starts: int = 2) -> DataFrame:
@@ -28,7 +34,7 @@ def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_sta
     )
     if n_deals == 0:
         return _with_distances(deals.selectExpr("*", "1L AS segment"))
-    vectors = CountVectorizer(inputCol="answers", outputCol="features").fit(deals).transform(deals)
+    vectors = HashingTF(inputCol="answers", outputCol="features", numFeatures=_BUCKETS).transform(deals)
     # The block solver, which Spark picks for dense vectors, fails when there are fewer distinct ones than segments.
     starts = [KMeans(k=n_segments, seed=seed, tol=0.02, solver="row") for seed in range(n_starts)]
     models = concurrently(spark, lambda k_means: k_means.fit(vectors), starts)
@@ -56,14 +62,17 @@ def _with_distances(deals: DataFrame) -> DataFrame:
     )
 
 
-def note_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 8) -> DataFrame:
+def note_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 8, n_passes: int = 15
+) -> DataFrame:
     """Find recurring themes in notes and free-text answers by latent Dirichlet allocation.
 
     One row per deal that has any such words and ``topic``: its ``weight`` (they add up to 1 per deal) and the
-    topic's leading words as its ``theme``. The topics' word weights are stored as ``note_topics``.
+    topic's leading words as its ``theme``. The topics' word weights are stored as ``note_topics``. Every step of the
+    training sees all deals.
     """
     text = f"lower(concat_ws(' ', {', '.join(map(standardised, FREE_TEXT_COLUMNS))}))"
-    stop_words = literals(StopWordsRemover.loadDefaultStopWords("portuguese"))
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("portuguese") + ["null"])
     tokens = f"filter({words('text')}, _word -> length(_word) > 2 AND _word NOT IN ({stop_words}))"
     deals, n_deals = materialize_counted(
         lead_deals(spark, data_dir, text=text).select("id", *named(tokens=tokens)).where("size(tokens) > 0")
@@ -71,23 +80,44 @@ def note_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if n_deals == 0:
         return deals.selectExpr("id", "1L AS topic", "1D AS weight", "'' AS theme")
 
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=20_000).fit(deals)
-    vectors = materialize(vectorizer.transform(deals).select("id", "features"))
-    # Online learning takes a share of the deals per step; with few deals it takes all, so no step is empty.
-    share = 1.0 if n_deals < 1_000 else 0.05
-    model = LDA(k=n_topics, maxIter=20, subsamplingRate=share, learningOffset=1.0, seed=0).fit(vectors)
-
-    vocabulary = vectorizer.vocabulary
-    leading = model.describeTopics(_WORDS_PER_THEME)
-    themes = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in sorted(leading.collect())]
-    theme = f"array({literals(themes)})[topic] AS theme"
-    write_parquet(
-        leading.selectExpr("topic + 1L AS topic", theme, "termWeights AS word_weights"),
-        f"{output_folder(spark, out_dir)}/note_topics",
-    )
+    # HashingTF puts a number into the bucket that the SQL function hash names, which leads back to the words.
+    numbered = deals.selectExpr("id", "transform(tokens, _word -> xxhash64(_word)) AS numbers")
+    hashing = HashingTF(inputCol="numbers", outputCol="features", numFeatures=_BUCKETS)
+    vectors = hashing.transform(numbered).select("id", "features")
+    # With all deals in every step and no decay, the online optimiser is plain variational Bayes.
+    whole_passes = {"maxIter": n_passes, "subsamplingRate": 1.0, "learningDecay": 1e-9}
+    model = LDA(k=n_topics, seed=0, **whole_passes, **_TOPIC_PRIORS).fit(vectors)
+
+    topics = _describe_topics(model.topicsMatrix().toArray(), deals)
+    write_parquet(spark.createDataFrame(topics), f"{output_folder(spark, out_dir)}/note_topics")
+    theme = f"array({literals(topics['theme'].to_pylist())})[topic] AS theme"
     return (
         model.transform(vectors)
         .select("id", vector_to_array("topicDistribution").alias("weights"))
         .selectExpr("id", "posexplode_outer(weights) AS (topic, weight)")
         .selectExpr("id", "topic + 1L AS topic", "weight", theme)
     )
+
+
+def _describe_topics(counts: np.ndarray, deals: DataFrame) -> pa.Table:
+    """Name each topic by the words that are both frequent in it and its own, from its count for each bucket.
+
+    A bucket goes by its most frequent word, so at most ``_BUCKETS`` words are collected.
+    """
+    word_of = dict(
+        deals.selectExpr("explode(tokens) AS word")
+        .groupBy("word")
+        .count()
+        .groupBy(*named(bucket=f"pmod(hash(xxhash64(word)), {_BUCKETS})"))
+        .agg(*named(word="max_by(word, struct(count, word))"))
+        .collect()
+    )
+    buckets = sorted(word_of)
+    counts = counts[buckets]
+    in_topic, of_word = counts / counts.sum(axis=0), counts / counts.sum(axis=1, keepdims=True)
+    leading = np.argsort(-in_topic * of_word**2, axis=0, kind="stable")[:_WORDS_PER_THEME].T
+    return pa.table({
+        "topic": np.arange(len(leading)) + 1,
+        "theme": [" ".join(word_of[buckets[place]] for place in places) for places in leading],
+        "word_weights": [in_topic[places, topic] for topic, places in enumerate(leading)],
+    })

@@ -1,5 +1,8 @@
 """The models on held-out deals, and on inputs too poor to learn from."""
 
+import random
+import string
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,6 +50,15 @@ def test_value_estimates_beat_the_median(spark, sample_dir):
     assert (deals.estimate > 0).all()
 
 
+def test_each_of_thousands_of_origins_counts(spark, tmp_path):
+    outcomes = [{"status": "Perdido", "value": "10"}, {"status": "Ganho", "value": "1000"}]
+    deals = ({"origin": f"campanha {n % 2000}", "created_at": "1/1/2024"} | outcomes[n % 2] for n in range(6000))
+    data_dir = write_tables(tmp_path, lead_export=export_rows(*deals))
+    # A few origins share a hash bucket.
+    assert lead_win_score(spark, data_dir).where("abs(win_probability - int(won)) > 0.3").count() < 90
+    assert deal_value_estimate(spark, data_dir).where("abs(ln(estimate / value)) > 0.3").count() < 90
+
+
 def test_loss_reasons_are_mostly_right(spark, sample_dir):
     scores = loss_reason_from_notes(spark, sample_dir)
     has_notes = f"state = 'PERDIDO' AND {standardised('deal_notes')} != ''"
@@ -87,6 +99,19 @@ def test_topics_separate_two_vocabularies(spark, tmp_path):
     assert all(theme.split()[0] in notes[deal % 2] for deal, theme in zip(leading.id, leading.theme, strict=True))
 
 
+def test_themes_are_recovered_among_tens_of_thousands_of_words(spark, tmp_path):
+    rng = random.Random(8)
+    themes = [[f"{stem}{n}" for n in range(12)] for stem in ("preco", "agenda", "produto")]
+    notes = [rng.choices(themes[n % 3], k=25) + [f"raro{n}x{k}" for k in range(15)] for n in range(1, 1501)]
+    notes += [[f"unico{n}"] for n in range(50)]
+    data_dir = write_tables(tmp_path, lead_export=export_rows(*({"deal_notes": " ".join(note)} for note in notes)))
+    mixes = note_topics(spark, data_dir, n_topics=3).toPandas()
+    assert mixes.groupby("id").weight.sum().to_numpy() == pytest.approx([1] * len(notes))
+    leading = mixes[(mixes.weight > 0.5) & (mixes.id <= 1500)]
+    assert len(leading) == 1500
+    assert all(set(row.theme.split()) <= set(themes[row.id % 3]) for row in leading.itertuples())
+
+
 def test_the_forecast_beats_last_week(spark, sample_dir):
     def deals_on(day):
         return f"(SELECT count(*) FROM deals d WHERE d.origin_label = o.origin_label AND d.created_on = {day})"
@@ -120,6 +145,34 @@ def test_contacts_with_the_same_name_and_address_are_matched(spark, sample_dir):
     assert (repeats.match_probability[repeats.is_placeholder] < 0.5).all()
 
 
+def test_contacts_are_matched_despite_typos_shared_given_names_and_the_placeholder(spark, tmp_path):
+    rng = random.Random(9)
+
+    def word(n_letters):
+        return "".join(rng.choices(string.ascii_lowercase, k=n_letters))
+
+    def mistyped(text, wrong):
+        place = rng.randrange(len(text.partition("@")[0]))
+        return text[:place] + wrong + text[place + 1 :] if rng.random() < 0.4 else text
+
+    given_names, family_names = [word(5) for _ in range(12)], [word(7) for _ in range(150)]
+    people = [
+        {
+            "name": f"{rng.choice(given_names)} {rng.choice(family_names)} {rng.choice(family_names)}",
+            "email": "sem.email@formulario.example" if n % 4 == 0 else f"{word(10)}@x.example",
+            "complete_phone": f"55119{rng.randrange(10**8):08}",
+        }
+        for n in range(1, 2301)
+    ]
+    closers = [{field: mistyped(text, "0" if text.isdigit() else "q") for field, text in person.items()}
+               for person in people[1700:]]
+    data_dir = write_tables(tmp_path, lead_export=export_rows(*people[:2000]), closer_export=export_rows(*closers))
+    links = customer_match_model(spark, data_dir).where("match_probability > 0.5").toPandas()
+    right = links[links.lead_row_no == links.closer_row_no + 1700]
+    assert len(right) >= 0.99 * len(links) and len(right) >= 0.95 * 300
+    assert (right.lead_row_no % 4 == 0).sum() >= 0.9 * 75
+
+
 @pytest.mark.parametrize("tables", ["empty_dir", "awkward_dir"])
 def test_models_answer_on_poor_tables(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
