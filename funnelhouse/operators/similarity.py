@@ -15,6 +15,7 @@ from funnelhouse.sources.storage import materialize, materialize_counted, observ
 # Hashes per band. Texts that share boilerplate, such as a placeholder address, crowd into one bucket without being
 # similar; they move on to the next, stricter width, which has more bands so that it finds the same true pairs.
 _BAND_WIDTHS = (8, 12, 16)
+_SUMMARY = "struct(id, n_tokens, parity)"
 
 
 def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, bucket_size: int = 128) -> DataFrame:
@@ -22,7 +23,8 @@ def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, buck
 
     ``texts`` has a unique 64-bit ``id`` and a ``text``. A pair exactly at the threshold is found with probability
     ``recall``, closer pairs more surely, and no false pair is returned. No bucket is ever dropped or cut short: one
-    with more than ``bucket_size`` texts is banded again, and at the last width compared tile by tile across tasks.
+    with more than ``bucket_size`` texts is banded again, and after the last width its texts meet on their rarest
+    trigrams, which loses no pair.
     """
     trigrams = "transform(regexp_extract_all(text, '(?s)(?=(...)).', 1), _trigram -> xxhash64(_trigram))"
     parity = "aggregate(tokens, 0L, (_bits, _token) -> _bits ^ shiftleft(1L, int(_token & 63)))"
@@ -36,11 +38,12 @@ def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, buck
     for width in _BAND_WIDTHS:
         n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(threshold**width, recall)))
         members, largest = _shared_buckets(unsettled, width, n_bands)
-        if largest <= bucket_size or width == _BAND_WIDTHS[-1]:
-            candidates.append(_bucket_mates(members, threshold, bucket_size))
+        candidates.append(_bucket_mates(members.where(f"n_members <= {bucket_size}"), threshold))
+        if largest <= bucket_size:
             break
-        candidates.append(_bucket_mates(members.where(f"n_members <= {bucket_size}"), threshold, bucket_size))
         unsettled = sets.join(members.where(f"n_members > {bucket_size}"), "id", "left_semi")
+    else:
+        candidates.append(_prefix_mates(unsettled, threshold))
 
     return (
         union_all(candidates)
@@ -84,21 +87,43 @@ def _band_keys(width: int, n_bands: int) -> Column:
     return band_keys("tokens")
 
 
-def _bucket_mates(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The pairs in one bucket that may reach the threshold. One join key covers two tiles of a bucket.
+def _bucket_mates(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs within small buckets that may reach the threshold."""
+    left, right = (members.selectExpr("bucket", f"{_SUMMARY} AS {side}") for side in "ab")
+    return _by_parity(left.join(right, "bucket").where("a.id < b.id"), threshold)
+
+
+def _prefix_mates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share one of their rarest tokens early enough to reach the threshold (Xiao et al., 2008).
+
+    The boilerplate that crowded these texts together sorts last, so it brings no pairs.
+    """
+    holdings, n_rows = materialize_counted(sets.selectExpr("id", "n_tokens", "parity", "explode(tokens) AS token"))
+    by_token = SplitGroups.fit(holdings, ["token"], ["id"], n_rows)
+    # A hair below the threshold, so that rounding never shortens a prefix.
+    least = threshold - 1e-9
+    ranked = materialize(
+        by_token.join(holdings, materialize(holdings.groupBy("token").count()), "inner")
+        .selectExpr("*", "n_tokens + 1 - row_number() OVER (PARTITION BY id ORDER BY count, token) AS n_left")
+        .where(f"n_left >= {least}D * n_tokens")
+    )
+    larger = ranked.selectExpr("token", "id", "n_left", f"{_SUMMARY} AS b")
+    smaller = ranked.where(f"n_left >= {2 * least / (1 + least)}D * n_tokens")
+    met = (
+        by_token.join(larger, smaller.selectExpr("token", "n_left AS a_left", f"{_SUMMARY} AS a"), "inner")
+        .where("(a.n_tokens, a.id) < (b.n_tokens, b.id)")
+        .where(f"least(a_left, n_left) >= {least / (1 + least)}D * (a.n_tokens + b.n_tokens)")
+    )
+    return _by_parity(met, threshold)
+
+
+def _by_parity(met: DataFrame, threshold: float) -> DataFrame:
+    """The ids of the pairs of summaries ``a`` and ``b`` that their parities don't rule out.
 
     Each token flips one of the 64 ``parity`` bits, so two sets differ in at least as many tokens as their parities
     do in bits (Sandes, Teodoro and Melo, 2017). That rules out nearly all false pairs before any is shuffled.
     """
-    n_tiles = f"ceil(n_members / {tile_size})"
-    tiled = members.selectExpr("*", f"pmod(xxhash64(id), {n_tiles}) AS tile", "struct(id, n_tokens, parity) AS text")
-    left = tiled.selectExpr("bucket", "tile AS first", f"explode(sequence(tile, {n_tiles} - 1)) AS second", "text AS a")
-    right = tiled.selectExpr("bucket", "explode(sequence(0L, tile)) AS first", "tile AS second", "text AS b")
     both, differing = "a.n_tokens + b.n_tokens", "bit_count(a.parity ^ b.parity)"
-    # Spark's size estimate ignores the explode, so without the hint it might broadcast the repeated tiles.
-    return (
-        left.join(right.hint("merge"), ["bucket", "first", "second"])
-        .where("first < second OR a.id < b.id")
-        .where(f"({both} - {differing}) / ({both} + {differing}) >= {threshold}D")
-        .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
+    return met.where(f"({both} - {differing}) / ({both} + {differing}) >= {threshold}D").selectExpr(
+        "least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b"
     )

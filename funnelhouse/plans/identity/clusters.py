@@ -21,7 +21,7 @@ def _first_holders(deals: DataFrame, n_deals: int) -> DataFrame:
     links = links.where("identifier IS NOT NULL OR kind = 0")
     by_kind = ", ".join(f"min(if(kind = {kind}, holder, NULL))" for kind in range(len(IDENTIFIERS)))
     return (
-        SplitGroups.fit(links, ["kind", "identifier"], ["id"], n_deals)
+        SplitGroups.fit(links, ["kind", "identifier"], ["id"], n_deals * len(IDENTIFIERS))
         .join(links, firsts)
         .groupBy("id")
         .agg(*named(holders=f"array({by_kind})"))

@@ -2,12 +2,16 @@ import itertools
 import random
 from collections import Counter
 
-import numpy as np
+import duckdb
+import pyarrow as pa
 import pytest
 
+from funnelhouse.operators import edit_distance as spelling
+from funnelhouse.operators import similarity
+from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.edit_distance import near_spellings
-from funnelhouse.operators.linkage import fit_match_odds, link_records
+from funnelhouse.operators.linkage import link_records
 from funnelhouse.operators.similarity import similar_pairs
 from funnelhouse.plans.expected_sql import LEAD_ROWS, standardised
 from funnelhouse.plans.identity.duplicates import customer_name_variants, similar_customers
@@ -40,8 +44,8 @@ def true_pairs(texts, threshold=0.8):
     holders, pairs = {}, {}
     for b, trigrams in sets.items():
         for a, shared in Counter(itertools.chain.from_iterable(holders.get(t, ()) for t in trigrams)).items():
-            if (similarity := shared / (len(sets[a]) + len(trigrams) - shared)) >= threshold:
-                pairs[a, b] = similarity
+            if (jaccard := shared / (len(sets[a]) + len(trigrams) - shared)) >= threshold:
+                pairs[a, b] = jaccard
         for trigram in trigrams:
             holders.setdefault(trigram, []).append(b)
     return pairs
@@ -49,7 +53,7 @@ def true_pairs(texts, threshold=0.8):
 
 def assert_nearly_all_found(found, expected):
     assert len({row[:2] for row in found}) == len(found) >= int(0.95 * len(expected))
-    assert all(expected[a, b] == similarity for a, b, similarity in found)
+    assert all(expected[a, b] == jaccard for a, b, jaccard in found)
 
 
 @pytest.mark.parametrize(("session", "chunk_edges"), [("spark", 1_000_000), ("strained_spark", 40)])
@@ -87,6 +91,37 @@ def test_signatures_lose_no_near_spelling(strained_spark):
     assert_same_rows(found.select("a.name", "b.name", "distance").collect(), near)
 
 
+@pytest.mark.parametrize("form", ["Contato sem nome do formulario {}{}", "{} contato sem nome do formulario {}"])
+def test_names_made_by_a_form_are_compared_far_less_than_pairwise(spark, monkeypatch, form):
+    met = []
+    monkeypatch.setattr(spelling, "union_all", lambda tables: met.append(union_all(tables)) or met[0])
+    rng = random.Random(6)
+    codes = {f"{rng.getrandbits(32):08x}" for _ in range(3000)}
+    codes |= {code[:n] + code[n + 2 :] + tail for n, code in enumerate(sorted(codes)[:7]) for tail in ("", "x")}
+    codes |= {code[:n] + "x" + code[n + 1 :] for n, code in enumerate(sorted(codes)[-8:])}
+    names = pa.table({"name": [form.format(code[:4], code[4:]) for code in codes]})
+    found = near_spellings(spark.createDataFrame(names).selectExpr("*", "'x' AS owner"), "owner", "name")
+    sql = """SELECT a.name, b.name, levenshtein(a.name, b.name) AS distance FROM coded a, coded b
+        WHERE a.name < b.name AND CASE WHEN levenshtein(a.code, b.code) <= 2 THEN distance <= 2 END"""
+    coded = duckdb.from_arrow(names.append_column("code", [list(codes)]))
+    expected = coded.query("coded", sql).fetchall()
+    assert len(expected) >= 15
+    assert_same_rows(found.select("a.name", "b.name", "distance").collect(), expected)
+    assert met[0].where("short != record").count() < len(codes) ** 2 / 20
+
+
+def test_texts_that_are_mostly_boilerplate_are_compared_far_less_than_pairwise(spark, monkeypatch):
+    by_parity, met = similarity._by_parity, []
+    monkeypatch.setattr(similarity, "_by_parity", lambda pairs, least: met.append(pairs) or by_parity(pairs, least))
+    rng = random.Random(7)
+    codes = [f"{rng.getrandbits(32):08X}" for _ in range(800)]
+    codes += [f"{code[:7]}X" for code in codes[:40]]
+    texts = {n: f"CONTATO SEM NOME DO FORMULARIO {code} SEM.EMAIL@FORMULARIO.EXAMPLE" for n, code in enumerate(codes)}
+    found = similar_pairs(frame(spark, id=list(texts), text=list(texts.values())), 0.8, bucket_size=4)
+    assert_nearly_all_found(found.collect(), true_pairs(texts))
+    assert len(met) == 4 and met[-1].count() < len(texts) ** 2 / 50
+
+
 def test_name_variants_equal_a_comparison_of_all_names(spark, data_dir):
     expected = [
         (address, a[1], b[1], distance, a[2], b[2])
@@ -111,22 +146,14 @@ def test_crowded_buckets_lose_no_more_pairs_than_others(strained_spark):
     assert_nearly_all_found(found.collect(), true_pairs(texts))
 
 
-def test_match_odds_are_recovered_from_a_known_mixture():
-    def pairs(count, *agreement):
-        return count * np.prod(np.meshgrid(*([1 - p, p] for p in agreement), indexing="ij"), axis=0)
-
-    matches, others = pairs(1e4, 0.9, 0.8, 0.7, 0.6), pairs(1e8, 0.01, 0.001, 0.0001, 0.05)
-    assert fit_match_odds(matches + others, expected_matches=3_000) == pytest.approx(np.log(matches / others), abs=0.05)
-
-
 def test_records_are_linked_to_their_own_damaged_copies(strained_spark):
     rng = random.Random(5)
     n_values = {"a": 50, "b": 400, "c": 10**6, "d": 10**6}
     people = {field: [rng.randrange(size) for _ in range(600)] for field, size in n_values.items()}
     copies = {field: [value if rng.random() < 0.85 else None for value in people[field][300:]] for field in people}
-    records = frame(strained_spark, id=range(300, 600), **copies)
-    partners = frame(strained_spark, id=range(600), **people).where("id < 500")
-    links = link_records(records, partners, {field: [field] for field in people}).collect()
+    records = frame(strained_spark, id=range(300, 600), n_rows=[1] * 300, **copies)
+    partners = frame(strained_spark, id=range(600), n_rows=[1] * 600, **people).where("id < 500")
+    links = link_records(records, partners, dict.fromkeys(people, ()), keys=[("a", "b")]).collect()
     assert len(links) == 300
     assert sum(link.match_probability > 0.5 and link.partner_id == link.id for link in links) >= 190
     assert sum(link.match_probability > 0.5 and link.partner_id != link.id for link in links) <= 3
