@@ -1,11 +1,18 @@
-"""Command line: ``python -m funnelhouse list`` and ``python -m funnelhouse run JOB --data DIR``."""
+"""Command line: ``python -m funnelhouse list``, ``run JOB --data DIR``, and ``silver`` or ``gold`` for one layer."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
+from funnelhouse.functions.parsing import DATE_FORMATS, DAY_FIRST
 from funnelhouse.jobs import JOBS, JOBS_BY_AREA, parse_options, stores_tables
+from funnelhouse.plans.gold.dimensions import DIMENSIONS
+from funnelhouse.plans.gold.from_silver import build_dimension, build_gold
+from funnelhouse.plans.silver.from_bronze import build_silver
 from funnelhouse.session import build_session
+from funnelhouse.sources.tables import read_table
+
+_DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -18,10 +25,31 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the tables that the job stores; required for jobs that store any")
     run.add_argument("--result", help="also write the job's whole result there as Parquet; it must not exist yet")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of the job's options")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    silver = commands.add_parser("silver", help="rebuild silver from the stored bronze extracts")
+    silver.add_argument("--data", required=True, help="folder of the table export_sources")
+    silver.add_argument("--bronze", required=True, help="folder that bronze_refresh wrote to")
+    silver.add_argument("--out", required=True, help="folder of the silver layer")
+    silver.add_argument("--date-formats", nargs="+", choices=DATE_FORMATS, default=DAY_FIRST)
+    gold = commands.add_parser("gold", help="rebuild the conformed star from stored silver")
+    gold.add_argument("--silver", required=True, help="folder of the silver layer")
+    gold.add_argument("--out", required=True, help="folder of the gold layer")
+    gold.add_argument("--dimension", choices=_DIMENSIONS, help="rebuild only this dimension")
+    for command in (run, silver, gold):
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 
+def _build_layer(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    if options.command == "silver":
+        sources = read_table(spark, options.data, "export_sources")
+        build_silver(sources, options.bronze, options.out, options.date_formats).show()
+    elif options.dimension:
+        build_dimension(spark, options.silver, options.out, _DIMENSIONS[options.dimension]).show()
+    else:
+        build_gold(spark, options.silver, options.out).fact.show()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. A job that fails ends the process with an error."""
     parser = _parser()
@@ -33,6 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 print(f"  {job.__name__:30}{job.__doc__.splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("funnelhouse").setLevel(logging.INFO)
+    if options.command != "run":
+        _build_layer(options)
+        return
+
     job = JOBS[options.job]
     if stores_tables(job) != bool(options.out):
         parser.error(f"{options.job} {'needs' if stores_tables(job) else 'stores no tables and takes no'} --out")
@@ -41,8 +75,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("funnelhouse").setLevel(logging.INFO)
     folders = [options.data, options.out] if options.out else [options.data]
     result = job(build_session(options.master), *folders, **job_options)
     if options.result:

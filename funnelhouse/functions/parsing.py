@@ -1,12 +1,23 @@
-"""Strict readers for the numbers and day-first times in export fields. Unreadable text gives null."""
+"""Strict readers for the numbers and times in export fields. Unreadable text gives null."""
 
-from funnelhouse.functions.text import trimmed, whole_field
+from collections.abc import Sequence
+
+from funnelhouse.functions.text import is_filled, trimmed, whole_field
 
 _INTEGER = whole_field("[+-]?[0-9]++")
 _AMOUNT = whole_field(r"[+-]?[0-9]++(?:\.[0-9]++)?")
 _BOOLEAN = whole_field("(?i:true|false)")
-# d/M/yyyy for the years 1900 to 2099, optionally followed by H:mm or H:mm:ss.
-_DAY_FIRST = whole_field("([0-9]{1,2})/([0-9]{1,2})/((?:19|20)[0-9]{2})( [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?")
+_YEAR = "((?:19|20)[0-9]{2})"
+_CLOCK = "( [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+# d/M/yyyy, yyyy-MM-dd and M/d/yyyy for the years 1900 to 2099, optionally followed by H:mm or H:mm:ss, each with the
+# order in which its parts give an ISO time.
+DATE_FORMATS = {
+    "day_first": (whole_field(f"([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}{_CLOCK}"), "$3-$2-$1$4"),
+    "iso": (whole_field(f"{_YEAR}-([0-9]{{2}})-([0-9]{{2}}){_CLOCK}"), "$1-$2-$3$4"),
+    "month_first": (whole_field(f"([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}{_CLOCK}"), "$3-$1-$2$4"),
+}
+DAY_FIRST = ("day_first",)
+UNREADABLE = "unreadable"
 
 
 def _cast_if(text: str, pattern: str, data_type: str) -> str:
@@ -29,10 +40,28 @@ def boolean(text: str) -> str:
     return _cast_if(text, _BOOLEAN, "BOOLEAN")
 
 
+def _time_in(text: str, date_format: str) -> str:
+    if date_format not in DATE_FORMATS:
+        raise ValueError(f"Unknown date format {date_format!r}; choose from {', '.join(DATE_FORMATS)}.")
+    pattern, iso_order = DATE_FORMATS[date_format]
+    iso = f"regexp_replace({text}, {pattern}, '{iso_order}')"
+    return f"if({text} RLIKE {pattern}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
+
+
+def date_by_formats(text: str, formats: Sequence[str]) -> str:
+    """The day according to the first of the ``DATE_FORMATS`` named that reads the text as a possible time."""
+    return f"CAST(coalesce({', '.join([*(_time_in(text, name) for name in formats), 'NULL'])}) AS DATE)"
+
+
+def winning_format(text: str, formats: Sequence[str]) -> str:
+    """The format that :func:`date_by_formats` uses: null for a missing field, ``UNREADABLE`` if none fits."""
+    cases = " ".join(f"WHEN {_time_in(text, name)} IS NOT NULL THEN '{name}'" for name in formats)
+    return f"CASE {cases} WHEN {is_filled(text)} THEN '{UNREADABLE}' END"
+
+
 def day_first_time(text: str) -> str:
     """A day-first time without zone, midnight if it has no clock part. ISO and month-first text give null."""
-    iso = f"regexp_replace({text}, {_DAY_FIRST}, '$3-$2-$1$4')"
-    return f"if({text} RLIKE {_DAY_FIRST}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
+    return _time_in(text, "day_first")
 
 
 def day_first_date(text: str) -> str:

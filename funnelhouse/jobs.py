@@ -9,19 +9,29 @@ from pyspark.sql import DataFrame
 from funnelhouse.plans.bronze import access, cards, collection, files
 from funnelhouse.plans.bronze import exports as bronze_exports
 from funnelhouse.plans.estimates import sketches
-from funnelhouse.plans.gold import runs, star
+from funnelhouse.plans.gold import incremental, runs, star
 from funnelhouse.plans.history import merges, timelines
 from funnelhouse.plans.identity import clusters, duplicates
 from funnelhouse.plans.models import forecast, matching, supervised, unsupervised
 from funnelhouse.plans.quality import raw_tables, star_checks
 from funnelhouse.plans.reports import funnel, journeys, rankings, timing
+from funnelhouse.plans.silver import dates
 from funnelhouse.plans.silver import exports as silver_exports
 from funnelhouse.streaming import contact_events, deal_events, ingest, totals
 
 Job = Callable[..., DataFrame]
 
+# Options whose type can't read text itself. A list is written with commas.
+_READERS = {date: date.fromisoformat, tuple: lambda text: tuple(filter(None, text.split(",")))}
+
 JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
-    "runs": (runs.etl_full_run, runs.etl_all_sources_run),
+    "runs": (
+        runs.etl_full_run,
+        runs.etl_all_sources_run,
+        runs.silver_from_bronze,
+        runs.gold_from_silver,
+        incremental.etl_incremental_run,
+    ),
     "bronze": (
         collection.bronze_refresh,
         collection.bronze_collect_with_fallback,
@@ -41,7 +51,12 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         access.latest_token_per_account,
         access.inbox_access_code,
     ),
-    "silver": (silver_exports.silver_leads, silver_exports.silver_closer, silver_exports.typed_export),
+    "silver": (
+        silver_exports.silver_leads,
+        silver_exports.silver_closer,
+        silver_exports.typed_export,
+        dates.parse_export_dates,
+    ),
     "gold": (
         star.gold_star_build,
         star.dim_customer,
@@ -143,5 +158,5 @@ def parse_options(job: Job, assignments: Iterable[str]) -> dict[str, object]:
         name, _, value = assignment.partition("=")
         if name not in types:
             raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(types) or 'none'}")
-        options[name] = date.fromisoformat(value) if types[name] is date else types[name](value)
+        options[name] = _READERS.get(types[name], types[name])(value)
     return options

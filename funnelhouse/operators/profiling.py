@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.expressions import identifier, identifiers, literal, literals, named
 from funnelhouse.functions.parsing import amount, boolean, integer
-from funnelhouse.functions.text import is_filled, without_markers
+from funnelhouse.functions.text import is_filled, trimmed, whole_field, without_markers
 from funnelhouse.operators.columns import map_columns, text_columns
 
 # Types that text can be promoted to, narrowest first, each with the name of its count and its reader.
 _PROMOTIONS = {"bigint": ("n_integer", integer), "double": ("n_amount", amount), "boolean": ("n_boolean", boolean)}
+# A plain number of at most 15 digits, all of which a double keeps.
+_SHORT_DECIMAL = whole_field(r"-?(?!(?:\.?[0-9]){16})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?")
 
 
 def count_per_text_column(rows: DataFrame, **conditions: str) -> DataFrame:
@@ -43,10 +45,21 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
 
 def promote_types(rows: DataFrame) -> DataFrame:
-    """Give each string column its inferred type, and turn null markers into nulls."""
-    readers = {data_type: reader for data_type, (_, reader) in _PROMOTIONS.items()}
-    types = infer_types(rows).select("column_name", "inferred_type").collect()
-    return map_columns(rows, {name: readers.get(data_type, without_markers) for name, data_type in types})
+    """Give each string column the narrowest type from which all its values come back, and null markers as nulls.
+
+    That is stricter than :func:`infer_types`: a plus sign, a leading zero or more digits than the type holds mark a
+    phone or an id, which stays text.
+    """
+    fits = {
+        "bigint": f"string({integer('value')}) = {trimmed('value')}",
+        "double": f"value RLIKE {_SHORT_DECIMAL}",
+        "boolean": f"{boolean('value')} IS NOT NULL",
+    }
+    readers = {}
+    for column in count_per_text_column(rows, n_values=is_filled("value"), **fits).collect():
+        fitting = (_PROMOTIONS[name][1] for name in fits if column[name] == column.n_values > 0)
+        readers[column.column_name] = next(fitting, without_markers)
+    return map_columns(rows, readers)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

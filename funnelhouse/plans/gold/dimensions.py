@@ -10,8 +10,9 @@ from funnelhouse.functions.expressions import literal
 from funnelhouse.functions.text import MISSING_TEXT, normalised, unknown
 from funnelhouse.operators.ranking import number_by_first_appearance
 
-# The columns that say which of two silver rows came first.
+# The columns that say which of two silver rows came first, in one export and across sources.
 EXPORT_ORDER = ("row_no",)
+RECORD_ORDER = ("source_id", "record_no")
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,9 +1,9 @@
 """What the gold jobs return, in DuckDB SQL."""
 
-from funnelhouse.layouts import LEADS
+from funnelhouse.layouts import CLOSER, LEADS
 from funnelhouse.plans.bronze.expected_sql import FILES, field
-from funnelhouse.plans.expected_sql import amount, cleaned, count_where, date, integer, label, upper_or_null
-from funnelhouse.plans.silver.expected_sql import SILVER_LEADS
+from funnelhouse.plans.expected_sql import amount, cleaned, count_where, date, filled, integer, label, upper_or_null
+from funnelhouse.plans.silver.expected_sql import SILVER_LEADS, silver_column
 
 _NUMBERS = {"ddi": "ddi", "phone": "fone", "complete_phone": "fone_completo"}
 _SELLER_DETAILS = ("email", "nome", "fone", "link")
@@ -127,3 +127,56 @@ ETL_ALL_SOURCES_RUN = f"""WITH {FILES}, collected AS (
 SELECT source_id, record_no, {integer("id")} AS id, {date("created_at")} AS dt_criacao,
     {cleaned("status")} AS status_atual, {amount("value")} AS valor, {KEYS}
 FROM {keyed("collected", "[source_id, record_no]")}"""
+
+_SHARED_FIELDS = [source for source, name in LEADS.columns.items() if CLOSER.columns.get(source) == name]
+_EXTRACTS = f"""{FILES}, extracts AS (
+    SELECT source_id, record_no, layout = 'closer' AS is_closer,
+        {", ".join(f"{field(name)} AS {name}" for name in (*_SHARED_FIELDS, "userid", "utm_campaign"))},
+        {field("userId")} AS userid_alt, CASE WHEN NOT is_closer THEN {field("origin")} END AS origin,
+        list_contains(header, 'utm_campaign') AS has_campaign
+    FROM records JOIN export_sources USING (source_id)
+    WHERE NOT is_bad AND file_id IN (SELECT file_id FROM current_files))"""
+
+
+def _shared_silver(text, missing: str) -> str:
+    columns = (f"{silver_column(source, text, missing)} AS {LEADS.columns[source]}" for source in _SHARED_FIELDS[1:])
+    return f"source_id, record_no, {integer('id')} AS id, {', '.join(columns)}"
+
+
+SILVER_FROM_BRONZE = f"""WITH {_EXTRACTS}
+SELECT {_shared_silver(cleaned, "'nan'")}, coalesce({cleaned("origin")}, 'nan') AS de_origem,
+    NULL::VARCHAR AS closer_userid,
+    CASE WHEN has_campaign THEN coalesce({cleaned("utm_campaign")}, 'nan') END AS utm_campaign
+FROM extracts WHERE NOT is_closer
+UNION ALL
+SELECT {_shared_silver(filled, "NULL")}, NULL, coalesce(userid_alt, userid), utm_campaign
+FROM extracts WHERE is_closer"""
+
+GOLD_FROM_SILVER = f"""WITH {_EXTRACTS}
+SELECT source_id, record_no, {integer("id")} AS id, {date("created_at")} AS dt_criacao, {date("won_at")} AS dt_ganho,
+    {date("lost_at")} AS dt_perda, {amount("value")} AS valor,
+    pk_cliente, {label("name")} AS nome, {label("email")} AS email,
+    {_number_text(f"(first_value({integer('complete_phone')}) OVER customer)", "fone_completo")},
+    pk_vendedor, {label("user_email")} AS vendedor_email, {label("user_name")} AS vendedor_nome,
+    pk_pipeline, {label("origin")} AS de_pipeline, pk_estagio, {label("stage")} AS de_estagio
+FROM {keyed("extracts", "[source_id, record_no]")}
+WINDOW customer AS (PARTITION BY pk_cliente ORDER BY source_id, record_no)"""
+
+ETL_INCREMENTAL_RUN = f"""WITH {FILES},
+seen AS (
+    SELECT load_no, source_id, file_id
+    FROM headed JOIN export_sources USING (source_id)
+    JOIN (VALUES (1, '2024-11-01'), (2, '2024-12-01'), (3, 'infinity')) loads (load_no, cutoff)
+        ON modified_at < cutoff::TIMESTAMP
+    QUALIFY row_number() OVER (PARTITION BY load_no, source_id ORDER BY modified_at DESC, file_id DESC) = 1),
+taken AS (
+    SELECT file_id, min(load_no)::BIGINT AS load_no,
+        min(load_no) = max(min(load_no)) OVER (PARTITION BY source_id) AS is_final
+    FROM seen SEMI JOIN readable USING (file_id) GROUP BY source_id, file_id),
+loaded AS (
+    SELECT source_id, record_no, file_id, load_no, is_final,
+        {", ".join(f"{field(name)} AS {name}" for name in _COMMON_FIELDS)}
+    FROM records JOIN taken USING (file_id) WHERE NOT is_bad)
+SELECT source_id, record_no, file_id, load_no, {integer("id")} AS id, {date("created_at")} AS dt_criacao,
+    {cleaned("status")} AS status_atual, {amount("value")} AS valor, {KEYS}
+FROM {keyed("loaded", "[load_no, source_id, record_no]")} WHERE is_final"""

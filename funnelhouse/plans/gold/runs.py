@@ -1,8 +1,8 @@
-"""Whole runs from bronze to gold."""
+"""Runs through several layers, from bronze on."""
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -12,28 +12,26 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.functions.expressions import literal
+from funnelhouse.functions.parsing import DAY_FIRST
 from funnelhouse.layouts import CLOSER, LEADS, Layout
 from funnelhouse.operators.columns import union_all
-from funnelhouse.plans.bronze.collection import IS_STORED, check_downloads, report_downloads
-from funnelhouse.plans.gold.dimensions import DIMENSIONS
+from funnelhouse.plans.bronze.collection import IS_STORED, bronze_refresh, check_downloads, report_downloads
+from funnelhouse.plans.gold.dimensions import DIMENSIONS, RECORD_ORDER
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES
+from funnelhouse.plans.gold.from_silver import build_gold, with_members
 from funnelhouse.plans.gold.star import FACT_TABLE, publish_conformed_star, publish_star
 from funnelhouse.plans.silver.exports import leads_to_silver, to_silver
+from funnelhouse.plans.silver.from_bronze import build_silver, has_layout, read_silver
 from funnelhouse.session import concurrently
 from funnelhouse.sources.csv_files import read_csv, write_csv
 from funnelhouse.sources.downloads import read_good_records, with_header
-from funnelhouse.sources.storage import is_complete, output_folder, write_parquet
+from funnelhouse.sources.storage import is_complete, observed, output_folder, write_parquet
 from funnelhouse.sources.tables import read_export, read_table, spread
 
 log = logging.getLogger(__name__)
 
 BRONZE_TABLE = "lead_export"
 SILVER_TABLE = "silver_leads"
-RECORD_ORDER = ("source_id", "record_no")
-# Up to this many sources get a silver folder each. More share files, each source in one run of rows, so that the
-# table doesn't dissolve into tiny files.
-MAX_SOURCE_FOLDERS = 256
 
 _AUDIT_SCHEMA = pa.schema(
     {
@@ -89,15 +87,18 @@ def run_layers(export: DataFrame, layers: Layers) -> DataFrame:
     with _building("bronze"):
         write_csv(export, f"{layers.bronze}/{BRONZE_TABLE}")
     with _building("silver"):
-        bronze = read_csv(spark, f"{layers.bronze}/{BRONZE_TABLE}", export.schema)
+        bronze, read = observed(read_csv(spark, f"{layers.bronze}/{BRONZE_TABLE}", export.schema), n_rows="count(*)")
         silver = write_parquet(leads_to_silver(bronze), f"{layers.silver}/{SILVER_TABLE}")
     with _building("gold"):
         publish_star(silver, layers.gold)
-    return audit_outputs(spark, layers)
+    return audit_outputs(spark, layers, bronze_rows=read.get["n_rows"])
 
 
-def audit_outputs(spark: SparkSession, layers: Layers) -> DataFrame:
-    """One row per expected output: whether it is complete and readable, its rows, and the fact's unkeyed rows."""
+def audit_outputs(spark: SparkSession, layers: Layers, bronze_rows: int | None = None) -> DataFrame:
+    """One row per expected output: whether it is complete and readable, its rows, and the fact's unkeyed rows.
+
+    Counting bronze means parsing all of its CSV, so a run that has just read it passes the count as ``bronze_rows``.
+    """
     any_null_key = " OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS)
 
     def inspect(output: tuple[str, str]) -> dict:
@@ -107,6 +108,8 @@ def audit_outputs(spark: SparkSession, layers: Layers) -> DataFrame:
         if not is_complete(spark, path):
             log.warning("%s is missing or unfinished", path)
             return finding
+        if layer == "bronze" and bronze_rows is not None:
+            return finding | {"present": True, "n_rows": bronze_rows}
         null_keys = f"count_if({any_null_key})" if name == FACT_TABLE else "NULL"
         try:
             rows = read_csv(spark, path) if layer == "bronze" else spark.read.parquet(path)
@@ -130,26 +133,25 @@ def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def run_all_sources(sources: DataFrame, files: DataFrame, layers: Layers) -> DataFrame:
     """Build silver for every source from its newest download, then one conformed star over all; returns its fact.
 
-    Silver is one table per layout, in which ``source_id`` selects a source. Sources without a readable download are
-    skipped and listed in ``source_report`` of the bronze folder.
+    Silver is one table per layout, with a folder for each source. Sources without a readable download are skipped and
+    listed in ``source_report`` of the bronze folder.
     """
     with _building("bronze"):
         checked = check_downloads(sources, files).select("source_id", "layout", "outcome", "file_id")
         report = report_downloads(checked, f"{layers.bronze}/source_report")
 
     with _building("silver"):
-        folders = ["source_id"] if sources.count() <= MAX_SOURCE_FOLDERS else None
         contents = spread(files, "file_id")
 
-        def build_silver(layout: Layout) -> DataFrame:
-            in_layout = report.where(f"{IS_STORED} AND (layout = {literal(CLOSER.name)}) = {layout is CLOSER}")
+        def store_layout(layout: Layout) -> DataFrame:
+            in_layout = report.where(f"{IS_STORED} AND {has_layout(layout)}")
             current = with_header(contents.join(in_layout, "file_id", "left_semi"))
             # A column that the star needs is taken from any file that has it, even if its layout doesn't.
             layout = replace(layout, columns=layout.columns | DIMENSION_SOURCES)
             records = read_good_records(current, layout.table_columns, keep=["source_id"])
-            return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", partition_by=folders)
+            return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", ["source_id"])
 
-        silver = union_all(concurrently(files.sparkSession, build_silver, [LEADS, CLOSER]))
+        silver = union_all(concurrently(files.sparkSession, store_layout, [LEADS, CLOSER]))
 
     with _building("gold"):
         shared = silver.select(*RECORD_ORDER, "id", "dt_criacao", "status_atual", "valor", *DIMENSION_COLUMNS)
@@ -160,3 +162,35 @@ def etl_all_sources_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run from the downloaded files of all sources, whatever their layout, to one conformed star."""
     sources, files = (read_table(spark, data_dir, table) for table in ("export_sources", "export_files"))
     return run_all_sources(sources, files, Layers.under(output_folder(spark, out_dir)))
+
+
+def silver_from_bronze(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_formats: Sequence[str] = DAY_FIRST
+) -> DataFrame:
+    """Refresh bronze, build each source's silver from its stored extract, and return the layouts' common columns."""
+    layers = _through_silver(spark, data_dir, out_dir, date_formats)
+    common = [*RECORD_ORDER, *(name for name in LEADS.columns.values() if name in CLOSER.columns.values())]
+    own = {LEADS.name: ("de_origem", "string(NULL)"), CLOSER.name: ("string(NULL)", "userid")}
+    return union_all(
+        read_silver(spark, layers.silver, layout)
+        .selectExpr(*common, *own[layout.name], "unmapped['utm_campaign']")
+        .toDF(*common, "de_origem", "closer_userid", "utm_campaign")
+        for layout in (LEADS, CLOSER)
+    )
+
+
+def gold_from_silver(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_formats: Sequence[str] = DAY_FIRST
+) -> DataFrame:
+    """Store bronze and silver, publish the conformed star from stored silver, and return its fact with its members."""
+    layers = _through_silver(spark, data_dir, out_dir, date_formats)
+    return with_members(build_gold(spark, layers.silver, layers.gold))
+
+
+def _through_silver(spark: SparkSession, data_dir: str, out_dir: str | None, date_formats: Sequence[str]) -> Layers:
+    layers = Layers.under(output_folder(spark, out_dir))
+    with _building("bronze"):
+        bronze_refresh(spark, data_dir, layers.bronze)
+    with _building("silver"):
+        build_silver(read_table(spark, data_dir, "export_sources"), layers.bronze, layers.silver, date_formats)
+    return layers

@@ -1,7 +1,7 @@
 """The gold jobs: publish single dimensions or the whole star."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES, U
 from funnelhouse.plans.silver.exports import leads_to_silver, silver_leads, to_silver
 from funnelhouse.session import concurrently
 from funnelhouse.sources.storage import observed, output_folder, scratch_scope, write_parquet
-from funnelhouse.sources.tables import read_export, read_table
+from funnelhouse.sources.tables import read_export
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,8 @@ FACT_TABLE = "fact_leads"
 # About where the seller dimension, like the customer dimension before it, outgrows a broadcast.
 MANY_SELLERS = 200_000
 
+_KEY_COLUMNS = ("id", "valor", *DIMENSION_COLUMNS)
+
 DimensionBuilder = Callable[[DataFrame, Dimension, Sequence[str], int | None], DataFrame]
 
 
@@ -109,27 +111,30 @@ def publish_conformed_star(silver: DataFrame, gold_dir: str, order: Sequence[str
     return star
 
 
-def classic_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, value and dimension columns of the leads silver table, computed from the export."""
-    return leads_to_silver(_dimension_sources(spark, data_dir))
+def classic_silver(spark: SparkSession, data_dir: str, columns: Collection[str] = _KEY_COLUMNS) -> DataFrame:
+    """``row_no`` and some ``columns`` of the leads silver table, computed from an export that must have them."""
+    return leads_to_silver(_export_columns(spark, data_dir, columns))
 
 
-def conformed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformed_silver(spark: SparkSession, data_dir: str, columns: Collection[str] = _KEY_COLUMNS) -> DataFrame:
     """:func:`classic_silver` with real nulls."""
-    return to_silver(_dimension_sources(spark, data_dir), LEADS)
+    return to_silver(_export_columns(spark, data_dir, columns), LEADS)
 
 
-def _dimension_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lead_export").selectExpr("row_no", "id", "value", *DIMENSION_SOURCES)
+def _export_columns(spark: SparkSession, data_dir: str, silver_names: Collection[str]) -> DataFrame:
+    export = read_export(spark, data_dir, "lead_export", light_work=True)
+    needed = [*EXPORT_ORDER, *(column for column, name in LEADS.columns.items() if name in silver_names)]
+    require_columns(export, needed, "The lead export")
+    return export.selectExpr(*needed)
 
 
 def _publish_classic(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension) -> DataFrame:
-    silver = classic_silver(spark, data_dir)
+    silver = classic_silver(spark, data_dir, dimension.columns)
     return publish_dimension(silver, output_folder(spark, out_dir), classic_dimension, dimension)
 
 
 def _publish_conformed(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension) -> DataFrame:
-    silver = conformed_silver(spark, data_dir)
+    silver = conformed_silver(spark, data_dir, dimension.columns)
     return publish_dimension(silver, output_folder(spark, out_dir), conformed_dimension, dimension)
 
 
@@ -196,5 +201,6 @@ def gold_star_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def gold_star_conformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the conformed star and return its fact: one row per exported row, no null key, real nulls."""
+    folder = output_folder(spark, out_dir)
     silver = to_silver(read_export(spark, data_dir, "lead_export"), LEADS)
-    return publish_conformed_star(silver, f"{output_folder(spark, out_dir)}/gold").fact
+    return publish_conformed_star(write_parquet(silver, f"{folder}/silver/conformed_leads"), f"{folder}/gold").fact

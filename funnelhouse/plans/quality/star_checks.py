@@ -19,6 +19,7 @@ from funnelhouse.plans.gold.dimensions import (
 )
 from funnelhouse.plans.gold.facts import join_dimensions, with_labels
 from funnelhouse.plans.gold.star import classic_silver
+from funnelhouse.sources.storage import materialize, materialize_counted
 
 
 def _as_key_pair(columns: Iterable[str]) -> list[str]:
@@ -75,7 +76,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         for dimension in DIMENSIONS
     )
     return (
-        with_match_counts(classic_silver(spark, data_dir))
+        with_match_counts(materialize(classic_silver(spark, data_dir)))
         .selectExpr("row_no", "id", f"inline(array({lookups}))")
         .where("n_members IS NULL")
         .drop("n_members")
@@ -84,8 +85,8 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join keys that several members of a dimension share, and the fact rows that each of them adds."""
-    silver = classic_silver(spark, data_dir)
-    labelled, n_rows = with_labels(silver), silver.count()
+    silver, n_rows = materialize_counted(classic_silver(spark, data_dir))
+    labelled = with_labels(silver)
     members, leads = {}, {}
     for dimension in DIMENSIONS:
         numbered = classic_dimension(silver, dimension, n_rows=n_rows)
@@ -106,7 +107,7 @@ def fanout_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin, how far repeated dimension matches inflate the classic fact's row count and value."""
     copies = " * ".join(f"coalesce(n_{dimension.name}, 1)" for dimension in DIMENSIONS)
     return (
-        with_match_counts(classic_silver(spark, data_dir))
+        with_match_counts(materialize(classic_silver(spark, data_dir)))
         .selectExpr("de_origem AS origin", "valor", f"{copies} AS copies")
         .groupBy("origin")
         .agg(

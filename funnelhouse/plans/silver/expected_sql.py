@@ -3,10 +3,10 @@
 from collections.abc import Callable
 
 from funnelhouse.layouts import CLOSER, LEADS
-from funnelhouse.plans.expected_sql import amount, cleaned, date, filled, integer
+from funnelhouse.plans.expected_sql import amount, cleaned, date, filled, integer, trimmed
 
 
-def _column(source: str, text: Callable[[str], str], missing: str) -> str:
+def silver_column(source: str, text: Callable[[str], str], missing: str) -> str:
     if source == "id":
         return source
     if source in ("ddi", "phone", "complete_phone"):
@@ -20,14 +20,45 @@ def _column(source: str, text: Callable[[str], str], missing: str) -> str:
     return f"coalesce({value}, {missing})"
 
 
-_LEAD_COLUMNS = [f'{_column(source, cleaned, repr("nan"))} AS "{name}"' for source, name in LEADS.silver_names.items()]
+_LEAD_COLUMNS = [
+    f'{silver_column(source, cleaned, repr("nan"))} AS "{name}"' for source, name in LEADS.silver_names.items()
+]
 SILVER_LEADS = f"""
 SELECT row_no, {", ".join(_LEAD_COLUMNS)}, coalesce({cleaned("utm_campaign")}, 'nan') AS utm_campaign
 FROM lead_export"""
 
 _CLOSER_COLUMNS = [
-    f"{_column(source, filled, 'NULL')} AS {name}"
+    f"{silver_column(source, filled, 'NULL')} AS {name}"
     for source, name in CLOSER.silver_names.items()
     if source != "userid_alt"
 ] + [f"NULL::VARCHAR AS {name}" for name in CLOSER.added]
 SILVER_CLOSER = f"SELECT row_no, {', '.join(_CLOSER_COLUMNS)} FROM closer_export"
+
+_DATE_FORMATS = {
+    "day_first": (r"\d\d?/\d\d?/(19|20)\d\d", "%d/%m/%Y"),
+    "iso": (r"(19|20)\d\d-\d\d-\d\d", "%Y-%m-%d"),
+    "month_first": (r"\d\d?/\d\d?/(19|20)\d\d", "%m/%d/%Y"),
+}
+
+
+def _readings(source: str) -> dict[str, str]:
+    text, clock = trimmed(source), r"( \d\d?:[0-5]\d(:[0-5]\d)?)?"
+    return {
+        name: f"""CASE WHEN regexp_full_match({text}, '{shape}{clock}')
+            THEN try_strptime({text}, ['{day}', '{day} %H:%M', '{day} %H:%M:%S'])::DATE END"""
+        for name, (shape, day) in _DATE_FORMATS.items()
+    }
+
+
+def _winner(source: str) -> str:
+    cases = " ".join(f"WHEN {day} IS NOT NULL THEN '{name}'" for name, day in _readings(source).items())
+    return f"CASE WHEN {filled(source)} IS NULL THEN NULL {cases} ELSE 'unreadable' END"
+
+
+_EVENTS = ("created", "won", "lost")
+_DATES = ", ".join(
+    [f"coalesce({', '.join(_readings(f'{event}_at').values())}) AS {LEADS.columns[f'{event}_at']}" for event in _EVENTS]
+    + [f"{_winner(f'{event}_at')} AS {event}_format" for event in _EVENTS]
+)
+PARSE_EXPORT_DATES = f"""SELECT 'leads' AS source, row_no, id, {_DATES} FROM lead_export
+UNION ALL SELECT 'closer', row_no, id, {_DATES} FROM closer_export"""

@@ -1,11 +1,11 @@
 """From a bronze export to its silver table. Row by row and without a shuffle; repeated deals stay."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.expressions import literal
-from funnelhouse.functions.parsing import amount, day_first_date, integer
+from funnelhouse.functions.parsing import DAY_FIRST, amount, date_by_formats, integer
 from funnelhouse.functions.text import MISSING_TEXT, cleaned, without_markers
 from funnelhouse.layouts import AMOUNT_COLUMNS, CLOSER, DATE_COLUMNS, INTEGER_COLUMNS, LEADS, Layout
 from funnelhouse.operators.columns import (
@@ -19,43 +19,55 @@ from funnelhouse.operators.profiling import promote_types
 from funnelhouse.sources.storage import output_folder, write_parquet
 from funnelhouse.sources.tables import read_export
 
-_TYPED_COLUMNS = {
-    **dict.fromkeys(INTEGER_COLUMNS, integer),
-    **dict.fromkeys(AMOUNT_COLUMNS, amount),
-    **dict.fromkeys(DATE_COLUMNS, lambda text: f"CAST({day_first_date(text)} AS STRING)"),
-}
+_NUMBER_COLUMNS = dict.fromkeys(INTEGER_COLUMNS, integer) | dict.fromkeys(AMOUNT_COLUMNS, amount)
 
 
-def to_silver(export: DataFrame, layout: Layout, text_rule: Callable[[str], str] = cleaned) -> DataFrame:
+def to_silver(
+    export: DataFrame,
+    layout: Layout,
+    text_rule: Callable[[str], str] = cleaned,
+    date_formats: Sequence[str] = DAY_FIRST,
+) -> DataFrame:
     """Give columns their silver names, and read the numbers and the dates, which are written yyyy-MM-dd.
 
-    All other text goes through ``text_rule``. Mapped columns may be absent, and unmapped ones pass through.
+    A date is read by the first of ``date_formats`` that fits. All other text goes through ``text_rule``. Mapped
+    columns may be absent, and unmapped ones pass through.
     """
     renamed = rename_columns(export, layout.silver_names, before_merge=without_markers)
-    rules = {column: _TYPED_COLUMNS.get(column, text_rule) for column in text_columns(renamed)}
+    typed = _NUMBER_COLUMNS | dict.fromkeys(DATE_COLUMNS, lambda text: f"string({date_by_formats(text, date_formats)})")
+    rules = {column: typed.get(column, text_rule) for column in text_columns(renamed)}
     return add_missing_columns(map_columns(renamed, rules), layout.added)
 
 
-def leads_to_silver(export: DataFrame) -> DataFrame:
+def or_missing(text: str) -> str:
+    """The leads silver table's ``nan`` in place of null."""
+    return f"coalesce({text}, {literal(MISSING_TEXT)})"
+
+
+def leads_to_silver(export: DataFrame, date_formats: Sequence[str] = DAY_FIRST) -> DataFrame:
     """The leads silver table: text on one line and never null, since its readers expect ``nan`` instead."""
-    return map_text_columns(to_silver(export, LEADS), lambda text: f"coalesce({text}, {literal(MISSING_TEXT)})")
+    return map_text_columns(to_silver(export, LEADS, date_formats=date_formats), or_missing)
 
 
-def closer_to_silver(export: DataFrame) -> DataFrame:
+def closer_to_silver(export: DataFrame, date_formats: Sequence[str] = DAY_FIRST) -> DataFrame:
     """The closing team's silver table: text exactly as written, and nulls stay null."""
-    return to_silver(export, CLOSER, text_rule=without_markers)
+    return to_silver(export, CLOSER, without_markers, date_formats)
 
 
-def silver_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_leads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_formats: Sequence[str] = DAY_FIRST
+) -> DataFrame:
     """Build and store the silver table of the lead export."""
-    export = read_export(spark, data_dir, "lead_export")
-    return write_parquet(leads_to_silver(export), f"{output_folder(spark, out_dir)}/silver_leads")
+    silver = leads_to_silver(read_export(spark, data_dir, "lead_export"), date_formats)
+    return write_parquet(silver, f"{output_folder(spark, out_dir)}/silver_leads")
 
 
-def silver_closer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_closer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_formats: Sequence[str] = DAY_FIRST
+) -> DataFrame:
     """Build and store the silver table of the closing team's export."""
-    export = read_export(spark, data_dir, "closer_export")
-    return write_parquet(closer_to_silver(export), f"{output_folder(spark, out_dir)}/silver_closer")
+    silver = closer_to_silver(read_export(spark, data_dir, "closer_export"), date_formats)
+    return write_parquet(silver, f"{output_folder(spark, out_dir)}/silver_closer")
 
 
 def typed_export(spark: SparkSession, data_dir: str, table: str = "closer_export") -> DataFrame:

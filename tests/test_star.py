@@ -1,7 +1,10 @@
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from funnelhouse.jobs import JOBS
 from funnelhouse.operators.columns import MissingColumnsError
 from funnelhouse.plans.gold.dimensions import CUSTOMER, ORIGIN, SELLER, STAGE
 from funnelhouse.plans.gold.runs import LayerFailedError, Layers, audit_outputs, etl_all_sources_run, run_layers
@@ -91,9 +94,28 @@ def test_a_run_stops_at_the_failed_layer_and_a_rerun_repairs_it(spark, tmp_path)
     }
 
 
-@pytest.mark.parametrize("max_folders", [0, 100])
-def test_each_source_gets_silver_in_its_layouts_names(spark, awkward_dir, tmp_path, monkeypatch, max_folders):
-    monkeypatch.setattr("funnelhouse.plans.gold.runs.MAX_SOURCE_FOLDERS", max_folders)
+def test_three_hundred_sources_get_three_hundred_silver_folders(spark, tmp_path):
+    file = {"file_name": "a.csv", "modified_at": datetime(2024, 1, 1), "content": "id\n1"}
+    data_dir = write_tables(
+        tmp_path / "raw",
+        export_sources=[{"source_id": n, "layout": "leads"} for n in range(300)],
+        export_files=[file | {"file_id": n, "source_id": n} for n in range(300)],
+    )
+    assert etl_all_sources_run(spark, data_dir, str(tmp_path)).count() == 300
+    assert len(list(tmp_path.glob("silver/leads/source_id=*"))) == 300
+
+
+@pytest.mark.parametrize("kind", ["", "_conformed"])
+def test_a_dimension_needs_its_own_columns_and_no_others(spark, tmp_path, kind):
+    pq.write_table(pa.table({"row_no": [1], "origin": ["Site"], "name": ["Ana"]}), tmp_path / "lead_export.parquet")
+    for dimension, column in {"customer": "email", "seller": "user_name", "stage": "stage"}.items():
+        with pytest.raises(MissingColumnsError, match=column):
+            JOBS[f"dim_{dimension}{kind}"](spark, str(tmp_path), f"{tmp_path}/gold")
+    assert not (tmp_path / "gold").exists()
+    assert JOBS[f"dim_origin{kind}"](spark, str(tmp_path)).collect() == [(1, "SITE")]
+
+
+def test_each_source_gets_silver_in_its_layouts_names(spark, awkward_dir, tmp_path):
     fact = etl_all_sources_run(spark, awkward_dir, str(tmp_path))
     leads, closer = (spark.read.parquet(f"{tmp_path}/silver/{layout}") for layout in ("leads", "closer"))
     assert {"source_id", "de_origem"} <= set(leads.columns)
@@ -130,7 +152,7 @@ def test_closer_silver_merges_ids_and_adds_only_absent_columns(spark):
 
 def test_columns_are_promoted_only_if_every_value_fits(spark, tmp_path):
     rows = export_rows(
-        {"ddi": "+55", "value": "1", "valid_phone": "TRUE", "phone": "011"},
+        {"ddi": " 55", "value": "1", "valid_phone": "TRUE", "phone": "011"},
         {"ddi": "NA", "value": "2.5", "valid_phone": " false", "phone": "x"},
     )
     typed = typed_export(spark, write_tables(tmp_path, closer_export=rows)).orderBy("row_no")
@@ -139,6 +161,12 @@ def test_columns_are_promoted_only_if_every_value_fits(spark, tmp_path):
     ]
 
 
+def test_phones_and_long_ids_stay_text(spark, tmp_path):
+    fields = {"ddi": "+55", "phone": "011987654321", "userid": "1" * 23, "value": "0.1234567890123456789"}
+    typed = typed_export(spark, write_tables(tmp_path, closer_export=export_rows(fields | {"user_id": "9" * 18})))
+    assert typed.select(*fields, "user_id").collect() == [(*fields.values(), 10**18 - 1)]
+
+
 def test_validation_puts_each_row_in_exactly_one_place(spark, sample_dir, tmp_path):
     failing = {row.row_no for row in lead_validation(spark, sample_dir, str(tmp_path)).collect()}
     stored = spark.read.parquet(f"{tmp_path}/validated_leads").select("row_no", "verdict").collect()
