@@ -1,7 +1,7 @@
-"""The chat template, as Spark SQL expressions: ``<s>``, then ``<|role|>``, a line break, the text and ``</s>`` per turn.
+"""The chat template as Spark SQL expressions: ``<s>``, then per turn ``<|role|>``, a new line, the text and ``</s>``.
 
-A control string inside a role or a text gets a backslash after its first character, so ``</s>`` becomes ``<\\/s>``. One
-that already has backslashes there gets one more, which makes the escape reversible. Nothing else is changed.
+A control string inside a role or a text gets a backslash after its first character. One that already has backslashes
+there gets one more, which makes the escape reversible. Nothing else is changed.
 """
 
 import re
@@ -47,4 +47,5 @@ def parsed_turns(formatted: str) -> str:
 
 def masked_text(formatted: str, spans: str) -> str:
     """All text under a loss mask, unescaped, with nothing between its spans."""
-    return f"array_join(transform({spans}, _span -> {unescaped(f'substr({formatted}, _span.start + 1, _span.length)')}), '')"
+    text = unescaped(f"substr({formatted}, _span.start + 1, _span.length)")
+    return f"array_join(transform({spans}, _span -> {text}), '')"

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from funnelhouse.functions.expressions import identifier
 from funnelhouse.llm.tables import texts_of
@@ -27,7 +28,7 @@ WIDTH = 8
 # A cell sums, modulo 2**64: ones, digests and the digests' checksums.
 _FIELDS = 3
 _CHECKSUM_SEED = 0
-_CHANGE_SCHEMA = "likeness DOUBLE, removed ARRAY<BIGINT>, added ARRAY<BIGINT>, width INT"
+_VERSION_SCHEMA = "fingerprint STRING, likeness DOUBLE, removed ARRAY<BIGINT>, added ARRAY<BIGINT>, width INT"
 
 
 class Paragraphs(NamedTuple):
@@ -87,11 +88,9 @@ def compare_versions(
                 columns[version] = pa.record_batch(changes).to_struct_array()
             yield pa.record_batch(columns)
 
-    schema = inputs.select("_carried").selectExpr(
-        "*",
-        "string(NULL) AS fingerprint",
-        *(f"CAST(NULL AS STRUCT<fingerprint STRING, {_CHANGE_SCHEMA}>) AS {identifier(name)}" for name in versions),
-    ).schema
+    schema = inputs.select("_carried").schema.add("fingerprint", "string")
+    for version in versions:
+        schema.add(version, StructType.fromDDL(_VERSION_SCHEMA))
     return inputs.mapInArrow(compare, schema).selectExpr("_carried.*", "* EXCEPT (_carried)")
 
 
@@ -126,7 +125,7 @@ def build_tables(paragraphs: Paragraphs, n_tables: int, width: int) -> np.ndarra
 
 
 def peel(tables: np.ndarray) -> tuple[np.ndarray, Paragraphs, np.ndarray]:
-    """Empty differences of tables as far as it goes: which ones came out empty, the paragraphs found and their signs."""
+    """Peel differences of tables in place. Returns which came out empty, the paragraphs found and their signs."""
     counts, sums, checksums = tables[0].view(np.int64), tables[1], tables[2]
     found = []
     while True:

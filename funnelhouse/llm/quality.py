@@ -7,7 +7,6 @@ The features are the words, their shapes (``Xx,`` or ``x$``) and lengths, each b
 and marks for how long the text is and how much of it repeats.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

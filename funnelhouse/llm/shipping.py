@@ -16,6 +16,6 @@ class _WithCode:
         return pickle.loads, (self._pickled,)
 
 
-def ship[Value](spark: SparkSession, value: Value) -> "Broadcast[Value]":
+def ship[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Broadcast a value of bounded size together with its code. Each Python worker loads it once."""
     return spark.sparkContext.broadcast(_WithCode(value))

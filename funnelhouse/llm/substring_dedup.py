@@ -29,7 +29,8 @@ WINDOW_WORDS = 35
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_WORD = 6
-_RESULT_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, spans ARRAY<STRUCT<start INT, stop INT>>"
+_SPANS = "ARRAY<STRUCT<start INT, stop INT>>"
+_RESULT_SCHEMA = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, spans {_SPANS}"
 
 Estimator = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 """Tells for anchors of a block of documents whether the sketch estimates them to repeat."""

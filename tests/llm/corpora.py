@@ -31,7 +31,7 @@ def odd_rows() -> list[tuple]:
         (-1, None),
         (-2, ""),
         (-3, " \t\r\n\x0b\x0c"),
-        (-4, "a b c \x00 😀 É"),
+        (-4, "a\u00a0b\u2003c \x00 😀 É"),
         (-5, prose(rng, 40_000)),
         (-6, "x" * 20_000),
         twice,

@@ -10,12 +10,16 @@ import corpus_pipeline
 from funnelhouse.llm import expected_sql, queries
 from funnelhouse.llm.tables import read_documents, read_labels
 from tests.comparing import assert_same_table
-from tests.llm.corpora import rows_of, words_of
+from tests.llm.corpora import documents, odd_rows, rows_of, words_of
 
 
-def run_sql(documents: pa.Table, sql: str) -> pa.Table:
+def n_words(docs) -> int:
+    return sum(len(words_of(row.text)) for row in docs.collect())
+
+
+def run_sql(table: pa.Table, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        return pa.table(database.register("documents", documents).sql(sql))
+        return pa.table(database.register("documents", table).sql(sql))
 
 
 @pytest.mark.parametrize(
@@ -46,12 +50,24 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, t
     assert ids["exact_dedup"] == Counter(set(groups["keep_id"].to_pylist()))
     components = run_sql(tables["exact_dedup"].toArrow(), expected_sql.NEAR_DUPLICATE_COMPONENTS)
     assert ids["near_dedup"] == Counter(set(components["component_id"].to_pylist())) != ids["exact_dedup"]
-    before, after = (sum(len(words_of(row.text)) for row in tables[name].collect()) for name in ("near_dedup", "mixing"))
-    assert after == pytest.approx(1.5 * before, rel=1e-3) and max(ids["mixing"].values()) == 2
+    assert n_words(tables["mixing"]) == pytest.approx(1.5 * n_words(tables["near_dedup"]), rel=1e-3)
+    assert max(ids["mixing"].values()) == 2
     assert Counter(row.doc_id for row in docs.where("piece = 0").collect()) == ids["mixing"]
     assert rows_of(corpus_pipeline.run(spark, sample_dir)) == rows_of(docs)
 
 
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path):
+    clashing = ("score", "predicted", "row", "digest", "node", "size", "copies", "document", "length", "a.b")
+    docs = documents(spark, odd_rows(), *clashing).selectExpr("*", "string(NULL) AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.sql("SELECT -1L AS doc_id, int(NULL) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
+    copies = Counter(row.doc_id for row in packed.collect())
+    # The empty text of document -2 equals the null one of -1, and -7 is there twice.
+    assert copies.keys() == {doc_id for doc_id, _ in odd_rows()} - {-2}
+    assert copies[-7] <= 2 and copies[-1] == copies[-3] == 1
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     read_documents(spark, sample_dir).where("false").write.parquet(f"{tmp_path}/documents.parquet")
     read_labels(spark, sample_dir).where("false").write.parquet(f"{tmp_path}/labels.parquet")

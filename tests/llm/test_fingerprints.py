@@ -47,7 +47,8 @@ def test_differences_of_any_size_are_recovered_whole(spark):
 
 def test_stored_fingerprints_give_small_differences_and_decline_large_ones(spark):
     texts = [lines(range(900)), lines(range(1, 900)) + "\r\n\r\nnew", lines(range(500)), None, ""]
-    stored = dict(fingerprint_documents(documents(spark, [*enumerate(texts), (None, "no id")], "fingerprint")).collect())
+    docs = documents(spark, [*enumerate(texts), (None, "no id")], "fingerprint")
+    stored = dict(fingerprint_documents(docs).collect())
     assert fingerprint_difference(stored[0], stored[1]) == (list(digests("line 0")), list(digests("new")))
     assert fingerprint_difference(stored[0], stored[2]) is None
     assert stored[3] == stored[4] != stored[None]

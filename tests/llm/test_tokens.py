@@ -14,8 +14,8 @@ from funnelhouse.llm.token_counts import count_tokens
 from funnelhouse.llm.tokenizing import CachingTokenizer, default_tokenizer_path
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of
 
-PARTS = [" ", "  ", "\n", "\r", "\t", "a", "Word", "1", "é", "'s", "'", ".", ",", "!", "<|endoftext|>", "<", " ",
-         " ", "　", "\x85", "\x1c", "\x00", "日本", "😀"]
+PARTS = [" ", "  ", "\n", "\r", "\t", "a", "Word", "1", "é", "'s", "'", ".", ",", "!", "<|endoftext|>", "<", "\u00a0",
+         "\u2003", "\u3000", "\x85", "\x1c", "\x00", "日本", "😀"]
 
 
 def awkward_texts(n: int) -> list[str]:
