@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that each store their result for the next.
 
 This belongs to :mod:`funnelhouse.llm`. Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of
-the corpus tables, and all but the last return rows with the columns of ``docs``.
+the corpus tables, and all but the last return rows with the columns of ``docs``, unchanged and whatever their names.
+Null ids are passed on like any other, texts are always taken whole, and no rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,30 @@ from funnelhouse.sources.storage import prompt_shuffle_cleanup, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model fitted on the corpus's labels predicts to be toxic."""
+    """Drop what the model fitted on the corpus's labels predicts to be toxic; a null text is like the empty one."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text, that with the largest id. A null text equals the empty one."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents to give each source its weight. A repeated document keeps its id."""
+    """Drop and repeat documents to give each source, the null one too, its weight. A repeat keeps its id."""
     return mixed_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MIX_MAX_PASSES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ids and its place in a sequence of 2,048 tokens."""
+    """Return each piece of each document with its token ids and its place in a sequence of 2,048 tokens.
+
+    A repeated document is packed each time, and a null or empty text is just its end mark.
+    """
     return pack_documents(docs)
 
 
