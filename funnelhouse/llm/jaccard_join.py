@@ -110,10 +110,11 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         sets, copies = _distinct_sets(texts.join(suspects, "node", "left_semi"), similarity)
         profiles, copies = keep(_profiles(sets, similarity)), keep(copies)
 
-    postings = profiles.selectExpr("node", "size", "n_lone", *_PARITY, "posexplode(prefix) AS (place, token)")
+    placed = profiles.selectExpr("node", "size", "n_lone", "posexplode(prefix) AS (place, token)")
+    postings = placed.selectExpr("token", "node", "size", "size - n_lone - place AS n_left")
     by_token = SplitGroups.fit(postings, ["token"], ["node"])
     links = materialize(_verified(_pivot_candidates(postings, by_token, similarity), profiles, similarity))
-    unsettled = _unsettled_candidates(postings, by_token, connected_components(links), similarity)
+    unsettled = _unsettled_candidates(postings, by_token, connected_components(links), profiles, similarity)
     roots = connected_components(copies.union(links).union(_verified(unsettled, profiles, similarity)))
 
     members, n_members = materialize_counted(roots.join(nodes.select("node", "doc_id"), "node"))
@@ -216,16 +217,18 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _pivot_candidates(postings: DataFrame, by_token: SplitGroups, similarity: Similarity) -> DataFrame:
     """Each holder of a prefix token with the token's pivot: the holder that has the smallest share of rarer tokens."""
-    pivots = postings.groupBy("token").agg(*named(other="min_by(struct(*), struct((n_lone + place) / size, node))"))
+    pivot = "max_by(struct(node, size, n_left), struct(n_left / size, node))"
+    pivots = postings.groupBy("token").agg(*named(other=pivot))
     return _plausible(by_token.join(postings, pivots, "inner"), similarity)
 
 
 def _unsettled_candidates(
-    postings: DataFrame, by_token: SplitGroups, roots: DataFrame, similarity: Similarity
+    postings: DataFrame, by_token: SplitGroups, roots: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """All holders of one prefix token that lie in different components.
 
     Only those outside the token's largest component look for partners, so that component is never paired with itself.
+    Each parity bit in which two sets differ stands for a token that only one has, which rules out most of the rest.
     """
     postings = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     contested = (
@@ -236,24 +239,20 @@ def _unsettled_candidates(
         .where("n_components > 1")
         .drop("n_components")
     )
-    holders = materialize(by_token.join(postings, contested, "inner"))
+    parities = profiles.selectExpr("node", "size - n_lone AS n_shared", *_PARITY)
+    holders = materialize(by_token.join(postings, contested, "inner").join(parities, "node"))
     outsiders = holders.where("root != largest").selectExpr("token", "struct(*) AS other")
     met = by_token.join(holders, outsiders, "inner").where("root = largest OR root < other.root")
-    return _plausible(met, similarity)
+    differing = " + ".join(f"bit_count({word} ^ other.{word})" for word in _PARITY)
+    matched = f"(n_shared + other.n_shared - ({differing})) DIV 2"
+    return _plausible(met.where(similarity.suffices(matched, "size", "other.size")), similarity)
 
 
 def _plausible(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a posting and an ``other`` that two bounds on their overlap don't rule out.
-
-    Their overlap is at most what follows their first common token in either set, and each parity bit in which they
-    differ stands for a token that only one has.
-    """
-    remaining = "least(size - n_lone - place, other.size - other.n_lone - other.place)"
-    differing = " + ".join(f"bit_count({word} ^ other.{word})" for word in _PARITY)
-    matched = f"(size - n_lone + other.size - other.n_lone - ({differing})) DIV 2"
+    """The distinct pairs of a posting and an ``other`` that have enough tokens left from their common one on."""
     return (
         met.where("node != other.node")
-        .where(similarity.suffices(f"least({remaining}, {matched})", "size", "other.size"))
+        .where(similarity.suffices("least(n_left, other.n_left)", "size", "other.size"))
         .selectExpr("node AS a", "other.node AS b")
         .distinct()
     )
