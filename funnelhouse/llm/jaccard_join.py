@@ -4,7 +4,7 @@ Two similar sets must share a token among their first few, in whatever order all
 their prefixes under the rarest-first order, must also share a prefix token under each further order (Rong et al.,
 2013), and only then are verified.
 
-Documents are linked into components, so a pair needs no look once its two are connected. Each token's holders are
+Where only components are wanted, a pair needs no look once its two are connected. Each token's holders are
 first compared with one pivot, which connects a large group of near copies in linear work. Then all candidates that
 still lie in different components are compared, which makes the result exact.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import named
 from funnelhouse.llm.words import gram_hashes, offsets_of, owners_of, scrambled, split_words, text_blocks
+from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.sources.storage import materialize, materialize_counted, prompt_shuffle_cleanup, scratch_scope
@@ -83,6 +84,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
+def similar_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`similar_components`, as classes of equal shingle sets and the pairs between classes.
+
+    The first table gives each distinct row's ``doc_id`` its ``class_id``, the smallest id in its class. The second has
+    ``class_a``, ``class_b`` and their ``jaccard`` index. It grows with the square of a group of near copies, which the
+    components don't.
+    """
+    with prompt_shuffle_cleanup(docs.sparkSession), scratch_scope() as keep:
+        nodes, copies, profiles = _index(docs, similarity)
+        members = nodes.join(copies.withColumnRenamed("a", "node"), "node", "left")
+        members = materialize(members.selectExpr("node", "doc_id", "coalesce(b, node) AS root"))
+        classes = materialize(members.groupBy("root").agg(*named(class_id="min(doc_id)")))
+        membership = SplitGroups.fit(members, ["root"], ["node"]).join(members, classes).select("doc_id", "class_id")
+
+        unconnected = profiles.selectExpr("node", "node AS root")
+        candidates = _unsettled_candidates(*_postings(profiles), unconnected, profiles, similarity)
+        links = _with_both(_verified(candidates, profiles, similarity), classes.withColumnRenamed("root", "node"))
+        ends = "of_a.class_id, of_b.class_id"
+        pairs = links.select(*named(class_a=f"least({ends})", class_b=f"greatest({ends})"), "jaccard")
+        return keep(membership), keep(pairs.distinct())
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     words = split_words(texts, fold_case=True)
@@ -98,8 +121,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
-def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """All nodes, and for those with a link their ``component_id`` and the ``first_node``, which carries that id."""
+def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All nodes, the edges between those with equal sets, and the profiles of the sets that may have a partner."""
     texts = docs.selectExpr(f"{_NODE} AS node", "bigint(doc_id) AS doc_id", _TEXT)
     with scratch_scope() as keep:
         nodes = keep(_screen(texts, similarity))
@@ -108,14 +131,23 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         suspects = F.broadcast(suspects)
     with scratch_scope() as keep:
         sets, copies = _distinct_sets(texts.join(suspects, "node", "left_semi"), similarity)
-        profiles, copies = keep(_profiles(sets, similarity)), keep(copies)
+        return nodes, keep(copies), keep(_profiles(sets, similarity))
 
+
+def _postings(profiles: DataFrame) -> tuple[DataFrame, SplitGroups]:
+    """One row per set and token of its rarest-first prefix, with ``n_left`` tokens from there on, grouped by token."""
     placed = profiles.selectExpr("node", "size", "n_lone", "posexplode(prefix) AS (place, token)")
     postings = placed.selectExpr("token", "node", "size", "size - n_lone - place AS n_left")
-    by_token = SplitGroups.fit(postings, ["token"], ["node"])
+    return postings, SplitGroups.fit(postings, ["token"], ["node"])
+
+
+def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """All nodes, and for those with a link their ``component_id`` and the ``first_node``, which carries that id."""
+    nodes, copies, profiles = _index(docs, similarity)
+    postings, by_token = _postings(profiles)
     links = materialize(_verified(_pivot_candidates(postings, by_token, similarity), profiles, similarity))
     unsettled = _unsettled_candidates(postings, by_token, connected_components(links), profiles, similarity)
-    roots = connected_components(copies.union(links).union(_verified(unsettled, profiles, similarity)))
+    roots = connected_components(union_all([copies, links, _verified(unsettled, profiles, similarity)]))
 
     members, n_members = materialize_counted(roots.join(nodes.select("node", "doc_id"), "node"))
     firsts = members.groupBy("root").agg(
@@ -260,20 +292,25 @@ def _plausible(met: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that link. Whole sets are fetched only for those whose prefixes meet under every order."""
-
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        pairs, n_pairs = materialize_counted(pairs)
-        joined = pairs
-        for side, other in ("ba", "ab"):
-            fetched = profiles.select(F.col("node").alias(side), F.struct(*columns).alias(f"of_{side}"))
-            joined = SplitGroups.fit(pairs, [side], [other], n_pairs).join(joined, fetched, "inner")
-        return joined
-
     if prefixes := _other_prefixes(similarity):
         all_meet = " AND ".join(f"size(array_intersect(of_a.{prefix}, of_b.{prefix})) > 0" for prefix in prefixes)
-        candidates = with_both(candidates, *prefixes).where(all_meet).select("a", "b")
-    links = similarity.suffices("size(array_intersect(of_a.tokens, of_b.tokens))", "of_a.size", "of_b.size")
-    return with_both(candidates, "size", "tokens").where(links).select("a", "b")
+        candidates = _with_both(candidates, profiles.select("node", *prefixes)).where(all_meet).select("a", "b")
+    return (
+        _with_both(candidates, profiles.select("node", "size", "tokens"))
+        .selectExpr("*", "size(array_intersect(of_a.tokens, of_b.tokens)) AS overlap")
+        .where(similarity.suffices("overlap", "of_a.size", "of_b.size"))
+        .selectExpr("a", "b", "overlap / (of_a.size + of_b.size - overlap) AS jaccard")
+    )
+
+
+def _with_both(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
+    """Add the rows of ``by_node`` for both ends of each pair, as the structs ``of_a`` and ``of_b``."""
+    pairs, n_pairs = materialize_counted(pairs)
+    joined = pairs
+    for side, other in ("ba", "ab"):
+        fetched = by_node.selectExpr(f"node AS {side}", f"struct(* EXCEPT (node)) AS of_{side}")
+        joined = SplitGroups.fit(pairs, [side], [other], n_pairs).join(joined, fetched, "inner")
+    return joined
 
 
 def _other_prefixes(similarity: Similarity) -> list[str]:

@@ -7,18 +7,19 @@ from itertools import combinations
 import pytest
 
 from funnelhouse.llm import jaccard_join
-from funnelhouse.llm.jaccard_join import Similarity, drop_near_duplicates, similar_components
+from funnelhouse.llm.jaccard_join import Similarity, drop_near_duplicates, similar_components, similar_links
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, rows_of, words_of
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(rows: list[tuple], similarity: Similarity = Similarity()) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words, n = words_of((text or "").translate(LOWER_CASE)), similarity.shingle_words
-        return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
+def shingles(text: str | None, n: int = 5) -> frozenset:
+    words = words_of((text or "").translate(LOWER_CASE))
+    return frozenset(tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words))))
+
 
-    sets = [shingles(text) for _, text in rows]
+def brute_force(rows: list[tuple], similarity: Similarity = Similarity()) -> list[tuple]:
+    sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -51,6 +52,15 @@ def test_components_are_exact(spark, similarity):
     assert rows_of(similar_components(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows, classes = tangled_corpus(0), {}
+    members = [(doc_id, classes.setdefault(shingles(text), doc_id)) for doc_id, text in rows]
+    indexes = [(classes[a], classes[b], len(a & b) / len(a | b)) for a, b in combinations(classes, 2)]
+    membership, links = similar_links(documents(spark, rows))
+    assert rows_of(membership) == in_order(members)
+    assert rows_of(links) == in_order(link for link in indexes if link[2] >= 0.8)
+
+
 def test_links_that_no_pivot_sees_are_found_with_every_group_salted(strained_spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_MAX_BROADCAST_NODES", 0)
     rng, similarity = random.Random(5), Similarity(shingle_words=1)
