@@ -202,7 +202,8 @@ def _without_repeats(block: pa.RecordBatch, window_words: int, estimate: Estimat
     repeats = np.zeros(bounds[-1], bool)
     repeats[windows.starts[estimate(block, windows.anchors)[windows.anchored_by]]] = True
     alarm_owners = owners_of(alarms.value_lengths().fill_null(0).to_numpy())
-    repeats[bounds[alarm_owners] + alarms.flatten().to_numpy()] = False
+    # Clipped, since among billions of rows two may share a key.
+    np.put(repeats, bounds[alarm_owners] + alarms.flatten().to_numpy(), False, mode="clip")
 
     begun = np.cumsum(repeats)
     removed = begun > np.pad(begun, (window_words, 0))[: len(begun)]

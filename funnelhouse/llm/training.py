@@ -21,7 +21,7 @@ VALID_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a model is fitted on, and so the most that reaches the driver. All documents are scored."""
+    """The most that a model is fitted on, and so the most that is collected. All documents are scored."""
 
     documents: int = 8_000
     text_bytes: int = 32 * 2**20
