@@ -165,6 +165,11 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A file system setting as Spark's own readers see it: the session's, or else the application's."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name) or None
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,13 +2,35 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem, FileType, S3FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.sources.storage import qualified_uri
+from funnelhouse.sources.storage import hadoop_setting, qualified_uri
+
+# Hadoop's settings for s3a, and what PyArrow calls them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+
+def store_opener(spark: SparkSession, uri: str) -> Callable[[], tuple[FileSystem, str]]:
+    """A way for tasks to open a URI's file system, with the endpoint and keys that Spark has for an s3a bucket."""
+    scheme, bucket, path, *_ = urlsplit(uri)
+    if scheme != "s3a":
+        return lambda: FileSystem.from_uri(uri)
+    options = {
+        option: hadoop_setting(spark, f"fs.s3a.bucket.{bucket}.{name}") or hadoop_setting(spark, f"fs.s3a.{name}")
+        for name, option in _S3_OPTIONS.items()
+    }
+    return lambda: (S3FileSystem(**options), bucket + unquote(path))
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
@@ -19,10 +41,10 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
     The tasks write, through PyArrow's file systems. Each file is moved into place once it is whole, so readers
     never see half of one and a retried task does no harm.
     """
-    uri = qualified_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    open_store = store_opener(files.sparkSession, qualified_uri(files.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
+        store, root = open_store()
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 path = posixpath.join(root, name)

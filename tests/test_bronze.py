@@ -5,6 +5,7 @@ from funnelhouse.plans.bronze.cards import CARD_COLUMNS, keyword_blocks
 from funnelhouse.plans.bronze.collection import bronze_collect_with_fallback, bronze_refresh
 from funnelhouse.plans.bronze.exports import both_exports, load_source, multi_source_union
 from funnelhouse.plans.bronze.files import csv_export_scan
+from funnelhouse.sources import whole_files
 from tests.sample_tables import export_rows, write_tables
 
 NOON = datetime(2024, 1, 1, 12)
@@ -43,6 +44,18 @@ def test_a_refresh_stores_files_unchanged_and_clears_only_listed_sources(spark,
     assert extracts(out_dir) == {"source_id=1": "id\n9", "source_id=2": "", "source_id=3": first[3]}
 
 
+def test_extracts_are_written_with_sparks_own_endpoint_and_keys(spark, monkeypatch):
+    monkeypatch.setattr(whole_files, "S3FileSystem", dict)
+    session = spark.newSession()
+    # The endpoints and keys are made up for the test.
+    settings = {"endpoint": "a.example", "bucket.lake.endpoint": "b.example", "access.key": "id", "secret.key": "word"}
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    options, root = whole_files.store_opener(session, "s3a://lake/my%20bronze")()
+    assert (options["endpoint_override"], options["access_key"], options["secret_key"]) == ("b.example", "id", "word")
+    assert root == "lake/my bronze"
+
+
 def test_a_source_without_an_export_is_collected_from_its_cards(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "raw",
