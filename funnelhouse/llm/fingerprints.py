@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.expressions import identifier
+from funnelhouse.llm.shipping import in_small_batches
 from funnelhouse.llm.tables import texts_of
 from funnelhouse.llm.words import offsets_of, owners_of, scrambled, text_blocks
 
@@ -72,7 +73,7 @@ def compare_versions(
     A null text is like the empty one. Each row is compared on its own, without a shuffle, also if it is repeated.
     """
     texts = {f"_text_{number}": column for number, column in enumerate([original, *versions])}
-    inputs = rows.selectExpr(
+    inputs = in_small_batches(rows).selectExpr(
         f"struct({', '.join(map(identifier, carried))}) AS _carried",
         *(f"coalesce(string({identifier(column)}), '') AS {name}" for name, column in texts.items()),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import named
+from funnelhouse.llm.shipping import in_small_batches
 from funnelhouse.llm.words import gram_hashes, offsets_of, owners_of, scrambled, split_words, text_blocks
 from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.components import connected_components
@@ -123,7 +124,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All nodes, the edges between those with equal sets, and the profiles of the sets that may have a partner."""
-    texts = docs.selectExpr(f"{_NODE} AS node", "bigint(doc_id) AS doc_id", _TEXT)
+    texts = in_small_batches(docs).selectExpr(f"{_NODE} AS node", "bigint(doc_id) AS doc_id", _TEXT)
     with scratch_scope() as keep:
         nodes = keep(_screen(texts, similarity))
     suspects = nodes.where(f"size > 0 AND n_lone <= {similarity.spare('size')}").select("node")

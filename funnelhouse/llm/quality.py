@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.shipping import ship
+from funnelhouse.llm.shipping import in_small_batches, ship
 from funnelhouse.llm.training import VALID_TEXT, Sample, SampleBound, SparseMatrix, labelled_sample, logistic, minimise
 from funnelhouse.llm.words import (
     Words,
@@ -79,7 +79,8 @@ def score_quality(docs: DataFrame, model: QualityModel, least_grade: int = 1, le
     # The latent quality waits in the column that is filled last.
     tails = [(1 + F.tanh((F.col("keep") - float(threshold)) / 2)) / 2 for threshold in model.thresholds]
     return (
-        docs.withColumn("keep", latent_quality(F.expr(VALID_TEXT)))
+        in_small_batches(docs)
+        .withColumn("keep", latent_quality(F.expr(VALID_TEXT)))
         .withColumns({"expected_grade": sum(tails), "tail_probability": tails[least_grade - 1]})
         .withColumn("keep", F.col("tail_probability") >= least_chance)
     )

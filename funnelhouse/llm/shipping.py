@@ -1,9 +1,13 @@
-"""Broadcasting objects whose classes the executors may not have installed."""
+"""What is sent to the Python workers: broadcast objects with their code, and texts in batches of bounded size."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under two blocks of text.
+_BATCH_BYTES = 3_700_000
 
 
 class _WithCode:
@@ -19,3 +23,14 @@ class _WithCode:
 def ship[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Broadcast a value of bounded size together with its code. Each Python worker loads it once."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the rows' session hand Python a few MB at a time, unless it has a ``BATCH_BYTES_SETTING`` of its own.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over, outside the executor's heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return texts

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.llm.shipping import in_small_batches
 from funnelhouse.sources.tables import spread, table_path
 
 
@@ -21,5 +22,5 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with a null text as the empty one."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """Just ``doc_id`` and ``text``, with a null text as the empty one, ready to be handed to Python."""
+    return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.llm.shipping import ship
 from funnelhouse.llm.tables import texts_of
-from funnelhouse.llm.tokenizing import ID_TYPE, LONGEST_REMEMBERED, CachingTokenizer
+from funnelhouse.llm.tokenizing import CachingTokenizer
 from funnelhouse.llm.words import hash_each, offsets_of, text_blocks
 
 _SLOTS_PER_ENTRY = 4
 _NOMINATIONS_PER_DOCUMENT = 64
+_LONGEST_NOMINEE = 64
 
 
 class LengthTable(NamedTuple):
@@ -56,7 +57,7 @@ def count_tokens(
             pre_tokens = tokenizer.value.pre_tokens(block["text"])
             lengths = table.value.look_up(pre_tokens.vocabulary)
             missed = lengths == 0
-            lengths[missed] = _lengths(pre_tokens.vocabulary[missed], tokenizer.value)
+            _, lengths[missed] = tokenizer.value.ids_of(pre_tokens.vocabulary[missed])
             n_tokens = np.diff(offsets_of(lengths[pre_tokens.codes])[pre_tokens.offsets])
             n_bytes = pc.binary_length(block["text"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": block["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
@@ -64,17 +65,13 @@ def count_tokens(
     return texts.mapInArrow(count, "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT")
 
 
-def _lengths(pre_tokens: Sequence[bytes], tokenizer: CachingTokenizer) -> np.ndarray:
-    return np.fromiter(map(len, tokenizer.ids_of(pre_tokens)), np.int64) // ID_TYPE.itemsize
-
-
 def _length_table(pre_tokens: Sequence[bytes], tokenizer: CachingTokenizer) -> LengthTable:
     """Of pre-tokens that want the same slot the first gets it; the others are left to the second tier."""
     n_slots = _SLOTS_PER_ENTRY * len(pre_tokens) + 1
     keys = hash_each(pre_tokens)
     slots, first = np.unique(keys % np.uint64(n_slots), return_index=True)
     table = LengthTable(np.zeros(n_slots, np.uint64), np.zeros(n_slots, np.uint8))
-    lengths = _lengths(pre_tokens, tokenizer)[first]
+    lengths = tokenizer.ids_of(pre_tokens)[1][first]
     table.keys[slots], table.lengths[slots] = keys[first], np.where(lengths < 256, lengths, 0)
     return table
 
@@ -86,7 +83,7 @@ def _frequent_pre_tokens(texts: DataFrame, tokenizer: Broadcast, n_documents: in
         for block in text_blocks(batches):
             vocabulary, codes, _ = tokenizer.value.pre_tokens(block["text"])
             seen = np.bincount(codes, minlength=len(vocabulary))
-            short = np.flatnonzero(np.fromiter(map(len, vocabulary), np.int64) <= LONGEST_REMEMBERED)
+            short = np.flatnonzero(np.fromiter(map(len, vocabulary), np.int64) <= _LONGEST_NOMINEE)
             best = short[np.argsort(-seen[short], kind="stable")[: _NOMINATIONS_PER_DOCUMENT * len(block)]]
             yield pa.record_batch({"pre_token": pa.array(vocabulary[best], pa.binary()), "seen": seen[best]})
 

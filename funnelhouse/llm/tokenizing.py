@@ -5,8 +5,8 @@ Few distinct pre-tokens make up most of any corpus, so remembering their ids sav
 
 import json
 import os
-from collections.abc import Iterator, Sequence
-from itertools import batched, islice, pairwise
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+import xxhash
 
-from funnelhouse.llm.words import as_bytes, factorize, from_bytes, offsets_of
+from funnelhouse.llm.words import as_bytes, factorize, from_bytes, offsets_of, places_in
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-LONGEST_REMEMBERED = 64
 
-_CACHE_ENTRIES = 690_000
+# 51 MB when full.
+_CACHE_SLOTS = 2**20
+_MOST_CACHED_IDS = 10
 _ENCODED_AT_ONCE = 1024
 _GAPS = np.isin(np.arange(256), list(b" \n"))
 # Bytes that can't begin a white space character: in UTF-8, those beyond ASCII begin with C2, E1, E2 or E3.
@@ -49,6 +51,33 @@ class PreTokens(NamedTuple):
     """Where each text's pre-tokens start, and where the last text's end."""
 
 
+class _Cache:
+    """The ids of short pre-tokens in a table of fixed size, in which a newcomer takes over its slot.
+
+    Half of a pre-token's 128-bit hash names the slot, and the other half tells whether it is the one that holds it.
+    """
+
+    def __init__(self):
+        self.checks = np.zeros(_CACHE_SLOTS, np.uint64)
+        self.lengths = np.zeros(_CACHE_SLOTS, np.uint8)
+        self.ids = np.zeros((_CACHE_SLOTS, _MOST_CACHED_IDS), ID_TYPE)
+
+    def get(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pre-tokens that are held, in a row, and for each pre-token their number or else 0."""
+        slots = hashes[:, 0] % _CACHE_SLOTS
+        lengths = np.where(self.checks[slots] == hashes[:, 1], self.lengths[slots], 0).astype(np.int64)
+        return self.ids[slots][np.arange(_MOST_CACHED_IDS) < lengths[:, None]], lengths
+
+    def put(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember pre-tokens, given as :meth:`get` returns them."""
+        short = np.flatnonzero(lengths <= _MOST_CACHED_IDS)
+        slots, first = np.unique(hashes[short, 0] % _CACHE_SLOTS, return_index=True)
+        starts, lengths = offsets_of(lengths)[short[first]], lengths[short[first]]
+        self.checks[slots], self.lengths[slots] = hashes[short[first], 1], lengths
+        places = places_in(lengths)
+        self.ids[np.repeat(slots, lengths), places] = ids[np.repeat(starts, lengths) + places]
+
+
 class CachingTokenizer:
     """A ``tokenizers`` .json or ``sentencepiece`` .model file, with a bounded cache of pre-tokens.
 
@@ -68,11 +97,10 @@ class CachingTokenizer:
         self._begins_word = _SOLID & ~np.isin(np.arange(256), special_starts)
         word_starts = np.flatnonzero(self._begins_word & self._may_cut)
         self._sure_starts = {bytes([gap, first]) for gap in np.flatnonzero(_GAPS) for first in word_starts}
-        self._library = self._token_bytes = None
-        self._cache: dict[bytes, bytes] = {}
+        self._library = self._token_bytes = self._cache = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_library": None, "_token_bytes": None, "_cache": {}}
+        return self.__dict__ | {"_library": None, "_token_bytes": None, "_cache": None}
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         """Cut non-null texts at places that no token can span."""
@@ -84,56 +112,54 @@ class CachingTokenizer:
         cuts = np.flatnonzero(is_cut)
         return PreTokens(*factorize(from_bytes(data, cuts)), np.searchsorted(cuts, bounds))
 
-    def ids_of(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each pre-token, from the cache or else from the tokenizer."""
-        found = list(map(self._cache.get, pre_tokens))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > _CACHE_ENTRIES:
-            # Frequent pre-tokens are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), _CACHE_ENTRIES // 2))
-        for places in self._joinable_runs(pre_tokens, missing):
-            for place, ids in zip(places, self._encode_joined([pre_tokens[place] for place in places]), strict=True):
-                found[place] = ids
-                if len(pre_tokens[place]) <= LONGEST_REMEMBERED:
-                    self._cache[pre_tokens[place]] = ids
-        return found
+    def ids_of(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens in a row, from the cache or else the tokenizer, and how many each one has."""
+        if self._library is None:
+            self._load()
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pre_tokens)), np.uint64).reshape(-1, 2)
+        cached_ids, lengths = self._cache.get(hashes)
+        is_cached = lengths > 0
+        missing = np.flatnonzero(~is_cached).tolist()
+        # Pre-tokens that start with a cut, whatever precedes them, can be encoded together.
+        runs = [[place] for place in missing if pre_tokens[place][:2] not in self._sure_starts]
+        runs += batched((place for place in missing if pre_tokens[place][:2] in self._sure_starts), _ENCODED_AT_ONCE)
+        if not runs:
+            return cached_ids, lengths
+
+        encoded = [self._encode_joined([pre_tokens[place] for place in run]) for run in runs]
+        new, new_ids, new_lengths = map(np.concatenate, (runs, *zip(*encoded, strict=True)))
+        self._cache.put(hashes[new], new_ids, new_lengths)
+        lengths[new] = new_lengths
+        ids = np.empty(lengths.sum(), ID_TYPE)
+        ids[np.repeat(is_cached, lengths)] = cached_ids
+        ids[np.repeat(offsets_of(lengths)[new], new_lengths) + places_in(new_lengths)] = new_ids
+        return ids, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         pre_tokens = self.pre_tokens(texts)
-        packed = pa.array(self.ids_of(pre_tokens.vocabulary), pa.large_binary())
-        data, offsets = as_bytes(packed.take(pre_tokens.codes))
+        ids, lengths = self.ids_of(pre_tokens.vocabulary)
+        data, offsets = as_bytes(from_bytes(ids, offsets_of(lengths) * ID_TYPE.itemsize).take(pre_tokens.codes))
         return data.view(ID_TYPE), offsets[pre_tokens.offsets] // ID_TYPE.itemsize
 
-    def _joinable_runs(self, pre_tokens: Sequence[bytes], places: list[int]) -> Iterator[Sequence[int]]:
-        """Group the pre-tokens that start with a cut whatever precedes them. Any other stays alone."""
-        joinable = []
-        for place in places:
-            if pre_tokens[place][:2] in self._sure_starts:
-                joinable.append(place)
-            else:
-                yield (place,)
-        yield from batched(joinable, _ENCODED_AT_ONCE)
-
-    def _encode_joined(self, pre_tokens: list[bytes]) -> list[bytes]:
+    def _encode_joined(self, pre_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode pre-tokens in one call, which halves their cost, and part the ids by the bytes they stand for."""
         ids = np.array(self._encode(b"".join(pre_tokens).decode(errors="replace")), ID_TYPE)
         if len(pre_tokens) == 1:
-            return [ids.tobytes()]
+            return ids, np.array([len(ids)])
         token_offsets, wanted = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pre_tokens)))
-        if token_offsets[-1] != wanted[-1]:
-            return [self._encode_joined([pre_token])[0] for pre_token in pre_tokens]
-        packed, bounds = ids.tobytes(), np.searchsorted(token_offsets, wanted) * ID_TYPE.itemsize
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        if token_offsets[-1] == wanted[-1]:
+            return ids, np.diff(np.searchsorted(token_offsets, wanted))
+        ids, lengths = zip(*(self._encode_joined([pre_token]) for pre_token in pre_tokens), strict=True)
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _encode(self, text: str) -> list[int]:
-        if self._library is None:
-            self._load()
         if self._is_sentencepiece:
             return self._library.encode(text)
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _load(self) -> None:
+        self._cache = _Cache()
         if self._is_sentencepiece:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=self._model)
             return

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.shipping import ship
+from funnelhouse.llm.shipping import in_small_batches, ship
 from funnelhouse.llm.training import VALID_TEXT, Sample, SampleBound, SparseMatrix, labelled_sample, logistic, minimise
 from funnelhouse.llm.words import as_bytes, from_bytes, owners_of, places_in, scrambled, split_words, text_blocks
 
@@ -32,7 +32,7 @@ _MOST_REPEATS = 3
 # Significance at the 1% level.
 _LEAST_G_STATISTIC = 6.63
 _PRIOR_HITS = 4
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 4096
 
 
 class ToxicityModel(NamedTuple):
@@ -68,17 +68,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         buckets, embeddings, output, bias = shipped.value
         # Averaging and the output layer are both linear, so the layer is applied to the embeddings first.
-        leaning = np.zeros(BUCKETS)
+        leaning = np.zeros(BUCKETS, np.float32)
         leaning[buckets] = embeddings @ (output[:, 1] - output[:, 0])
         for texts in columns:
             margins = [np.zeros(0)]
             for block in text_blocks([pa.record_batch({"text": texts})]):
                 vocabulary, counts = _word_counts(block["text"])
-                margins.append(_averaging(counts).times(_subwords(vocabulary).times(leaning)) + bias[1] - bias[0])
+                by_word = np.concatenate([subwords.times(leaning) for _, subwords in _subwords_in_parts(vocabulary)])
+                margins.append(_averaging(counts).times(by_word) + bias[1] - bias[0])
             yield pa.array(logistic(np.concatenate(margins)))
 
     # Marked so only to keep the optimiser from running it a second time for a filter on its result.
-    scored = docs.withColumn("score", score.asNondeterministic()(F.expr(VALID_TEXT)))
+    scored = in_small_batches(docs).withColumn("score", score.asNondeterministic()(F.expr(VALID_TEXT)))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
@@ -171,11 +172,11 @@ def _telling_buckets(vocabulary: np.ndarray, counts: SparseMatrix, labels: np.nd
     Scaling the prior like this (Wang and Manning, 2012) keeps the model from memorising its examples' rare words.
     """
     repeats = counts._replace(values=np.minimum(counts.values, _MOST_REPEATS)).transposed()
-    by_word = [repeats.times(labels == label) for label in (0, 1)]
+    by_word = [np.float32(repeats.times(labels == label)) for label in (0, 1)]
     hits = np.zeros((2, BUCKETS), np.float32)
     for first, subwords in _subwords_in_parts(vocabulary):
         for label in (0, 1):
-            hits[label] += subwords.transposed().times(by_word[label][first:])
+            np.add.at(hits[label], subwords.columns, by_word[label][first + subwords.rows])
 
     share = (hits[1].sum() + 1) / (hits.sum() + 2)
     buckets = np.flatnonzero((hits[1] > _MOST_REPEATS) & (hits[1] * (1 - share) > hits[0] * share))

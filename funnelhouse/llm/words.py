@@ -25,6 +25,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("te
         starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _BLOCK_BYTES, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -5,10 +5,12 @@ from collections import Counter
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from funnelhouse.llm import expected_sql, queries
-from funnelhouse.llm.tables import read_documents, read_labels
+from funnelhouse.llm.shipping import BATCH_BYTES_SETTING
+from funnelhouse.llm.tables import read_documents, read_labels, texts_of
 from tests.comparing import assert_same_table
 from tests.llm.corpora import documents, odd_rows, rows_of, words_of
 
@@ -35,6 +37,17 @@ def test_query_returns_what_its_sql_says(spark, sample_dir, query, sql):
     assert_same_table(query(spark, sample_dir).toArrow(), run_sql(read_documents(spark, sample_dir).toArrow(), sql))
 
 
+@pytest.mark.parametrize(("setting", "most_rows"), [(None, 40), (200_000, 3)])
+def test_texts_reach_python_in_small_batches(spark, setting, most_rows):
+    session = spark.newSession()
+    if setting:
+        session.conf.set(BATCH_BYTES_SETTING, setting)
+    texts = texts_of(session.range(0, 200, 1, 1).selectExpr("id AS doc_id", "rpad(string(id), 100000) AS text"))
+    mapped = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n BIGINT")
+    called = texts.select(F.arrow_udf(lambda column: pa.array([len(column)] * len(column)), "bigint")("text"))
+    assert 1 < max(mapped.union(called).collect())[0] <= most_rows
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     docs = read_documents(spark, sample_dir)
     tables = {"input": docs}

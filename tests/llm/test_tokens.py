@@ -32,7 +32,7 @@ def whole_text_encoder(path: str):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_ids_equal_those_of_the_library_even_when_the_cache_overflows(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_ENTRIES", 500)
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 500)
     path = str(Path(default_tokenizer_path()).with_name(name))
     tokenizer, encode, texts = CachingTokenizer(path), whole_text_encoder(path), awkward_texts(12_000)
     for start in range(0, len(texts), 3000):
