@@ -13,6 +13,7 @@ from funnelhouse.llm import chat_template as template
 from funnelhouse.operators.groups import SplitGroups, row_number
 from funnelhouse.sources.storage import materialize, observed, prompt_shuffle_cleanup, scratch_scope
 
+_MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch", "leaf_id", "score"]
 
 
@@ -53,9 +54,9 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, loss_role:
     with prompt_shuffle_cleanup(messages.sparkSession), scratch_scope() as keep:
         jumps = _jumps(messages)
         steps = keep(_spelt_out(_ranked_branches(jumps, branches), jumps))
-    contents = messages.groupBy("conv_id", "message_id").agg(*named(content="min(content)"))
+    contents = messages.groupBy(*_MESSAGE).agg(*named(content="min(content)"))
     # A root is on every branch of its tree.
-    turns = SplitGroups.fit(steps, ["conv_id", "message_id"], ["branch"]).join(steps, contents, "inner")
+    turns = SplitGroups.fit(steps, _MESSAGE, ["branch"]).join(steps, contents, "inner")
     return _formatted(turns, loss_role).withColumn("conv_id", F.col("conv_id.id"))
 
 
@@ -64,11 +65,11 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
 
     That is null past the root. ``depth`` and ``total`` are the number and the score of the messages jumped over.
     """
-    links = messages.groupBy("conv_id", "message_id").agg(*named(link="min(struct(parent_id, score))"))
+    links = messages.groupBy(*_MESSAGE).agg(*named(link="min(struct(parent_id, score))"))
     links = materialize(links.selectExpr("conv_id", "message_id", "link.parent_id AS ancestor", "link.score AS total"))
     parents = links.selectExpr("conv_id", "message_id AS ancestor", "true AS is_present")
     reached = SplitGroups.fit(links, ["conv_id", "ancestor"], ["message_id"]).join(links, parents)
-    reached = reached.selectExpr("conv_id", "message_id", "if(is_present, ancestor, NULL) AS ancestor", "1L AS depth", "total")
+    reached = reached.selectExpr(*_MESSAGE, "if(is_present, ancestor, NULL) AS ancestor", "1L AS depth", "total")
 
     jumps = []
     while True:
@@ -96,7 +97,7 @@ def _arrived(jumps: list[DataFrame], others: DataFrame) -> DataFrame:
 def _ranked_branches(jumps: list[DataFrame], branches: int | None) -> DataFrame:
     """The chosen root-to-leaf paths, each known by its leaf."""
     answered = jumps[0].selectExpr("conv_id", "ancestor AS message_id").distinct()
-    leaves = _arrived(jumps, jumps[0].where("false")).join(answered, ["conv_id", "message_id"], "left_anti")
+    leaves = _arrived(jumps, jumps[0].where("false")).join(answered, _MESSAGE, "left_anti")
     leaves = materialize(
         leaves.selectExpr("conv_id", "message_id AS leaf_id", "-total / depth AS deficit", "-depth AS brevity")
     )
@@ -113,7 +114,7 @@ def _spelt_out(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     steps = chosen.withColumn("message_id", F.col("leaf_id"))
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
         steps = materialize(steps)
-        groups = SplitGroups.fit(steps, ["conv_id", "message_id"], ["branch"])
+        groups = SplitGroups.fit(steps, _MESSAGE, ["branch"])
         ancestors = jump.where("ancestor IS NOT NULL").select("conv_id", "message_id", "ancestor")
         above = groups.join(steps.where(f"position > {2**level}"), ancestors, "inner")
         steps = steps.unionByName(
@@ -124,9 +125,10 @@ def _spelt_out(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _formatted(turns: DataFrame, loss_role: str) -> DataFrame:
     """Join up each branch's turns. A branch becomes one value, so it is the one thing that must fit a task."""
-    earlier = f"PARTITION BY {', '.join(_BRANCH)} ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY conv_id, branch ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     start = f"{len(template.BEGIN)} + coalesce(sum(length(turn)) OVER ({earlier}), 0) + header_length"
     length = f"bigint(length(turn) - header_length - {len(template.TURN_END)})"
+    in_order = "sort_array(collect_list(struct(position, turn, span)))"
     return (
         turns.selectExpr(*_BRANCH, "position", "content.*", f"{template.turn_header('content.role')} AS header")
         .selectExpr(
@@ -137,8 +139,8 @@ def _formatted(turns: DataFrame, loss_role: str) -> DataFrame:
             f"concat(header, {template.escaped('text')}, {literal(template.TURN_END)}) AS turn",
         )
         .selectExpr("*", f"if(is_learnt, struct({start} AS start, {length} AS length), NULL) AS span")
-        .groupBy(*_BRANCH)
-        .agg(*named(turns="sort_array(collect_list(struct(position, turn, span)))"))
+        .groupBy("conv_id", "branch")
+        .agg(*named(leaf_id="min(leaf_id)", score="min(score)", turns=in_order))
         .selectExpr(
             *_BRANCH,
             "bigint(size(turns)) AS n_turns",

@@ -6,7 +6,7 @@ there gets one more, which makes the escape reversible. Nothing else is changed.
 
 import re
 
-from funnelhouse.functions.expressions import literal
+from funnelhouse.functions.expressions import bind, literal
 
 BEGIN = "<s>"
 ROLE_OPEN = "<|"
@@ -22,14 +22,24 @@ def _control_starts(between: str) -> str:
     return literal(f"({'|'.join(starts)}){between}")
 
 
+def _replaced_if_any(text: str, characters: set[str], pattern: str, replacement: str) -> str:
+    """Most texts have none of the characters, and are spared the pattern."""
+
+    def replaced(bound: str) -> str:
+        may_match = " OR ".join(f"contains({bound}, {literal(character)})" for character in sorted(characters))
+        return f"if({may_match}, regexp_replace({bound}, {pattern}, {literal(replacement)}), {bound})"
+
+    return bind(text, replaced)
+
+
 def escaped(text: str) -> str:
     """The text with no control string left in it."""
-    return f"regexp_replace({text}, {_control_starts('')}, {literal(r'$1\\')})"
+    return _replaced_if_any(text, {string[0] for string in CONTROL_STRINGS}, _control_starts(""), r"$1\\")
 
 
 def unescaped(text: str) -> str:
     """The reverse of :func:`escaped`."""
-    return f"regexp_replace({text}, {_control_starts(r'\\')}, '$1')"
+    return _replaced_if_any(text, {"\\"}, _control_starts(r"\\"), "$1")
 
 
 def turn_header(role: str) -> str:
@@ -47,5 +57,11 @@ def parsed_turns(formatted: str) -> str:
 
 def masked_text(formatted: str, spans: str) -> str:
     """All text under a loss mask, unescaped, with nothing between its spans."""
-    text = unescaped(f"substr({formatted}, _span.start + 1, _span.length)")
-    return f"array_join(transform({spans}, _span -> {text}), '')"
+
+    def joined(points: str) -> str:
+        # At four bytes a code point, a span is found without a scan. It is decoded with the line break before it, or
+        # a byte order mark at its start would be dropped.
+        text = f"substr(decode(substr({points}, 4 * _span.start - 3, 4 * _span.length + 4), 'UTF-32'), 2)"
+        return f"array_join(transform({spans}, _span -> {unescaped(text)}), '')"
+
+    return bind(f"encode({formatted}, 'UTF-32')", joined)

@@ -93,6 +93,7 @@ def test_transcripts_read_back_as_they_were_written(spark):
         2: [(0, None, None), (0, "a|>\nb<", "\n"), (1, "assistant", "x"), (1, "assistant", "x"), (None, ">\n", "|")],
         3: [(n, "assistant", "long " * 3000 * (n % 2)) for n in range(17)],
         4: [(0, "user", "")],
+        5: [(0, "assistant", "\N{ZERO WIDTH NO-BREAK SPACE}marked")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in transcripts.items() for turn in reversed(turns)]
     expected = []
