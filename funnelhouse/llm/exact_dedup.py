@@ -18,7 +18,6 @@ from funnelhouse.sources.storage import materialize
 COUNTERS = 16_384
 
 _DIGEST = "unhex(sha2(coalesce(string(text), ''), 256)) AS digest"
-_IS_BEATEN = "heavy_size IS NOT NULL AND NOT doc_id <=> winner"
 _WINNER_FIRST = "PARTITION BY digest ORDER BY doc_id DESC NULLS LAST"
 
 
@@ -29,28 +28,32 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     one. Repeated rows all count and are all reported, but only one row of a group is ever ``kept``. At most
     ``counters`` digests are broadcast, among them all that hold more than one in ``counters + 1`` rows.
     """
-    digests = materialize(docs.selectExpr("doc_id", _DIGEST))
+    # The number tells repeated rows apart. It is stored, so every later read sees the same one.
+    digests = materialize(docs.selectExpr("doc_id", "monotonically_increasing_id() AS row_no", _DIGEST))
     flagged = digests.join(F.broadcast(heavy_hitters(digests, counters)), "digest", "left")
-    beaten = flagged.where(_IS_BEATEN).selectExpr(
-        "doc_id", "winner AS keep_id", "heavy_size AS group_size", "false AS kept", "digest"
+    heavy = flagged.where("heavy_size IS NOT NULL").selectExpr(
+        "doc_id", "winner.doc_id AS keep_id", "heavy_size AS group_size", "row_no = winner.row_no AS kept", "digest"
     )
     whole_group = f"{_WINNER_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    others = flagged.where(f"NOT ({_IS_BEATEN})").selectExpr(
+    others = flagged.where("heavy_size IS NULL").selectExpr(
         "doc_id",
         f"max(doc_id) OVER ({whole_group}) AS keep_id",
-        f"coalesce(heavy_size, count(*) OVER ({whole_group})) AS group_size",
+        f"count(*) OVER ({whole_group}) AS group_size",
         f"row_number() OVER ({_WINNER_FIRST}) = 1 AS kept",
         "digest",
     )
-    return others.unionByName(beaten).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    return others.unionByName(heavy).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns. Heavy copies never reach the shuffle."""
+    """The rows that :func:`exact_duplicates` keeps, with all their columns.
+
+    Of a heavy digest only the winner reaches the shuffle: if its row is repeated, then once per partition.
+    """
     rows = docs.selectExpr("struct(*) AS row", "doc_id", _DIGEST)
     return (
         rows.join(F.broadcast(heavy_hitters(materialize(rows.drop("row")), counters)), "digest", "left")
-        .where(f"NOT ({_IS_BEATEN})")
+        .where("heavy_size IS NULL OR doc_id <=> winner.doc_id")
         .selectExpr("row", f"row_number() OVER ({_WINNER_FIRST}) AS place")
         .where("place = 1")
         .select("row.*")
@@ -60,7 +63,8 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` repeated digests, each with its exact ``heavy_size`` and its ``winner``.
 
-    The partitions' summaries are merged by adding them and keeping the largest counters (Agarwal et al., 2012).
+    The winner is the largest struct of the other columns. The partitions' summaries are merged by adding them and
+    keeping the largest counters (Agarwal et al., 2012).
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +81,7 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(*named(winner="max(doc_id)", heavy_size="count(*)"))
+        .agg(*named(winner="max(struct(* EXCEPT (digest)))", heavy_size="count(*)"))
     )
     return materialize(verified.where("heavy_size > 1"))
 

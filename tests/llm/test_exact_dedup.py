@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from funnelhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, heavy_hitters, misra_gries
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of
@@ -57,7 +59,16 @@ def test_the_summary_misses_no_frequent_digest_and_never_overcounts():
 
 def test_a_hot_digest_is_counted_exactly(spark):
     digests = spark.range(0, 9000, 1, 7).selectExpr("id AS doc_id", "binary(string(if(id % 3 = 0, 0, id))) AS digest")
-    assert rows_of(heavy_hitters(digests, 4)) == [(b"0", 8997, 3000)]
+    assert rows_of(heavy_hitters(digests, 4)) == [(b"0", Row(doc_id=8997), 3000)]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_all_over_the_table_is_not_gathered_in_one_task(spark, doc_id):
+    docs = spark.range(0, 9000, 1, 6).select(F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit("hot").alias("text"))
+    rows = exact_duplicates(docs).withColumn("task", F.spark_partition_id()).collect()
+    verdicts = Counter((row.keep_id, row.group_size, row.kept) for row in rows)
+    assert verdicts == {(doc_id, 9000, True): 1, (doc_id, 9000, False): 8999}
+    assert len({row.task for row in rows}) > 1
 
 
 def test_no_documents_give_no_rows(spark):
