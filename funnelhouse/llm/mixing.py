@@ -2,7 +2,8 @@
 
 A source's target is some whole passes over it and a remaining budget. Spark counts the source's documents by their
 exact size; a bounded knapsack over those counts says how many of each size meet the remaining budget; and a seeded
-draw says which documents they are.
+draw says which documents they are. That comes down to one cut-off draw per source and size, so the documents
+themselves are never sorted, and stay where they are read for as long as the cut-offs fit a broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,18 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.expressions import named
-from funnelhouse.llm.draws import slice_counts, with_draws, with_ranks
+from funnelhouse.functions.expressions import identifiers, named
+from funnelhouse.llm.draws import slice_counts, with_draws
 from funnelhouse.llm.words import WORD_PATTERN
 from funnelhouse.operators.groups import SplitGroups, row_number
-from funnelhouse.sources.storage import materialize, materialize_counted
+from funnelhouse.sources.storage import materialize, materialize_counted, scratch_scope
 
 MIX_COLUMNS = ("source_size", "target", "copies", "taken")
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # How much of a budget is left to the knapsack; the rest is spread evenly over the sizes.
 _KNAPSACK_BUDGET = 2**16
 # A source as a join key that is never null.
 _SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
+_SIZE_CLASS = ["source_key", "size"]
+_CUTOFF_BYTES = "octet_length(source_key) + 96"
 
 
 def with_word_counts(docs: DataFrame, size_column: str = "size") -> DataFrame:
@@ -41,7 +45,12 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    sized: DataFrame, weights: DataFrame, total_share: float = 1.0, max_passes: int = 1, seed: int = 0
+    sized: DataFrame,
+    weights: DataFrame,
+    total_share: float = 1.0,
+    max_passes: int = 1,
+    seed: int = 0,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``MIX_COLUMNS`` to rows with ``doc_id``, ``source`` and ``size`` (words, tokens or any other count).
 
@@ -52,20 +61,27 @@ def mix_sources(
 
     A null source is a source like any other, and one without a positive weight gets nothing. A null size counts as 0;
     such a document is in the whole passes only. Repeated rows are separate documents. The choice follows from
-    ``seed`` and ``doc_id``, so reruns agree. Input columns named like the results are replaced.
+    ``seed`` and ``doc_id``, so reruns agree. Input columns named like the results are replaced. Cut-offs of more than
+    ``max_broadcast_bytes`` are joined by a salted shuffle, with the same result.
     """
     size = "greatest(bigint(size), 0L) AS size"
-    rows = sized.drop(*MIX_COLUMNS).selectExpr("struct(*) AS row", "doc_id", _SOURCE_KEY, size)
-    keys = ["source_key", "size"]
-    drawn = with_draws(rows, ["doc_id"], seed)
-    slices = materialize(slice_counts(drawn, keys))
-    histogram = slices.groupBy(*keys).agg(*named(n_documents="sum(n_rows)"))
-    sources = slices.groupBy("source_key").agg(*named(source_size="sum(size * n_rows)"))
-    quotas = _quotas(histogram.join(_targets(sources, weights, total_share, max_passes), "source_key"), seed)
-    copies = "passes + if(rank < quota, 1, 0)"
-    return with_ranks(drawn, slices.join(quotas, keys), keys).selectExpr(
-        "row.*", "source_size", "target", f"{copies} AS copies", f"({copies}) * size AS taken"
-    )
+    rows = with_draws(sized.drop(*MIX_COLUMNS).selectExpr("struct(*) AS row", _SOURCE_KEY, size), ["row.doc_id"], seed)
+    with scratch_scope() as keep:
+        draws, n_draws = materialize_counted(rows.drop("row"))
+        slices = materialize(slice_counts(draws, _SIZE_CLASS))
+        histogram = slices.groupBy(*_SIZE_CLASS).agg(*named(n_documents="sum(n_rows)"))
+        sources = slices.groupBy("source_key").agg(*named(source_size="sum(size * n_rows)"))
+        quotas = _quotas(histogram.join(_targets(sources, weights, total_share, max_passes), "source_key"), seed)
+        cutoffs = keep(_cutoffs(draws, slices.join(quotas, _SIZE_CLASS)))
+        n_bytes, any_tie = cutoffs.selectExpr(f"coalesce(sum({_CUTOFF_BYTES}), 0)", "any(splits_tie)").first()
+        if n_bytes <= max_broadcast_bytes:
+            rows = rows.join(F.broadcast(cutoffs), _SIZE_CLASS)
+        else:
+            rows = SplitGroups.fit(draws, _SIZE_CLASS, ["draw"], n_draws).join(rows, cutoffs, "inner")
+
+    placed = _with_tie_places(rows) if any_tie else rows.withColumn("place", F.lit(1))
+    copies = "passes + if(draw < cutoff OR draw = cutoff AND place <= n_at_cutoff, 1, 0)"
+    return placed.selectExpr("row.*", "source_size", "target", f"{copies} AS copies", f"({copies}) * size AS taken")
 
 
 def mixed_documents(
@@ -161,3 +177,32 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
     schema = "source_key STRING, size BIGINT, source_size BIGINT, target DOUBLE, passes BIGINT, quota BIGINT"
     seeded = histogram.selectExpr("*", f"xxhash64({seed}L, source_key) AS source_seed")
     return seeded.groupBy("source_key").applyInArrow(fit, schema)
+
+
+def _cutoffs(draws: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each quota as the draw at which it is used up: it takes all rows below that ``cutoff``, and ``n_at_cutoff``.
+
+    The slices' counts tell in which slice a quota ends, and only the draws of that one are put in order.
+    """
+    ends_here = "greatest(quota, 1) - n_before BETWEEN 1 AND n_rows"
+    in_slice = [*_SIZE_CLASS, "slice"]
+    running = f"sum(n_rows) OVER (PARTITION BY {identifiers(in_slice)} ORDER BY draw)"
+    return (
+        draws.groupBy(*in_slice, "draw")
+        .agg(*named(n_rows="count(*)"))
+        .join(slices.where(ends_here).drop("n_rows"), in_slice)
+        .withColumn("n_before", F.expr(f"n_before + {running} - n_rows"))
+        .where(ends_here)
+        .selectExpr("*", "draw AS cutoff", "quota - n_before AS n_at_cutoff")
+        .selectExpr("*", "n_at_cutoff NOT IN (0, n_rows) AS splits_tie")
+        .drop("slice", "draw", "n_rows", "n_before", "quota")
+    )
+
+
+def _with_tie_places(rows: DataFrame) -> DataFrame:
+    """Add ``place``, which numbers the rows of one id where a quota takes only some of them, and is 1 elsewhere."""
+    is_tied = F.expr("splits_tie AND draw = cutoff")
+    order = {"content": "xxhash64(string(row))", "row_no": "monotonically_increasing_id()"}
+    tied, n_tied = materialize_counted(rows.where(is_tied).select("*", *named(**order)))
+    numbered = SplitGroups.fit(tied, _SIZE_CLASS, list(order), n_tied).window(tied, place=row_number())
+    return rows.where(~is_tied).withColumn("place", F.lit(1)).unionByName(numbered.drop(*order))

@@ -74,6 +74,35 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     assert choice(2, seed=1) == choice(19, seed=1) != choice(2, seed=2)
 
 
+def test_cutoffs_too_large_to_broadcast_give_the_same_mix(spark, strained_spark):
+    def mix(session, **bound) -> list[tuple]:
+        sized = session.range(300).selectExpr("id AS doc_id", "string(id % 2) AS source", "greatest(id % 9, 5) AS size")
+        return rows_of(mix_sources(sized, cyclic_weights(sized, [3, 1]), 0.5, **bound))
+
+    assert mix(strained_spark, max_broadcast_bytes=0) == mix(spark)
+
+
+def test_a_quota_may_end_among_many_rows_of_one_id(strained_spark):
+    def taken(n_partitions: int) -> list[tuple]:
+        columns = ["bigint(NULL) AS doc_id", "'a' AS source", "2L AS size", "map('variant', id % 3) AS details"]
+        sized = strained_spark.range(0, 200, 1, n_partitions).selectExpr(*columns)
+        mix = mix_sources(sized, strained_spark.createDataFrame([("a", 1.0)], WEIGHTS), 0.4)
+        return rows_of(mix.select("details.variant", "taken"))
+
+    rows = taken(2)
+    assert Counter(words for _, words in rows) == {2: 80, 0: 120}
+    assert rows == taken(7)
+
+
+def test_texts_are_mixed_without_a_shuffle(spark, tmp_path, capsys):
+    documents(spark, [(n, "word " * (n % 5)) for n in range(100)], "source").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    mixed_documents(docs, cyclic_weights(docs, [1]), total_share=0.5).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_the_mix_repeats_rows_unchanged(spark):
     docs = documents(spark, odd_rows(), "source", "size", "copies", "document")
     mixed = mixed_documents(docs, cyclic_weights(docs, [1]), total_share=2, max_passes=2)
