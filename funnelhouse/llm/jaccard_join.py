@@ -32,6 +32,7 @@ _TEXT = "coalesce(string(text), '') AS text"
 # The screening looks at this many times the share of shingles that a linked document can have to itself.
 _SCREENING_MARGIN = 1.25
 _MAX_BROADCAST_NODES = 1_000_000
+_REPEATS_AT_ONCE = 100_000
 _PARITY_WORDS = 8
 _PARITY = [f"parity_{word}" for word in range(_PARITY_WORDS)]
 
@@ -67,7 +68,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with prompt_shuffle_cleanup(docs.sparkSession), scratch_scope() as keep:
         nodes, components = _link(docs, similarity)
-        members = nodes.join(components, "node", "left").selectExpr("*", "explode(sequence(1L, n_rows))")
+        members = _as_rows(nodes.join(components, "node", "left"))
         return keep(members.select("doc_id", *named(n_shingles="size", component_id="coalesce(component_id, doc_id)")))
 
 
@@ -158,6 +159,13 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     return nodes, components.select("node", "component_id", "first_node")
 
 
+def _as_rows(nodes: DataFrame) -> DataFrame:
+    """Each node as often as its row was repeated. Very many repeats are dealt out to tasks in parts."""
+    parts = nodes.selectExpr("*", f"explode(sequence(n_rows, 1L, -{_REPEATS_AT_ONCE}L)) AS n_left")
+    repeats = f"explode(sequence(1L, least(n_left, {_REPEATS_AT_ONCE})))"
+    return parts.repartition("node", "n_left").selectExpr("*", repeats)
+
+
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node: ``doc_id``, ``size``, ``n_rows``, and ``n_lone`` shingles that are proven to be its alone.
 

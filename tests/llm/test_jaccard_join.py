@@ -110,5 +110,11 @@ def test_a_large_group_of_near_copies_and_a_common_passage_take_linear_work(spar
     assert sum(n_candidates) < 10 * 1500
 
 
+def test_many_repeats_of_one_row_are_all_reported_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_REPEATS_AT_ONCE", 4)
+    rows = [(2, "a b")] * 9 + [(1, "A B")] * 8 + [(3, None)] * 4 + [(4, "c")]
+    assert rows_of(similar_components(documents(spark, rows))) == brute_force(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert similar_components(documents(spark, [])).count() == 0
