@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm.shipping import in_small_batches, ship
 from funnelhouse.llm.training import VALID_TEXT, Sample, SampleBound, SparseMatrix, labelled_sample, logistic, minimise
-from funnelhouse.llm.words import as_bytes, from_bytes, owners_of, places_in, scrambled, split_words, text_blocks
+from funnelhouse.llm.words import as_bytes, from_bytes, offsets_of, owners_of, scrambled, split_words, text_blocks
 
 GRAM_LENGTHS = range(3, 9)
 BUCKETS = 2**22
@@ -25,6 +25,9 @@ DIMENSIONS = 8
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(b'.,;:!?"()', b" " * 9), np.uint8)
 # Added to a text's number of words, so that one word alone doesn't make an extreme average.
 _PRIOR_WORDS = 20
+# A longer run without a space, such as encoded data or Chinese, counts as one more word for every few further bytes.
+_LONGEST_WORD_BYTES = 32
+_BYTES_PER_WORD = 6
 # Embeddings are scaled so that one word in this many has an effect of order one.
 _TELLING_WORDS = 50
 # Repeating a word in one text is evidence only up to this many times.
@@ -32,7 +35,7 @@ _MOST_REPEATS = 3
 # Significance at the 1% level.
 _LEAST_G_STATISTIC = 6.63
 _PRIOR_HITS = 4
-_WORDS_AT_ONCE = 4096
+_CHARACTERS_AT_ONCE = 2**15
 
 
 class ToxicityModel(NamedTuple):
@@ -59,8 +62,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the whole text is toxic, and ``predicted``, 1 from a score of 0.5 on.
 
-    A null or wordless text gets the score of the bias alone. Each row is scored on its own, without a shuffle, and
-    input columns named like the results are replaced.
+    A null or wordless text gets the score of the bias alone. A very long run without white space weighs as much as
+    the words that would fill it. Each row is scored on its own, without a shuffle, and input columns named like the
+    results are replaced.
     """
     shipped = ship(docs.sparkSession, model)
 
@@ -74,8 +78,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             margins = [np.zeros(0)]
             for block in text_blocks([pa.record_batch({"text": texts})]):
                 vocabulary, counts = _word_counts(block["text"])
-                by_word = np.concatenate([subwords.times(leaning) for _, subwords in _subwords_in_parts(vocabulary)])
-                margins.append(_averaging(counts).times(by_word) + bias[1] - bias[0])
+                by_word = np.zeros(len(vocabulary))
+                for first, subwords in _subwords_in_parts(vocabulary):
+                    by_word[first : first + subwords.shape[0]] += subwords.times(leaning)
+                margins.append(_averaging(vocabulary, counts).times(by_word) + bias[1] - bias[0])
             yield pa.array(logistic(np.concatenate(margins)))
 
     # Marked so only to keep the optimiser from running it a second time for a filter on its result.
@@ -93,7 +99,7 @@ def fit_toxicity(sample: Sample, penalty: float = 0.3, steps: int = 150, seed: i
     vocabulary, counts = _sample_word_counts(sample)
     buckets, scales = _telling_buckets(vocabulary, counts, sample.labels)
     subwords = _restricted(vocabulary, buckets, scales)
-    averaging = _averaging(counts)
+    averaging = _averaging(vocabulary, counts)
     is_telling = (np.bincount(subwords.rows, minlength=len(vocabulary)) > 0)[averaging.columns]
     averaging = SparseMatrix(*(entries[is_telling] for entries in averaging[:3]), averaging.shape)
 
@@ -138,32 +144,39 @@ def _sample_word_counts(sample: Sample) -> tuple[np.ndarray, SparseMatrix]:
     return np.array(list(numbers), object), SparseMatrix(*np.concatenate(entries, axis=1), (n_texts, len(numbers)))
 
 
-def _averaging(counts: SparseMatrix) -> SparseMatrix:
-    n_words = np.bincount(counts.rows, counts.values, counts.shape[0])
+def _averaging(vocabulary: np.ndarray, counts: SparseMatrix) -> SparseMatrix:
+    """Each word's weight in each text's average."""
+    excess = np.maximum(np.fromiter(map(len, vocabulary), np.float32) - _LONGEST_WORD_BYTES, 0)
+    n_words = counts.times(1 + excess / _BYTES_PER_WORD)
     return counts._replace(values=counts.values * (1 / (n_words + _PRIOR_WORDS)).astype(np.float32)[counts.rows])
 
 
-def _subwords(vocabulary: np.ndarray) -> SparseMatrix:
-    """For each word, the buckets of the character n-grams of ``<word>``."""
+def _subwords_in_parts(vocabulary: np.ndarray) -> Iterator[tuple[int, SparseMatrix]]:
+    """The buckets of the character n-grams of each ``<word>``, in parts that each come with their first word's number.
+
+    A part has the n-grams that start in a fixed number of characters, so a very long word goes on over several parts.
+    """
     marked = [f"<{word.decode()}>" for word in vocabulary]
-    lengths = np.fromiter(map(len, marked), np.int64)
-    characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = owners_of(lengths)
-    room = lengths[owners] - places_in(lengths)
-    hashes, words, buckets = np.zeros(len(characters) + 1, np.uint64), [], []
+    text, ends = "".join(marked), offsets_of(np.fromiter(map(len, marked), np.int64))[1:]
+    for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+        stop = min(start + _CHARACTERS_AT_ONCE, len(text))
+        first, last = np.searchsorted(ends, [start, stop - 1], side="right")
+        owners = owners_of(np.diff(np.minimum(ends[first : last + 1], stop), prepend=start))
+        room = ends[first + owners] - np.arange(start, stop)
+        places, buckets = _grams(text[start : stop + GRAM_LENGTHS[-1]], room)
+        yield first, SparseMatrix(owners[places], buckets, np.broadcast_to(1, len(places)), (last - first + 1, BUCKETS))
+
+
+def _grams(text: str, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the bucket of each n-gram that fits the ``room`` left at its place."""
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes, places, buckets = np.zeros(len(characters) + 1, np.uint64), [], []
     for length in range(1, GRAM_LENGTHS.stop):
         hashes = scrambled(hashes[:-1] + characters[length - 1 :])
         if length in GRAM_LENGTHS:
-            starts = np.flatnonzero(room >= length)
-            words.append(owners[starts])
-            buckets.append(hashes[starts].view(np.int64) & BUCKETS - 1)
-    words = np.concatenate(words)
-    return SparseMatrix(words, np.concatenate(buckets), np.broadcast_to(1, len(words)), (len(vocabulary), BUCKETS))
-
-
-def _subwords_in_parts(vocabulary: np.ndarray) -> Iterator[tuple[int, SparseMatrix]]:
-    for first in range(0, max(len(vocabulary), 1), _WORDS_AT_ONCE):
-        yield first, _subwords(vocabulary[first : first + _WORDS_AT_ONCE])
+            places.append(np.flatnonzero(room >= length))
+            buckets.append(hashes[places[-1]].view(np.int64) & BUCKETS - 1)
+    return np.concatenate(places), np.concatenate(buckets)
 
 
 def _telling_buckets(vocabulary: np.ndarray, counts: SparseMatrix, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +205,7 @@ def _restricted(vocabulary: np.ndarray, buckets: np.ndarray, scales: np.ndarray)
     """:func:`_subwords` with only the columns of ``buckets``, each times its scale."""
     numbers = np.full(BUCKETS, -1, np.int32)
     numbers[buckets] = np.arange(len(buckets))
-    entries = []
+    entries = [np.zeros((2, 0), np.int64)]
     for first, subwords in _subwords_in_parts(vocabulary):
         columns = numbers[subwords.columns]
         entries.append([subwords.rows[columns >= 0] + first, columns[columns >= 0]])

@@ -1,15 +1,19 @@
 """The toxicity and quality classifiers on held-out documents. The insults here are made-up words."""
 
+import base64
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from funnelhouse.llm import toxicity
 from funnelhouse.llm.quality import score_quality, train_quality
-from funnelhouse.llm.queries import quality_grades, toxicity_scores
+from funnelhouse.llm.queries import quality_grades, toxicity_model, toxicity_scores
 from funnelhouse.llm.tables import read_documents, read_labels
-from funnelhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from funnelhouse.llm.training import HELD_OUT, SampleBound, labelled_sample
+from funnelhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train_toxicity
+from funnelhouse.llm.training import HELD_OUT, Sample, SampleBound, labelled_sample
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of
 
 
@@ -49,6 +53,31 @@ def test_the_end_of_a_text_counts_like_its_start_and_odd_rows_are_clean(spark, i
     assert toxic.keys() == {1, 2} and toxic[1] == pytest.approx(toxic[2])
 
 
+def test_long_runs_without_white_space_are_not_taken_for_toxic(spark, sample_dir):
+    rng = random.Random(17)
+    ideographs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400_000))
+    docs = documents(spark, [(1, base64.b64encode(rng.randbytes(300_000)).decode()), (2, ideographs)])
+    assert drop_toxic(docs, toxicity_model(spark, sample_dir)).count() == 2
+
+
+def test_scores_are_the_same_when_words_go_on_over_several_parts(spark, insult_model, monkeypatch):
+    rng = random.Random(18)
+    docs = documents(spark, [(1, "snorkface" * 100), (2, sprinkled(rng, ["grumblewart"])), (3, "é"), (4, "")])
+    whole = dict(score_toxicity(docs, insult_model).select("doc_id", "score").collect())
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", 5)
+    assert dict(score_toxicity(docs, insult_model).select("doc_id", "score").collect()) == pytest.approx(whole)
+    assert whole[1] > 0.5
+
+
+def test_one_very_long_word_takes_little_memory():
+    texts = [base64.b64encode(random.Random(19).randbytes(1_500_000)).decode(), "snorkface"]
+    tracemalloc.start()
+    fit_toxicity(Sample([pa.record_batch({"text": texts})], np.array([0, 1]), np.ones(2)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 120 * 2**20
+
+
 def test_toxicity_of_held_out_documents_owes_nothing_to_their_labels(spark, sample_dir, tmp_path):
     labels = read_labels(spark, sample_dir)
     scores = toxicity_scores(spark, sample_dir)
