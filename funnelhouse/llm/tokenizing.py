@@ -5,7 +5,8 @@ Few distinct pre-tokens make up most of any corpus, so remembering their ids sav
 
 import json
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
@@ -26,11 +27,16 @@ ID_TYPE = np.dtype("<u4")
 _CACHE_SLOTS = 2**20
 _MOST_CACHED_IDS = 10
 _ENCODED_AT_ONCE = 1024
+# The library needs over a hundred bytes for each character that it is given.
+_CHARACTERS_AT_ONCE = 2**16
 _GAPS = np.isin(np.arange(256), list(b" \n"))
 # Bytes that can't begin a white space character: in UTF-8, those beyond ASCII begin with C2, E1, E2 or E3.
 _SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+# The byte-level split pattern splits after the last character of a word, of ASCII letters or digits, or of a clause
+# in Chinese or Japanese.
+_RUN_END = re.compile(r"\S(?=[ \n])|[A-Za-z](?=[!-@\[-`{-~])|[0-9](?=[!-/:-~])|[ぁ-ゖ一-龥](?=[、。！，？])")
 
 
 def default_tokenizer_path() -> str:
@@ -92,8 +98,9 @@ class CachingTokenizer:
         self._is_sentencepiece = file.suffix == ".model"
         spec = {} if self._is_sentencepiece else json.loads(self._model)
         self._may_cut = _is_plain_byte_level(spec)
+        self._specials = [token["content"] for token in spec.get("added_tokens", [])]
         # White space in front of a special string stays in one piece, as it does at the end of a text.
-        special_starts = [token["content"].encode()[0] for token in spec.get("added_tokens", [])]
+        special_starts = [special.encode()[0] for special in self._specials]
         self._begins_word = _SOLID & ~np.isin(np.arange(256), special_starts)
         word_starts = np.flatnonzero(self._begins_word & self._may_cut)
         self._sure_starts = {bytes([gap, first]) for gap in np.flatnonzero(_GAPS) for first in word_starts}
@@ -144,7 +151,7 @@ class CachingTokenizer:
 
     def _encode_joined(self, pre_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode pre-tokens in one call, which halves their cost, and part the ids by the bytes they stand for."""
-        ids = np.array(self._encode(b"".join(pre_tokens).decode(errors="replace")), ID_TYPE)
+        ids = self._encode(b"".join(pre_tokens).decode(errors="replace"))
         if len(pre_tokens) == 1:
             return ids, np.array([len(ids)])
         token_offsets, wanted = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pre_tokens)))
@@ -153,10 +160,12 @@ class CachingTokenizer:
         ids, lengths = zip(*(self._encode_joined([pre_token]) for pre_token in pre_tokens), strict=True)
         return np.concatenate(ids), np.concatenate(lengths)
 
-    def _encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> np.ndarray:
         if self._is_sentencepiece:
-            return self._library.encode(text)
-        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            return np.array(self._library.encode(text), ID_TYPE)
+        parts = _independent_parts(text, self._specials) if self._may_cut else [text]
+        encodings = (self._library.encode_batch_fast([part], add_special_tokens=False)[0] for part in parts)
+        return np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
 
     def _load(self) -> None:
         self._cache = _Cache()
@@ -184,6 +193,17 @@ def _byte_level_cuts(data: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _independent_parts(text: str, specials: Sequence[str]) -> Iterator[str]:
+    """A long text in parts that end where the byte-level split pattern splits, and never inside a special string."""
+    start, earliest = 0, _CHARACTERS_AT_ONCE
+    while run_end := _RUN_END.search(text, earliest):
+        cut = earliest = run_end.end()
+        if not any(special in text[max(cut - len(special) + 1, 0) : cut + len(special) - 1] for special in specials):
+            yield text[start:cut]
+            start, earliest = cut, cut + _CHARACTERS_AT_ONCE
+    yield text[start:]
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     """Whether texts reach the byte-level split pattern unchanged, and no special string reaches across a cut."""
     splitter = spec.get("pre_tokenizer") or {}

@@ -1,5 +1,6 @@
 """Tokenizing by pre-token and token counts, against the libraries run on whole texts."""
 
+import base64
 import random
 from pathlib import Path
 
@@ -41,6 +42,23 @@ def test_ids_equal_those_of_the_library_even_when_the_cache_overflows(name, monk
             assert ids[offsets[place] : offsets[place + 1]].tolist() == encode(text), repr(text)
 
 
+def test_ids_stay_the_same_wherever_a_long_stretch_is_parted(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CHARACTERS_AT_ONCE", 0)
+    rng, encode = random.Random(2), whole_text_encoder(default_tokenizer_path())
+    texts = ["".join(rng.choices([*PARTS, "'re", "42", "+", "_", "|>", "の", "。", "，"], k=30)) for _ in range(3000)]
+    ids, _ = CachingTokenizer().encode(pa.array(texts))
+    assert ids.tolist() == [token for text in texts for token in encode(text)]
+
+
+@pytest.mark.parametrize(
+    "text", [base64.b64encode(random.Random(3).randbytes(200_000)).decode(), "日本の文。" * 30_000], ids=["data", "kanji"]
+)
+def test_a_long_text_without_white_space_reaches_the_library_in_small_parts(text):
+    assert max(map(len, tokenizing._independent_parts(text, ["<|endoftext|>"]))) < 70_000
+    ids, _ = CachingTokenizer().encode(pa.array([text]))
+    assert ids.tolist() == whole_text_encoder(default_tokenizer_path())(text)
+
+
 @pytest.mark.parametrize("table_entries", [0, 20, 2**16])
 def test_counts_do_not_depend_on_the_tier_that_answers(spark, table_entries):
     rows, encode = [*enumerate(awkward_texts(500)), *odd_rows()], whole_text_encoder(default_tokenizer_path())
