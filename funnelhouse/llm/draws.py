@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import identifiers
+from funnelhouse.operators.groups import DEFAULT_SLICE_ROWS, MAX_SLICES, SplitGroups, row_number
+from funnelhouse.sources.storage import materialize, materialize_counted
 
 _MAX_SLICE_BITS = 16
 
@@ -23,6 +25,22 @@ def with_draws(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame
     return drawn.selectExpr("*", f"shiftright(draw, {64 - bits}) AS slice")
 
 
+def with_crowds_redrawn(drawn: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """Where very many rows have one draw, as the repeats of a row do, draw again for each so that no slice is crowded.
+
+    The new draws come from the rows' numbers within their crowd. There are fewer than ``MAX_SLICES`` crowds.
+    """
+    is_crowd = F.col("count") > max(DEFAULT_SLICE_ROWS, n_rows // MAX_SLICES)
+    crowds, n_crowds = materialize_counted(drawn.groupBy("draw").count().where(is_crowd))
+    if not n_crowds:
+        return drawn
+    crowded, others = (drawn.join(F.broadcast(crowds), "draw", how) for how in ("left_semi", "left_anti"))
+    crowded, n_crowded = materialize_counted(crowded.withColumn("row_no", F.monotonically_increasing_id()))
+    numbered = SplitGroups.fit(crowded, ["draw"], ["row_no"], n_crowded).window(crowded, repeat=row_number())
+    redrawn = with_draws(numbered.withColumnRenamed("draw", "crowd").drop("slice"), ["crowd", "repeat"], seed)
+    return others.unionByName(materialize(redrawn.select(drawn.columns)))
+
+
 def slice_counts(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slice of each group of ``keys``: its ``n_rows``, and ``n_before`` in the group's earlier slices."""
     running = f"sum(n_rows) OVER (PARTITION BY {identifiers(keys)} ORDER BY slice)"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.expressions import identifier, named
-from funnelhouse.llm.draws import slice_counts, with_draws, with_ranks
+from funnelhouse.llm.draws import slice_counts, with_crowds_redrawn, with_draws, with_ranks
 from funnelhouse.llm.packing_plan import Grouping, Run, plan_sequences
 from funnelhouse.llm.shipping import ship
 from funnelhouse.llm.tables import texts_of
@@ -72,19 +72,21 @@ def pack_pieces(
 
     Large pieces are rounded up within groups and packed optimally, and small ones fill the gaps by best fit. A plan is
     made for each of ``groupings``, and that with the fewest sequences is used. Which of the pieces of one length gets
-    which slot follows from ``seed`` and the rows' values. Repeated rows get a slot each, columns named like the two
-    results are replaced, and any other length, or a null one, raises a ``ValueError``.
+    which slot follows from ``seed`` and the rows' values. Repeated rows get a slot each, and very many of them are
+    spread over tasks. Columns named like the two results are replaced, and any other length, or a null one, raises a
+    ``ValueError``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    drawn = materialize(with_draws(pieces.selectExpr("struct(*) AS row", "length"), ["row"], seed))
     valid_length = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
-    histogram = dict(pieces.groupBy(valid_length).count().collect())
+    histogram = dict(drawn.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
     plans = (plan_sequences(histogram, capacity, grouping) for grouping in groupings)
     best_plan = min(plans, key=lambda runs: sum(run.n_sequences for run in runs))
     slots = pieces.sparkSession.createDataFrame(_slots(best_plan))
 
-    drawn = with_draws(pieces.selectExpr("struct(*) AS row", "length"), ["row"], seed)
+    drawn = with_crowds_redrawn(drawn, sum(histogram.values()), seed)
     ranked = with_ranks(drawn, slice_counts(drawn, ["length"]), ["length"])
     in_range = F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + n_slots")
     return ranked.join(F.broadcast(slots), in_range).selectExpr(

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 import tokenizers
 
+from funnelhouse.llm.draws import slice_counts, with_crowds_redrawn, with_draws
 from funnelhouse.llm.packing import GROUPINGS, assemble_sequences, pack_documents, pack_pieces
 from funnelhouse.llm.packing_plan import Grouping, plan_sequences
 from funnelhouse.llm.queries import packed_pieces
 from funnelhouse.llm.tokenizing import default_tokenizer_path
+from funnelhouse.operators.groups import SLICE_ROWS_SETTING
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of
 
 
@@ -85,6 +87,25 @@ def test_places_do_not_depend_on_the_partitioning_or_on_other_column_names(spark
     assert places(spark.newSession(), 2) == places(spark.newSession(), 17)
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_slices(spark):
+    drawn = with_draws(spark.range(36_000).selectExpr("if(id % 3 = 0, -1, id) AS row", "1 AS length"), ["row"], 0)
+    sizes = [part.n_rows for part in slice_counts(with_crowds_redrawn(drawn, 36_000, 0), ["length"]).collect()]
+    assert sum(sizes) == 36_000 and max(sizes) < 1.2 * np.mean(sizes)
+
+
+def test_very_many_repeats_get_a_slot_each_whatever_the_partitioning(spark):
+    def packed(n_partitions: int, slice_rows: int) -> list:
+        session = spark.newSession()
+        session.conf.set(SLICE_ROWS_SETTING, slice_rows)
+        columns = ["if(id < 1000, id, NULL) AS doc_id", "if(id < 1000, id % 20 + 1, 7) AS length", "0 AS repeat"]
+        return in_order(pack_pieces(session.range(0, 12_000, 1, n_partitions).selectExpr(*columns), 20).collect())
+
+    pieces = packed(5, 500)
+    assert Counter(piece.doc_id for piece in pieces) == Counter([*range(1000), *[None] * 11_000])
+    gapless_sequences(pieces, 20)
+    assert pieces == packed(2, 10**6)
+
+
 @pytest.mark.parametrize("length", ["NULL", "0", "21"])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 20"):
