@@ -5,6 +5,10 @@ the corpus tables, and all but the last return rows with the columns of ``docs``
 Null ids are passed on like any other, texts are always taken whole, and no rows in give no rows out.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.llm.exact_dedup import drop_exact_duplicates
@@ -14,7 +18,10 @@ from funnelhouse.llm.packing import pack_documents
 from funnelhouse.llm.queries import MIX_MAX_PASSES, MIX_SHARE, SOURCE_WEIGHTS, toxicity_model
 from funnelhouse.llm.tables import read_documents
 from funnelhouse.llm.toxicity import drop_toxic
-from funnelhouse.sources.storage import prompt_shuffle_cleanup, scratch_scope
+from funnelhouse.session import build_session
+from funnelhouse.sources.storage import is_complete, prompt_shuffle_cleanup, scratch_scope, write_parquet
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +61,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take all documents through the stages. Each stage's Parquet table is kept in the session's shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, first_stage: str | None = None) -> DataFrame:
+    """Take all documents through the stages, and return the last stage's table.
+
+    Each stage replaces its Parquet table ``<out_dir>/<name>``. A run that stopped can go on from a ``first_stage``,
+    which reads the stored table of the stage before it. Without ``out_dir`` the tables lie in the session's shared
+    folder until the application ends.
+    """
+    names = [name for name, _ in STAGES]
+    first = names.index(first_stage) if first_stage else 0
+    docs = _stored_stage(spark, out_dir, names[first - 1]) if first else read_documents(spark, sf_dir)
+    for name, stage in STAGES[first:]:
         with prompt_shuffle_cleanup(spark), scratch_scope() as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+            result = stage(spark, docs, sf_dir)
+            docs = write_parquet(result, f"{out_dir}/{name}") if out_dir else keep(result)
+        log.info("Stored the stage %s", name)
     return docs
+
+
+def _stored_stage(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame:
+    if not (out_dir and is_complete(spark, f"{out_dir}/{name}")):
+        raise FileNotFoundError(f"The stage {name} has no finished table to go on from.")
+    return spark.read.parquet(f"{out_dir}/{name}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage has stored."""
+    names = [name for name, _ in STAGES]
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences, on Spark.")
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    parser.add_argument("--first-stage", choices=names, help="go on from the stored table of the stage before this one")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session(options.master)
+    run(spark, options.data, options.out, options.first_stage)
+    for name in names[names.index(options.first_stage or names[0]) :]:
+        print(f"{name:15}{_stored_stage(spark, options.out, name).count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
