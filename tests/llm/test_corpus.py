@@ -81,6 +81,19 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path)
     assert copies[-7] <= 2 and copies[-1] == copies[-3] == 1
 
 
+def test_a_stopped_run_goes_on_from_the_last_stored_stage(spark, tmp_path, capsys):
+    out_dir, no_corpus = f"{tmp_path}/out", f"{tmp_path}/absent"
+    with pytest.raises(FileNotFoundError, match="near_dedup"):
+        corpus_pipeline.run(spark, no_corpus, out_dir, first_stage="mixing")
+
+    kept = documents(spark, [(n, f"text {n}") for n in range(10)]).selectExpr("*", "'web' AS source")
+    kept.write.parquet(f"{out_dir}/near_dedup")
+    corpus_pipeline.main(["--data", no_corpus, "--out", out_dir, "--first-stage", "mixing"])
+    assert capsys.readouterr().out.split() == ["mixing", "15", "rows", "packing", "15", "rows"]
+    packed = rows_of(spark.read.parquet(f"{out_dir}/packing"))
+    assert rows_of(corpus_pipeline.run(spark, no_corpus, out_dir, first_stage="packing")) == packed
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     read_documents(spark, sample_dir).where("false").write.parquet(f"{tmp_path}/documents.parquet")
     read_labels(spark, sample_dir).where("false").write.parquet(f"{tmp_path}/labels.parquet")
