@@ -10,7 +10,7 @@ from funnelhouse.operators import edit_distance as spelling
 from funnelhouse.operators import similarity
 from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.components import connected_components
-from funnelhouse.operators.edit_distance import near_spellings
+from funnelhouse.operators.edit_distance import near_spellings, near_spellings_among
 from funnelhouse.operators.linkage import link_records
 from funnelhouse.operators.similarity import similar_pairs
 from funnelhouse.plans.expected_sql import LEAD_ROWS, standardised
@@ -146,6 +146,14 @@ def test_crowded_buckets_lose_no_more_pairs_than_others(strained_spark):
     assert_nearly_all_found(found.collect(), true_pairs(texts))
 
 
+def test_known_spellings_are_found_whether_shorter_or_longer(spark):
+    rng = random.Random(6)
+    sides = [sorted({"".join(rng.choices("AB🙂", k=rng.randrange(1, 12))) for _ in range(n)}) for n in (150, 500)]
+    rows, known = (frame(spark, kind=[0] * len(texts), text=texts) for texts in sides)
+    expected = rows.join(known.withColumnRenamed("text", "near"), "kind").where("levenshtein(text, near) IN (1, 2)")
+    assert sorted(near_spellings_among(rows, known, "kind", "text", 3).collect()) == sorted(expected.collect())
+
+
 def test_records_are_linked_to_their_own_damaged_copies(strained_spark):
     rng = random.Random(5)
     n_values = {"a": 50, "b": 400, "c": 10**6, "d": 10**6}

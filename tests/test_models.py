@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from funnelhouse.jobs import JOBS_BY_AREA
 from funnelhouse.layouts import CHOICE_QUESTIONS
+from funnelhouse.operators import linkage
 from funnelhouse.plans.expected_sql import CLOSER_ROWS, DEALS, LEAD_ROWS, standardised
 from funnelhouse.plans.models.forecast import lead_volume_forecast
 from funnelhouse.plans.models.matching import customer_match_model
@@ -173,6 +174,50 @@ def test_contacts_are_matched_despite_typos_shared_given_names_and_the_placehold
     assert (right.lead_row_no % 4 == 0).sum() >= 0.9 * 75
 
 
+def test_a_mistyped_lead_is_found_behind_earlier_namesakes(spark, tmp_path):
+    # All contacts and their typos are made up for the test.
+    def contact(*details):
+        return dict(zip(("name", "email", "complete_phone", "organization_name"), details))
+
+    namesakes = [contact("Ana Lima", f"other{n}@x.example", f"55119700000{n:02}", "Padaria") for n in range(40)]
+    leads, closers = zip(
+        (contact("Ana Lima", "analima@x.example", "12345678"), contact("Ana Lima", "analina@x.example", "12045670")),
+        (contact("Ana Lima", None, None, "Grande Oficina Azul"), contact("Ana Lima", None, None, "Oficina Azul")),
+        (contact("Ana Lima", None, None, "Hotel Sul"), contact("Ana Lima", None, None, "Novo Hotel Sul")),
+        (contact("Rui Prado", "ruiprado@x.example", "86428642"), contact("Ruy Prad", "ruiprdo@x.example", "16428641")),
+    )
+    data_dir = write_tables(tmp_path, lead_export=export_rows(*namesakes, *leads), closer_export=export_rows(*closers))
+    links = customer_match_model(spark, data_dir).select("closer_row_no", "lead_row_no")
+    assert dict(links.collect()) == {1: 41, 2: 42, 3: 43, 4: 44}
+
+
+def test_matches_among_crowded_values_are_those_of_comparing_all_pairs(spark, tmp_path, monkeypatch):
+    rng = random.Random(11)
+
+    def word(letters, shortest, longest):
+        return "".join(rng.choices(letters, k=rng.randint(shortest, longest)))
+
+    # Made up for the test, from so few letters that every level is common.
+    def contact():
+        details = {
+            "name": " ".join(word("ab", 2, 3) for _ in range(rng.randint(1, 3))),
+            "email": f"{word('cd', 1, 6)}@{rng.choice(['x', 'other'])}.example",
+            "complete_phone": word("12", 6, 10),
+            "organization_name": word("ef", 1, 9),
+        }
+        return {field: text for field, text in details.items() if rng.random() < 0.8}
+
+    def all_pairs(tokens, *_):
+        ids = tokens.select("is_partner", "id").distinct()
+        return ids.where("NOT is_partner").select("id").crossJoin(ids.where("is_partner").selectExpr("id partner_id"))
+
+    leads, closers = (export_rows(*(contact() for _ in range(n))) for n in (600, 200))
+    data_dir = write_tables(tmp_path, lead_export=leads, closer_export=closers)
+    found = customer_match_model(spark, data_dir).orderBy("closer_row_no").toPandas()
+    monkeypatch.setattr(linkage, "_nominated", all_pairs)
+    pd.testing.assert_frame_equal(found, customer_match_model(spark, data_dir).orderBy("closer_row_no").toPandas())
+
+
 @pytest.mark.parametrize("tables", ["empty_dir", "awkward_dir"])
 def test_models_answer_on_poor_tables(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
