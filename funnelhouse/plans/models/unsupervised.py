@@ -2,14 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.expressions import literals, named
 from funnelhouse.functions.measures import total
 from funnelhouse.functions.text import standardised, words
+from funnelhouse.operators.topics import fit_topics, with_topic_mixes
 from funnelhouse.plans.deals import lead_deals
 from funnelhouse.plans.models.features import ANSWERS
 from funnelhouse.session import concurrently
@@ -20,8 +20,10 @@ FREE_TEXT_COLUMNS = ("deal_notes", "o_que_voce_espera_co", "principais_desafios"
 _WORDS_PER_THEME = 8
 # Answers and words are hashed, so each one counts, however many there are.
 _BUCKETS = 2**15
-# The default prior on words, summed over all buckets, would outweigh the notes and let the topics fall together.
-_TOPIC_PRIORS = {"topicConcentration": 0.01, "docConcentration": [0.6], "optimizeDocConcentration": False}
+# A larger prior on words, summed over all buckets, would outweigh the notes and let the topics fall together.
+_WORD_PRIOR = 0.01
+_MIX_PRIOR = 0.6
+_WORD_BUCKET = f"pmod(hash(xxhash64(word)), {_BUCKETS})"
 
 
 def lead_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, n_starts: int = 2) -> DataFrame:
@@ -74,26 +76,20 @@ def note_topics(
     text = f"lower(concat_ws(' ', {', '.join(map(standardised, FREE_TEXT_COLUMNS))}))"
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("portuguese") + ["null"])
     tokens = f"filter({words('text')}, _word -> length(_word) > 2 AND _word NOT IN ({stop_words}))"
-    deals, n_deals = materialize_counted(
-        lead_deals(spark, data_dir, text=text).select("id", *named(tokens=tokens)).where("size(tokens) > 0")
-    )
+    # As a plain column, the words would be found twice: once for the condition and once more to be kept.
+    tokenized = lead_deals(spark, data_dir, text=text).selectExpr("id", f"explode(array({tokens})) AS tokens")
+    deals, n_deals = materialize_counted(tokenized.where("size(tokens) > 0"))
     if n_deals == 0:
         return deals.selectExpr("id", "1L AS topic", "1D AS weight", "'' AS theme")
 
-    # HashingTF puts a number into the bucket that the SQL function hash names, which leads back to the words.
-    numbered = deals.selectExpr("id", "transform(tokens, _word -> xxhash64(_word)) AS numbers")
-    hashing = HashingTF(inputCol="numbers", outputCol="features", numFeatures=_BUCKETS)
-    vectors = hashing.transform(numbered).select("id", "features")
-    # With all deals in every step and no decay, the online optimiser is plain variational Bayes.
-    whole_passes = {"maxIter": n_passes, "subsamplingRate": 1.0, "learningDecay": 1e-9}
-    model = LDA(k=n_topics, seed=0, **whole_passes, **_TOPIC_PRIORS).fit(vectors)
+    numbered = deals.selectExpr("id", f"transform(tokens, word -> {_WORD_BUCKET}) AS words")
+    counts = fit_topics(numbered, _BUCKETS, n_topics, n_passes, _MIX_PRIOR, _WORD_PRIOR)
 
-    topics = _describe_topics(model.topicsMatrix().toArray(), deals)
+    topics = _describe_topics(counts, deals)
     write_parquet(spark.createDataFrame(topics), f"{output_folder(spark, out_dir)}/note_topics")
     theme = f"array({literals(topics['theme'].to_pylist())})[topic] AS theme"
     return (
-        model.transform(vectors)
-        .select("id", vector_to_array("topicDistribution").alias("weights"))
+        with_topic_mixes(numbered, counts, _MIX_PRIOR)
         .selectExpr("id", "posexplode_outer(weights) AS (topic, weight)")
         .selectExpr("id", "topic + 1L AS topic", "weight", theme)
     )
@@ -108,7 +104,7 @@ def _describe_topics(counts: np.ndarray, deals: DataFrame) -> pa.Table:
         deals.selectExpr("explode(tokens) AS word")
         .groupBy("word")
         .count()
-        .groupBy(*named(bucket=f"pmod(hash(xxhash64(word)), {_BUCKETS})"))
+        .groupBy(*named(bucket=_WORD_BUCKET))
         .agg(*named(word="max_by(word, struct(count, word))"))
         .collect()
     )
