@@ -21,7 +21,7 @@ from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES
 from funnelhouse.plans.gold.from_silver import build_gold, with_members
 from funnelhouse.plans.gold.star import FACT_TABLE, publish_conformed_star, publish_star
 from funnelhouse.plans.silver.exports import leads_to_silver, to_silver
-from funnelhouse.plans.silver.from_bronze import build_silver, has_layout, read_silver
+from funnelhouse.plans.silver.from_bronze import build_silver, copy_silver_columns, has_layout
 from funnelhouse.session import concurrently
 from funnelhouse.sources.csv_files import read_csv, write_csv
 from funnelhouse.sources.downloads import read_good_records, with_header
@@ -172,7 +172,7 @@ def silver_from_bronze(
     common = [*RECORD_ORDER, *(name for name in LEADS.columns.values() if name in CLOSER.columns.values())]
     own = {LEADS.name: ("de_origem", "string(NULL)"), CLOSER.name: ("string(NULL)", "userid")}
     return union_all(
-        read_silver(spark, layers.silver, layout)
+        copy_silver_columns(spark, layers.silver, layout, [*common, *own[layout.name], "unmapped"])
         .selectExpr(*common, *own[layout.name], "unmapped['utm_campaign']")
         .toDF(*common, "de_origem", "closer_userid", "utm_campaign")
         for layout in (LEADS, CLOSER)

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelhouse.functions.expressions import literal, literals
 from funnelhouse.functions.parsing import DAY_FIRST
@@ -27,21 +27,20 @@ from funnelhouse.sources.downloads import (
     with_header,
     with_record_counts,
 )
-from funnelhouse.sources.storage import REPLACE_PARTITIONS_OPTIONS, exists, observed, write_parquet
+from funnelhouse.sources.partitions import copy_partitions, replace_partitions
+from funnelhouse.sources.storage import exists, many_small_files, materialize, observed, scratch_scope, write_parquet
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "source_report"
 
-# For each type, a value that stands in for a column which a stored file doesn't have.
-_ABSENT = {"string": literal("\0absent\0"), "bigint": "-9223372036854775783L", "double": "-1.2345678912345678E308D"}
-
 
 def has_layout(layout: Layout) -> str:
     """The condition on a source's ``layout``; anything but the closer's means that of the leads."""
     return f"(layout <=> {literal(CLOSER.name)}) = {layout.name == CLOSER.name}"
 
 
+@scratch_scope()
 def build_silver(
     sources: DataFrame, bronze_dir: str, silver_dir: str, date_formats: Sequence[str] = DAY_FIRST
 ) -> DataFrame:
@@ -66,9 +65,7 @@ def build_silver(
             unmapped = F.expr(f"transform_values(unmapped, (_name, _text) -> {or_missing(cleaned('_text'))})")
             silver = leads_to_silver(records, date_formats).withColumn("unmapped", unmapped)
         listed_before = stored_sources(spark, path).join(report, "source_id", "left_semi")
-        for (source_id,) in listed_before.join(filled, "source_id", "left_anti").collect():
-            write_parquet(silver.drop("source_id").limit(0), f"{path}/source_id={source_id}")
-        silver.write.options(**REPLACE_PARTITIONS_OPTIONS).parquet(path, mode="overwrite", partitionBy="source_id")
+        replace_partitions(silver, listed_before.join(filled, "source_id", "left_anti"), "record_no", path)
 
     concurrently(spark, store, [LEADS, CLOSER])
     return report
@@ -76,32 +73,47 @@ def build_silver(
 
 def read_silver(spark: SparkSession, silver_dir: str, layout: Layout, required: Collection[str] = ()) -> DataFrame:
     """The stored silver of all sources of a layout. Fails if any source's files lack a ``required`` column."""
+    if required:
+        with scratch_scope():
+            copy_silver_columns(spark, silver_dir, layout, required, required=True)
+    schema = _stored_columns(layout).add("source_id", "long")
+    with many_small_files(spark):
+        return spark.read.schema(schema).parquet(f"{silver_dir}/{layout.name}")
+
+
+def copy_silver_columns(
+    spark: SparkSession, silver_dir: str, layout: Layout, names: Collection[str], required: bool = False
+) -> DataFrame:
+    """``source_id`` and some columns of :func:`read_silver` as one scratch table, for jobs that need all sources.
+
+    If the columns are ``required``, it fails where any source's files lack one.
+    """
+    path = f"{silver_dir}/{layout.name}"
+    columns = StructType([column for column in _stored_columns(layout) if column.name in names])
+    rows = copy_partitions(spark, path, "source_id", columns)
+    absences = rows.selectExpr("source_id", "explode(absent_columns) AS name").groupBy("name").min("source_id")
+    if required and (missing := dict(absences.collect())):
+        listed = ", ".join(f"{name} (source {missing[name]})" for name in columns.names if name in missing)
+        raise MissingColumnsError(f"{path} lacks the required columns: {listed}")
+    return rows.drop("absent_columns")
+
+
+def _stored_columns(layout: Layout) -> StructType:
     types = dict.fromkeys(INTEGER_COLUMNS, "BIGINT") | dict.fromkeys(AMOUNT_COLUMNS, "DOUBLE")
     names = dict.fromkeys([*layout.columns.values(), *layout.added])
     columns = ", ".join(f"`{name}` {types.get(name, 'STRING')}" for name in names)
-    schema = StructType.fromDDL(f"record_no BIGINT, {columns}, unmapped MAP<STRING, STRING>, source_id BIGINT")
-    if needed := [column for column in schema if column.name in required]:
-        _require_in_every_file(spark, f"{silver_dir}/{layout.name}", needed)
-    return spark.read.schema(schema).parquet(f"{silver_dir}/{layout.name}")
-
-
-def _require_in_every_file(spark: SparkSession, path: str, columns: Sequence[StructField]) -> None:
-    """Spark reads a column that a file lacks as its default value, which tells it from one that is all null."""
-    markers = {column.name: _ABSENT[column.dataType.simpleString()] for column in columns}
-    fields = [StructField(c.name, c.dataType, metadata={"EXISTS_DEFAULT": markers[c.name]}) for c in columns]
-    tests = {name: f"{name} = {marker}" for name, marker in markers.items()}
-    rows = spark.read.schema(StructType(fields).add("source_id", "long")).parquet(path)
-    examples = (f"min(source_id) FILTER (WHERE {test}) AS {name}" for name, test in tests.items())
-    found = rows.where(" OR ".join(tests.values())).selectExpr(*examples).first().asDict()
-    if missing := {name: source_id for name, source_id in found.items() if source_id is not None}:
-        listed = ", ".join(f"{name} (source {source_id})" for name, source_id in missing.items())
-        raise MissingColumnsError(f"{path} lacks the required columns: {listed}")
+    return StructType.fromDDL(f"record_no BIGINT, {columns}, unmapped MAP<STRING, STRING>")
 
 
 def _read_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """The extracts as one scratch table, so that each file is opened only once."""
     if not exists(spark, path):
         return spark.sql("SELECT 0L AS source_id, '' AS content LIMIT 0")
-    return read_download_folder(spark, path).where(IS_CSV).select("source_id", "content")
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with many_small_files(spark):
+        extracts = read_download_folder(spark, path).where(IS_CSV).select("source_id", "content")
+        # Spark reads the largest files together, so they are dealt out again ahead of the parsing.
+        return materialize(extracts.repartition(n_tasks, "source_id"))
 
 
 def _report(sources: DataFrame, extracts: DataFrame, path: str) -> DataFrame:

@@ -107,6 +107,26 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Have each task list and read hundreds of files, where Spark would start one per folder or per few files.
+
+    Settings that the session has of its own are left alone.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 2**17,
+    }
+    changed = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in changed:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _hadoop_path(spark, location)
