@@ -12,8 +12,7 @@ from funnelhouse.operators.groups import SplitGroups
 from funnelhouse.plans.gold.dimensions import CUSTOMER, RECORD_ORDER, Dimension, conformed_dimension
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS
 from funnelhouse.plans.gold.star import Star, publish_conformed_star, publish_dimension
-from funnelhouse.plans.silver.from_bronze import read_silver
-from funnelhouse.session import concurrently
+from funnelhouse.plans.silver.from_bronze import copy_silver_columns
 from funnelhouse.sources.storage import materialize, scratch_scope
 
 _MEASURES = ("id", *DATE_COLUMNS, "valor")
@@ -22,11 +21,12 @@ _MEASURES = ("id", *DATE_COLUMNS, "valor")
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> Star:
     """Replace the four dimensions and the fact. Nothing is written if a silver table lacks a column that they need."""
     with scratch_scope():
-        # The star reads these columns several times, and silver has a file for every source.
+        # The star reads these columns several times, and they are cleaned only once.
         silver = materialize(_all_sources(spark, silver_dir, (*_MEASURES, "status_atual", *DIMENSION_COLUMNS)))
         return publish_conformed_star(silver, gold_dir, RECORD_ORDER)
 
 
+@scratch_scope()
 def build_dimension(spark: SparkSession, silver_dir: str, gold_dir: str, dimension: Dimension) -> DataFrame:
     """Replace one dimension of :func:`build_gold`, for which silver needs only that dimension's columns."""
     silver = _all_sources(spark, silver_dir, dimension.columns)
@@ -52,9 +52,9 @@ def _all_sources(spark: SparkSession, silver_dir: str, columns: Collection[str])
 
     def read(layout: Layout) -> DataFrame:
         own = ["record_no", *(column for column in columns if column in layout.columns.values())]
-        silver = read_silver(spark, silver_dir, layout, required=own).select("source_id", *own)
+        silver = copy_silver_columns(spark, silver_dir, layout, own, required=True).select("source_id", *own)
         if layout is CLOSER:
             return map_text_columns(silver, cleaned)
         return map_text_columns(silver, lambda text: f"nullif({text}, {literal(MISSING_TEXT)})")
 
-    return union_all(concurrently(spark, read, [LEADS, CLOSER]))
+    return union_all(map(read, [LEADS, CLOSER]))

@@ -2,6 +2,9 @@
 
 import uuid
 
+from pyspark.sql import DataFrameReader
+
+from funnelhouse.plans.gold.from_silver import build_gold
 from funnelhouse.plans.gold.runs import silver_from_bronze
 from funnelhouse.sources.partitions import copy_partitions, replace_partitions
 from tests.sample_tables import frame
@@ -20,6 +23,17 @@ def tasks_of_widest_stage(spark, action) -> int:
     return max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage)
 
 
+def paths_read(monkeypatch) -> list[str]:
+    paths = []
+
+    def noting(read):
+        return lambda reader, path: paths.append(path) or read(reader, path)
+
+    for method in ("parquet", "load"):
+        monkeypatch.setattr(DataFrameReader, method, noting(getattr(DataFrameReader, method)))
+    return paths
+
+
 def many_boards(spark, folder) -> tuple[str, int]:
     n_sources = 8 * spark.sparkContext.defaultParallelism + 40
     return boards(folder, dict.fromkeys(range(10, 10 + n_sources), "id\n1")), n_sources
@@ -40,3 +54,10 @@ def test_partitions_are_replaced_or_emptied_whoever_wrote_them(spark, tmp_path):
 def test_silver_starts_no_task_per_source(spark, tmp_path):
     data_dir, n_sources = many_boards(spark, tmp_path)
     assert tasks_of_widest_stage(spark, lambda: silver_from_bronze(spark, data_dir).collect()) < n_sources / 2
+
+
+def test_gold_reads_each_layouts_silver_once(spark, tmp_path, monkeypatch):
+    silver_from_bronze(spark, boards(tmp_path / "raw", {1: "id\n1", 9: "id\n2"}), str(tmp_path))
+    silver_dir, paths = f"{tmp_path}/silver", paths_read(monkeypatch)
+    assert build_gold(spark, silver_dir, f"{tmp_path}/gold").fact_rows == 2
+    assert [path for path in paths if path.startswith(silver_dir)] == [f"{silver_dir}/leads", f"{silver_dir}/closer"]
