@@ -25,7 +25,8 @@ from funnelhouse.plans.silver.from_bronze import build_silver, copy_silver_colum
 from funnelhouse.session import concurrently
 from funnelhouse.sources.csv_files import read_csv, write_csv
 from funnelhouse.sources.downloads import read_good_records, with_header
-from funnelhouse.sources.storage import is_complete, observed, output_folder, write_parquet
+from funnelhouse.sources.partitions import write_partitioned
+from funnelhouse.sources.storage import is_complete, materialize, observed, output_folder, scratch_scope, write_parquet
 from funnelhouse.sources.tables import read_export, read_table, spread
 
 log = logging.getLogger(__name__)
@@ -130,6 +131,7 @@ def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return run_layers(export, Layers.under(output_folder(spark, out_dir)))
 
 
+@scratch_scope()
 def run_all_sources(sources: DataFrame, files: DataFrame, layers: Layers) -> DataFrame:
     """Build silver for every source from its newest download, then one conformed star over all; returns its fact.
 
@@ -149,9 +151,12 @@ def run_all_sources(sources: DataFrame, files: DataFrame, layers: Layers) -> Dat
             # A column that the star needs is taken from any file that has it, even if its layout doesn't.
             layout = replace(layout, columns=layout.columns | DIMENSION_SOURCES)
             records = read_good_records(current, layout.table_columns, keep=["source_id"])
-            return write_parquet(to_silver(records, layout), f"{layers.silver}/{layout.name}", ["source_id"])
+            # The star reads these rows several times, which is far cheaper from one table than from a file per source.
+            rows = materialize(to_silver(records, layout))
+            write_partitioned(rows, "source_id", "record_no", f"{layers.silver}/{layout.name}")
+            return rows
 
-        silver = union_all(concurrently(files.sparkSession, store_layout, [LEADS, CLOSER]))
+        silver = union_all(map(store_layout, [LEADS, CLOSER]))
 
     with _building("gold"):
         shared = silver.select(*RECORD_ORDER, "id", "dt_criacao", "status_atual", "valor", *DIMENSION_COLUMNS)

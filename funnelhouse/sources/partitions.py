@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from funnelhouse.functions.expressions import literal
 from funnelhouse.sources.storage import (
+    REPLACE_OPTIONS,
     REPLACE_PARTITIONS_OPTIONS,
     many_small_files,
     materialize,
     materialize_counted,
     qualified_uri,
     scratch_scope,
+    write_note,
     write_parquet,
 )
 from funnelhouse.sources.whole_files import store_opener
@@ -35,6 +37,14 @@ _TASK_SCHEMES = ("file", "s3a")
 _BYTES_AT_ONCE = 2**22
 
 
+def write_partitioned(rows: DataFrame, key: str, order: str, path: str) -> None:
+    """Replace the whole table at ``path`` by :func:`replace_partitions`, and mark it once it is complete."""
+    unmarked = REPLACE_OPTIONS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.limit(0).write.options(**unmarked).parquet(path, mode="overwrite", partitionBy=key)
+    replace_partitions(rows, rows.select(key).limit(0), order, path)
+    write_note(rows.sparkSession, f"{path}/_SUCCESS", "")
+
+
 @scratch_scope()
 def replace_partitions(rows: DataFrame, emptied: DataFrame, order: str, path: str) -> None:
     """Replace the folders ``<path>/<key>=<n>`` that ``rows`` fall into, and leave those of ``emptied`` without rows.

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrameReader
 
 from funnelhouse.plans.gold.from_silver import build_gold
-from funnelhouse.plans.gold.runs import silver_from_bronze
+from funnelhouse.plans.gold.runs import etl_all_sources_run, silver_from_bronze
 from funnelhouse.sources.partitions import copy_partitions, replace_partitions
 from tests.sample_tables import frame
 from tests.test_single_layers import boards
@@ -61,3 +61,12 @@ def test_gold_reads_each_layouts_silver_once(spark, tmp_path, monkeypatch):
     silver_dir, paths = f"{tmp_path}/silver", paths_read(monkeypatch)
     assert build_gold(spark, silver_dir, f"{tmp_path}/gold").fact_rows == 2
     assert [path for path in paths if path.startswith(silver_dir)] == [f"{silver_dir}/leads", f"{silver_dir}/closer"]
+
+
+def test_the_whole_run_replaces_silver_and_never_reads_its_folders_back(spark, tmp_path, monkeypatch):
+    leads = tmp_path / "silver" / "leads"
+    frame(spark, source_id=[1, 5], id=[0, 0]).write.parquet(str(leads), partitionBy="source_id")
+    paths = paths_read(monkeypatch)
+    assert etl_all_sources_run(spark, boards(tmp_path / "raw", {1: "id\n7", 2: "id\n8"}), str(tmp_path)).count() == 2
+    assert str(leads) not in paths and (leads / "_SUCCESS").exists()
+    assert sorted(spark.read.parquet(str(leads)).select("source_id", "id").collect()) == [(1, 7), (2, 8)]
