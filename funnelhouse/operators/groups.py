@@ -3,7 +3,7 @@
 A plain window or join sends a whole group to one task. :class:`SplitGroups` samples the table, finds the groups
 that are too large for that, and cuts them into slices of about equal size. The sample decides only where the cuts
 fall; results are exact wherever they fall. The cuts are constants in the plan, so a retried task sees the same
-slices. Without large groups both methods reduce to the plain window or join.
+slices. Without large groups its methods reduce to the plain window or join.
 """
 
 from collections import Counter
@@ -168,6 +168,18 @@ class SplitGroups:
         repeated = with_salt(table, "explode(sequence(0L, coalesce(_cuts, 0)))")
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
+    def with_sizes(self, rows: DataFrame, name: str, n_tasks: int) -> DataFrame:
+        """Add the number of rows in each row's group, for keys that are never null.
+
+        The rows of small groups are shuffled once, to ``n_tasks`` tasks, and those of large groups not at all.
+        """
+        is_large = self._is_large() if self.cuts else "false"
+        size = f"count(*) OVER (PARTITION BY {identifiers(self.keys)})"
+        small = rows.where(f"NOT ({is_large})").repartition(n_tasks, *self.keys).select("*", *named(**{name: size}))
+        large = rows.where(is_large)
+        sizes = large.groupBy(*self.keys).agg(*named(**{name: "count(*)"}))
+        return small.unionByName(large.join(F.broadcast(sizes), list(self.keys)))
+
     def _is_large(self) -> str:
         if not self.keys:
             return "true"

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.expressions import named
 from funnelhouse.operators.columns import union_all
 from funnelhouse.operators.groups import SplitGroups
-from funnelhouse.sources.storage import materialize, materialize_counted, observed
+from funnelhouse.sources.storage import materialize, materialize_counted, observed, scratch_scope
 
 # Hashes per band. Texts that share boilerplate, such as a placeholder address, crowd into one bucket without being
 # similar; they move on to the next, stricter width, which has more bands so that it finds the same true pairs.
 _BAND_WIDTHS = (8, 12, 16)
 _SUMMARY = "struct(id, n_tokens, parity)"
+_TRIGRAMS = "array_distinct(transform(regexp_extract_all({}, '(?s)(?=(...)).', 1), _trigram -> xxhash64(_trigram)))"
+# A task sorts this many band keys without spilling.
+_KEYS_PER_TASK = 2_000_000
 
 
 def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, bucket_size: int = 128) -> DataFrame:
@@ -26,47 +29,50 @@ def similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99, buck
     with more than ``bucket_size`` texts is banded again, and after the last width its texts meet on their rarest
     trigrams, which loses no pair.
     """
-    trigrams = "transform(regexp_extract_all(text, '(?s)(?=(...)).', 1), _trigram -> xxhash64(_trigram))"
-    parity = "aggregate(tokens, 0L, (_bits, _token) -> _bits ^ shiftleft(1L, int(_token & 63)))"
-    sets = materialize(
-        texts.where("length(text) >= 3")
-        .selectExpr("id", f"array_distinct({trigrams}) AS tokens")
-        .selectExpr("*", "size(tokens) AS n_tokens", f"{parity} AS parity")
-    )
+    # A text is an eighth of the size of its trigrams, so those are never stored or shuffled, but made where needed.
+    texts = materialize(texts.where("length(text) >= 3").select("id", "text"))
 
-    unsettled, candidates = sets, []
+    unsettled, candidates = texts, []
     for width in _BAND_WIDTHS:
         n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(threshold**width, recall)))
-        members, largest = _shared_buckets(unsettled, width, n_bands)
+        members, largest = _shared_buckets(_as_sets(unsettled), width, n_bands)
         candidates.append(_bucket_mates(members.where(f"n_members <= {bucket_size}"), threshold))
         if largest <= bucket_size:
             break
-        unsettled = sets.join(members.where(f"n_members > {bucket_size}"), "id", "left_semi")
+        unsettled = materialize(unsettled.join(members.where(f"n_members > {bucket_size}"), "id", "left_semi"))
     else:
-        candidates.append(_prefix_mates(unsettled, threshold))
+        candidates.append(_prefix_mates(_as_sets(unsettled), threshold))
 
+    # Through a generator, the trigrams are made once per pair instead of wherever the condition names them.
+    tokens = f"inline(array(struct({_TRIGRAMS.format('text_a')}, {_TRIGRAMS.format('text_b')})))"
     return (
         union_all(candidates)
         .distinct()
-        .join(sets.selectExpr("id AS id_a", "tokens AS tokens_a"), "id_a")
-        .join(sets.selectExpr("id AS id_b", "tokens AS tokens_b"), "id_b")
+        .join(texts.toDF("id_a", "text_a"), "id_a")
+        .join(texts.toDF("id_b", "text_b"), "id_b")
+        .selectExpr("id_a", "id_b", f"{tokens} AS (tokens_a, tokens_b)")
         .selectExpr("*", "size(array_intersect(tokens_a, tokens_b)) AS shared")
         .selectExpr("id_a", "id_b", "shared / (size(tokens_a) + size(tokens_b) - shared) AS similarity")
         .where(f"similarity >= {threshold}D")
     )
 
 
+def _as_sets(texts: DataFrame) -> DataFrame:
+    parity = "aggregate(tokens, 0L, (_bits, _token) -> _bits ^ shiftleft(1L, int(_token & 63)))"
+    sets = texts.selectExpr("id", f"{_TRIGRAMS.format('text')} AS tokens")
+    return sets.selectExpr("*", "size(tokens) AS n_tokens", f"{parity} AS parity")
+
+
 def _shared_buckets(sets: DataFrame, width: int, n_bands: int) -> tuple[DataFrame, int]:
     """The members of all buckets that hold several texts, and the size of the largest bucket."""
-    banded, n_rows = materialize_counted(
-        sets.select("id", "n_tokens", "parity", F.explode(_band_keys(width, n_bands)).alias("bucket"))
-    )
-    sizes, sizing = observed(
-        banded.groupBy("bucket").agg(*named(n_members="count(*)")).where("n_members > 1"),
-        largest="coalesce(max(n_members), 0)",
-    )
-    members = SplitGroups.fit(banded, ["bucket"], ["id"], n_rows).join(banded, materialize(sizes), "inner")
-    return materialize(members), sizing.get["largest"]
+    with scratch_scope() as keep:
+        banded, n_rows = materialize_counted(
+            sets.select("id", "n_tokens", "parity", F.explode(_band_keys(width, n_bands)).alias("bucket"))
+        )
+        n_tasks = max(sets.sparkSession.sparkContext.defaultParallelism, n_rows // _KEYS_PER_TASK)
+        sized = SplitGroups.fit(banded, ["bucket"], ["id"], n_rows).with_sizes(banded, "n_members", n_tasks)
+        members, sizing = observed(sized.where("n_members > 1"), largest="coalesce(max(n_members), 0)")
+        return keep(members), sizing.get["largest"]
 
 
 def _band_keys(width: int, n_bands: int) -> Column:
