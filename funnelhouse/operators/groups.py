@@ -6,6 +6,7 @@ fall; results are exact wherever they fall. The cuts are constants in the plan,
 slices. Without large groups its methods reduce to the plain window or join.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -123,6 +124,24 @@ class SplitGroups:
         )
         return cls(rows, keys, order, cuts, dict(Counter(groups).most_common()))
 
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, groupings: Mapping[str, Sequence[str]], order: Sequence[str], n_rows: int
+    ) -> dict[str, Self]:
+        """:meth:`fit` for several named lists of keys, alike in length and types, in one pass over the rows."""
+        if not groupings:
+            return {}
+        values = ", ".join(f"{literal(name)}, {identifiers(keys)}" for name, keys in groupings.items())
+        stacked = rows.selectExpr(*map(identifier, order), f"stack({len(groupings)}, {values})")
+        tag, *stacked_keys = stacked.columns[len(order) :]
+        all_cuts = {cut: json.loads(cut) for cut in cls.fit(stacked, stacked_keys, [tag, *order], n_rows).cuts}
+
+        def fitted(name: str) -> Self:
+            groups = {cut: position["_group"] for cut, position in all_cuts.items() if position[tag] == name}
+            return cls(rows, groupings[name], order, list(groups), dict(Counter(groups.values()).most_common()))
+
+        return {name: fitted(name) for name in groupings}
+
     def window(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, computed over each row's group in order."""
         columns = [identifier(column) for column in rows.columns]

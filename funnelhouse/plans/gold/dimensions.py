@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.expressions import literal
+from funnelhouse.functions.expressions import literal, named
 from funnelhouse.functions.text import MISSING_TEXT, normalised, unknown
 from funnelhouse.operators.ranking import number_by_first_appearance
 
@@ -66,6 +67,17 @@ def silver_label(column: str) -> str:
     return f"coalesce({normalised(f'CAST({column} AS STRING)')}, {unknown(column)})"
 
 
+def first_spellings(silver: DataFrame, dimensions: Sequence[Dimension], position: str) -> DataFrame:
+    """One row per ``dimension`` and distinct combination of its values as written, from one pass over silver.
+
+    A row has the least ``position`` of the ``n_leads`` it stands for, and nulls in the other dimensions' columns.
+    """
+    groupings = {dimension.name: list(dimension.columns) for dimension in dimensions}
+    cases = " ".join(f"WHEN grouping({columns[0]}) = 0 THEN {literal(name)}" for name, columns in groupings.items())
+    groups = silver.groupingSets(list(groupings.values()), *chain(*groupings.values()))
+    return groups.agg(*named(dimension=f"CASE {cases} END", n_leads="count(*)", **{position: f"min({position})"}))
+
+
 def classic_rows(silver: DataFrame, dimension: Dimension, order: Sequence[str] = ()) -> DataFrame:
     """Each silver row as its classic member is told apart, with the flag ``incomplete`` and the ``order`` columns."""
     values = list(dimension.columns)

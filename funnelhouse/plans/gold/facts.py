@@ -35,17 +35,18 @@ def join_dimensions(
     rows that they repeat are never shuffled.
     """
     n_rows = labelled.count() if n_rows is None else n_rows
+    may_be_hot = {dimension.name: list(dimension.join_columns) for dimension in tables if dimension.grows_with_leads}
+    groups = SplitGroups.fit_each(labelled, may_be_hot, order, n_rows)
     joined = labelled
     for dimension, table in tables.items():
-        keys = list(dimension.join_columns)
         lookup = table.selectExpr(
             *(f"{name} AS {column}" for column, name in dimension.join_columns.items()),
             *(name for name in table.columns if name not in dimension.columns.values()),
         )
         if dimension.grows_with_leads:
-            joined = SplitGroups.fit(labelled, keys, order, n_rows).join(joined, lookup)
+            joined = groups[dimension.name].join(joined, lookup)
         else:
-            joined = joined.join(lookup, keys, "left")
+            joined = joined.join(lookup, list(dimension.join_columns), "left")
     return joined
 
 

@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.functions.expressions import named
+from funnelhouse.functions.expressions import literal, named
+from funnelhouse.functions.measures import total
 from funnelhouse.layouts import LEADS
 from funnelhouse.operators.columns import require_columns, union_all
 from funnelhouse.plans.gold.dimensions import (
@@ -20,11 +20,12 @@ from funnelhouse.plans.gold.dimensions import (
     Dimension,
     classic_dimension,
     conformed_dimension,
+    first_spellings,
 )
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, UNMATCHED_COUNTS, build_fact
 from funnelhouse.plans.silver.exports import leads_to_silver, silver_leads, to_silver
 from funnelhouse.session import concurrently
-from funnelhouse.sources.storage import observed, output_folder, scratch_scope, write_parquet
+from funnelhouse.sources.storage import materialize, observed, output_folder, scratch_scope, write_parquet
 from funnelhouse.sources.tables import read_export
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,12 @@ FACT_TABLE = "fact_leads"
 MANY_SELLERS = 200_000
 
 _KEY_COLUMNS = ("id", "valor", *DIMENSION_COLUMNS)
+# Many leads share each of their members. Customers are nearly as many as leads, so condensing would not shrink them.
+_CONDENSED_DIMENSIONS = (SELLER, ORIGIN, STAGE)
 
 DimensionBuilder = Callable[[DataFrame, Dimension, Sequence[str], int | None], DataFrame]
+# For some dimensions, fewer rows that give the same members and keys as all of silver, and their number.
+Condensed = Mapping[Dimension, tuple[DataFrame, int]]
 
 
 class StarIntegrityError(RuntimeError):
@@ -67,13 +72,38 @@ def publish_dimension(
 
 
 def publish_dimensions(
-    silver: DataFrame, gold_dir: str, build: DimensionBuilder, order: Sequence[str], n_rows: int
+    silver: DataFrame,
+    gold_dir: str,
+    build: DimensionBuilder,
+    order: Sequence[str],
+    n_rows: int,
+    condensed: Condensed | None = None,
 ) -> dict[Dimension, DataFrame]:
-    """Replace the four dimensions side by side."""
-    publish = partial(publish_dimension, silver, gold_dir, build, order=order, n_rows=n_rows)
+    """Replace the four dimensions side by side. Only those without ``condensed`` rows read silver."""
+
+    def publish(dimension: Dimension) -> DataFrame:
+        rows, size = (condensed or {}).get(dimension, (silver, n_rows))
+        return publish_dimension(rows, gold_dir, build, dimension, order, size)
+
     return dict(zip(DIMENSIONS, concurrently(silver.sparkSession, publish, DIMENSIONS), strict=True))
 
 
+def _condense_and_count(silver: DataFrame, order: Sequence[str]) -> tuple[Condensed, int]:
+    """The first row of each seller, origin and stage as written, and the number of silver rows, from one pass."""
+    if len(order) > 1:
+        # The least of several columns takes a sort, which would hold the rows of all three dimensions at once.
+        return {}, silver.count()
+    belongs = {dimension: f"dimension = {literal(dimension.name)}" for dimension in _CONDENSED_DIMENSIONS}
+    spellings, counts = observed(
+        first_spellings(silver, _CONDENSED_DIMENSIONS, order[0]),
+        silver_rows=total(f"if({belongs[STAGE]}, n_leads, 0)"),
+        **{dimension.name: f"count_if({test})" for dimension, test in belongs.items()},
+    )
+    stored = materialize(spellings)
+    condensed = {dimension: (stored.where(test), counts.get[dimension.name]) for dimension, test in belongs.items()}
+    return condensed, counts.get["silver_rows"]
+
+
 def warn_of_unmatched(counts: Mapping[str, int]) -> dict[str, int]:
     """Log the dimensions in which fact rows found no member, and return the number for each."""
     unmatched = {dimension.name: counts[f"unmatched_{dimension.name}"] for dimension in DIMENSIONS}
@@ -91,9 +121,11 @@ def publish_star(
     Keys depend on the input alone and all five tables are rewritten, so running again repairs a run that stopped.
     """
     require_columns(silver, [*order, *DIMENSION_COLUMNS], "The silver table")
-    silver_rows = silver.count()
-    dimensions = publish_dimensions(silver, gold_dir, build, order, silver_rows)
-    many_sellers = silver_rows > MANY_SELLERS and dimensions[SELLER].count() > MANY_SELLERS
+    with scratch_scope():
+        condensed, silver_rows = _condense_and_count(silver, order)
+        dimensions = publish_dimensions(silver, gold_dir, build, order, silver_rows, condensed)
+    _, sellers_at_most = condensed.get(SELLER, (silver, silver_rows))
+    many_sellers = sellers_at_most > MANY_SELLERS and dimensions[SELLER].count() > MANY_SELLERS
     fact = build_fact(silver, dimensions, order, silver_rows, keys_first=many_sellers)
     fact, counts = observed(fact, n_rows="count(*)", **UNMATCHED_COUNTS)
     stored = write_parquet(fact, f"{gold_dir}/{FACT_TABLE}")

@@ -67,6 +67,15 @@ def test_salted_joins_equal_plain_joins(session, rows, how):
     assert_same_rows(salted.collect(), rows.join(table, ["key"], how).collect())
 
 
+def test_groupings_fitted_together_keep_their_own_large_groups(strained_spark):
+    rows = strained_spark.range(90).selectExpr("id", "if(id < 30, NULL, id DIV 60) AS hot", "id AS even")
+    together = SplitGroups.fit_each(rows, {"hot": ["hot"], "even": ["even"]}, ["id"], 90)
+    alone = SplitGroups.fit(rows, ["hot"], ["id"])
+    assert together["hot"].cuts_per_group == alone.cuts_per_group
+    assert len(alone.cuts_per_group) == 3 and not together["even"].cuts
+    assert_same_rows(*(groups.window(rows, place=row_number()).collect() for groups in (together["hot"], alone)))
+
+
 def test_a_group_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     session = spark.newSession()
     settings = {SLICE_ROWS_SETTING: 200, "spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}

@@ -3,15 +3,17 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse.jobs import JOBS
 from funnelhouse.operators.columns import MissingColumnsError
-from funnelhouse.plans.gold.dimensions import CUSTOMER, ORIGIN, SELLER, STAGE
+from funnelhouse.plans.gold.dimensions import CUSTOMER, ORIGIN, SELLER, STAGE, classic_dimension, conformed_dimension
 from funnelhouse.plans.gold.runs import LayerFailedError, Layers, audit_outputs, etl_all_sources_run, run_layers
 from funnelhouse.plans.gold.star import publish_conformed_star, publish_star
 from funnelhouse.plans.quality.raw_tables import lead_validation
 from funnelhouse.plans.silver.exports import closer_to_silver, silver_closer, silver_leads, typed_export
 from funnelhouse.sources.tables import read_table
+from tests.comparing import assert_same_rows
 from tests.sample_tables import export_rows, frame, write_tables
 
 
@@ -67,6 +69,34 @@ def test_the_conformed_star_keeps_each_lead_once(silver, tmp_path):
     ]
 
 
+def test_a_star_with_hot_keys_takes_five_passes_over_silver(strained_spark, silver, tmp_path):
+    leads = [(number, *lead[1:]) for number, lead in enumerate(silver.collect() * 10)]
+    rows_read = strained_spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_row():
+        rows_read.add(1)
+        return True
+
+    counted = strained_spark.createDataFrame(leads, silver.schema).where(count_row.asNondeterministic()())
+    star = publish_star(counted, str(tmp_path))
+    assert (star.silver_rows, star.fact_rows) == (60, 240)
+    assert rows_read.value <= 5 * len(leads)
+
+
+@pytest.mark.parametrize("build", [classic_dimension, conformed_dimension])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_stars_dimensions_equal_those_built_alone(strained_spark, silver, tmp_path, build, copies):
+    blank = dict.fromkeys(silver.columns)
+    leads = [lead.asDict() for lead in silver.collect()] + [blank | {"row_no": 0}]
+    leads += [blank | {"row_no": -n, "usuario_nome": " " * n, "de_origem": "", "estagio": "Novo"} for n in range(1, 40)]
+    rows = strained_spark.createDataFrame(leads * copies, silver.schema)
+    star = publish_star(rows, str(tmp_path), build)
+    assert star.silver_rows == len(leads) * copies
+    for dimension, table in star.dimensions.items():
+        assert_same_rows(table.collect(), build(rows, dimension).collect())
+
+
 def test_missing_columns_fail_before_anything_is_written(silver, tmp_path):
     with pytest.raises(MissingColumnsError, match="email, estagio"):
         publish_star(silver.drop("email", "estagio"), str(tmp_path))
