@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -12,9 +13,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.functions.expressions import named
 from funnelhouse.functions.parsing import DAY_FIRST
 from funnelhouse.layouts import CLOSER, LEADS, Layout
-from funnelhouse.operators.columns import union_all
+from funnelhouse.operators.columns import union_all, union_tagged
 from funnelhouse.plans.bronze.collection import IS_STORED, bronze_refresh, check_downloads, report_downloads
 from funnelhouse.plans.gold.dimensions import DIMENSIONS, RECORD_ORDER
 from funnelhouse.plans.gold.facts import DIMENSION_COLUMNS, DIMENSION_SOURCES
@@ -91,38 +93,61 @@ def run_layers(export: DataFrame, layers: Layers) -> DataFrame:
         bronze, read = observed(read_csv(spark, f"{layers.bronze}/{BRONZE_TABLE}", export.schema), n_rows="count(*)")
         silver = write_parquet(leads_to_silver(bronze), f"{layers.silver}/{SILVER_TABLE}")
     with _building("gold"):
-        publish_star(silver, layers.gold)
-    return audit_outputs(spark, layers, bronze_rows=read.get["n_rows"])
+        star = publish_star(silver, layers.gold)
+    return audit_outputs(spark, layers, bronze_rows=read.get["n_rows"], silver_rows=star.silver_rows)
 
 
-def audit_outputs(spark: SparkSession, layers: Layers, bronze_rows: int | None = None) -> DataFrame:
+def audit_outputs(
+    spark: SparkSession, layers: Layers, bronze_rows: int | None = None, silver_rows: int | None = None
+) -> DataFrame:
     """One row per expected output: whether it is complete and readable, its rows, and the fact's unkeyed rows.
 
-    Counting bronze means parsing all of its CSV, so a run that has just read it passes the count as ``bronze_rows``.
+    A run that has just read all of stored bronze or silver passes the number of rows it found, to save a second read.
     """
-    any_null_key = " OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS)
-
-    def inspect(output: tuple[str, str]) -> dict:
-        layer, name = output
+    gold_tables = [*(dimension.table for dimension in DIMENSIONS), FACT_TABLE]
+    expected = {BRONZE_TABLE: "bronze", SILVER_TABLE: "silver"} | dict.fromkeys(gold_tables, "gold")
+    just_read = {BRONZE_TABLE: bronze_rows, SILVER_TABLE: silver_rows}
+    counts, uncounted = {}, {}
+    for name, layer in expected.items():
         path = f"{getattr(layers, layer)}/{name}"
-        finding = {"layer": layer, "output_name": name, "present": False}
         if not is_complete(spark, path):
             log.warning("%s is missing or unfinished", path)
-            return finding
-        if layer == "bronze" and bronze_rows is not None:
-            return finding | {"present": True, "n_rows": bronze_rows}
-        null_keys = f"count_if({any_null_key})" if name == FACT_TABLE else "NULL"
-        try:
-            rows = read_csv(spark, path) if layer == "bronze" else spark.read.parquet(path)
-            counts = rows.selectExpr("count(*) AS n_rows", f"{null_keys} AS n_null_keys").first()
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("%s can't be read: %s", path, error)
-            return finding
-        return finding | counts.asDict() | {"present": True}
+        elif just_read.get(name) is None:
+            uncounted[name] = path
+        else:
+            counts[name] = {"n_rows": just_read[name]}
+    if uncounted:
+        counts |= _count_readable(spark, uncounted)
+    findings = [
+        {"layer": layer, "output_name": name, "present": name in counts} | counts.get(name, {})
+        for name, layer in expected.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(findings, _AUDIT_SCHEMA))
+
+
+def _count_readable(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, dict]:
+    """The counts of the stored outputs that can be read. All share one query; if it fails, each is tried alone."""
+    any_null_key = " OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS)
 
-    gold_tables = [*(dimension.table for dimension in DIMENSIONS), FACT_TABLE]
-    expected = [("bronze", BRONZE_TABLE), ("silver", SILVER_TABLE), *(("gold", table) for table in gold_tables)]
-    return spark.createDataFrame(pa.Table.from_pylist(concurrently(spark, inspect, expected), _AUDIT_SCHEMA))
+    def read(name: str) -> DataFrame:
+        rows = read_csv(spark, paths[name]) if name == BRONZE_TABLE else spark.read.parquet(paths[name])
+        return rows.select(*named(unkeyed=any_null_key if name == FACT_TABLE else "false"))
+
+    try:
+        tables = dict(zip(paths, concurrently(spark, read, paths), strict=True))
+        groups = union_tagged(tables, "name").groupBy("name", "unkeyed").count().collect()
+    except (PySparkException, Py4JJavaError) as error:
+        if len(paths) > 1:
+            return dict(ChainMap(*(_count_readable(spark, {name: path}) for name, path in paths.items())))
+        log.warning("%s can't be read: %s", *paths.values(), error)
+        return {}
+
+    counts = {name: {"n_rows": 0, "n_null_keys": 0 if name == FACT_TABLE else None} for name in paths}
+    for name, unkeyed, n_rows in groups:
+        counts[name]["n_rows"] += n_rows
+        if unkeyed:
+            counts[name]["n_null_keys"] = n_rows
+    return counts
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

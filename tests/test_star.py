@@ -3,6 +3,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from funnelhouse.jobs import JOBS
@@ -124,6 +125,45 @@ def test_a_run_stops_at_the_failed_layer_and_a_rerun_repairs_it(spark, tmp_path)
     }
 
 
+def test_a_runs_audit_skips_silver_and_counts_gold_in_one_query(spark, tmp_path, monkeypatch):
+    opened, read_parquet = [], DataFrameReader.parquet
+
+    def record_and_read(reader, path):
+        opened.append(path.rpartition("/")[2])
+        return read_parquet(reader, path)
+
+    def watched_audit(*arguments, **counts):
+        monkeypatch.setattr(DataFrameReader, "parquet", record_and_read)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "audit")
+        try:
+            return audit_outputs(*arguments, **counts)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr("funnelhouse.plans.gold.runs.audit_outputs", watched_audit)
+    data_dir = write_tables(tmp_path / "raw", lead_export=export_rows({"name": "Ana"}))
+    run_layers(read_table(spark, data_dir, "lead_export"), Layers.under(str(tmp_path)))
+    assert sorted(opened) == ["dim_customer", "dim_origin", "dim_seller", "dim_stage", "fact_leads"]
+    # One job finds each table's schema, and two count them all.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("audit")) <= len(opened) + 2
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_audit_counts_blank_and_repeated_leads_despite_a_damaged_table(spark, tmp_path, copies):
+    keyed = dict.fromkeys(["name", "email", "origin", "stage"], "x")
+    data_dir = write_tables(tmp_path / "raw", lead_export=export_rows(keyed, {}) * copies)
+    layers = Layers.under(str(tmp_path))
+    audit = run_layers(read_table(spark, data_dir, "lead_export"), layers)
+    found = {row.output_name: row[2:] for row in audit.collect()}
+    assert found["lead_export"] == found["silver_leads"] == (True, 2 * copies, None)
+    assert found["fact_leads"] == (True, 2 * copies, copies)
+
+    # Deliberately broken, made up for the test. It sorts last, so the table's schema can still be read.
+    (tmp_path / "gold" / "dim_stage" / "part-99999.parquet").write_text("cut off")
+    damaged = {row.output_name: row[2:] for row in audit_outputs(spark, layers).collect()}
+    assert damaged == found | {"dim_stage": (False, None, None)}
+
+
 def test_three_hundred_sources_get_three_hundred_silver_folders(spark, tmp_path):
     file = {"file_name": "a.csv", "modified_at": datetime(2024, 1, 1), "content": "id\n1"}
     data_dir = write_tables(
