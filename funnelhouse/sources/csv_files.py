bronze_collect_with_fallback: write small card extracts from tasks

Symptom: Storing 1,429 small card extracts was the costliest stage of bronze_collect_with_fallback, though they hold only 25,979 lines.
Evidence: That stage took 15 task seconds and over a third of the job's JVM CPU, as Spark's partitioned writer sets up and commits a file for every source.
Fix: Tasks write each small extract as one file through PyArrow, from lines that Spark's to_csv formats to the same bytes; large extracts, other file systems and folders with another writer's files stay with Spark's writer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 694 -> 365 s, shuffle 0.14 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 105 -> 37 MB; at 6 GB of input CPU 2480 -> 937 s, shuffle 0.82 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 150 -> 12 s, peak JVM execution memory of a task 145 -> 71 MB; with hot keys, at 1 GB of input CPU 587 -> 523 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -1,15 +1,26 @@
 """CSV folders with one header, written and read so that every value survives the trip."""
 
 import uuid
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from funnelhouse.functions.expressions import identifier, literal
-from funnelhouse.sources.storage import REPLACE_OPTIONS, REPLACE_PARTITIONS_OPTIONS
+from funnelhouse.functions.expressions import identifier, literal, named
+from funnelhouse.sources.partitions import TASK_SCHEMES
+from funnelhouse.sources.storage import (
+    REPLACE_OPTIONS,
+    REPLACE_PARTITIONS_OPTIONS,
+    materialize_counted,
+    qualified_uri,
+    scratch_scope,
+)
+from funnelhouse.sources.whole_files import store_opener
 
 # RFC 4180 quoting with LF line ends. Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -22,6 +33,7 @@ _DIALECT = {
 }
 # A file with line breaks inside quotes can't be split when read, so no file may grow beyond one task's worth.
 _RECORDS_PER_FILE = 250_000
+_FILE_NAME = "rows.csv"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -30,13 +42,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.save(path, format="csv", mode="overwrite")
 
 
+@scratch_scope()
 def replace_csv_partitions(rows: DataFrame, partitions: DataFrame, order: str, path: str) -> None:
     """Replace the folders ``<path>/<column>=<value>`` for the values in the one column of ``partitions``, only.
 
     A folder without rows gets a file with just the header. ``order`` numbers each folder's rows; a large folder is
-    written by several tasks.
+    written by several tasks. Spark's writer takes far longer to open and commit a small file than to fill it, so
+    where they can, tasks write the small folders themselves.
     """
     (key,) = partitions.columns
+    uri = qualified_uri(rows.sparkSession, path)
+    if urlsplit(uri).scheme in TASK_SCHEMES and rows.schema[key].dataType == LongType():
+        left, n_left = materialize_counted(_write_small_folders(rows, partitions, order, uri))
+        is_left = F.expr(f"{key} <=> _left")
+        rows, partitions = (
+            table.join(left, is_left, "left_semi") if n_left else table.limit(0) for table in (rows, partitions)
+        )
     fields = [column for column in rows.columns if column != key]
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     task = f"int(pmod(hash({key}) + _order DIV {_RECORDS_PER_FILE}, {n_tasks})) AS _task"
@@ -50,6 +71,52 @@ def replace_csv_partitions(rows: DataFrame, partitions: DataFrame, order: str, p
     writer.save(path, format="csv", mode="overwrite", partitionBy=key)
 
 
+def _write_small_folders(rows: DataFrame, partitions: DataFrame, order: str, uri: str) -> DataFrame:
+    """Writes one file per folder as it is evaluated, and moves each into place once it is whole.
+
+    Gives the keys it ``_left`` out: null, and those whose folders need several files or hold another writer's.
+    """
+    (key,) = partitions.columns
+    open_store = store_opener(rows.sparkSession, uri)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_store()
+        left = []
+        for value, lines in groupby((line for batch in batches for line in batch.to_pylist()), lambda line: line[key]):
+            folder, header = f"{root}/{key}={value}", next(lines)
+            names = {file.base_name for file in store.get_file_info(FileSelector(folder, allow_not_found=True))}
+            if not header["_fits"] or any(not name.startswith((".", "_")) for name in names - {_FILE_NAME}):
+                left.append(value)
+                continue
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            store.create_dir(folder)
+            with store.open_output_stream(unfinished, buffer_size=2**16) as file:
+                file.write(header["_text"])
+                # A row of nothing but one null has no line, as with Spark's writer.
+                file.writelines(line["_text"] or b"" for line in lines)
+            store.move(unfinished, f"{folder}/{_FILE_NAME}")
+        yield pa.record_batch({"_left": pa.array(left, pa.int64())})
+
+    def as_line(texts: Iterable[str]) -> Column:
+        record = F.to_csv(F.expr(f"struct({', '.join(texts)})"), _DIALECT)
+        return F.concat(record, F.lit(_DIALECT["lineSep"])).cast("binary").alias("_text")
+
+    fields = [column for column in rows.columns if column != key]
+    records = rows.select(
+        key,
+        *named(_order=order, _fits=f"{key} IS NOT NULL AND ({order} < {_RECORDS_PER_FILE}) IS TRUE"),
+        as_line(f"string({identifier(field)})" for field in fields),
+    )
+    headers = (
+        records.select(key, "_fits")
+        .union(partitions.selectExpr(key, f"{key} IS NOT NULL"))
+        .groupBy(key)
+        .agg(*named(_order="NULL", _fits="bool_and(_fits)"), as_line(map(literal, fields)))
+    )
+    lines = records.where("_fits").union(headers).repartition(key).sortWithinPartitions(key, "_order")
+    return lines.drop("_order").mapInArrow(write, "_left BIGINT")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder made by :func:`write_csv`. A header or record that doesn't fit the schema is an error."""
     reader = spark.read.options(

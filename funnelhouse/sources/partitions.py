@@ -33,7 +33,7 @@ from funnelhouse.sources.whole_files import store_opener
 
 _FILE_NAME = "rows.parquet"
 # The file systems that PyArrow opens with the settings that Spark has. All others are left to Spark's writer.
-_TASK_SCHEMES = ("file", "s3a")
+TASK_SCHEMES = ("file", "s3a")
 _BYTES_AT_ONCE = 2**22
 
 
@@ -55,7 +55,7 @@ def replace_partitions(rows: DataFrame, emptied: DataFrame, order: str, path: st
     """
     (key,) = emptied.columns
     uri = qualified_uri(rows.sparkSession, path)
-    if urlsplit(uri).scheme in _TASK_SCHEMES:
+    if urlsplit(uri).scheme in TASK_SCHEMES:
         left, n_left = materialize_counted(_write_from_tasks(rows, emptied, order, uri))
         rows, emptied = (table.join(left, key, "left_semi") if n_left else table.limit(0) for table in (rows, emptied))
     for (value,) in emptied.collect():

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from funnelhouse.functions.text import NULL_MARKERS
 from funnelhouse.plans.bronze.exports import csv_export_write
-from funnelhouse.sources.csv_files import read_csv, write_csv
+from funnelhouse.sources.csv_files import read_csv, replace_csv_partitions, write_csv
 from funnelhouse.sources.downloads import current_file_ids, read_download_folder, read_records, readable_files
 from tests.sample_tables import frame
 
@@ -58,6 +58,34 @@ def test_csv_folders_keep_every_value(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path), rows.schema).collect()) == rows.collect()
 
 
+def folder_contents(path):
+    return sorted((file.parent.name, file.read_bytes()) for file in path.glob("*/*.csv"))
+
+
+def test_a_row_of_one_null_gives_no_line(spark, tmp_path):
+    replace_csv_partitions(frame(spark, key=[1, 1], text=[None, "a"]), frame(spark, key=[1]), "1", str(tmp_path))
+    assert folder_contents(tmp_path) == [("key=1", b"text\na\n")]
+
+
+def test_small_folders_are_written_by_tasks_exactly_as_spark_would(spark, tmp_path, monkeypatch):
+    fields = [None, "", "nan", *hostile_fields(297)]
+    rows = frame(spark, key=[1, -2, None] * 100, no=range(300, 0, -1), first=fields, **{"a,b": fields[::-1]})
+    rows, keys = rows.union(rows), frame(spark, key=[1, 3, 3])
+    replace_csv_partitions(rows, keys, "no", str(tmp_path / "by tasks"))
+    monkeypatch.setattr("funnelhouse.sources.csv_files.TASK_SCHEMES", ())
+    replace_csv_partitions(rows, keys, "no", str(tmp_path / "by spark"))
+    assert folder_contents(tmp_path / "by tasks") == folder_contents(tmp_path / "by spark")
+    assert sorted(file.parent.name for file in tmp_path.glob("*/*/rows.csv")) == ["key=-2", "key=1", "key=3"]
+
+
+def test_a_folder_keeps_no_old_rows_as_it_grows_and_shrinks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("funnelhouse.sources.csv_files._RECORDS_PER_FILE", 3)
+    for n_rows in (2, 0, 1, 8, 2):
+        rows = spark.range(n_rows).selectExpr("7L AS key", "id")
+        replace_csv_partitions(rows, frame(spark, key=[7]), "id", str(tmp_path))
+        assert sorted(read_csv(spark, f"{tmp_path}/key=7", "id BIGINT").collect()) == [(n,) for n in range(n_rows)]
+
+
 def test_reading_with_the_wrong_header_fails(spark, tmp_path):
     write_csv(frame(spark, a=["1"], b=["2"]), str(tmp_path))
     with pytest.raises(Py4JJavaError, match="header"):
