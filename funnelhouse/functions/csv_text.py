bronze_collect_with_fallback: count records without splitting them

Symptom: Counting the good records of each download was the costliest remaining stage of bronze_collect_with_fallback.
Evidence: It took 3.1 of 10.6 JVM CPU seconds in the event log, as the text was walked field by field to find the records and then cut into fields whose values are never used.
Fix: Records are found by their quotes and line ends alone, and only a record's end, from the header's last column on, is split to tell whether it is malformed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 694 -> 365 s, shuffle 0.14 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 105 -> 37 MB; at 6 GB of input CPU 2480 -> 937 s, shuffle 0.82 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 150 -> 12 s, peak JVM execution memory of a task 145 -> 71 MB; with hot keys, at 1 GB of input CPU 587 -> 523 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -1,18 +1,20 @@
 """CSV held in a column: split a file's text into records and fields, and write a row as a record.
 
 Spark's CSV reader takes files that share one header. Downloads each have their own, so they are cut up with
-regular expressions instead. Every quantifier is possessive: matching is linear and needs no stack, however long
-a field is. A quote opens a quoted field only at the field's start, and a backslash is plain text.
+regular expressions instead. Every quantifier is possessive, or within a group that is: matching is linear and needs no
+stack, however long a field is. A quote opens a quoted field only at the field's start, and a backslash is plain text.
 """
 
 from collections.abc import Iterable
 
 from funnelhouse.functions.expressions import literal
 
-_OPEN_QUOTES = '"(?:[^"]++|"")*+'
+# Within a possessive group + matches the same as ++, and Java runs it faster.
+_OPEN_QUOTES = '"(?:[^"]+|"")*+'
 _QUOTED_PART = f'(?:{_OPEN_QUOTES}"?+)?+'
-_FIELD = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = literal(rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)")
+# Only quotes decide which line end closes a record, so the search for it doesn't stop at every comma.
+_REST_OF_RECORD = rf'(?:[^"\r\n]+|(?<=,){_OPEN_QUOTES}"?+|"|\r(?!\n))*+'
+_RECORD = literal(rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_QUOTED_PART}{_REST_OF_RECORD})")
 _FIELD_AFTER_COMMA = literal(f",({_QUOTED_PART}[^,]*+)")
 _UNCLOSED_FIELD = literal(rf"^{_OPEN_QUOTES}\z")
 _NEEDS_QUOTES = literal('[,"\r\n]')
@@ -29,6 +31,12 @@ def fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {quoted_split}, split({record}, ','))"""
 
 
+def from_field(record: str, number: str) -> str:
+    """A record from its field ``number`` on, counting from 1; just its last field if it has fewer."""
+    skipped = f"concat({literal(f'^(?:{_QUOTED_PART}(?>[^,]*),)')}, '{{0,', {number} - 1, '}}+')"
+    return f"regexp_replace({record}, {skipped}, '')"
+
+
 def unquoted(field: str) -> str:
     """A field's value: enclosing quotes go and doubled quotes become one."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""

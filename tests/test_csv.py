@@ -2,14 +2,23 @@ import csv
 import io
 import os
 import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from funnelhouse.functions.csv_text import from_field
 from funnelhouse.functions.text import NULL_MARKERS
 from funnelhouse.plans.bronze.exports import csv_export_write
 from funnelhouse.sources.csv_files import read_csv, replace_csv_partitions, write_csv
-from funnelhouse.sources.downloads import current_file_ids, read_download_folder, read_records, readable_files
+from funnelhouse.sources.downloads import (
+    current_file_ids,
+    read_download_folder,
+    read_records,
+    readable_files,
+    with_header,
+    with_record_counts,
+)
 from tests.sample_tables import frame
 
 
@@ -46,6 +55,25 @@ def test_short_long_and_unfinished_records(spark):
     ]
 
 
+def test_leading_fields_are_skipped_up_to_the_last_or_an_unclosed_one(spark):
+    ends = {"a,b,c,d": "c,d", "a,b": "b", ",,": "", '"a,""b",5" c,d': "d", 'a,"b,c,d': '"b,c,d', None: None}
+    ends['"' + 'a"",' * 250_000 + '",b,c'] = "c"
+    found = frame(spark, record=list(ends)).selectExpr("record", from_field("record", "3"))
+    assert dict(found.collect()) == ends
+
+
+def test_record_counts_agree_with_reading_every_field(spark):
+    # Deliberately damaged downloads, made up for the test.
+    rng = random.Random(0)
+    bodies = ["".join(rng.choices('a,,""\r\n', k=rng.randrange(25))) for _ in range(500)]
+    contents = [None, "", "<html>", *(head + body for head in ("id\n", '"a,\n",id,\r\n') for body in bodies)]
+    files = frame(spark, no=range(len(contents)), file_name=["x.csv"] * len(contents), content=contents)
+    read = Counter(map(tuple, read_records(readable_files(files), ["id"], ["no"]).select("no", "is_bad").collect()))
+    counted = sorted(with_record_counts(with_header(files)).select("no", "n_records", "n_bad").collect())
+    assert counted[:3] == [(no, None, None) for no in range(3)]
+    assert counted[3:] == [(no, read[no, False], read[no, True]) for no in range(3, len(contents))]
+
+
 def test_a_field_of_a_megabyte_needs_no_stack(spark):
     note = 'a"\n,' * 250_000
     assert scan(spark, 'id,note\n1,"' + note.replace('"', '""') + '"', ["note"]) == [(1, False, note)]
