bronze_collect_with_fallback: shuffle only the wanted pages' blocks

Symptom: bronze_collect_with_fallback shuffled the text of all 339,752 page blocks to keep 25,402 of them.
Evidence: The event log shows that shuffle ahead of the join to the 1,467 wanted pages, because the planner sized those pages from the whole block table.
Fix: The wanted pages are stored first, so that Spark knows their size and, while they fit a broadcast, drops the other pages' blocks at the scan; beyond that it shuffles as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 694 -> 365 s, shuffle 0.14 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 105 -> 37 MB; at 6 GB of input CPU 2480 -> 937 s, shuffle 0.82 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 150 -> 12 s, peak JVM execution memory of a task 145 -> 71 MB; with hot keys, at 1 GB of input CPU 587 -> 523 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -7,7 +7,7 @@ from funnelhouse.functions.parsing import integer
 from funnelhouse.functions.text import trimmed
 from funnelhouse.operators.groups import SplitGroups, row_number, running_sum
 from funnelhouse.sources.csv_files import read_csv, write_csv
-from funnelhouse.sources.storage import output_folder
+from funnelhouse.sources.storage import materialize, output_folder
 from funnelhouse.sources.tables import read_table
 
 # The eight card patterns, most specific first: parts of the data-cy attribute, then whole CSS classes.
@@ -66,7 +66,8 @@ def chosen_blocks(by_page: SplitGroups, captures: DataFrame | None = None, keywo
     blocks = with_pattern(by_page.fitted_on)
     pages = blocks.groupBy("capture_id").agg(*named(page_pattern="min(pattern_no)"))
     if captures is not None:
-        pages = pages.join(captures, "capture_id", "left_semi")
+        # Knowing how few pages are wanted, Spark can drop the others' blocks before it shuffles any text.
+        pages = materialize(pages.join(captures, "capture_id", "left_semi"))
     if keywords_only:
         pages = pages.where("page_pattern IS NULL")
     candidates = (

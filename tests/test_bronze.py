@@ -1,12 +1,12 @@
 from datetime import datetime
 
 from funnelhouse.plans.bronze.access import latest_token_rows
-from funnelhouse.plans.bronze.cards import CARD_COLUMNS, keyword_blocks
+from funnelhouse.plans.bronze.cards import CARD_COLUMNS, blocks_by_page, chosen_blocks, keyword_blocks
 from funnelhouse.plans.bronze.collection import bronze_collect_with_fallback, bronze_refresh
 from funnelhouse.plans.bronze.exports import both_exports, load_source, multi_source_union
 from funnelhouse.plans.bronze.files import csv_export_scan
 from funnelhouse.sources import whole_files
-from tests.sample_tables import export_rows, write_tables
+from tests.sample_tables import export_rows, frame, write_tables
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -95,6 +95,14 @@ def test_each_file_of_a_large_card_extract_has_one_header(spark, tmp_path, monke
     assert sorted(int(line.split(",")[0]) for lines in parts for line in lines[1:]) == list(range(1, 201))
 
 
+def test_null_and_repeated_captures_change_no_pages_blocks(strained_spark, awkward_dir):
+    by_page = blocks_by_page(strained_spark, awkward_dir)
+    everything = chosen_blocks(by_page).collect()
+    wanted = sorted({row.capture_id for row in everything})[:-1]
+    some = chosen_blocks(by_page, frame(strained_spark, capture_id=[None, *wanted, *wanted])).collect()
+    assert some and sorted(some) == sorted(row for row in everything if row.capture_id in wanted)
+
+
 def test_the_keyword_search_ends_after_200_blocks(spark, tmp_path):
     blocks = [{"capture_id": 1, "block_no": 3 * n, "text": "novo cliente" if n >= 199 else None} for n in range(1, 210)]
     hits = keyword_blocks(spark, write_tables(tmp_path, page_blocks=blocks * 2))

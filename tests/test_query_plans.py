@@ -5,8 +5,10 @@ import re
 import pytest
 
 from funnelhouse.jobs import JOBS
+from funnelhouse.plans.bronze.cards import blocks_by_page, chosen_blocks
 from funnelhouse.plans.silver.exports import leads_to_silver
 from funnelhouse.sources.tables import read_table, spread
+from tests.sample_tables import frame
 
 
 @pytest.fixture
@@ -31,6 +33,14 @@ def test_a_report_reads_only_its_columns(spark, sample_dir, plan_of):
     assert set(re.findall(r"(\w+):", schema)) == {"row_no", "id", "created_at", "status", "origin", "won_at"}
 
 
+def test_blocks_of_unwanted_pages_are_dropped_before_the_first_shuffle(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    chosen = chosen_blocks(blocks_by_page(session, sample_dir), frame(session, capture_id=[1]))
+    steps_after_scan = plan_of(chosen).partition("Scan parquet")[0]
+    assert re.findall("Exchange|Join", steps_after_scan)[-1] == "Join"
+
+
 def test_silver_of_a_table_with_enough_files_needs_no_shuffle(spark, sample_dir, tmp_path, plan_of):
     n_files = 2 * spark.sparkContext.defaultParallelism
     read_table(spark, sample_dir, "lead_export").repartition(n_files).write.parquet(f"{tmp_path}/lead_export.parquet")
